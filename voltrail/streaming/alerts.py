@@ -1,0 +1,126 @@
+"""Alerts on low batteries and on online vehicles that fall silent."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from voltrail.codes import DEFAULT_CODES, ONLINE, MetricCodes
+from voltrail.functions.clock import MINUTE, floor_to
+from voltrail.functions.readings import first_position, reported_status
+from voltrail.operators.ordering import transitions
+from voltrail.operators.ranking import last_per_key
+from voltrail.sinks.keyed_table import KeyedTable
+from voltrail.sinks.outputs import Sink
+from voltrail.sources.schemas import ARRIVAL
+from voltrail.storage import cached
+from voltrail.streaming.run import Run
+from voltrail.telemetry.messages import decode_messages
+from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
+from voltrail.telemetry.signals import MAX_SOC, in_gauge_range
+from voltrail.telemetry.sums import first_soc_readings
+
+LOW_SOC_ALERT_SCHEMA = "msg_partition int, msg_offset bigint, vehicle_id string, soc double, reading_ms bigint"
+
+_SLOT = ["vehicle_id", "slot_ms"]
+_SLOT_SCHEMA = (
+    "vehicle_id string, slot_ms bigint, first_ms bigint, "
+    "last struct<msg_ms: bigint, msg_partition: int, msg_offset: bigint, acc_status: int>, next_ms bigint"
+)
+
+
+def start_low_soc_alerts(
+    messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, low: float = 20, recovered: float = 30
+) -> StreamingQuery:
+    """Alert when a vehicle's charge falls below ``low``, and not again until it has been back at ``recovered``."""
+    levels = run.table(messages.sparkSession, "levels", "vehicle_id string, is_low boolean", ["vehicle_id"])
+    soc = F.col("reading_value")
+    # Values between the two thresholds change nothing. Without them, an alert is simply a change to low.
+    decisive = (
+        first_soc_readings(messages, codes)
+        .where(in_gauge_range(soc, MAX_SOC) & ((soc < low) | (soc >= recovered)))
+        .select(*ARRIVAL, "vehicle_id", soc.alias("soc"), "reading_ms", (soc < low).alias("is_low"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            changes = transitions(batch, VEHICLE_ARRIVAL, "is_low", known=levels.read(before=batch_id, among=batch))
+            sink.write(changes.where("is_low").drop("is_low", "prev_is_low"), batch_id)
+            levels.upsert(last_per_key(batch, ["vehicle_id"], ARRIVAL), batch_id)
+
+    return run.each_batch(decisive, handle)
+
+
+def silence_alert_table(spark: SparkSession, run: Run) -> KeyedTable:
+    """The alerts that stand. ``resumed_ms`` is null while the vehicle is still silent."""
+    schema = "vehicle_id string, last_seen_ms bigint, resumed_ms bigint"
+    return run.table(spark, "alerts", schema, ["vehicle_id", "last_seen_ms"])
+
+
+def start_silence_alerts(
+    messages: DataFrame, run: Run, codes: MetricCodes = DEFAULT_CODES, silence_ms: int = 10 * MINUTE
+) -> StreamingQuery:
+    """Alert on online vehicles that send no status for over ``silence_ms`` of the stream's own time.
+
+    Any message moves that time on, so an alert does not wait for the vehicle. Its next event closes the alert,
+    and a late one can shorten or withdraw it. Events are remembered per slot of ``silence_ms``: no silence fits
+    inside a slot, so its first time and last event are all that a later message can need.
+    """
+    spark = messages.sparkSession
+    slots = run.table(spark, "slots", _SLOT_SCHEMA, _SLOT)
+    clock = run.table(spark, "clock", "clock string, now_ms bigint", ["clock"])
+    alerts = silence_alert_table(spark, run)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(_merge_slots(batch)) as new_slots:
+            then_ms = clock.read(before=batch_id).agg(F.max("now_ms")).first()[0]
+            now_ms = new_slots.agg(F.greatest(F.max("last.msg_ms"), F.lit(then_ms))).first()[0]
+            reported = new_slots.where("vehicle_id IS NOT NULL")
+            with (
+                cached(_unsettled_slots(slots.read(before=batch_id), reported, then_ms, silence_ms)) as unsettled,
+                cached(_link_slots(_merge_slots(reported.unionByName(unsettled.drop("next_ms"))))) as revised,
+            ):
+                slots.upsert(revised, batch_id)
+                standing = _silences(revised, now_ms, silence_ms)
+                alerts.upsert(standing, batch_id, replacing=_silences(unsettled, then_ms, silence_ms))
+        clock.upsert(spark.sql("SELECT 'stream' AS clock, bigint(:now_ms) AS now_ms", {"now_ms": now_ms}), batch_id)
+
+    return run.each_batch(_single_message_slots(messages, codes, silence_ms), handle)
+
+
+def _single_message_slots(messages: DataFrame, codes: MetricCodes, slot_ms: int) -> DataFrame:
+    """A slot for every message. One without a status event has no vehicle, and only moves the clock."""
+    reading = F.col("reading")
+    status = reported_status(reading["metricCode"], reading["value"], codes)
+    return (
+        decode_messages(messages)
+        .withColumn("reading", F.get("readings", first_position(F.col("readings"), codes.status)))
+        .select(
+            F.when(status.isNotNull(), reading["vehicleId"]).alias("vehicle_id"),
+            floor_to("msg_ms", slot_ms).alias("slot_ms"),
+            F.col("msg_ms").alias("first_ms"),
+            F.struct("msg_ms", *ARRIVAL, status.alias("acc_status")).alias("last"),
+        )
+    )
+
+
+def _merge_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(*_SLOT).agg(F.min("first_ms").alias("first_ms"), F.max("last").alias("last"))
+
+
+def _link_slots(slots: DataFrame) -> DataFrame:
+    # A vehicle has few slots however many messages it sends, so this window needs no chunks.
+    return slots.withColumn("next_ms", F.lead("first_ms").over(Window.partitionBy("vehicle_id").orderBy("slot_ms")))
+
+
+def _unsettled_slots(stored: DataFrame, new_slots: DataFrame, then_ms: int | None, silence_ms: int) -> DataFrame:
+    """Each reporting vehicle's slots from the one before its earliest new slot, and last slots not yet overdue."""
+    earliest = new_slots.groupBy("vehicle_id").agg(F.min("slot_ms").alias("new_from_ms"))
+    touched = F.coalesce("next_ms", "new_from_ms") >= F.col("new_from_ms")
+    waiting = F.col("next_ms").isNull() & (F.lit(then_ms) - F.col("last.msg_ms") <= silence_ms)
+    return stored.join(earliest, "vehicle_id", "left").where(touched | waiting).drop("new_from_ms")
+
+
+def _silences(slots: DataFrame, now_ms: int | None, silence_ms: int) -> DataFrame:
+    quiet_ms = F.coalesce("next_ms", F.lit(now_ms)) - F.col("last.msg_ms")
+    silent = slots.where((F.col("last.acc_status") == ONLINE) & (quiet_ms > silence_ms))
+    return silent.selectExpr("vehicle_id", "last.msg_ms AS last_seen_ms", "next_ms AS resumed_ms")
