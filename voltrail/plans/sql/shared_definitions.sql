@@ -1,7 +1,7 @@
 -- Definitions that precede every statement in this folder.
 WITH RECURSIVE
 payloads AS (
-    SELECT *, epoch_ms(msg_time) AS msg_ms, try(decode(msg_value)) AS body FROM vehicle_messages
+    SELECT *, floor(epoch_us(msg_time) / 1000)::BIGINT AS msg_ms, try(decode(msg_value)) AS body FROM vehicle_messages
 ),
 listed AS (
     SELECT *,

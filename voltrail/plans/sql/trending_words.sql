@@ -1,5 +1,5 @@
 WITH hourly AS (
-    SELECT floor(epoch_ms(msg_time) / 3600000)::BIGINT * 3600000 AS hour_start_ms, word, count(*) AS n
+    SELECT floor(epoch(msg_time) / 3600)::BIGINT * 3600000 AS hour_start_ms, word, count(*) AS n
     FROM (SELECT msg_time, unnest(words) AS word FROM lowered_lines) GROUP BY ALL
 ), gains AS (
     SELECT h.*, h.n - coalesce(b.n, 0) AS gain

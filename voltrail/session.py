@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Several jobs share a session, and each needs its generated code again in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 # These yield to whatever spark-submit or spark-defaults.conf has set.

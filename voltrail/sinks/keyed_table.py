@@ -112,10 +112,12 @@ class KeyedTable:
         return reader.parquet(*(part.folder for part in parts))
 
     def _remove_own_merged_parts(self, before: int) -> None:
-        old = {part for part in self._written if part.last_batch < before}
-        for part in old.difference(self._parts(before)) if old else ():
-            remove_folder(self._spark, part.folder)
-            self._written.remove(part)
+        old = [part for part in self._written if part.last_batch < before]
+        cover = self._parts(before) if old else []
+        for part in old:
+            if any(other.first_batch <= part.first_batch and part.last_batch < other.last_batch for other in cover):
+                remove_folder(self._spark, part.folder)
+                self._written.remove(part)
 
 
 def _merge_span(batch_id: int) -> int:
