@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
-from voltrail.operators.ordering import Ordering, running, runs, transitions, with_blocks, with_neighbours
+from voltrail.operators.ordering import Ordering, running, runs, with_blocks, with_neighbours
 
 ORDERINGS = {
     "single rows": Ordering(("k",), ("t",), ("t",)),
@@ -61,16 +61,10 @@ def test_runs_are_joined_across_chunks(rows, sequences, ordering):
     assert tuples(found, "k", "t", "last_t", "n_rows", "weight") == expected
 
 
-def test_transitions_continue_from_known_values(spark):
-    rows = frame(spark, [(k, t, x) for k in "abc" for t, x in [(1, 1), (2, 1), (99, 2)]], "k string, t int, x int")
-    known = frame(spark, [("a", 1), ("b", 2), ("absent", 1)], "k string, x int")
-    assert tuples(transitions(rows, ORDERINGS["small chunks"], "x", known), "k", "t", "prev_x") == [
-        ("a", 99, 1),
-        ("b", 1, 2),
-        ("b", 99, 1),
-        ("c", 1, None),
-        ("c", 99, 1),
-    ]
+@for_each_ordering
+def test_only_the_last_row_of_a_sequence_is_marked_last(rows, sequences, ordering):
+    marked = running(rows, ordering, {"total": (F.sum, F.col("x"))}).where("is_last")
+    assert tuples(marked, "k", "t") == [(k, sequence[-1][0]) for k, sequence in sorted(sequences.items())]
 
 
 def test_only_long_sequences_are_cut_into_blocks(rows):

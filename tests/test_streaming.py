@@ -15,7 +15,7 @@ from voltrail.streaming.app import fan_out
 from voltrail.streaming.relay import write_through
 from voltrail.streaming.run import Run, await_jobs
 from voltrail.streaming.status import read_status_feed, start_status_feed, status_table
-from voltrail.streaming.sums import start_minute_sum_feed
+from voltrail.streaming.sums import read_sum_feed, start_minute_sum_feed
 from voltrail.telemetry.sums import SUM_RECORD_SCHEMA
 
 
@@ -42,6 +42,16 @@ def test_each_batch_publishes_only_the_sums_it_revised(spark, tmp_path):
     assert tuples(published, "msg_value") == [(b"15.0",), (b"18.0",), (b"7.0",)]
 
 
+def test_a_watermark_closes_old_windows_but_leaves_statuses_alone(spark, tmp_path):
+    for offset, minute in enumerate([0, 3000, 3001, 0]):
+        readings = [reading("a", GB, 1 + offset % 2), reading("a", SOC, 1)]
+        write_tables(tmp_path, {"vehicle_messages": [message(offset, readings, minute * MINUTE)]})
+        stream = stream_table(spark, str(tmp_path), "vehicle_messages").withWatermark("msg_time", "1 day")
+        await_jobs(*fan_out(stream, f"{tmp_path}/out", Run(f"{tmp_path}/run")))
+    assert tuples(read_sum_feed(spark, FolderSink(f"{tmp_path}/out/stat_minute")), "total") == [(1,), (1,), (1,)]
+    assert read_status_feed(spark, FolderSink(f"{tmp_path}/out/ONLINE_OFFLINE")).count() == 4
+
+
 def test_the_snapshot_answers_while_the_job_runs(spark, tmp_path):
     write_tables(tmp_path, {"vehicle_messages": []})
     run, output = Run(f"{tmp_path}/run", "100 milliseconds"), FolderSink(f"{tmp_path}/out")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.analytics.movement import driven_km, odometer_legs
+from voltrail.analytics.movement import measure_spans
 from voltrail.functions.clock import HOUR, MINUTE, ticks, utc_date
 from voltrail.operators.ordering import runs, with_neighbours
-from voltrail.operators.time_joins import as_of, within_spans
+from voltrail.operators.time_joins import as_of
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import checkpoint
 from voltrail.telemetry.orderings import READING_TIME
@@ -128,13 +128,11 @@ def stuck_soc_runs(signals: DataFrame, min_points: int = 10, min_km: float = 5)
         .where(F.col("n_rows") >= min_points)
         .selectExpr("vehicle_id", "reading_ms AS start_ms", "last_reading_ms AS end_ms", "soc", "n_rows AS n_points")
     )
-    distances = (
-        within_spans(odometer_legs(points), plateaus, READING_TIME)
-        .where("until_ms <= end_ms")
-        .groupBy("vehicle_id", "start_ms")
-        .agg(F.round(driven_km(), 1).alias("distance_km"))
+    return (
+        plateaus.join(measure_spans(plateaus, points).drop("soc_used"), ["vehicle_id", "start_ms", "end_ms"])
+        .withColumn("distance_km", F.round("distance_km", 1))
+        .where(F.col("distance_km") > min_km)
     )
-    return plateaus.join(distances.where(F.col("distance_km") > min_km), ["vehicle_id", "start_ms"])
 
 
 def _kwh(soc_difference: Column) -> Column:

@@ -71,7 +71,7 @@ def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFram
     )
 
 
-def repair_odometers(odometer_points: DataFrame, block_rows: int = 500_000) -> DataFrame:
+def repair_odometers(odometer_points: DataFrame, block_rows: int = 250_000) -> DataFrame:
     """The fewest points to discard so that each history never falls, each with a replacement value.
 
     The kept points are the longest non-decreasing chain, and the earliest one if there are several. A discarded
@@ -114,7 +114,7 @@ def _measure_chains(points: DataFrame, n_blocks: int) -> list[DataFrame]:
         block = scratch_table(block.groupBy("vehicle_id").applyInPandas(measure, block.schema))
         measured.insert(0, block)
         # A chain matters further only if no higher start gives one at least as long.
-        unbeaten = starts.where("length > coalesce(above, 0)").drop("above")
+        unbeaten = starts.where("length > coalesce(above, 0)").select(later_chains.columns)
         later_chains = unbeaten.union(block.selectExpr("vehicle_id", "-odometer_km", "length"))
     return measured
 

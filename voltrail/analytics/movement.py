@@ -4,17 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.codes import OFFLINE, ONLINE
-from voltrail.functions.clock import MINUTE, is_instant, utc_date
+from voltrail.functions.clock import MINUTE, utc_date
 from voltrail.operators.ordering import runs, with_neighbours
 from voltrail.operators.ranking import top_per_key
 from voltrail.operators.time_joins import within_spans
 from voltrail.storage import checkpoint
-from voltrail.telemetry.orderings import READING_TIME, by_time_then_arrival
-from voltrail.telemetry.signals import events_of, points_of, steps_of
+from voltrail.telemetry.orderings import READING_TIME
+from voltrail.telemetry.signals import steps_of
 
 # A larger rise between two odometer points is a jump of the counter and not driving.
 MAX_STEP_KM = 100
 
+_SPAN = ["vehicle_id", "start_ms", "end_ms"]
+
 
 def is_driven_step() -> Column:
     """Whether an odometer step counts as distance."""
@@ -79,19 +81,11 @@ def odometer_faults(odometer_points: DataFrame, slack_km: float = 1, km_per_minu
     )
 
 
-def offline_movements(signals: DataFrame, min_km: float = 1) -> DataFrame:
+def offline_movements(timeline: DataFrame, min_km: float = 1) -> DataFrame:
     """Odometer steps made while the vehicle was offline at both ends and never online in between."""
     # Online instants stay in the sequence, so one between two odometer points keeps them from being neighbours.
-    instants = (
-        signals.where(is_instant("reading_ms") & F.coalesce("acc_status", "odometer_km").isNotNull())
-        .groupBy("vehicle_id", "reading_ms")
-        .agg(
-            F.max("odometer_km").alias("odometer_km"),
-            F.bool_or(F.col("acc_status").eqNullSafe(ONLINE)).alias("online"),
-            F.bool_or(F.col("acc_status").eqNullSafe(OFFLINE)).alias("offline"),
-        )
-        .where("odometer_km IS NOT NULL OR online")
-        .selectExpr("vehicle_id", "reading_ms", "IF(offline AND NOT online, odometer_km, NULL) AS parked_km")
+    instants = timeline.where("odometer_km IS NOT NULL OR online").selectExpr(
+        "vehicle_id", "reading_ms", "IF(offline AND NOT online, odometer_km, NULL) AS parked_km"
     )
     return (
         with_neighbours(instants, READING_TIME, ["reading_ms", "parked_km"], before=1)
@@ -102,36 +96,44 @@ def offline_movements(signals: DataFrame, min_km: float = 1) -> DataFrame:
     )
 
 
-def find_trips(events: DataFrame, max_gap_ms: int = 10 * MINUTE, min_duration_ms: int = MINUTE) -> DataFrame:
+def find_trips(timeline: DataFrame, max_gap_ms: int = 10 * MINUTE, min_duration_ms: int = MINUTE) -> DataFrame:
     """The ``start_ms`` and ``end_ms`` of each run of online events that follow each other closely in reading time."""
+    # However many events share an instant, all that matters is its first, its last, and whether it breaks a trip.
+    statuses = f"IF(online AND offline, array(first_status, {OFFLINE}, last_status), array(last_status))"
+    events = timeline.where("online OR offline").selectExpr(
+        "vehicle_id", "reading_ms", f"posexplode({statuses}) AS (turn, acc_status)"
+    )
     continues = F.expr(f"acc_status = prev_acc_status AND reading_ms - prev_reading_ms <= {max_gap_ms}")
     return (
-        runs(events.where(is_instant("reading_ms")), by_time_then_arrival("reading_ms"), ["acc_status"], continues)
+        runs(events, READING_TIME.then_by("turn"), ["acc_status"], continues)
         .where(f"acc_status = {ONLINE} AND last_reading_ms - reading_ms >= {min_duration_ms}")
         .selectExpr("vehicle_id", "reading_ms AS start_ms", "last_reading_ms AS end_ms")
     )
 
 
-def odometer_legs(points: DataFrame) -> DataFrame:
-    """Odometer steps placed at their earlier point, with the time of the later one as ``until_ms``."""
-    steps = steps_of(points, "odometer_km").where(is_driven_step() & (F.col("rise") > 0))
-    return steps.selectExpr("vehicle_id", "prev_reading_ms AS reading_ms", "reading_ms AS until_ms", "rise")
-
+def measure_spans(spans: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``distance_km`` driven and the ``soc_used`` between each span's ``start_ms`` and ``end_ms``.
 
-def trip_summaries(signals: DataFrame) -> DataFrame:
-    """Each trip with the distance driven and the charge used between its first and last event."""
-    signals = checkpoint(signals.where("temperature IS NULL").drop("temperature"))
-    trips = checkpoint(find_trips(events_of(signals)))
-    charge = points_of(signals, "soc").withColumn("until_ms", F.col("reading_ms"))
-    samples = odometer_legs(points_of(signals, "odometer_km")).unionByName(charge, allowMissingColumns=True)
+    Both inputs are read more than once.
+    """
+    points = points.select("vehicle_id", "reading_ms", "soc", "odometer_km")
+    legs = with_neighbours(points.where("odometer_km IS NOT NULL"), READING_TIME, ["reading_ms", "odometer_km"], after=1)
+    samples = legs.selectExpr("vehicle_id", "reading_ms", "soc", "next_reading_ms", "next_odometer_km - odometer_km AS rise")
+    charge_only = points.where("odometer_km IS NULL AND soc IS NOT NULL").drop("odometer_km")
     charge_ms = F.when(F.col("soc").isNotNull(), F.col("reading_ms"))
     return (
-        within_spans(samples, trips, READING_TIME)
-        .where("until_ms <= end_ms")
-        .unionByName(trips, allowMissingColumns=True)
-        .groupBy("vehicle_id", "start_ms", "end_ms")
+        within_spans(samples.unionByName(charge_only, allowMissingColumns=True), spans, READING_TIME)
+        .withColumn("rise", F.expr("IF(next_reading_ms <= end_ms, rise, NULL)"))
+        .unionByName(spans.select(_SPAN), allowMissingColumns=True)
+        .groupBy(_SPAN)
         .agg(
             driven_km().alias("distance_km"),
             (F.min_by("soc", charge_ms) - F.max_by("soc", charge_ms)).alias("soc_used"),
         )
     )
+
+
+def trip_summaries(timeline: DataFrame) -> DataFrame:
+    """Each trip with the distance driven and the charge used between its first and last event."""
+    timeline = checkpoint(timeline)
+    return measure_spans(checkpoint(find_trips(timeline)), timeline)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.clock import DAY, HOUR, MINUTE, floor_to
-from voltrail.operators.ordering import running, with_neighbours
+from voltrail.operators.ordering import running
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import checkpoint
 from voltrail.telemetry.orderings import by_arrival
@@ -33,16 +33,14 @@ def sum_rollups(readings: DataFrame) -> DataFrame:
 
 def minute_sum_revisions(readings: DataFrame) -> DataFrame:
     """The total of a series' minute after each message that added to it, in order of arrival."""
-    ordering = by_arrival(*SERIES_WINDOW)
     contributions = checkpoint(
         readings.withColumn("window_start_ms", floor_to("msg_ms", MINUTE))
         .groupBy(*SERIES_WINDOW, *ARRIVAL)
-        .agg(F.sum("reading_value").alias("running_total"))
-    )
-    folds = {"revision_no": (F.sum, F.lit(1)), "running_total": (F.sum, F.col("running_total"))}
-    return with_neighbours(running(contributions, ordering, folds), ordering, ["revision_no"], after=1).selectExpr(
-        *SERIES_WINDOW, "revision_no", *ARRIVAL, "running_total", "next_revision_no IS NULL AS is_final"
+        .agg(F.sum("reading_value").alias("added"))
     )
+    folds = {"revision_no": (F.sum, F.lit(1)), "running_total": (F.sum, F.col("added"))}
+    revisions = running(contributions, by_arrival(*SERIES_WINDOW), folds)
+    return revisions.selectExpr(*SERIES_WINDOW, "revision_no", *ARRIVAL, "running_total", "is_last AS is_final")
 
 
 def minute_sums_by_both_clocks(readings: DataFrame, max_skew_ms: int = DAY) -> DataFrame:

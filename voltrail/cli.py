@@ -36,6 +36,8 @@ def _telemetry(args: argparse.Namespace) -> None:
     messages = read_stream(build_session("voltrail telemetry"), args.source, VEHICLE_MESSAGES, args.batch_limit)
     if args.strict:
         messages = require_readable(messages)
+    if args.max_lateness:
+        messages = messages.withWatermark("msg_time", args.max_lateness)
     codes = MetricCodes(**{field.name: getattr(args, field.name) for field in fields(MetricCodes)})
     jobs = {name: ALL_JOBS[name] for name in args.jobs}
     with _stop_on_signal() as stop:
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     telemetry.add_argument("--outputs", required=True, help="a folder or kafka://host:port; each job adds its name")
     telemetry.add_argument("--jobs", nargs="+", choices=ALL_JOBS, default=list(DEFAULT_JOBS), help="default: %(default)s")
     telemetry.add_argument("--strict", action="store_true", help="fail on an unreadable message instead of skipping it")
+    telemetry.add_argument("--max-lateness", help="such as '1 day': forget older windows and ignore readings for them")
     for field in fields(MetricCodes):
         flag = f"--{field.name.replace('_', '-')}"
         telemetry.add_argument(flag, default=field.default, metavar="CODE", help="default: %(default)s")

@@ -11,7 +11,10 @@ _SERIES_SEPARATOR = ":"
 
 def utf8_text(data: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
-    return F.try_validate_utf8(data.cast("string"))
+    text = data.cast("string")
+    # Formatting passes through the JVM's decoder, which alters invalid bytes. That check is almost free, whereas
+    # try_validate_utf8 takes a quarter of the time of decoding a message.
+    return F.when(F.format_string("%s", text) == text, text)
 
 
 def parse_json(data: Column, data_type: str) -> Column:

@@ -76,40 +76,35 @@ def with_neighbours(
     return _union(finished, [*rows.columns, *shifts])
 
 
-def transitions(rows: DataFrame, ordering: Ordering, column: str, known: DataFrame | None = None) -> DataFrame:
-    """The rows whose non-null ``column`` differs from the row before, with the old value as ``prev_<column>``.
-
-    ``known`` holds the value that each key had before these rows. Without one, a key's first row is a transition.
-    """
-    if known is not None:
-        # Their order columns are null, which sorts them first.
-        rows = rows.unionByName(known.select(*ordering.keys, column), allowMissingColumns=True)
-    compared = with_neighbours(rows, ordering, [column], before=1)
-    return compared.where(f"{ordering.order[0]} IS NOT NULL AND {column} IS DISTINCT FROM prev_{column}")
-
-
 def running(rows: DataFrame, ordering: Ordering, folds: Mapping[str, Fold], inclusive: bool = True) -> DataFrame:
-    """Add running aggregates. Each fold is ``(F.sum, F.min or F.max, input)``.
+    """Add running aggregates, each given as ``(F.sum, F.min or F.max, input)``, and whether a row ``is_last``.
 
-    Every chunk starts from one extra row that holds the aggregate of all chunks before it. This reads ``rows``
-    twice, so checkpoint or cache an input that is costly to compute.
+    Every chunk of a sequence with several starts from one extra row, which holds the aggregate of all chunks
+    before it. This reads ``rows`` twice, so checkpoint or cache an input that is costly to compute.
     """
     inputs = rows.withColumns({name: value for name, (_, value) in folds.items()})
     chunked, chunk = _with_chunk(inputs, ordering.chunk)
     aggregates = {name: fold(name) for name, (fold, _) in folds.items()}
 
-    earlier_chunks = Window.partitionBy(*ordering.keys).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = Window.partitionBy(*ordering.keys).orderBy(*chunk)
+    earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.groupBy(*ordering.keys, *chunk)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .withColumns({name: aggregate.over(earlier_chunks) for name, aggregate in aggregates.items()})
+        .withColumns({"_place": F.row_number().over(chunks), "_last_chunk": _is_last(chunks)})
+        .where("_place > 1 OR NOT _last_chunk")
+        .drop("_place")
     )
-    so_far = ordering.window(*chunk).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    # The order columns of the extra row are null, which sorts it first.
+    window = ordering.window(*chunk)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    is_last = _is_last(window) & F.coalesce(F.max("_last_chunk").over(so_far), F.lit(True))
     return (
         chunked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
+        .withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()} | {"is_last": is_last})
         .where(f"{ordering.order[0]} IS NOT NULL")
-        .drop(*chunk)
+        .drop(*chunk, "_last_chunk")
     )
 
 
@@ -139,7 +134,7 @@ def runs(
         window = ordering.window(*chunk)
         previous = [F.lag(f"last_{name}").over(window).alias(f"prev_{name}") for name in carried]
         place = F.row_number().over(window).alias("_place")
-        is_last = F.lead(F.lit(False), 1, True).over(window).alias("_is_last")
+        is_last = _is_last(window).alias("_is_last")
         starts = ~F.coalesce(F.expr("_open AND _place > 1") & continues, F.lit(False))
         return (
             parts.select("*", place, is_last, *previous)
@@ -179,6 +174,10 @@ def with_blocks(rows: DataFrame, ordering: Ordering, block_rows: int) -> DataFra
     return blocked.fillna({"block_no": 0, "n_blocks": 1}).drop(*chunk)
 
 
+def _is_last(window: WindowSpec) -> Column:
+    return F.lead(F.lit(False), 1, True).over(window)
+
+
 def _with_chunk(rows: DataFrame, level: Sequence[str]) -> tuple[DataFrame, list[str]]:
     columns = {f"_chunk{index}": F.expr(expression) for index, expression in enumerate(level)}
     return rows.withColumns(columns), list(columns)

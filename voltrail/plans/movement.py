@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.analytics import curves, movement
 from voltrail.sources.tables import read_table
-from voltrail.telemetry.signals import points_of, vehicle_signals
+from voltrail.telemetry.signals import points_of, timeline_of, vehicle_signals
 
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def odometer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance covered by vehicles that said they were offline: towing, misuse or a broken ignition signal."""
-    return movement.offline_movements(_signals(spark, data_dir))
+    return movement.offline_movements(timeline_of(_signals(spark, data_dir)))
 
 
 def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its times, distance and charge used."""
-    return movement.trip_summaries(_signals(spark, data_dir))
+    return movement.trip_summaries(timeline_of(_signals(spark, data_dir)))
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:

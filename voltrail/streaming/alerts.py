@@ -7,15 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.codes import DEFAULT_CODES, ONLINE, MetricCodes
 from voltrail.functions.clock import MINUTE, floor_to
 from voltrail.functions.readings import first_position, reported_status
-from voltrail.operators.ordering import transitions
-from voltrail.operators.ranking import last_per_key
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
 from voltrail.streaming.run import Run
+from voltrail.streaming.transitions import tracked_transitions
 from voltrail.telemetry.messages import decode_messages
-from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
 from voltrail.telemetry.signals import MAX_SOC, in_gauge_range
 from voltrail.telemetry.sums import first_soc_readings
 
@@ -42,10 +40,8 @@ def start_low_soc_alerts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            changes = transitions(batch, VEHICLE_ARRIVAL, "is_low", known=levels.read(before=batch_id, among=batch))
+        with tracked_transitions(batch, "is_low", levels, batch_id) as changes:
             sink.write(changes.where("is_low").drop("is_low", "prev_is_low"), batch_id)
-            levels.upsert(last_per_key(batch, ["vehicle_id"], ARRIVAL), batch_id)
 
     return run.each_batch(decisive, handle)
 

@@ -17,8 +17,8 @@ from voltrail.storage import cached
 from voltrail.streaming.lookback import near_batch, time_bounds
 from voltrail.streaming.run import Run
 from voltrail.streaming.status import status_table
+from voltrail.streaming.transitions import tracked_transitions
 from voltrail.telemetry.signals import events_of, vehicle_signals
-from voltrail.telemetry.status import latest_status, status_changes
 
 _INSTANT = ["vehicle_id", "msg_ms"]
 _DEPARTURE = [*ARRIVAL, "vehicle_id", "departure_ms"]
@@ -46,20 +46,17 @@ def start_departure_match(
     charges = run.table(spark, "charges", charge_schema, [*_INSTANT, "batch_id"])
 
     def handle(signals: DataFrame, batch_id: int) -> None:
-        with cached(signals):
+        with cached(signals), tracked_transitions(events_of(signals), "acc_status", statuses, batch_id) as changes:
             bounds = time_bounds(signals, "msg_ms", span_ms)
             charges.upsert(_charge_instants(signals).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
             recent_charges = charges.read(before=batch_id + 1, where=F.col("msg_ms").between(*bounds))
             recent_departures = departures.read(before=batch_id, where=F.col("departure_ms").between(*bounds))
 
-            events = events_of(signals)
-            changes = status_changes(events, known=statuses.read(before=batch_id, among=events))
             new = changes.where(F.col("acc_status") == ONLINE).withColumnRenamed("msg_ms", "departure_ms")
             reopened = near_batch(recent_departures, "departure_ms", f"departure_ms + {span_ms}", signals, 0)
-            with cached(new.select(_DEPARTURE).union(reopened.select(_DEPARTURE))) as due:
-                nearby_charges = near_batch(recent_charges, "msg_ms", "msg_ms", signals, span_ms)
-                departures.upsert(_match(due, nearby_charges, span_ms), batch_id)
-            statuses.upsert(latest_status(events), batch_id)
+            due = new.select(_DEPARTURE).union(reopened.select(_DEPARTURE))
+            nearby_charges = near_batch(recent_charges, "msg_ms", "msg_ms", signals, span_ms)
+            departures.upsert(_match(due, nearby_charges, span_ms), batch_id)
 
     signals = vehicle_signals(messages, codes).where("acc_status IS NOT NULL OR soc IS NOT NULL")
     return run.each_batch(signals.drop("odometer_km", "temperature"), handle)

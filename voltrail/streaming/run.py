@@ -8,16 +8,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from voltrail.session import is_local
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import Sink
 
-# Aggregates are kept on disk, since they outgrow the heap. A session's own choice takes precedence.
-_STATE_STORE_DEFAULTS = {
+# A session's own choices take precedence over these.
+_QUERY_DEFAULTS = {
+    # Aggregates are kept on disk, since they outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A small cached batch is then written as one file, and not as one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _STARTING = threading.Lock()
 _POLL_SECONDS = 0.5
@@ -45,7 +49,11 @@ class Run:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _default_settings(spark, _STATE_STORE_DEFAULTS):
+        defaults = dict(_QUERY_DEFAULTS)
+        if is_local(spark):
+            # Every partition has a state store of its own, and Spark's default of 200 swamps a single machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _STARTING, _default_settings(spark, defaults):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:

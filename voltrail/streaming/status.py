@@ -1,8 +1,4 @@
-"""Live online and offline statuses.
-
-Spark's per-key state operators hand all of a key's rows in a micro-batch to one task. These jobs instead run
-the chunked batch operators on each micro-batch and carry one row per vehicle forward in a table.
-"""
+"""Live online and offline statuses: the change feed, the snapshot and the counts per fleet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.codes import DEFAULT_CODES, OFFLINE, ONLINE, MetricCodes
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink, Sink
-from voltrail.storage import cached
 from voltrail.streaming.run import Run
+from voltrail.streaming.transitions import tracked_transitions
 from voltrail.telemetry.status import (
     STATUS_RECORD_SCHEMA,
     STATUS_SCHEMA,
     decode_statuses,
     encode_status_changes,
     latest_status,
-    status_changes,
     status_events,
 )
 
@@ -40,10 +35,8 @@ def start_status_feed(
         statuses.initialize(restored)
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            changes = status_changes(events, known=statuses.read(before=batch_id, among=events))
-            sink.write(encode_status_changes(changes), batch_id)
-            statuses.upsert(latest_status(events), batch_id)
+        with tracked_transitions(events, "acc_status", statuses, batch_id) as changes:
+            sink.write(encode_status_changes(changes.withColumnRenamed("prev_acc_status", "previous_status")), batch_id)
 
     return run.each_batch(status_events(messages, codes).drop("msg_ms"), handle)
 

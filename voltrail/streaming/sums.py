@@ -1,8 +1,8 @@
 """Live window sums.
 
 They are streaming aggregates in update mode: tasks add up their own readings before the shuffle, so a busy
-vehicle is no burden. Nothing is too late for them, and so their state keeps every window; see
-``voltrail.streaming.retention`` for sums that close.
+vehicle is no burden. Nothing is too late for them, so their state keeps every window. To bound it, pass messages
+with a watermark on ``msg_time``, or see ``voltrail.streaming.retention``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

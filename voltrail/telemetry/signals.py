@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.codes import DEFAULT_CODES, MetricCodes
+from voltrail.codes import DEFAULT_CODES, OFFLINE, ONLINE, MetricCodes
 from voltrail.functions.clock import is_instant
 from voltrail.functions.readings import first_position, reported_status
 from voltrail.operators.ordering import with_neighbours
@@ -55,6 +55,28 @@ def points_of(signals: DataFrame, *gauges: str) -> DataFrame:
     return measured.groupBy("vehicle_id", "reading_ms").agg(*(F.max(gauge).alias(gauge) for gauge in gauges))
 
 
+def timeline_of(signals: DataFrame) -> DataFrame:
+    """One row per vehicle and reading time with its charge and odometer points and what its events say.
+
+    ``online`` and ``offline`` tell whether any event of that instant does; ``first_status`` and ``last_status``
+    go by order of arrival.
+    """
+    status = F.col("acc_status")
+    arrival = F.when(status.isNotNull(), F.struct(*ARRIVAL))
+    return (
+        signals.where(is_instant("reading_ms") & F.coalesce(status, "soc", "odometer_km").isNotNull())
+        .groupBy("vehicle_id", "reading_ms")
+        .agg(
+            F.max("soc").alias("soc"),
+            F.max("odometer_km").alias("odometer_km"),
+            F.bool_or(status.eqNullSafe(ONLINE)).alias("online"),
+            F.bool_or(status.eqNullSafe(OFFLINE)).alias("offline"),
+            F.min_by(status, arrival).alias("first_status"),
+            F.max_by(status, arrival).alias("last_status"),
+        )
+    )
+
+
 def steps_of(points: DataFrame, gauge: str) -> DataFrame:
     """One row per pair of a gauge's consecutive points: the later one, the earlier as ``prev_``, and the ``rise``."""
     curve = points.select("vehicle_id", "reading_ms", gauge).where(F.col(gauge).isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltrail.codes import DEFAULT_CODES, OFFLINE, ONLINE, MetricCodes
 from voltrail.functions.readings import reported_status
 from voltrail.functions.wire import parse_json
-from voltrail.operators.ordering import Ordering, transitions
+from voltrail.operators.ordering import Ordering, with_neighbours
 from voltrail.operators.ranking import last_per_key
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.telemetry.messages import first_reading_by_codes
@@ -32,14 +32,14 @@ def status_events(messages: DataFrame, codes: MetricCodes = DEFAULT_CODES) -> Da
     return valid_status_messages(messages, codes).select(*ARRIVAL, "msg_ms", *STATUS_COLUMNS)
 
 
-def status_changes(
-    events: DataFrame, known: DataFrame | None = None, ordering: Ordering = VEHICLE_ARRIVAL
-) -> DataFrame:
-    """The events that find their vehicle without a status or with the other one, which is ``previous_status``.
+def status_changes(events: DataFrame, ordering: Ordering = VEHICLE_ARRIVAL) -> DataFrame:
+    """Each vehicle's first event, and every event that differs from the ``previous_status``.
 
-    ``known`` holds statuses from before these events. By default arrival decides and times are never compared.
+    By default the order of arrival decides, and times are never compared.
     """
-    return transitions(events, ordering, "acc_status", known).withColumnRenamed("prev_acc_status", "previous_status")
+    compared = with_neighbours(events, ordering, ["acc_status"], before=1)
+    changes = compared.where("acc_status IS DISTINCT FROM prev_acc_status")
+    return changes.withColumnRenamed("prev_acc_status", "previous_status")
 
 
 def latest_status(events: DataFrame, ordering: Ordering = VEHICLE_ARRIVAL) -> DataFrame:
