@@ -20,7 +20,7 @@ VEHICLES = [BUSY, STUCK_CLOCK, OLD_CLOCK, DUAL, "", "a", "A", "a ", "￮", "\U00
 
 _GAPS = [limit + extra for limit in (MINUTE, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE, 6 * HOUR) for extra in (-1, 0, 1)]
 _LATENESS = [1, MINUTE, 20 * MINUTE, DAY, DAY + MINUTE, 3 * DAY]
-_UNUSABLE = [None, b"", b"null", b"[]", b"[null]", b"[{}]", b"ping", b'[{"vehicleId":"a"', b'[{"vehicleId":"\xff"}]', b"[1]"]
+_UNUSABLE = [None, b"", b"null", b"[]", b"[null]", b"[{}]", b"[1]", b"ping", b'[{"value":1', b'[{"vehicleId":"\xff"}]']
 _TEXTS = [None, "", " ", "...", "Über", "Café x_1", "İstanbul K", "abcde", "abcdef", "😀😀😀", "\tGo, go!\r\n"]
 
 
@@ -133,7 +133,8 @@ def _status_entry(rng: random.Random) -> dict:
 
 
 def _sum_update(rng: random.Random) -> dict:
-    name = rng.choice([f"{BUSY}:{GB_SOC}".encode(), f"a:{SOC}".encode(), f":{GB_KM}".encode(), b"b:", b"bare", b"\xff:x"])
+    names = [name.encode() for name in (f"{BUSY}:{GB_SOC}", f"a:{SOC}", f":{GB_KM}", "b:", "bare")]
+    name = rng.choice([*names, b"\xff:x"])
     start = struct.pack(">q", rng.choice([START_MS, START_MS + MINUTE, START_MS + 1, -MINUTE, 0]))
     key = rng.choice([name + start] * 8 + [name, start, b""])
     value = rng.choice([b"161.5", b"1.25E7", b"-3", b" 2 "] * 3 + [None, b"", b"n/a", b'"1"', b"1d", b"01", b"+1"])

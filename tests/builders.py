@@ -46,7 +46,8 @@ def message(offset: int, payload, ms: float = 0, partition: int = 0, key=None) -
 def arrow_table(rows: Sequence, schema: str) -> pa.Table:
     """Rows, as dicts or tuples, under a flat schema in Spark's notation."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Sequence, schema: str = VEHICLE_MESSAGES) -> DataFrame:

@@ -31,7 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.schema.names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
         assert got == wanted, f"{got} != {wanted}"
     for name in doubles:

@@ -23,7 +23,8 @@ def test_the_application_resumes_and_its_snapshot_can_be_listed(spark, tmp_path)
         write_tables(tmp_path, {"vehicle_messages": batch})
         main(["telemetry", *locations, "--once", "--strict", "--bus-soc", "CHARGE"])
     assert tuples(read_status_feed(spark, FolderSink(f"{tmp_path}/out/ONLINE_OFFLINE")), "msg_offset") == [(0,)]
-    assert tuples(read_sum_feed(spark, FolderSink(f"{tmp_path}/out/stat_minute")), "name", "total") == [("a:CHARGE", 80)]
+    sums = read_sum_feed(spark, FolderSink(f"{tmp_path}/out/stat_minute"))
+    assert tuples(sums, "name", "total") == [("a:CHARGE", 80)]
     main(["snapshot", *restart, "--output", f"{tmp_path}/snapshot"])
     assert tuples(spark.read.parquet(f"{tmp_path}/snapshot")) == [("a", 1, 1)]
 

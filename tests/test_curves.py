@@ -18,13 +18,14 @@ STEP_MS = 20 * MINUTE
 
 
 def points(spark, series: dict[str, list[float]], gauge: str):
-    rows = [(vehicle, index * STEP_MS, value) for vehicle, values in series.items() for index, value in enumerate(values)]
+    rows = [(vehicle, n * STEP_MS, value) for vehicle, values in series.items() for n, value in enumerate(values)]
     return frame(spark, rows[::-1], f"vehicle_id string, reading_ms bigint, {gauge} double")
 
 
 def charge_curves() -> dict[str, list[float]]:
     rng = random.Random(2)
-    walk = accumulate((rng.uniform(-2, 2) for _ in range(600)), lambda soc, step: min(max(soc + step, 1), 100), initial=50)
+    steps = [rng.uniform(-2, 2) for _ in range(600)]
+    walk = accumulate(steps, lambda soc, step: min(max(soc + step, 1), 100), initial=50)
     noisy = [rng.choice([0.5, 10, 10.9, 11, 12, 100]) for _ in range(200)]
     return {"walk": list(walk), "noisy": noisy, "flat": [40.2, 40.9] * 20, "lone": [5.0]}
 
@@ -83,7 +84,7 @@ def test_the_chain_kernels_find_the_earliest_of_all_largest_subsets(values):
 @pytest.mark.parametrize("block_rows", [10_000, 15])
 def test_rainflow_cycles_do_not_depend_on_the_blocks(spark, block_rows):
     series = charge_curves()
-    expected = sorted((vehicle, *cycle) for vehicle, soc in series.items() for cycle in rainflow_by_definition(soc).items())
+    expected = sorted((name, *cycle) for name, soc in series.items() for cycle in rainflow_by_definition(soc).items())
     assert tuples(curves.rainflow_cycles(points(spark, series, "soc"), block_rows)) == expected
 
 

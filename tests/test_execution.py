@@ -35,7 +35,8 @@ def test_messages_are_decoded_once_and_in_the_jvm(spark, awkward_dir, capsys, na
     result.explain()
     plan, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
     assert plan.count("from_json(") == 1
-    assert not [word for word in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition", "topic#") if word in plan]
+    for unwanted in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition", "topic#"):
+        assert unwanted not in plan
 
 
 def largest_task_share(rows) -> float:

@@ -31,7 +31,8 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_ticks_include_the_start_but_not_the_end(spark):
-    assert evaluate(spark, clock.ticks("x", F.lit(20), 10), [-10, 1, 11, 30], "bigint") == [[-10, 0, 10], [10], None, None]
+    until_twenty = clock.ticks("x", F.lit(20), 10)
+    assert evaluate(spark, until_twenty, [-10, 1, 11, 30], "bigint") == [[-10, 0, 10], [10], None, None]
 
 
 def test_tokens_keep_a_leading_empty_token_only(spark):

@@ -87,7 +87,8 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_many_runs(spark, sample_dat
         centres = np.random.default_rng(seed).choice(points, 4, replace=False)
         for _ in range(30):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[distances.argmin(axis=1) == n].mean(axis=0) for n in set(distances.argmin(axis=1))])
+            nearest = distances.argmin(axis=1)
+            centres = np.array([points[nearest == n].mean(axis=0) for n in set(nearest)])
         costs.append(distances.min(axis=1).sum())
     assert (clusters["distance"] ** 2).sum() <= 1.1 * min(costs)
 

@@ -38,7 +38,8 @@ def test_a_row_on_the_shared_end_of_two_spans_is_in_both(spark):
 
 def test_look_ahead_covers_exactly_the_span(spark):
     rng = random.Random(5)
-    instants = [(k, t, rng.randrange(9), rng.randrange(99)) for k in "ab" for t in sorted(rng.sample(range(-60, 60), 70))]
+    times = [(k, t) for k in "ab" for t in sorted(rng.sample(range(-60, 60), 70))]
+    instants = [(k, t, rng.randrange(9), rng.randrange(99)) for k, t in times]
     rows = frame(spark, instants, "k string, t bigint, n bigint, low int")
     expected = [
         (k, t, sum(row[2] for row in span), min(row[3] for row in span))
@@ -54,7 +55,8 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     edges = chain + [("hub", f"hub{i}") for i in range(100)] + [("pair1", "pair2"), ("pair2", "pair1")]
     components = connected_components(frame(spark, edges, "a string, b string"))
     sizes = components.groupBy("component").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*"))
-    assert tuples(sizes.drop("component")) == [("chain000", "chain150", 151), ("hub", "hub99", 101), ("pair1", "pair2", 2)]
+    expected = [("chain000", "chain150", 151), ("hub", "hub99", 101), ("pair1", "pair2", 2)]
+    assert tuples(sizes.drop("component")) == expected
 
 
 def test_neighbours_in_overlapping_sets_count_once(spark):
@@ -73,7 +75,8 @@ def test_percentiles_are_exact_across_buckets(spark):
         (k, len(values), *(sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in (50, 95)))
         for k, values in sorted(groups.items())
     ]
-    assert tuples(exact_percentiles(frame(spark, rows, "k string, x bigint"), "k", "x", {"p50": 50, "p95": 95})) == expected
+    percentiles = exact_percentiles(frame(spark, rows, "k string, x bigint"), "k", "x", {"p50": 50, "p95": 95})
+    assert tuples(percentiles) == expected
 
 
 def test_an_interval_inside_another_does_not_shorten_its_reach(spark):

@@ -21,12 +21,14 @@ for_each_ordering = pytest.mark.parametrize("ordering", ORDERINGS.values(), ids=
 def sequences() -> dict:
     rng = random.Random(3)
     sizes = {"busy": 400, "sparse": 25, "pair": 2, "lone": 1}
-    return {k: [(t, rng.choice([0, 0, 0, 1])) for t in sorted(rng.sample(range(-300, 300), n))] for k, n in sizes.items()}
+    times = {k: sorted(rng.sample(range(-300, 300), size)) for k, size in sizes.items()}
+    return {k: [(t, rng.choice([0, 0, 0, 1])) for t in times[k]] for k in sizes}
 
 
 @pytest.fixture(scope="module")
 def rows(spark, sequences):
-    return frame(spark, [(k, *row) for k, sequence in sequences.items() for row in sequence][::-1], "k string, t int, x int")
+    backwards = [(k, *row) for k, sequence in sequences.items() for row in reversed(sequence)]
+    return frame(spark, backwards, "k string, t int, x int")
 
 
 @for_each_ordering

@@ -31,7 +31,8 @@ def test_a_rerun_replaces_the_status_history(spark, tmp_path):
 def test_a_rerun_of_the_rollups_replaces_only_its_days(spark, tmp_path):
     for name, values in {"first": {0: 1, DAY: 2}, "second": {DAY: 5}}.items():
         batch = [message(ms, [reading("a", SOC, value)], ms) for ms, value in values.items()]
-        rollups = sums.metric_sum_rollups(spark, write_tables(tmp_path / name, {"vehicle_messages": batch}), str(tmp_path))
+        data_dir = write_tables(tmp_path / name, {"vehicle_messages": batch})
+        rollups = sums.metric_sum_rollups(spark, data_dir, str(tmp_path))
     expected = [(grain, ms, total) for grain in ("day", "hour", "minute") for ms, total in [(0, 1), (DAY, 5)]]
     assert tuples(rollups, "grain", "window_start_ms", "total") == expected
 

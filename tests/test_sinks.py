@@ -4,12 +4,12 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink, KafkaSink, open_sink
 from voltrail.sources.kafka import Topic, from_kafka_records, to_kafka_records
+from voltrail.streaming.lookback import same_keys
 
 SCHEMA = "k string, v int"
 
@@ -41,8 +41,8 @@ def test_a_table_can_be_read_as_it_was_before_a_batch(spark, tmp_path):
     table.initialize(frame(spark, [("too late", 9)], SCHEMA))
     assert tuples(table.read(before=0)) == [(None, 0), ("a", 0), ("b", 0)]
     assert tuples(table.read()) == [(None, 0), ("a", 1), ("c", 1)]
-    assert tuples(table.read(among=frame(spark, [("a", 5), ("a", 6), ("b", 7)], SCHEMA))) == [("a", 1)]
-    assert tuples(table.read(where=F.col("k") > "a")) == [("c", 1)]
+    batch = frame(spark, [("a", 5), ("a", 6), ("b", 7)], SCHEMA)
+    assert tuples(table.read(narrow=same_keys(batch, ["k"]))) == [("a", 1)]
 
 
 def test_a_long_run_merges_its_parts_and_removes_only_its_own(spark, tmp_path):

@@ -4,8 +4,6 @@ import math
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.builders import log_row, tuples, write_tables
 from voltrail.analytics import sketches
 from voltrail.functions.clock import DAY, HOUR
@@ -17,9 +15,12 @@ from voltrail.telemetry.messages import all_readings
 def test_distinct_vehicles_of_days_and_weeks_come_from_merged_hours(spark):
     # 30,000 vehicles on each of a Sunday's last two hours and the Monday's first, overlapping by half.
     hours = spark.range(90_000).selectExpr("id DIV 30000 AS hour", "id % 30000 AS place")
-    readings = hours.selectExpr(f"{4 * DAY} + (hour - 2) * {HOUR} AS msg_ms", "string(hour * 15000 + place) AS vehicle_id")
+    readings = hours.selectExpr(
+        f"{4 * DAY} + (hour - 2) * {HOUR} AS msg_ms", "string(hour * 15000 + place) AS vehicle_id"
+    )
     estimates = tuples(sketches.active_vehicle_estimates(sketches.hourly_vehicle_sketches(readings.union(readings))))
-    expected = {("day", 3 * DAY): 45_000, ("day", 4 * DAY): 30_000, ("week", -3 * DAY): 45_000, ("week", 4 * DAY): 30_000}
+    expected = {("day", 3 * DAY): 45_000, ("day", 4 * DAY): 30_000}
+    expected |= {("week", -3 * DAY): 45_000, ("week", 4 * DAY): 30_000}
     expected |= {("hour", 4 * DAY - hour * HOUR): 30_000 for hour in range(3)}
     assert [row[:2] for row in estimates] == sorted(expected)
     assert all(abs(estimate / expected[grain, start] - 1) <= 0.03 for grain, start, estimate in estimates)
@@ -27,7 +28,8 @@ def test_distinct_vehicles_of_days_and_weeks_come_from_merged_hours(spark):
 
 def test_few_vehicles_are_counted_exactly_including_an_empty_id(spark, awkward_dir):
     readings = tuples(all_readings(read_table(spark, awkward_dir, "vehicle_messages")), "msg_ms", "vehicle_id")
-    active = Counter(hour for hour, _ in {(ms // HOUR * HOUR, vehicle) for ms, vehicle in readings if vehicle is not None})
+    vehicle_hours = {(ms // HOUR * HOUR, vehicle) for ms, vehicle in readings if vehicle is not None}
+    active = Counter(hour for hour, _ in vehicle_hours)
     estimates = audits.approx_active_vehicles(spark, awkward_dir).where("grain = 'hour'").drop("grain")
     assert tuples(estimates) == sorted(active.items())
 
@@ -40,14 +42,19 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark):
         "double(IF(id < 200000, id * 7919 % 200000, id - 200000) + 1) AS reading_value",
     )
     quantiles = tuples(sketches.metric_quantiles(readings), "metric_code", "pct", "n_values", "estimate")
-    assert [row[:3] for row in quantiles] == [(code, pct, sizes[code]) for code in sorted(sizes) for pct in (1, 25, 50, 75, 99)]
+    groups = [(code, pct, sizes[code]) for code in sorted(sizes) for pct in (1, 25, 50, 75, 99)]
+    assert [row[:3] for row in quantiles] == groups
     for _, pct, n, rank in quantiles:
         assert math.floor((pct - 0.5) * n / 100) <= rank <= math.ceil((pct + 0.5) * n / 100) + 1
 
 
 def test_heavy_vehicles_stand_out_from_a_crowd_larger_than_the_summary(spark):
-    vehicle = "CASE WHEN id % 3 = 0 THEN 'busy' WHEN id % 150 IN (1, 2, 4) THEN '' WHEN id % 150 = 5 THEN 'light' ELSE id || '' END"
-    readings = spark.range(150_000).select(F.lit(HOUR + 5).cast("long").alias("msg_ms"), F.expr(vehicle).alias("vehicle_id"))
+    vehicle = """
+        CASE WHEN id % 3 = 0 THEN 'busy'
+             WHEN id % 150 IN (1, 2, 4) THEN ''
+             WHEN id % 150 = 5 THEN 'light'
+             ELSE string(id) END AS vehicle_id"""
+    readings = spark.range(150_000).selectExpr(f"{HOUR + 5}L AS msg_ms", vehicle)
     heavy = {row.vehicle_id: row for row in sketches.heavy_vehicles(readings).collect()}
     assert set(heavy) == {"busy", ""}
     for name, exact in {"busy": 50_000, "": 3_000}.items():

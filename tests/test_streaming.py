@@ -83,7 +83,8 @@ def test_one_failing_job_stops_the_others(spark, tmp_path):
     def failing_job(stream, sink, run, codes):
         return run.publish(stream.selectExpr("string(raise_error('no luck')) AS failure"), sink)
 
-    stream = stream_table(spark, write_tables(tmp_path, {"vehicle_messages": [report(0, "a", GB, 1)]}), "vehicle_messages")
+    data_dir = write_tables(tmp_path, {"vehicle_messages": [report(0, "a", GB, 1)]})
+    stream = stream_table(spark, data_dir, "vehicle_messages")
     jobs = {"statuses": start_status_feed, "failing": failing_job}
     queries = fan_out(stream, f"{tmp_path}/out", Run(f"{tmp_path}/run", "1 second"), jobs)
     with pytest.raises(StreamingQueryException, match="no luck"):
@@ -127,7 +128,8 @@ def test_a_departure_is_delivered_at_once_and_matched_later(deliver):
 
 def test_a_low_battery_alerts_again_only_after_recovering(deliver):
     deliver(battery.low_soc_alerts, *(report(offset, "a", SOC, soc) for offset, soc in enumerate([20, 19.9, 29.9])))
-    alerts = deliver(battery.low_soc_alerts, *(report(3 + n, "a", SOC, soc) for n, soc in enumerate([255, 5, 30, 0, 19])))
+    later = [report(offset, "a", SOC, soc) for offset, soc in enumerate([255, 5, 30, 0, 19], start=3)]
+    alerts = deliver(battery.low_soc_alerts, *later)
     assert tuples(alerts, "msg_offset", "soc") == [(1, 19.9), (7, 19)]
 
 
@@ -151,5 +153,6 @@ def test_ingest_splits_by_day_and_keeps_the_bytes_of_unreadable_messages(spark,
 def test_resends_are_recognised_after_a_restart_and_null_is_not_empty(deliver):
     contents = [(None, None), ("", None), (None, b""), ("", b"")]
     deliver(messages.resend_filter, *(message(n, payload, key=key) for n, (key, payload) in enumerate(contents[:2])))
-    kept = deliver(messages.resend_filter, *(message(2 + n, payload, key=key) for n, (key, payload) in enumerate(contents)))
+    later = [message(offset, payload, key=key) for offset, (key, payload) in enumerate(contents, start=2)]
+    kept = deliver(messages.resend_filter, *later)
     assert tuples(kept, "msg_offset") == [(0,), (1,), (4,), (5,)]

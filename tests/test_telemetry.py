@@ -33,7 +33,8 @@ SUM_MESSAGES = [
 
 def test_unreadable_payloads_have_no_readings(spark):
     # Corrupted payloads, made up for this test.
-    payloads = [None, b"", b"oops", b"null", b"5", b'[{"value":1}', b'[{"value":1},2]', b"[[]]", b'{"vehicleId":"\xc3"}']
+    payloads = [None, b"", b"oops", b"null", b"5", b"[[]]", b'[{"value":1}', b'[{"value":1},2]']
+    payloads += [b'{"vehicleId":"\xc3"}', b'{"ignored":"\xed\xa0\x80"}', b'{"ignored":"\xc0\x80"}']
     decoded = messages.decode_messages(frame(spark, [message(*numbered) for numbered in enumerate(payloads)]))
     assert [row.readings for row in decoded.collect()] == [None] * len(payloads)
 
@@ -60,9 +61,11 @@ def test_list_order_and_not_code_order_picks_the_first_reading(spark):
 
 
 def test_a_message_is_summarised_for_each_of_its_vehicles(spark):
-    readings = [reading("b", SOC, 1, 5), reading("a", KM, 1, None), None, reading(None, KM, 1, 99), reading("b", KM, 1, 4)]
+    readings = [reading("b", SOC, 1, 5), reading("a", KM, 1, None), reading("b", KM, 1, 4)]
+    readings += [None, reading(None, KM, 1, 99)]
     summaries = messages.message_vehicles(frame(spark, [message(0, readings), message(1, [])]))
-    assert tuples(summaries, "vehicle_id", "n_readings", "newest_ms", "n_vehicles") == [("a", 1, None, 2), ("b", 2, 5, 2)]
+    columns = ("vehicle_id", "n_readings", "newest_ms", "n_vehicles")
+    assert tuples(summaries, *columns) == [("a", 1, None, 2), ("b", 2, 5, 2)]
 
 
 def test_ignition_is_truncated_while_gb_must_be_exact(spark):
@@ -75,16 +78,19 @@ def test_ignition_is_truncated_while_gb_must_be_exact(spark):
 
 def test_changes_follow_arrival_and_an_invalid_reading_hides_the_next(spark):
     changes = status.status_changes(status.status_events(frame(spark, STATUS_MESSAGES)))
-    assert tuples(changes, "msg_offset", "vehicle_id", "acc_status") == [(0, "a", 1), (3, "a", 2), (5, "b", 2), (6, "a", 1)]
+    expected = [(0, "a", ONLINE), (3, "a", OFFLINE), (5, "b", OFFLINE), (6, "a", ONLINE)]
+    assert tuples(changes, "msg_offset", "vehicle_id", "acc_status") == expected
 
 
 def test_changes_can_follow_another_order(spark):
     events = status.status_events(frame(spark, STATUS_MESSAGES))
-    assert tuples(status.status_changes(events, ordering=by_time_then_arrival("reading_ms")), "msg_offset") == [(3,), (5,), (6,)]
+    changes = status.status_changes(events, ordering=by_time_then_arrival("reading_ms"))
+    assert tuples(changes, "msg_offset") == [(3,), (5,), (6,)]
 
 
 def test_the_latest_status_is_the_last_report_and_not_the_last_change(spark):
-    assert tuples(status.latest_status(status.status_events(frame(spark, STATUS_MESSAGES)))) == [("a", 1, 500), ("b", 2, 8000)]
+    latest = status.latest_status(status.status_events(frame(spark, STATUS_MESSAGES)))
+    assert tuples(latest) == [("a", ONLINE, 500), ("b", OFFLINE, 8000)]
 
 
 def test_published_statuses_are_json_and_decode_again(spark):

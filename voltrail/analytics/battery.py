@@ -50,7 +50,9 @@ def charging_sessions(
         .where(F.col("rising") & (F.col("n_rows") >= min_rises) & (gain >= min_gain))
         .join(with_usable_capacity(vehicles), "vehicle_id", "left")
         .withColumn("added_kwh", _kwh(gain))
-        .selectExpr("vehicle_id", "start_ms", "last_reading_ms AS end_ms", "start_soc", "last_soc AS end_soc", "added_kwh")
+        .selectExpr(
+            "vehicle_id", "start_ms", "last_reading_ms AS end_ms", "start_soc", "last_soc AS end_soc", "added_kwh"
+        )
     )
 
 

@@ -126,7 +126,8 @@ def _follow_chains(measured: list[DataFrame]) -> DataFrame:
         block = block.sort_values("reading_ms")
         kept = earliest_chain(block["length"].to_numpy(), block["wanted"].iloc[0])
         repaired = block["odometer_km"].where(kept).ffill().fillna(block["repaired_km"])
-        return block.assign(kept=kept, wanted=block["wanted"] - kept.cumsum(), repaired_km=repaired).drop(columns="length")
+        wanted = block["wanted"] - kept.cumsum()
+        return block.drop(columns="length").assign(kept=kept, wanted=wanted, repaired_km=repaired)
 
     progress = scratch_table(
         reduce(DataFrame.union, measured)

@@ -117,8 +117,10 @@ def measure_spans(spans: DataFrame, points: DataFrame) -> DataFrame:
     Both inputs are read more than once.
     """
     points = points.select("vehicle_id", "reading_ms", "soc", "odometer_km")
-    legs = with_neighbours(points.where("odometer_km IS NOT NULL"), READING_TIME, ["reading_ms", "odometer_km"], after=1)
-    samples = legs.selectExpr("vehicle_id", "reading_ms", "soc", "next_reading_ms", "next_odometer_km - odometer_km AS rise")
+    odometer = points.where("odometer_km IS NOT NULL")
+    samples = with_neighbours(odometer, READING_TIME, ["reading_ms", "odometer_km"], after=1).selectExpr(
+        "vehicle_id", "reading_ms", "soc", "next_reading_ms", "next_odometer_km - odometer_km AS rise"
+    )
     charge_only = points.where("odometer_km IS NULL AND soc IS NOT NULL").drop("odometer_km")
     charge_ms = F.when(F.col("soc").isNotNull(), F.col("reading_ms"))
     return (

@@ -17,7 +17,8 @@ def sum_rollups(readings: DataFrame) -> DataFrame:
 
     def coarsen(finer: DataFrame, width_ms: int) -> DataFrame:
         start = floor_to("window_start_ms", width_ms).alias("window_start_ms")
-        return finer.groupBy(*SERIES, start).agg(*(F.sum(name).alias(name) for name in ("total", "n_readings", "n_minutes")))
+        totals = [F.sum(name).alias(name) for name in ("total", "n_readings", "n_minutes")]
+        return finer.groupBy(*SERIES, start).agg(*totals)
 
     measures = [F.sum("reading_value").alias("total"), F.count("*").alias("n_readings"), F.expr("1L AS n_minutes")]
     minutes = per_window(readings, SERIES, measures, MINUTE)

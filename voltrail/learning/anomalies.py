@@ -73,7 +73,8 @@ def score_days(days: DataFrame, norms: DataFrame) -> DataFrame:
     for name in FEATURES:
         low, median, high = (f"norm.{name}[{index}]" for index in range(3))
         spread = f"IF(log1p({name}) < {median}, {median} - {low}, {high} - {median}) / {_DECILE_DEVIATIONS}"
-        deviations.append(f"struct(abs(log1p({name}) - {median}) / greatest({spread}, {_MIN_SPREAD}) AS z, '{name}' AS name)")
+        z_score = f"abs(log1p({name}) - {median}) / greatest({spread}, {_MIN_SPREAD})"
+        deviations.append(f"struct({z_score} AS z, '{name}' AS name)")
     pooled_norm = norms.where("model_name IS NULL").select("norm").scalar()
     return (
         days.join(norms, "model_name", "left")

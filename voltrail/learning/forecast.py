@@ -55,7 +55,8 @@ def forecast_activity(activity: DataFrame, like_day_weight: float = 8, pooled_we
     # A fleet has 24 rows per day, and there are 24 pooled shares.
     fleet, fleet_hour = Window.partitionBy("fleet_id"), Window.partitionBy("fleet_id", "time_of_day")
     level = 24 * F.sum(F.col("past") * F.col("weight")).over(fleet) / F.sum("weight").over(fleet)
-    shape = (F.sum("past").over(fleet_hour) + pooled_weight * F.col("share")) / (F.sum("past").over(fleet) + pooled_weight)
+    in_this_hour = F.sum("past").over(fleet_hour) + pooled_weight * F.col("share")
+    shape = in_this_hour / (F.sum("past").over(fleet) + pooled_weight)
     return (
         hourly.join(F.broadcast(pooled), "time_of_day")
         .withColumns({"forecast": F.zeroifnull(level * shape).cast("double"), "baseline": F.avg("past").over(fleet)})

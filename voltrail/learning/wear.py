@@ -94,7 +94,8 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="wear_score", labelCol="worn")
     auc = evaluator.evaluate(test) if _has_both_classes(test) else None
     _LOG.info("Battery wear: area under the ROC curve on held-out labels is %s", auc)
-    return test.agg(F.expr("count(*) AS n_test"), F.expr("count_if(worn = 1) AS n_worn"), F.lit(auc).cast("double").alias("auc"))
+    counts = test.agg(F.count("*").alias("n_test"), F.count_if(F.col("worn") == 1).alias("n_worn"))
+    return counts.withColumn("auc", F.lit(auc).cast("double"))
 
 
 def classify_wear(features: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from voltrail.analytics import battery, curves
 from voltrail.plans import workspace
 from voltrail.sinks.outputs import FolderSink
 from voltrail.sources.tables import read_table, stream_table
-from voltrail.streaming import alerts, departures, ranges
+from voltrail.streaming import departures, low_charge, ranges
 from voltrail.streaming.run import Run, await_jobs
 from voltrail.telemetry.signals import points_of, vehicle_signals
 
@@ -60,8 +60,8 @@ def low_soc_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Alert from the stream when a charge falls below 20%, and again only after it has recovered to 30%."""
     folder = workspace(spark, work_dir)
     output = FolderSink(f"{folder}/alerts")
-    await_jobs(alerts.start_low_soc_alerts(stream_table(spark, data_dir, "vehicle_messages"), output, Run(folder)))
-    return output.read(spark, alerts.LOW_SOC_ALERT_SCHEMA)
+    await_jobs(low_charge.start_low_soc_alerts(stream_table(spark, data_dir, "vehicle_messages"), output, Run(folder)))
+    return output.read(spark, low_charge.LOW_SOC_ALERT_SCHEMA)
 
 
 def departure_soc_match(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

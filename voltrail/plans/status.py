@@ -8,7 +8,7 @@ from voltrail.sinks.outputs import FolderSink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.sources.tables import read_table, stream_table
 from voltrail.storage import write_table
-from voltrail.streaming import alerts, sessions
+from voltrail.streaming import sessions, silence
 from voltrail.streaming import status as feeds
 from voltrail.streaming.run import Run, await_jobs
 from voltrail.telemetry import status as telemetry
@@ -107,8 +107,8 @@ def live_fleet_status_counts(spark: SparkSession, data_dir: str, work_dir: str |
 def silence_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert from the stream on online vehicles that send no status for over ten minutes."""
     run = Run(workspace(spark, work_dir))
-    await_jobs(alerts.start_silence_alerts(stream_table(spark, data_dir, "vehicle_messages"), run))
-    return alerts.silence_alert_table(spark, run).read()
+    await_jobs(silence.start_silence_alerts(stream_table(spark, data_dir, "vehicle_messages"), run))
+    return silence.silence_alert_table(spark, run).read()
 
 
 def reporting_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ def text_source(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     folder = workspace(spark, work_dir)
     archive = FolderSink(f"{folder}/lines")
     await_jobs(Run(folder).publish(stream_table(spark, data_dir, "text_lines"), archive))
-    return archive.read(spark, TEXT_LINES).selectExpr(*ARRIVAL, "msg_key", "unix_millis(msg_time) AS msg_ms", "msg_text")
+    archived = archive.read(spark, TEXT_LINES)
+    return archived.selectExpr(*ARRIVAL, "msg_key", "unix_millis(msg_time) AS msg_ms", "msg_text")
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Upserts from ``foreachBatch`` into plain Parquet."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from voltrail.operators.ranking import last_per_key
 from voltrail.sinks.parts import complete_parts, write_part
 from voltrail.storage import empty_table
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 _INITIAL_BATCH = -1
 
 # Every 8th batch is merged with the 7 before it, every 64th with the 63 before it, and so on.
@@ -33,7 +35,7 @@ class KeyedTable:
 
     A batch writes only its own rows, and reads the table as it was before that batch. So a batch that is
     replayed after a stop sees what it saw the first time and changes nothing. One job writes a table; anyone
-    may read it meanwhile.
+    may read it meanwhile. Merged parts are sorted by key, so a time should come first among the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -43,21 +45,17 @@ class KeyedTable:
         self._keys = list(keys)
         self._written: list[_Part] = []
 
-    def read(self, before: float = math.inf, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, narrow: KeyFilter | None = None) -> DataFrame:
         """The rows as they stood before a batch; by default, the current rows.
 
-        ``where`` is a condition on key columns, and ``among`` holds the wanted values of one or more of them.
-        Both narrow the scan before anything is shuffled.
+        ``narrow`` picks the wanted keys before anything is shuffled. It may look at key columns only.
         """
         parts = self._parts(before)
         if not parts:
             return empty_table(self._spark, self._schema)
         rows = self._scan(parts)
-        if where is not None:
-            rows = rows.where(where)
-        if among is not None:
-            shared = [key for key in self._keys if key in among.columns]
-            rows = rows.join(among.select(shared).distinct(), shared, "left_semi").select(rows.columns)
+        if narrow:
+            rows = narrow(rows).select(rows.columns)
         if len(parts) > 1:
             rows = last_per_key(rows, self._keys, ["_batch"])
         return rows.where("NOT _removed").drop("_batch", "_removed")
@@ -85,7 +83,8 @@ class KeyedTable:
             changes = changes.unionByName(self._scan(merged))
         if merged or replacing is not None:
             ranked = changes.withColumn("_kept", ~F.col("_removed"))
-            changes = last_per_key(ranked, self._keys, ["_batch", "_kept"]).drop("_kept")
+            newest = last_per_key(ranked, self._keys, ["_batch", "_kept"])
+            changes = newest.drop("_kept").sortWithinPartitions(self._keys)
         if merged == earlier:
             changes = changes.where("NOT _removed")
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, STATUS_TOPIC, SUMS_TOPIC, MetricCodes
 from voltrail.sinks.outputs import Sink, open_sink
-from voltrail.streaming.alerts import start_low_soc_alerts
+from voltrail.streaming.low_charge import start_low_soc_alerts
 from voltrail.streaming.run import Run
 from voltrail.streaming.status import start_status_feed
 from voltrail.streaming.sums import (

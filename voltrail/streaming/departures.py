@@ -14,14 +14,14 @@ from voltrail.operators.time_joins import look_ahead
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
-from voltrail.streaming.lookback import near_batch, time_bounds
+from voltrail.streaming.lookback import near_in_time
 from voltrail.streaming.run import Run
 from voltrail.streaming.status import status_table
 from voltrail.streaming.transitions import tracked_transitions
 from voltrail.telemetry.signals import events_of, vehicle_signals
 
-_INSTANT = ["vehicle_id", "msg_ms"]
-_DEPARTURE = [*ARRIVAL, "vehicle_id", "departure_ms"]
+_INSTANT = ["msg_ms", "vehicle_id"]
+_DEPARTURE = ["departure_ms", "vehicle_id", *ARRIVAL]
 _CHARGE_FOLDS = {"n_readings": F.sum, "lowest_soc": F.min, "highest_soc": F.max}
 _CHARGE_SCHEMA = "n_readings bigint, lowest_soc double, highest_soc double"
 
@@ -47,15 +47,11 @@ def start_departure_match(
 
     def handle(signals: DataFrame, batch_id: int) -> None:
         with cached(signals), tracked_transitions(events_of(signals), "acc_status", statuses, batch_id) as changes:
-            bounds = time_bounds(signals, "msg_ms", span_ms)
             charges.upsert(_charge_instants(signals).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-            recent_charges = charges.read(before=batch_id + 1, where=F.col("msg_ms").between(*bounds))
-            recent_departures = departures.read(before=batch_id, where=F.col("departure_ms").between(*bounds))
-
+            nearby_charges = charges.read(batch_id + 1, near_in_time(signals, "msg_ms", "msg_ms", span_ms, span_ms))
+            reopened = departures.read(batch_id, near_in_time(signals, "msg_ms", "departure_ms", span_ms, 0))
             new = changes.where(F.col("acc_status") == ONLINE).withColumnRenamed("msg_ms", "departure_ms")
-            reopened = near_batch(recent_departures, "departure_ms", f"departure_ms + {span_ms}", signals, 0)
             due = new.select(_DEPARTURE).union(reopened.select(_DEPARTURE))
-            nearby_charges = near_batch(recent_charges, "msg_ms", "msg_ms", signals, span_ms)
             departures.upsert(_match(due, nearby_charges, span_ms), batch_id)
 
     signals = vehicle_signals(messages, codes).where("acc_status IS NOT NULL OR soc IS NOT NULL")

@@ -10,7 +10,7 @@ from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
-from voltrail.streaming.lookback import time_bounds
+from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
 from voltrail.telemetry.messages import READING_COLUMNS, all_readings, decode_messages, explode_readings
 from voltrail.telemetry.sums import SERIES
@@ -20,7 +20,8 @@ READING_TABLE_SCHEMA = (
     "reading_value double, reading_ms bigint, msg_ms bigint, msg_date date"
 )
 _LATEST_METRIC_SCHEMA = (
-    "vehicle_id string, metric_code string, reading_value double, reading_ms bigint, msg_partition int, msg_offset bigint"
+    "vehicle_id string, metric_code string, reading_value double, reading_ms bigint, "
+    "msg_partition int, msg_offset bigint"
 )
 
 
@@ -48,8 +49,7 @@ def start_resend_filter(messages: DataFrame, sink: Sink, run: Run) -> StreamingQ
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(first_per_key(batch, identity, ARRIVAL)) as firsts:
-            same_period = F.col("msg_ms").between(*time_bounds(firsts, "msg_ms"))
-            repeated = seen.read(before=batch_id, where=same_period, among=firsts)
+            repeated = seen.read(batch_id, same_keys(firsts, identity, time="msg_ms"))
             sink.write(firsts.join(repeated, identity, "left_anti").select(messages.columns), batch_id)
             seen.upsert(firsts, batch_id)
 

@@ -1,17 +1,38 @@
-"""Narrowing stored history to the part that a micro-batch can affect."""
+"""Narrowing a table of state to the keys that a micro-batch can affect.
 
-from pyspark.sql import Column, DataFrame
+With these, the work of a batch depends on how late its messages are, and not on how long the job has run.
+They read the batch, so it should be cached.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.sinks.keyed_table import KeyFilter
+
+
+def same_keys(batch: DataFrame, keys: Sequence[str], time: str | None = None) -> KeyFilter:
+    """The keys that occur in the batch. If one of them is a ``time``, Parquet skips the data of other periods."""
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if time:
+            stored = stored.where(F.col(time).between(*batch.agg(F.min(time), F.max(time)).first()))
+        return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+    return narrow
+
 
-def time_bounds(batch: DataFrame, time: str, margin_ms: int = 0) -> tuple[Column, Column]:
-    """A batch's earliest and latest time, widened by a margin, as literals with which Parquet can skip old files."""
-    earliest, latest = batch.agg(F.min(time) - margin_ms, F.max(time) + margin_ms).first()
-    return F.lit(earliest).cast("long"), F.lit(latest).cast("long")
+def near_in_time(batch: DataFrame, batch_time: str, stored_time: str, back_ms: int, ahead_ms: int | None) -> KeyFilter:
+    """The keys whose time is near their vehicle's times in the batch. An ``ahead_ms`` of None sets no upper end."""
+    earliest = (F.min(batch_time) - back_ms).alias("_earliest")
+    latest = (F.lit(2**63 - 1) if ahead_ms is None else F.max(batch_time) + ahead_ms).alias("_latest")
 
+    def narrow(stored: DataFrame) -> DataFrame:
+        return (
+            stored.where(F.col(stored_time).between(*batch.agg(earliest, latest).first()))
+            .join(batch.groupBy("vehicle_id").agg(earliest, latest), "vehicle_id")
+            .where(f"{stored_time} BETWEEN _earliest AND _latest")
+        )
 
-def near_batch(stored: DataFrame, start: str, end: str, batch: DataFrame, margin_ms: int) -> DataFrame:
-    """The stored rows whose span comes within a margin of the ``msg_ms`` range of their vehicle in the batch."""
-    ranges = batch.groupBy("vehicle_id").agg(F.min("msg_ms").alias("_earliest"), F.max("msg_ms").alias("_latest"))
-    overlaps = f"{end} >= _earliest - {margin_ms} AND {start} <= _latest + {margin_ms}"
-    return stored.join(ranges, "vehicle_id").where(overlaps).select(stored.columns)
+    return narrow

@@ -10,6 +10,7 @@ from voltrail.operators.ordering import with_neighbours
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
+from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
 from voltrail.telemetry.signals import vehicle_signals
@@ -32,7 +33,7 @@ def start_range_tracking(messages: DataFrame, run: Run, codes: MetricCodes = DEF
 
     def handle(signals: DataFrame, batch_id: int) -> None:
         with cached(_reports(signals)) as reports:
-            table.upsert(_advance(table.read(before=batch_id, among=reports), reports), batch_id)
+            table.upsert(_advance(table.read(batch_id, same_keys(reports, ["vehicle_id"])), reports), batch_id)
 
     signals = vehicle_signals(messages, codes).where(F.coalesce(*_GAUGES).isNotNull())
     return run.each_batch(signals.drop("acc_status", "temperature"), handle)

@@ -15,7 +15,7 @@ from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
-from voltrail.streaming.lookback import time_bounds
+from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
 from voltrail.telemetry.orderings import PARTITION_OFFSET
 from voltrail.telemetry.sums import SERIES, SERIES_WINDOW, SERIES_WINDOW_SCHEMA, per_window, summed_readings
@@ -23,7 +23,8 @@ from voltrail.telemetry.sums import SERIES, SERIES_WINDOW, SERIES_WINDOW_SCHEMA,
 
 def retained_sums_table(spark: SparkSession, run: Run) -> KeyedTable:
     """The published total and count of every minute, open or closed."""
-    return run.table(spark, "sums", f"{SERIES_WINDOW_SCHEMA}, total double, n_readings bigint", SERIES_WINDOW)
+    schema = f"{SERIES_WINDOW_SCHEMA}, total double, n_readings bigint"
+    return run.table(spark, "sums", schema, ["window_start_ms", *SERIES])
 
 
 def expired_ids(times: DataFrame, clocks: DataFrame, retention_ms: int) -> DataFrame:
@@ -48,9 +49,8 @@ def start_retained_sums(
     def add_to_sums(accepted: DataFrame, batch_id: int) -> None:
         measures = [F.sum("reading_value").alias("total"), F.count("*").alias("n_readings")]
         with cached(per_window(summed_readings(accepted, codes), SERIES, measures, MINUTE)) as added:
-            open_minutes = F.col("window_start_ms").between(*time_bounds(added, "window_start_ms"))
             revised = (
-                added.unionByName(sums.read(before=batch_id, where=open_minutes, among=added))
+                added.unionByName(sums.read(batch_id, same_keys(added, SERIES_WINDOW, time="window_start_ms")))
                 .groupBy(*SERIES_WINDOW)
                 .agg(F.sum("total").alias("total"), F.sum("n_readings").alias("n_readings"))
             )

@@ -8,7 +8,7 @@ from voltrail.functions.clock import MINUTE, floor_to
 from voltrail.operators.intervals import merge_intervals
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.storage import cached
-from voltrail.streaming.lookback import near_batch
+from voltrail.streaming.lookback import near_in_time
 from voltrail.streaming.run import Run
 from voltrail.telemetry.messages import message_vehicles
 
@@ -18,28 +18,33 @@ _COUNTS = ("n_messages", "n_readings")
 def session_table(spark: SparkSession, run: Run) -> KeyedTable:
     """Every vehicle's sessions, including those that may still grow."""
     schema = "vehicle_id string, start_ms bigint, end_ms bigint, n_messages bigint, n_readings bigint"
-    return run.table(spark, "sessions", schema, ["vehicle_id", "start_ms"])
+    return run.table(spark, "sessions", schema, ["end_ms", "vehicle_id"])
 
 
 def start_reporting_sessions(messages: DataFrame, run: Run, max_gap_ms: int = 5 * MINUTE) -> StreamingQuery:
     """Group each vehicle's messages into sessions without a gap above ``max_gap_ms``.
 
-    A batch is merged with the stored sessions near it. When a late message joins two sessions, or moves the
-    start of one, the old rows are replaced.
+    A batch is merged with the stored sessions near it. When a late message joins two sessions, or extends one,
+    the old rows are replaced.
     """
     sessions = session_table(messages.sparkSession, run)
 
     def handle(reports: DataFrame, batch_id: int) -> None:
-        # Messages within one slot as long as the gap always share a session, so tasks can merge them at once.
-        bursts = reports.groupBy("vehicle_id", floor_to("msg_ms", max_gap_ms).alias("msg_ms")).agg(
-            F.min("msg_ms").alias("start_ms"),
-            F.max("msg_ms").alias("end_ms"),
-            F.count("*").alias("n_messages"),
-            F.sum("n_readings").alias("n_readings"),
-        )
-        stored = sessions.read(before=batch_id)
-        with cached(bursts), cached(near_batch(stored, "start_ms", "end_ms", bursts, 2 * max_gap_ms)) as nearby:
-            merged = merge_intervals(nearby.unionByName(bursts.drop("msg_ms")), ["vehicle_id"], max_gap_ms, _COUNTS)
+        with cached(_bursts(reports, max_gap_ms)) as bursts:
+            reachable = near_in_time(bursts, "start_ms", "end_ms", back_ms=max_gap_ms, ahead_ms=None)
+            nearby = sessions.read(batch_id, reachable)
+            merged = merge_intervals(nearby.unionByName(bursts), ["vehicle_id"], max_gap_ms, _COUNTS)
             sessions.upsert(merged, batch_id, replacing=nearby)
 
     return run.each_batch(message_vehicles(messages).select("vehicle_id", "msg_ms", "n_readings"), handle)
+
+
+def _bursts(reports: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Messages within one slot as long as the gap always share a session, so tasks merge them before the shuffle."""
+    slots = reports.groupBy("vehicle_id", floor_to("msg_ms", max_gap_ms).alias("slot_ms")).agg(
+        F.min("msg_ms").alias("start_ms"),
+        F.max("msg_ms").alias("end_ms"),
+        F.count("*").alias("n_messages"),
+        F.sum("n_readings").alias("n_readings"),
+    )
+    return slots.drop("slot_ms")

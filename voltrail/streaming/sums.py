@@ -16,6 +16,8 @@ from voltrail.operators.ranking import last_per_key
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink, Sink
 from voltrail.sources.schemas import ARRIVAL
+from voltrail.storage import cached
+from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
 from voltrail.telemetry.sums import (
     SERIES,
@@ -90,7 +92,8 @@ def start_sliding_stats(
 
 def resumed_sums_table(spark: SparkSession, run: Run) -> KeyedTable:
     """Minute totals with their ``origin``: ``stored`` by an earlier run, ``new``, or ``revised`` if both."""
-    return run.table(spark, "sums", f"{SERIES_WINDOW_SCHEMA}, total double, origin string", SERIES_WINDOW)
+    schema = f"{SERIES_WINDOW_SCHEMA}, total double, origin string"
+    return run.table(spark, "sums", schema, ["window_start_ms", *SERIES])
 
 
 def start_resumed_sums(
@@ -99,12 +102,13 @@ def start_resumed_sums(
     """Keep a table of minute sums that begins with the ``restored`` totals of an earlier run."""
     table = resumed_sums_table(messages.sparkSession, run)
     table.initialize(restored.withColumn("origin", F.lit("stored")))
-    starting_totals = table.read(before=0).selectExpr(*SERIES_WINDOW, "total AS stored")
 
     def handle(sums_since_start: DataFrame, batch_id: int) -> None:
-        merged = sums_since_start.join(starting_totals, list(SERIES_WINDOW), "left").selectExpr(
-            *SERIES_WINDOW, "coalesce(stored, 0) + total AS total", "IF(stored IS NULL, 'new', 'revised') AS origin"
-        )
-        table.upsert(merged, batch_id)
+        with cached(sums_since_start) as sums:
+            starting = table.read(before=0, narrow=same_keys(sums, SERIES_WINDOW, time="window_start_ms"))
+            merged = sums.join(starting.withColumnRenamed("total", "stored"), list(SERIES_WINDOW), "left").selectExpr(
+                *SERIES_WINDOW, "coalesce(stored, 0) + total AS total", "IF(stored IS NULL, 'new', 'revised') AS origin"
+            )
+            table.upsert(merged, batch_id)
 
     return run.each_batch(window_sums(summed_readings(messages, codes)), handle)

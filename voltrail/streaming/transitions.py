@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from voltrail.operators.ordering import with_neighbours
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.storage import cached
+from voltrail.streaming.lookback import same_keys
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
 
 
@@ -27,7 +28,8 @@ def tracked_transitions(rows: DataFrame, column: str, table: KeyedTable, batch_i
     compared = with_neighbours(rows, VEHICLE_ARRIVAL, [column], before=1, after=1)
     with cached(compared.where(f"{differs} OR {following} IS NULL")) as notable:
         firsts = notable.where(f"{previous} IS NULL").drop(previous)
-        known = table.read(before=batch_id, among=firsts).selectExpr("vehicle_id", f"{column} AS {previous}")
+        stored = table.read(batch_id, same_keys(firsts, ["vehicle_id"]))
+        known = stored.selectExpr("vehicle_id", f"{column} AS {previous}")
         resumed = notable.where(f"{previous} IS NOT NULL").unionByName(firsts.join(known, "vehicle_id", "left"))
         yield resumed.where(differs).drop(following)
         table.upsert(notable.where(f"{following} IS NULL"), batch_id)

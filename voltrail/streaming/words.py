@@ -50,7 +50,10 @@ def start_word_summaries(lines: DataFrame, run: Run, error_share: float = 0.0002
     summaries = (
         lines.select(shard, F.explode(words("msg_text")).alias("word"))
         .groupBy("shard")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {counters_for(error_share)}) AS summary"), F.expr("count(*) AS n_words"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(word, {counters_for(error_share)}) AS summary"),
+            F.count("*").alias("n_words"),
+        )
     )
     return run.each_batch(summaries, word_summary_table(lines.sparkSession, run).upsert)
 

@@ -60,7 +60,9 @@ def decode_statuses(records: DataFrame) -> DataFrame:
     return (
         records.select("*", F.inline_outer(F.array(entry)))
         .where(F.col("accStatus").isin(ONLINE, OFFLINE))
-        .selectExpr(*records.columns, "msg_key AS vehicle_id", "int(accStatus) AS acc_status", "timestamp AS reading_ms")
+        .selectExpr(
+            *records.columns, "msg_key AS vehicle_id", "int(accStatus) AS acc_status", "timestamp AS reading_ms"
+        )
     )
 
 
