@@ -29,6 +29,17 @@ def test_the_application_resumes_and_its_snapshot_can_be_listed(spark, tmp_path)
     assert tuples(spark.read.parquet(f"{tmp_path}/snapshot")) == [("a", 1, 1)]
 
 
+def test_restored_statuses_are_not_announced_again(spark, tmp_path):
+    changelog = [log_row(0, key="known", msg_value=b'{"vehicleId":"known","accStatus":1,"timestamp":0}')]
+    batch = [message(offset, [reading(vehicle, GB, 1)]) for offset, vehicle in enumerate(["known", "new"])]
+    write_tables(tmp_path, {"status_changelog": changelog, "vehicle_messages": batch})
+    locations = ["--source", f"{tmp_path}/vehicle_messages.parquet", "--outputs", f"{tmp_path}/out"]
+    state = ["--restart-folder", f"{tmp_path}/restart", "--restore-statuses", f"{tmp_path}/status_changelog.parquet"]
+    main(["telemetry", *locations, *state, "--once", "--jobs", "ONLINE_OFFLINE"])
+    assert tuples(read_status_feed(spark, FolderSink(f"{tmp_path}/out/ONLINE_OFFLINE")), "vehicle_id") == [("new",)]
+    assert not (tmp_path / "out/stat_minute").exists()
+
+
 def test_the_word_count_stops_cleanly_when_asked_to_terminate(spark, tmp_path):
     write_tables(tmp_path, {"text_lines": [log_row(0, msg_text="Go, go!")]})
     finished = threading.Event()

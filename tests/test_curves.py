@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.builders import frame, tuples
 from voltrail.analytics import curves
 from voltrail.analytics.curve_kernels import chain_lengths, close_cycles, earliest_chain
+from voltrail.analytics.odometer_repair import repair_odometers
 from voltrail.functions.clock import MINUTE
 
 STEP_MS = 20 * MINUTE
@@ -77,8 +78,9 @@ def test_the_rainflow_kernel_counts_like_the_definition(levels):
 def test_the_chain_kernels_find_the_earliest_of_all_largest_subsets(values):
     subsets = (subset for size in range(len(values), 0, -1) for subset in combinations(range(len(values)), size))
     expected = next(subset for subset in subsets if all(values[i] <= values[j] for i, j in pairwise(subset)))
-    lengths = chain_lengths(np.array(values), np.zeros(len(values), int))
-    assert tuple(np.flatnonzero(earliest_chain(lengths, lengths.max()))) == expected
+    weights = np.ones(len(values), int)
+    lengths = chain_lengths(np.array(values), weights, np.zeros_like(weights))
+    assert tuple(np.flatnonzero(earliest_chain(lengths, weights, lengths.max()))) == expected
 
 
 @pytest.mark.parametrize("block_rows", [10_000, 15])
@@ -107,6 +109,8 @@ def test_odometer_repair_is_exact_whatever_the_blocks(spark, block_rows):
         "glitches": [rng.choice([1, 900]) if rng.random() < 0.1 else 100 + step // 3 for step in range(110)],
         "random": [rng.randrange(1, 12) for _ in range(70)],
         "restarted": [*range(500, 545), *range(1, 60)],
+        "rolled back": [*range(100, 160, 2), *range(131, 200, 2)],
+        "shuffled": [3 * start + step for start in rng.sample(range(1, 100), 95) for step in range(start % 3 + 1)],
         "tie": [2, 1],
         "sound": [1, 1, 2],
     }
@@ -116,4 +120,4 @@ def test_odometer_repair_is_exact_whatever_the_blocks(spark, block_rows):
         for index in sorted(set(range(len(values))) - set(chain)):
             source = max((kept for kept in chain if kept < index), default=chain[0])
             expected.append((vehicle, index * STEP_MS, values[index], values[source]))
-    assert tuples(curves.repair_odometers(points(spark, series, "odometer_km"), block_rows)) == expected
+    assert tuples(repair_odometers(points(spark, series, "odometer_km"), block_rows)) == expected

@@ -3,11 +3,13 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from voltrail.operators.graph import connected_components, neighbour_counts
 from voltrail.operators.intervals import merge_intervals
+from voltrail.operators.lookup import look_up
 from voltrail.operators.ordering import Ordering
 from voltrail.operators.quantiles import exact_percentiles
 from voltrail.operators.time_joins import as_of, look_ahead, within_spans
@@ -50,7 +52,15 @@ def test_look_ahead_covers_exactly_the_span(spark):
     assert tuples(look_ahead(rows, ["k"], "t", F.col("n") > 2, 6, {"n": F.sum, "low": F.min})) == expected
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.fixture
+def tiny_arrow_batches(spark):
+    """So that no task sees enough of a graph to finish it alone."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, tiny_arrow_batches):
     chain = [(f"chain{i:03}", f"chain{i + 1:03}") for i in range(150)]
     edges = chain + [("hub", f"hub{i}") for i in range(100)] + [("pair1", "pair2"), ("pair2", "pair1")]
     components = connected_components(frame(spark, edges, "a string, b string"))
@@ -83,3 +93,11 @@ def test_an_interval_inside_another_does_not_shorten_its_reach(spark):
     intervals = [("a", 0, 100, 1), ("a", 0, 3, 1), ("a", 10, 20, 1), ("a", 105, 106, 1), ("a", 112, 112, 1)]
     rows = frame(spark, intervals, "k string, start_ms bigint, end_ms bigint, n bigint")
     assert tuples(merge_intervals(rows, ["k"], 5, ["n"])) == [("a", 0, 106, 4), ("a", 112, 112, 1)]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1, 10])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, max_broadcast_rows):
+    rows = frame(spark, [(None,), ("absent",), *[("busy",)] * 20], "k string").repartition(5)
+    table = frame(spark, [("busy", 1), ("unused", 2)], "k string, v int")
+    expected = [(None, None), ("absent", None), *[("busy", 1)] * 20]
+    assert tuples(look_up(rows, table, "k", max_broadcast_rows)) == expected

@@ -1,5 +1,8 @@
 """What the streaming jobs show between batches: revisions, side outputs, crashes and live reads."""
 
+import threading
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -92,6 +95,21 @@ def test_one_failing_job_stops_the_others(spark, tmp_path):
     assert not any(query.isActive for query in queries)
 
 
+def test_a_stop_lets_the_current_batch_finish(spark, tmp_path):
+    stream = stream_table(spark, write_tables(tmp_path, {"text_lines": [log_row(0, msg_text="one")]}), "text_lines")
+    in_batch = threading.Event()
+
+    def slow_batch(batch, batch_id):
+        in_batch.set()
+        time.sleep(1)
+        batch.count()
+
+    query = Run(f"{tmp_path}/run", "1 second").each_batch(stream, slow_batch)
+    await_jobs(query, stop=in_batch)
+    assert not query.isActive
+    assert (tmp_path / "run/progress/commits/0").exists()
+
+
 def test_a_relay_continues_from_its_stored_copy_while_both_run(spark, tmp_path):
     lines = stream_table(spark, write_tables(tmp_path, {"text_lines": [log_row(0, msg_text="one")]}), "text_lines")
     run, output = Run(f"{tmp_path}/run", "100 milliseconds"), FolderSink(f"{tmp_path}/out")

@@ -1,9 +1,14 @@
 """The sequential steps of the curve algorithms, each on one bounded block of points inside a task."""
 
+import sys
 from bisect import bisect_right
 from collections.abc import Iterable
 
 import numpy as np
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def close_cycles(levels: Iterable[int]) -> tuple[list[int], list[int]]:
@@ -42,32 +47,32 @@ def douglas_peucker(times: np.ndarray, values: np.ndarray, tolerance: float) ->
     return kept
 
 
-def chain_lengths(values: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+def chain_lengths(values: np.ndarray, weights: np.ndarray, beyond: np.ndarray) -> np.ndarray:
     """For each value, the length of the longest non-decreasing chain that starts with it.
 
-    ``beyond`` holds the length by which each value's chain could continue after the end of this block.
+    Each value counts as ``weights`` points. ``beyond`` is how far its chain could go on after this block.
     """
     lengths = []
     # The best chains so far, from the highest start to the lowest, and so from the shortest to the longest.
     negated_starts, best_lengths = [], []
-    for value, outside in zip(values[::-1].tolist(), beyond[::-1].tolist()):
+    for value, weight, outside in zip(values[::-1].tolist(), weights[::-1].tolist(), beyond[::-1].tolist()):
         place = bisect_right(negated_starts, -value)
-        length = 1 + max(outside, best_lengths[place - 1] if place else 0)
+        length = weight + max(outside, best_lengths[place - 1] if place else 0)
         outdone = slice(place, bisect_right(best_lengths, length, lo=place))
         negated_starts[outdone], best_lengths[outdone] = [-value], [length]
         lengths.append(length)
     return np.array(lengths[::-1], dtype=np.int64)
 
 
-def earliest_chain(lengths: np.ndarray, wanted: int) -> np.ndarray:
+def earliest_chain(lengths: np.ndarray, weights: np.ndarray, wanted: int) -> np.ndarray:
     """A mask of this block's part of the earliest chain that has ``wanted`` points still to go.
 
     Among points with one chain length, the later ones are lower. So the first point with the wanted length is
     the highest candidate and always fits, and values need not be compared.
     """
     kept = np.zeros(len(lengths), dtype=bool)
-    for index, length in enumerate(lengths.tolist()):
+    for index, (length, weight) in enumerate(zip(lengths.tolist(), weights.tolist())):
         if length == wanted:
             kept[index] = True
-            wanted -= 1
+            wanted -= weight
     return kept

@@ -1,30 +1,21 @@
-"""Whole-curve algorithms: thinning, cycle counting and odometer repair.
+"""Algorithms on whole charge curves: thinning and cycle counting.
 
 They are sequential by nature, so they run in Python, but only ever on a block of bounded size. An ordinary
-vehicle is one block; the blocks of a very long curve are combined by Spark.
+vehicle is one block; a very long curve is cut into blocks that run in parallel.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.analytics import curve_kernels
-from voltrail.analytics.curve_kernels import chain_lengths, close_cycles, douglas_peucker, earliest_chain
-from voltrail.operators.ordering import Ordering, running, with_blocks
-from voltrail.storage import checkpoint, empty_table, scratch_table
+from voltrail.analytics.curve_kernels import close_cycles, douglas_peucker
+from voltrail.operators.ordering import with_blocks
+from voltrail.storage import checkpoint
 from voltrail.telemetry.orderings import READING_TIME
 from voltrail.telemetry.signals import MAX_SOC
 
-# The kernels travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(curve_kernels)
-
 _BLOCK = ("vehicle_id", "block_no")
-_REPAIR_SCHEMA = "vehicle_id string, reading_ms bigint, odometer_km double, repaired_km double"
-_HIGHEST_FIRST = Ordering(("vehicle_id",), ("negated_km",), ("floor(negated_km)",))
 
 
 def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: int = 50_000) -> DataFrame:
@@ -69,77 +60,3 @@ def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFram
         .groupBy("vehicle_id")
         .applyInPandas(join_blocks, "vehicle_id string, depth int, cycles double")
     )
-
-
-def repair_odometers(odometer_points: DataFrame, block_rows: int = 250_000) -> DataFrame:
-    """The fewest points to discard so that each history never falls, each with a replacement value.
-
-    The kept points are the longest non-decreasing chain, and the earliest one if there are several. A discarded
-    point takes the value of the last kept point before it, or else of the first kept point.
-    """
-
-    def repair(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("reading_ms")
-        lengths = chain_lengths(history["odometer_km"].to_numpy(), np.zeros(len(history), int))
-        kept = earliest_chain(lengths, lengths.max())
-        return history.assign(repaired_km=history["odometer_km"].where(kept).ffill().bfill())[~kept]
-
-    blocks = with_blocks(checkpoint(odometer_points), READING_TIME, block_rows)
-    ordinary = blocks.where("n_blocks = 1").select("vehicle_id", "reading_ms", "odometer_km")
-    repairs = ordinary.groupBy("vehicle_id").applyInPandas(repair, _REPAIR_SCHEMA)
-    n_blocks = blocks.agg(F.max("n_blocks")).first()[0] or 1
-    if n_blocks == 1:
-        return repairs
-    long_histories = scratch_table(blocks.where("n_blocks > 1").drop("n_blocks"), partition_by=["block_no"])
-    return repairs.union(_follow_chains(_measure_chains(long_histories, n_blocks)))
-
-
-def _measure_chains(points: DataFrame, n_blocks: int) -> list[DataFrame]:
-    """Each block with the ``length`` of every point's longest chain, worked out from the last block back."""
-
-    def measure(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("reading_ms")
-        return block.assign(length=chain_lengths(block["odometer_km"].to_numpy(), block["length"].to_numpy()))
-
-    measured = []
-    later_chains = empty_table(points.sparkSession, "vehicle_id string, negated_km double, length bigint")
-    for block_no in reversed(range(n_blocks)):
-        block = points.where(F.col("block_no") == block_no).withColumn("negated_km", -F.col("odometer_km"))
-        starts = block.selectExpr("vehicle_id", "negated_km", "0L AS length").union(later_chains)
-        starts = starts.groupBy("vehicle_id", "negated_km").agg(F.max("length").alias("length"))
-        starts = scratch_table(running(starts, _HIGHEST_FIRST, {"above": (F.max, F.col("length"))}, inclusive=False))
-        block = block.join(starts, ["vehicle_id", "negated_km"]).selectExpr(
-            "vehicle_id", "reading_ms", "odometer_km", "greatest(length, above) AS length"
-        )
-        block = scratch_table(block.groupBy("vehicle_id").applyInPandas(measure, block.schema))
-        measured.insert(0, block)
-        # A chain matters further only if no higher start gives one at least as long.
-        unbeaten = starts.where("length > coalesce(above, 0)").select(later_chains.columns)
-        later_chains = unbeaten.union(block.selectExpr("vehicle_id", "-odometer_km", "length"))
-    return measured
-
-
-def _follow_chains(measured: list[DataFrame]) -> DataFrame:
-    """Walk the earliest longest chain through the blocks, and return the points that it leaves out."""
-
-    def follow(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("reading_ms")
-        kept = earliest_chain(block["length"].to_numpy(), block["wanted"].iloc[0])
-        repaired = block["odometer_km"].where(kept).ffill().fillna(block["repaired_km"])
-        wanted = block["wanted"] - kept.cumsum()
-        return block.drop(columns="length").assign(kept=kept, wanted=wanted, repaired_km=repaired)
-
-    progress = scratch_table(
-        reduce(DataFrame.union, measured)
-        .groupBy("vehicle_id")
-        .agg(F.max("length").alias("wanted"), F.expr("max_by(odometer_km, (length, -reading_ms)) AS repaired_km"))
-    )
-    discarded = []
-    for block in measured:
-        grouped = block.join(progress, "vehicle_id").groupBy("vehicle_id")
-        walked = scratch_table(grouped.applyInPandas(follow, f"{_REPAIR_SCHEMA}, wanted bigint, kept boolean"))
-        discarded.append(walked.where("NOT kept").drop("wanted", "kept"))
-        progress = walked.groupBy("vehicle_id").agg(
-            F.min("wanted").alias("wanted"), F.max("repaired_km").alias("repaired_km")
-        )
-    return reduce(DataFrame.union, discarded)

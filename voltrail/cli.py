@@ -8,6 +8,7 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +16,14 @@ from voltrail.codes import STATUS_TOPIC, MetricCodes
 from voltrail.plans.catalog import all_queries
 from voltrail.session import build_session
 from voltrail.sinks.outputs import open_sink
-from voltrail.sources.schemas import TEXT_LINES, VEHICLE_MESSAGES
+from voltrail.sources.schemas import TABLES, TEXT_LINES, VEHICLE_MESSAGES
 from voltrail.sources.streams import read_stream
 from voltrail.streaming.app import ALL_JOBS, DEFAULT_JOBS, fan_out
 from voltrail.streaming.run import Run, await_jobs
-from voltrail.streaming.status import status_table
+from voltrail.streaming.status import start_status_feed, status_table
 from voltrail.streaming.words import start_word_count_feed
 from voltrail.telemetry.messages import require_readable
+from voltrail.telemetry.status import stored_statuses
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,13 +35,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _telemetry(args: argparse.Namespace) -> None:
     """Feed the telemetry stream to several jobs, each publishing to its own output."""
-    messages = read_stream(build_session("voltrail telemetry"), args.source, VEHICLE_MESSAGES, args.batch_limit)
+    spark = build_session("voltrail telemetry")
+    messages = read_stream(spark, args.source, VEHICLE_MESSAGES, args.batch_limit)
     if args.strict:
         messages = require_readable(messages)
     if args.max_lateness:
         messages = messages.withWatermark("msg_time", args.max_lateness)
     codes = MetricCodes(**{field.name: getattr(args, field.name) for field in fields(MetricCodes)})
     jobs = {name: ALL_JOBS[name] for name in args.jobs}
+    if args.restore_statuses:
+        changelog = spark.read.schema(TABLES["status_changelog"]).parquet(args.restore_statuses)
+        jobs[STATUS_TOPIC] = partial(start_status_feed, restored=stored_statuses(changelog))
     with _stop_on_signal() as stop:
         await_jobs(*fan_out(messages, args.outputs, _run(args), jobs, codes), stop=stop)
 
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     telemetry.add_argument("--strict", action="store_true", help="fail on an unreadable message instead of skipping it")
     telemetry.add_argument("--max-lateness", help="such as '1 day': forget older windows and ignore readings for them")
+    telemetry.add_argument("--restore-statuses", metavar="LOG", help="Parquet log of the statuses to begin with")
     for field in fields(MetricCodes):
         flag = f"--{field.name.replace('_', '-')}"
         telemetry.add_argument(flag, default=field.default, metavar="CODE", help="default: %(default)s")

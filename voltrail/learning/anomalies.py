@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltrail.analytics.battery import MAX_SOC_STEP
 from voltrail.analytics.movement import is_driven_step
 from voltrail.functions.clock import utc_date
+from voltrail.operators.lookup import look_up
 from voltrail.storage import checkpoint
 from voltrail.telemetry.signals import events_of, points_of, steps_of
 from voltrail.telemetry.status import status_changes
@@ -77,7 +78,7 @@ def score_days(days: DataFrame, norms: DataFrame) -> DataFrame:
         deviations.append(f"struct({z_score} AS z, '{name}' AS name)")
     pooled_norm = norms.where("model_name IS NULL").select("norm").scalar()
     return (
-        days.join(norms, "model_name", "left")
+        look_up(days, norms, "model_name")
         .withColumn("norm", F.coalesce("norm", pooled_norm))
         .withColumn("deviations", F.array(*map(F.expr, deviations)))
         .selectExpr(

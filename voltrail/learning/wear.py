@@ -3,15 +3,14 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.learning.consumption import driving_totals
+from voltrail.operators.lookup import look_up
 from voltrail.operators.ordering import with_neighbours
 from voltrail.operators.ranking import last_per_key
 from voltrail.storage import checkpoint, scratch_table, write_table
@@ -60,7 +59,7 @@ def wear_features(signals: DataFrame, vehicles: DataFrame) -> DataFrame:
     # Wear moves consumption by tens of percent. Anything beyond is a faulty gauge, and must not dominate the fit.
     clipped = "IF(abs(excess) > 0.3, 0.3 * sign(excess), excess)"
     return (
-        measured.join(medians, "peer_group")
+        look_up(measured, medians, "peer_group")
         .withColumn("excess", F.expr("consumption - usual_consumption"))
         .selectExpr(
             "vehicle_id",
@@ -77,14 +76,13 @@ def train_wear_model(examples: DataFrame, model_path: str) -> bool:
     training = examples.where("label_use = 'train'")
     if not _has_both_classes(training):
         return False
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    Pipeline(stages=[assembler, LogisticRegression(labelCol="worn", regParam=0.01)]).fit(training).save(model_path)
+    LogisticRegression(labelCol="worn", regParam=0.01).fit(_with_vector(training)).save(model_path)
     return True
 
 
 def score_wear(features: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``wear_score``, the probability that the battery is worn."""
-    predictions = PipelineModel.load(model_path).transform(features)
+    predictions = LogisticRegressionModel.load(model_path).transform(_with_vector(features))
     return predictions.select(*features.columns, vector_to_array("probability")[1].alias("wear_score"))
 
 
@@ -113,5 +111,9 @@ def classify_wear(features: DataFrame, labels: DataFrame, output_dir: str) -> Da
     return scored.select("vehicle_id", "label_use", "wear_score")
 
 
+def _with_vector(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", array_to_vector(F.array(*FEATURES)))
+
+
 def _has_both_classes(examples: DataFrame) -> bool:
     return bool(examples.agg(F.min("worn") < F.max("worn")).first()[0])

@@ -1,8 +1,10 @@
 """Connectivity among nodes that are linked by belonging to common sets."""
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.operators.ranking import last_per_key
@@ -10,21 +12,20 @@ from voltrail.storage import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the undirected edges ``(a, b)``. Component names are arbitrary.
+    """``(node, component)`` for the ends of edges ``(a, b)`` between different nodes. Component names are arbitrary.
 
     Each pass renames every node after the neighbour with the lowest hash, which merges a constant share of the
     nodes whatever the graph's shape, so even long chains take logarithmically many passes (randomised
-    contraction; Bögeholz, Brand and Todor, 2020). All joins are between stored tables, which lets adaptive
-    execution split the partitions of a hub.
+    contraction; Bögeholz, Brand and Todor, 2020). Before that, tasks flatten what their own edges connect, which
+    saves most of the passes. All joins are between stored tables, so adaptive execution can split a hub.
     """
     renamings = []
-    edges = scratch_table(edges)
-    for depth in count():
-        renaming = scratch_table(_lowest_neighbours(edges, seed=depth))
-        renamings.append(renaming)
-        edges = scratch_table(_contract(edges, renaming))
-        if edges.isEmpty():
+    for seed in count():
+        stars = scratch_table(_flatten_locally(edges, seed))
+        if renamings and stars.isEmpty():
             break
+        renamings.append(scratch_table(_lowest_neighbours(stars, seed)))
+        edges = _contract(stars, renamings[-1])
 
     # A name that the next pass does not know had no edges left: it is a finished component.
     components = renamings.pop()
@@ -58,8 +59,35 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     return counted.groupBy("node").agg(F.sum("n").alias("n_neighbours"))
 
 
+def _rank(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
+def _flatten_locally(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each bounded batch of edges by equivalent stars around the lowest-ranked nodes (union-find)."""
+
+    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent = {}
+
+        def root(node: tuple) -> tuple:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            parent.clear()
+            for a, b in zip(zip(batch["rank_a"], batch["a"]), zip(batch["rank_b"], batch["b"])):
+                lower, higher = sorted((root(a), root(b)))
+                parent[higher] = lower
+            yield pd.DataFrame([(root(node)[1], node[1]) for node in parent if root(node) != node], columns=["a", "b"])
+
+    ranked = edges.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
+    return ranked.mapInPandas(flatten, edges.schema)
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("a", "b")]
+    ends = [F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("name")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.analytics import curves, movement
+from voltrail.analytics import movement
+from voltrail.analytics.odometer_repair import repair_odometers
 from voltrail.sources.tables import read_table
 from voltrail.telemetry.signals import points_of, timeline_of, vehicle_signals
 
@@ -24,7 +25,7 @@ def odometer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odometer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest odometer readings to replace so that no history ever falls."""
-    return curves.repair_odometers(_odometer_points(spark, data_dir))
+    return repair_odometers(_odometer_points(spark, data_dir))
 
 
 def offline_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.codes import DEFAULT_CODES, STATUS_TOPIC, SUMS_TOPIC, MetricCodes
 from voltrail.sinks.outputs import Sink, open_sink
 from voltrail.streaming.low_charge import start_low_soc_alerts
-from voltrail.streaming.run import Run
+from voltrail.streaming.run import Run, stop_jobs
 from voltrail.streaming.status import start_status_feed
 from voltrail.streaming.sums import (
     start_minute_sum_feed,
@@ -47,7 +47,6 @@ def fan_out(
         for name, job in jobs.items():
             queries.append(job(messages, open_sink(f"{outputs.rstrip('/')}/{name}"), run.of(name), codes))
     except BaseException:
-        for query in queries:
-            query.stop()
+        stop_jobs(*queries)
         raise
     return queries

@@ -27,17 +27,16 @@ _LATEST_METRIC_SCHEMA = (
 
 def start_reading_ingest(messages: DataFrame, readings_sink: Sink, quarantine_sink: Sink, run: Run) -> StreamingQuery:
     """Write one row per reading, and set unreadable messages aside with their raw bytes."""
-    decoded = decode_messages(messages).withColumn("unreadable", F.col("readings").isNull())
-    # One decoding serves both outputs, and only the payloads that go to quarantine are carried along.
-    rows = explode_readings(decoded.withColumn("msg_value", F.expr("IF(unreadable, msg_value, NULL)")), keep_empty=True)
+    # One decoding serves both outputs, and only the payloads that go to quarantine are kept beyond it.
+    decoded = decode_messages(messages).withColumn("msg_value", F.expr("IF(readings IS NULL, msg_value, NULL)"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            readings = batch.where("reading_pos IS NOT NULL").select(*ARRIVAL, *READING_COLUMNS, "msg_ms")
+            readings = explode_readings(batch).select(*ARRIVAL, *READING_COLUMNS, "msg_ms")
             readings_sink.write(readings.withColumn("msg_date", utc_date("msg_ms")), batch_id)
-            quarantine_sink.write(batch.where("unreadable").select(messages.columns), batch_id)
+            quarantine_sink.write(batch.where("readings IS NULL").select(messages.columns), batch_id)
 
-    return run.each_batch(rows, handle)
+    return run.each_batch(decoded, handle)
 
 
 def start_resend_filter(messages: DataFrame, sink: Sink, run: Run) -> StreamingQuery:

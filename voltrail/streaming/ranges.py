@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.learning.consumption import driving_totals
+from voltrail.operators.lookup import look_up
 from voltrail.operators.ordering import with_neighbours
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sources.schemas import ARRIVAL
@@ -46,13 +47,11 @@ def range_estimates(driving: DataFrame, vehicles: DataFrame, prior_km: float = 1
     driven gets its model's figure. Vehicles without a model are pooled. The range is null until a vehicle or
     its peers have used some charge.
     """
-    modelled = driving.join(vehicles.select("vehicle_id", "model_name"), "vehicle_id", "left")
-    peers = modelled.groupBy(F.col("model_name").alias("peer_model")).agg(
-        F.expr("try_divide(sum(soc_used), sum(driven_km)) AS peer_rate")
-    )
+    models = vehicles.select("vehicle_id", "model_name")
+    modelled = driving.join(models, "vehicle_id", "left").fillna({"model_name": ""})
+    peers = modelled.groupBy("model_name").agg(F.expr("try_divide(sum(soc_used), sum(driven_km)) AS peer_rate"))
     return (
-        modelled.where("newest IS NOT NULL")
-        .join(peers, F.expr("model_name <=> peer_model"))
+        look_up(modelled.where("newest IS NOT NULL"), peers, "model_name")
         .withColumn("soc_per_km", F.expr(f"try_divide(soc_used + peer_rate * {prior_km}, driven_km + {prior_km})"))
         .selectExpr(
             "vehicle_id",

@@ -1,6 +1,7 @@
 """Starting, awaiting and stopping streaming jobs."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -24,7 +25,7 @@ _QUERY_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _STARTING = threading.Lock()
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,24 @@ def await_jobs(*queries: StreamingQuery, stop: threading.Event | None = None) ->
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        for query in queries:
-            query.stop()
+        stop_jobs(*queries)
+
+
+def stop_jobs(*queries: StreamingQuery, grace_seconds: float = 60) -> None:
+    """Stop each query once it has finished its current batch. A batch that is cut short is redone on restart."""
+    deadline = time.monotonic() + grace_seconds
+    busy = [(query, _last_report(query)) for query in queries if query.isActive]
+    while busy:
+        for query, report in busy:
+            if not query.status["isTriggerActive"] or _last_report(query) != report or time.monotonic() > deadline:
+                query.stop()
+        busy = [(query, report) for query, report in busy if query.isActive]
+        time.sleep(_POLL_SECONDS if busy else 0)
+
+
+def _last_report(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return None if progress is None else progress.timestamp
 
 
 @contextmanager

@@ -1,11 +1,10 @@
-"""What the vehicle registry and the metric catalog add to the telemetry.
-
-Neither is broadcast by force: Spark does so when its statistics show a small table, and shuffles otherwise.
-"""
+"""What the vehicle registry and the metric catalog add to the telemetry."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.operators.lookup import look_up
+
 
 def with_usable_capacity(vehicles: DataFrame) -> DataFrame:
     """The registry with ``battery_kwh`` null unless it is positive and finite."""
@@ -20,6 +19,6 @@ def with_catalog(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     entries = catalog.selectExpr("metric_code", "quantity", "min_value", "max_value", "true AS listed")
     outside = "reading_value < nanvl(min_value, NULL) OR reading_value > nanvl(max_value, NULL)"
-    return readings.join(entries, "metric_code", "left").selectExpr(
+    return look_up(readings, entries, "metric_code").selectExpr(
         *readings.columns, "quantity", "listed IS TRUE AS listed", f"({outside}) IS TRUE AS out_of_range"
     )
