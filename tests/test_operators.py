@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from voltrail.operators.graph import connected_components, neighbour_counts
+from voltrail.operators.grouped import apply_in_order
 from voltrail.operators.intervals import merge_intervals
 from voltrail.operators.lookup import look_up
 from voltrail.operators.ordering import Ordering
@@ -54,12 +55,20 @@ def test_look_ahead_covers_exactly_the_span(spark):
 
 @pytest.fixture
 def tiny_arrow_batches(spark):
-    """So that no task sees enough of a graph to finish it alone."""
+    """So that groups and graphs are spread over many batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_step_sees_each_group_whole_and_in_order(spark, tiny_arrow_batches):
+    sizes = {("a", 0): 11, ("a", 1): 1, ("b", 1): 4, ("", 0): 2}
+    backwards = [(*key, t) for key, size in sizes.items() for t in range(size, 0, -1)]
+    rows = frame(spark, backwards, "k string, j int, t int")
+    listed = apply_in_order(rows, ["k", "j"], ["t"], lambda times: [(times.tolist(),)], "times array<int>")
+    assert tuples(listed) == [(*key, list(range(1, size + 1))) for key, size in sorted(sizes.items())]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, tiny_arrow_batches):
     chain = [(f"chain{i:03}", f"chain{i + 1:03}") for i in range(150)]
     edges = chain + [("hub", f"hub{i}") for i in range(100)] + [("pair1", "pair2"), ("pair2", "pair1")]

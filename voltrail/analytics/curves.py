@@ -4,16 +4,18 @@ They are sequential by nature, so they run in Python, but only ever on a block o
 vehicle is one block; a very long curve is cut into blocks that run in parallel.
 """
 
+from collections import Counter
+from collections.abc import Iterable
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voltrail.analytics.curve_kernels import close_cycles, douglas_peucker
+from voltrail.operators.grouped import apply_in_order
 from voltrail.operators.ordering import with_blocks
 from voltrail.storage import checkpoint
 from voltrail.telemetry.orderings import READING_TIME
-from voltrail.telemetry.signals import MAX_SOC
 
 _BLOCK = ("vehicle_id", "block_no")
 
@@ -24,12 +26,12 @@ def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: i
     Each block keeps its own ends, which costs a very long curve two extra points per ``block_rows``.
     """
 
-    def thin(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("reading_ms")
-        return block[douglas_peucker(block["reading_ms"].to_numpy(), block["soc"].to_numpy(), tolerance)]
+    def thin(times: np.ndarray, socs: np.ndarray) -> Iterable[tuple]:
+        kept = douglas_peucker(times, socs, tolerance)
+        return zip(times[kept].tolist(), socs[kept].tolist())
 
-    blocks = with_blocks(checkpoint(soc_points), READING_TIME, block_rows).select(*_BLOCK, "reading_ms", "soc")
-    return blocks.groupBy(*_BLOCK).applyInPandas(thin, blocks.schema).drop("block_no")
+    blocks = with_blocks(checkpoint(soc_points), READING_TIME, block_rows)
+    return apply_in_order(blocks, _BLOCK, ["reading_ms", "soc"], thin, "reading_ms bigint, soc double").drop("block_no")
 
 
 def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFrame:
@@ -39,24 +41,21 @@ def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFram
     narrows, so each block hands at most about 200 turning points to the step that joins the blocks.
     """
 
-    def count_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        levels = block["level"].to_numpy()[block["reading_ms"].to_numpy().argsort()]
-        depths, open_points = close_cycles(levels.tolist())
-        return pd.DataFrame([(*key, np.bincount(np.array(depths, int), minlength=MAX_SOC + 1), open_points)])
-
-    def join_blocks(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-        depths, open_points = close_cycles(np.concatenate(blocks.sort_values("block_no")["open"].tolist()).tolist())
-        cycles = np.sum(blocks["closed"].tolist(), axis=0, dtype=float)
-        np.add.at(cycles, np.array(depths, int), 1.0)
-        np.add.at(cycles, np.abs(np.diff(open_points)), 0.5)
-        occurring = np.flatnonzero(cycles)
-        return pd.DataFrame({"vehicle_id": key[0], "depth": occurring, "cycles": cycles[occurring]})
-
-    return (
-        with_blocks(checkpoint(soc_points), READING_TIME, block_rows)
-        .select(*_BLOCK, "reading_ms", F.floor("soc").cast("int").alias("level"))
-        .groupBy(*_BLOCK)
-        .applyInPandas(count_block, "vehicle_id string, block_no int, closed array<bigint>, open array<int>")
-        .groupBy("vehicle_id")
-        .applyInPandas(join_blocks, "vehicle_id string, depth int, cycles double")
-    )
+    def count_block(_: np.ndarray, socs: np.ndarray) -> Iterable[tuple]:
+        depths, open_points = close_cycles(np.floor(socs).astype(int).tolist())
+        closed = Counter(depths)
+        yield list(closed), list(closed.values()), open_points
+
+    def join_blocks(_: np.ndarray, depths: np.ndarray, counts: np.ndarray, left_open: np.ndarray) -> Iterable[tuple]:
+        closed, open_points = close_cycles(np.concatenate(left_open).tolist())
+        cycles = Counter(closed)
+        for depth, count in zip(np.concatenate(depths).tolist(), np.concatenate(counts).tolist()):
+            cycles[depth] += count
+        for a, b in pairwise(open_points):
+            cycles[abs(a - b)] += 0.5
+        return ((depth, float(count)) for depth, count in cycles.items())
+
+    blocks = with_blocks(checkpoint(soc_points), READING_TIME, block_rows)
+    summary = "depths array<int>, counts array<bigint>, left_open array<int>"
+    counted = apply_in_order(blocks, _BLOCK, ["reading_ms", "soc"], count_block, summary)
+    return apply_in_order(counted, ["vehicle_id"], counted.columns[1:], join_blocks, "depth int, cycles double")

@@ -5,6 +5,7 @@ history is solved in one task. A longer one is first reduced, in parallel, to st
 If even those exceed a block, the blocks are solved one after another, which is slow but exact and bounded in memory.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -13,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.analytics.curve_kernels import chain_lengths, earliest_chain
+from voltrail.operators.grouped import apply_in_order
 from voltrail.operators.ordering import Ordering, running, runs, with_blocks, with_neighbours
 from voltrail.operators.time_joins import as_of
 from voltrail.storage import checkpoint, empty_table, scratch_table
 from voltrail.telemetry.orderings import READING_TIME
 
 _POINT = ["vehicle_id", "reading_ms", "odometer_km"]
-_REPAIR_SCHEMA = "vehicle_id string, reading_ms bigint, odometer_km double, repaired_km double"
 _BY_VALUE = Ordering(
     keys=("vehicle_id",),
     order=("odometer_km", "reading_ms"),
@@ -38,14 +39,15 @@ def repair_odometers(odometer_points: DataFrame, block_rows: int = 250_000) -> D
 
 
 def _repair_ordinary(points: DataFrame) -> DataFrame:
-    def repair(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("reading_ms")
-        weights = np.ones(len(history), int)
-        lengths = chain_lengths(history["odometer_km"].to_numpy(), weights, beyond=np.zeros_like(weights))
+    def repair(times: np.ndarray, values: np.ndarray) -> Iterable[tuple]:
+        weights = np.ones(len(values), int)
+        lengths = chain_lengths(values, weights, beyond=np.zeros_like(weights))
         kept = earliest_chain(lengths, weights, wanted=lengths.max())
-        return history.assign(repaired_km=history["odometer_km"].where(kept).ffill().bfill())[~kept]
+        repaired = np.maximum.accumulate(np.where(kept, values, values[kept][0]))
+        return zip(times[~kept].tolist(), values[~kept].tolist(), repaired[~kept].tolist())
 
-    return points.groupBy("vehicle_id").applyInPandas(repair, _REPAIR_SCHEMA)
+    schema = "reading_ms bigint, odometer_km double, repaired_km double"
+    return apply_in_order(points, ["vehicle_id"], ["reading_ms", "odometer_km"], repair, schema)
 
 
 def _repair_long(points: DataFrame, block_rows: int) -> DataFrame:
