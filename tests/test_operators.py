@@ -80,7 +80,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark, tiny_arrow_batches):
 
 def test_neighbours_in_overlapping_sets_count_once(spark):
     rng = random.Random(7)
-    sets = [set(rng.sample(range(60), size)) for size in (40, 25, 25, 5, 2, 2, 2)]
+    sets = [set(rng.sample(range(300), size)) for size in (200, 90, 90, 5, 2, 2, 2)]
     rows = [(number, len(members), node) for number, members in enumerate(sets) for node in members]
     expected = [(node, len(set().union(*(s for s in sets if node in s))) - 1) for node in sorted(set().union(*sets))]
     assert tuples(neighbour_counts(frame(spark, rows, "set_id int, set_size int, node int"))) == expected

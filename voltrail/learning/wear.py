@@ -83,7 +83,8 @@ def train_wear_model(examples: DataFrame, model_path: str) -> bool:
 def score_wear(features: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``wear_score``, the probability that the battery is worn."""
     predictions = LogisticRegressionModel.load(model_path).transform(_with_vector(features))
-    return predictions.select(*features.columns, vector_to_array("probability")[1].alias("wear_score"))
+    # Further digits only reflect the order in which tasks happened to finish.
+    return predictions.select(*features.columns, F.round(vector_to_array("probability")[1], 6).alias("wear_score"))
 
 
 def held_out_quality(scored: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.operators.ranking import last_per_key
 from voltrail.storage import scratch_table
 
 
@@ -40,23 +39,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """``(node, n_neighbours)``: how many other nodes share a set with each, from ``(set_id, set_size, node)``.
 
-    A node's largest set counts by its size alone, so a big set is not expanded into pairs. Only the node's
-    smaller sets are searched for members that the largest one lacks. ``memberships`` is read several times.
+    Sets are not expanded into pairs. A node of one set needs only its size. For a node of several, the sets are
+    united as bitmaps, in which nodes with the same largest set sit side by side, 64 to a word.
+    ``memberships`` is read twice.
     """
-    largest = scratch_table(last_per_key(memberships, ["node"], ["set_size", "set_id"]))
-    members = memberships.selectExpr("set_id", "node AS other")
-    further = (
-        memberships.join(largest.selectExpr("node", "set_id AS largest_id"), "node")
-        .where("set_id != largest_id")
-        .join(members, "set_id")
-        .where("other != node")
-        .select("node", "largest_id", "other")
-        .distinct()
-        .join(members.withColumnRenamed("set_id", "largest_id"), ["largest_id", "other"], "left_anti")
-        .selectExpr("node", "1 AS n")
+    place = F.row_number().over(Window.partitionBy("largest.set_id").orderBy("node")) - 1
+    nodes = scratch_table(
+        memberships.groupBy("node")
+        .agg(F.max(F.struct("set_size", "set_id")).alias("largest"), F.count("*").alias("n_sets"))
+        .withColumn("place", place)
     )
-    counted = largest.selectExpr("node", "set_size - 1 AS n").union(further)
-    return counted.groupBy("node").agg(F.sum("n").alias("n_neighbours"))
+    placed = memberships.join(nodes, "node")
+    word = F.expr("struct(largest.set_id, place DIV 64) AS word")
+    bitmaps = placed.groupBy("set_id", word).agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS bits"))
+    in_several = (
+        placed.where("n_sets > 1")
+        .join(bitmaps, "set_id")
+        .groupBy("node", "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("n_members"))
+        .groupBy("node")
+        .agg((F.sum("n_members") - 1).alias("n_neighbours"))
+    )
+    return in_several.union(nodes.where("n_sets = 1").selectExpr("node", "largest.set_size - 1"))
 
 
 def _rank(end: str, seed: int) -> Column:

@@ -60,9 +60,9 @@ class KeyedTable:
             rows = last_per_key(rows, self._keys, ["_batch"])
         return rows.where("NOT _removed").drop("_batch", "_removed")
 
-    def last_batch(self, before: float = math.inf) -> int | None:
+    def last_batch(self) -> int | None:
         """The newest batch in the table, or None if nothing has been written."""
-        return max((part.last_batch for part in self._parts(before)), default=None)
+        return max((part.last_batch for part in self._parts(math.inf)), default=None)
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that has been written to is left as it is."""
@@ -86,6 +86,7 @@ class KeyedTable:
             newest = last_per_key(ranked, self._keys, ["_batch", "_kept"])
             changes = newest.drop("_kept").sortWithinPartitions(self._keys)
         if merged == earlier:
+            # No older part is left in which a deleted key could still stand.
             changes = changes.where("NOT _removed")
 
         first_batch = min((part.first_batch for part in merged), default=batch_id)

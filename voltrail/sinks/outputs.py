@@ -19,7 +19,10 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class FolderSink:
-    """A Parquet folder with one part per micro-batch. Every record appears exactly once."""
+    """A Parquet folder with one part per micro-batch. Every record appears exactly once.
+
+    Batches are recognised by their number, so a job with a new restart folder needs a new output folder too.
+    """
 
     path: str
     partition_by: Sequence[str] = ()

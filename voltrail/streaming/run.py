@@ -49,6 +49,7 @@ class Run:
         return KeyedTable(spark, f"{self.folder}/{name}", schema, keys)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this run's checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         defaults = dict(_QUERY_DEFAULTS)
         if is_local(spark):
@@ -62,6 +63,7 @@ class Run:
         return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle))
 
     def publish(self, records: DataFrame, sink: Sink) -> StreamingQuery:
+        """Write each micro-batch to a sink."""
         return self.each_batch(records, sink.write)
 
 
