@@ -4,8 +4,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from voltrail.plans.catalog import with_shared_definitions
 from voltrail.sources.schemas import TABLES
 
 
@@ -24,6 +26,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def select(data_dir: str | Path, statement: str) -> pd.DataFrame:
+    """The result of a statement that builds on the shared SQL definitions."""
+    return run_sql(data_dir, with_shared_definitions(statement)).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order. Doubles may differ by the order of their summation."""
     assert actual.schema.names == expected.schema.names

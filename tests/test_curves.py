@@ -2,67 +2,63 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations, groupby, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import brute_force
 from tests.builders import frame, tuples
+from tests.comparison import select
 from voltrail.analytics import curves
 from voltrail.analytics.curve_kernels import chain_lengths, close_cycles, earliest_chain
 from voltrail.analytics.odometer_repair import repair_odometers
 from voltrail.functions.clock import MINUTE
+from voltrail.plans import battery, movement
 
-STEP_MS = 20 * MINUTE
+Curves = dict[str, tuple[list[int], list[float]]]
 
 
-def points(spark, series: dict[str, list[float]], gauge: str):
-    rows = [(vehicle, n * STEP_MS, value) for vehicle, values in series.items() for n, value in enumerate(values)]
+def evenly_spaced(series: dict[str, list[float]]) -> Curves:
+    return {vehicle: ([n * 20 * MINUTE for n in range(len(values))], values) for vehicle, values in series.items()}
+
+
+def stored_curves(data_dir: str, points: str, gauge: str) -> Curves:
+    lists = f"list(reading_ms ORDER BY reading_ms), list({gauge} ORDER BY reading_ms)"
+    rows = select(data_dir, f"SELECT vehicle_id, {lists} FROM {points} GROUP BY vehicle_id")
+    return {vehicle: (times.tolist(), values.tolist()) for vehicle, times, values in rows.itertuples(index=False)}
+
+
+def as_points(spark, series: Curves, gauge: str):
+    rows = [(vehicle, *point) for vehicle, curve in series.items() for point in zip(*curve)]
     return frame(spark, rows[::-1], f"vehicle_id string, reading_ms bigint, {gauge} double")
 
 
-def charge_curves() -> dict[str, list[float]]:
+def charge_curves() -> Curves:
     rng = random.Random(2)
     steps = [rng.uniform(-2, 2) for _ in range(600)]
     walk = accumulate(steps, lambda soc, step: min(max(soc + step, 1), 100), initial=50)
     noisy = [rng.choice([0.5, 10, 10.9, 11, 12, 100]) for _ in range(200)]
-    return {"walk": list(walk), "noisy": noisy, "flat": [40.2, 40.9] * 20, "lone": [5.0]}
-
-
-def rainflow_by_definition(values: list[float]) -> Counter:
-    levels = [level for level, _ in groupby(int(value) for value in values)]
-    turns = [b for a, b, c in zip(levels, levels[1:], levels[2:]) if (b - a) * (c - b) < 0]
-    levels = [levels[0], *turns, levels[-1]] if len(levels) > 1 else []
-    cycles, start = Counter(), 0
-    while start + 3 < len(levels):
-        a, b, c, d = levels[start : start + 4]
-        if abs(b - c) <= abs(a - b) and abs(b - c) <= abs(c - d):
-            cycles[abs(b - c)] += 1
-            del levels[start + 1 : start + 3]
-            start = 0
-        else:
-            start += 1
-    for a, b in pairwise(levels):
-        cycles[abs(a - b)] += 0.5
-    return cycles
-
-
-def longest_chain_by_definition(values: list[float]) -> tuple[int, ...]:
-    best = {}
-    for i in reversed(range(len(values))):
-        tails = [best[j] for j in range(i + 1, len(values)) if values[j] >= values[i]]
-        best[i] = (i, *min(tails, key=lambda chain: (-len(chain), chain), default=()))
-    return min(best.values(), key=lambda chain: (-len(chain), chain))
-
-
-def points_after_splitting(values: list[float]) -> int:
-    errors = np.abs(values - np.linspace(values[0], values[-1], len(values)))
-    worst = int(errors.argmax())
-    if errors[worst] <= 1.5:
-        return min(len(values), 2)
-    return points_after_splitting(values[: worst + 1]) + points_after_splitting(values[worst:]) - 1
+    return evenly_spaced({"walk": list(walk), "noisy": noisy, "flat": [40.2, 40.9] * 20, "lone": [5.0]})
+
+
+def expected_cycles(series: Curves) -> list[tuple]:
+    return sorted((name, *cycle) for name, (_, soc) in series.items() for cycle in brute_force.rainflow(soc).items())
+
+
+def expected_repairs(series: Curves) -> list[tuple]:
+    return sorted((name, *repair) for name, curve in series.items() for repair in brute_force.odometer_repairs(*curve))
+
+
+def assert_well_thinned(kept: list[tuple], series: Curves) -> None:
+    for vehicle, (times, values) in series.items():
+        kept_times, kept_values = zip(*(point for name, *point in kept if name == vehicle))
+        assert (kept_times[0], kept_times[-1]) == (times[0], times[-1])
+        assert len(set(zip(kept_times, kept_values)) & set(zip(times, values))) == len(kept_times)
+        assert np.abs(np.interp(times, kept_times, kept_values) - values).max() <= 1.5 + 1e-9
+    assert len(kept) <= 2 * sum(brute_force.douglas_peucker_count(*curve) for curve in series.values())
 
 
 @settings(derandomize=True, database=None, deadline=None)
@@ -70,7 +66,7 @@ def points_after_splitting(values: list[float]) -> int:
 def test_the_rainflow_kernel_counts_like_the_definition(levels):
     depths, open_points = close_cycles(levels)
     halves = Counter(abs(a - b) for a, b in pairwise(open_points))
-    assert Counter(depths) + Counter({depth: n / 2 for depth, n in halves.items()}) == rainflow_by_definition(levels)
+    assert Counter(depths) + Counter({depth: n / 2 for depth, n in halves.items()}) == brute_force.rainflow(levels)
 
 
 @settings(derandomize=True, database=None, deadline=None)
@@ -86,38 +82,42 @@ def test_the_chain_kernels_find_the_earliest_of_all_largest_subsets(values):
 @pytest.mark.parametrize("block_rows", [10_000, 15])
 def test_rainflow_cycles_do_not_depend_on_the_blocks(spark, block_rows):
     series = charge_curves()
-    expected = sorted((name, *cycle) for name, soc in series.items() for cycle in rainflow_by_definition(soc).items())
-    assert tuples(curves.rainflow_cycles(points(spark, series, "soc"), block_rows)) == expected
+    assert tuples(curves.rainflow_cycles(as_points(spark, series, "soc"), block_rows)) == expected_cycles(series)
 
 
 @pytest.mark.parametrize("block_rows", [10_000, 30])
 def test_thinning_keeps_few_points_within_the_error(spark, block_rows):
     series = charge_curves()
-    kept = tuples(curves.thin_soc_curves(points(spark, series, "soc"), block_rows=block_rows))
-    for vehicle, values in series.items():
-        places, socs = zip(*((ms // STEP_MS, soc) for name, ms, soc in kept if name == vehicle))
-        assert (places[0], places[-1]) == (0, len(values) - 1)
-        assert list(socs) == [values[place] for place in places]
-        assert np.abs(np.interp(range(len(values)), places, socs) - values).max() <= 1.5 + 1e-9
-    assert len(kept) <= 2 * sum(map(points_after_splitting, series.values()))
+    assert_well_thinned(tuples(curves.thin_soc_curves(as_points(spark, series, "soc"), block_rows=block_rows)), series)
 
 
 @pytest.mark.parametrize("block_rows", [10_000, 40])
 def test_odometer_repair_is_exact_whatever_the_blocks(spark, block_rows):
     rng = random.Random(4)
-    series = {
-        "glitches": [rng.choice([1, 900]) if rng.random() < 0.1 else 100 + step // 3 for step in range(110)],
-        "random": [rng.randrange(1, 12) for _ in range(70)],
-        "restarted": [*range(500, 545), *range(1, 60)],
-        "rolled back": [*range(100, 160, 2), *range(131, 200, 2)],
-        "shuffled": [3 * start + step for start in rng.sample(range(1, 100), 95) for step in range(start % 3 + 1)],
-        "tie": [2, 1],
-        "sound": [1, 1, 2],
-    }
-    expected = []
-    for vehicle, values in sorted(series.items()):
-        chain = longest_chain_by_definition(values)
-        for index in sorted(set(range(len(values))) - set(chain)):
-            source = max((kept for kept in chain if kept < index), default=chain[0])
-            expected.append((vehicle, index * STEP_MS, values[index], values[source]))
-    assert tuples(repair_odometers(points(spark, series, "odometer_km"), block_rows)) == expected
+    series = evenly_spaced(
+        {
+            "glitches": [rng.choice([1, 900]) if rng.random() < 0.1 else 100 + step // 3 for step in range(110)],
+            "random": [rng.randrange(1, 12) for _ in range(70)],
+            "restarted": [*range(500, 545), *range(1, 60)],
+            "rolled back": [*range(100, 160, 2), *range(131, 200, 2)],
+            "shuffled": [3 * start + step for start in rng.sample(range(1, 100), 95) for step in range(start % 3 + 1)],
+            "tie": [2, 1],
+            "sound": [1, 1, 2],
+        }
+    )
+    assert tuples(repair_odometers(as_points(spark, series, "odometer_km"), block_rows)) == expected_repairs(series)
+
+
+def test_rainflow_cycles_of_awkward_messages(spark, awkward_dir):
+    series = stored_curves(awkward_dir, "soc_points", "soc")
+    assert tuples(battery.battery_rainflow_cycles(spark, awkward_dir)) == expected_cycles(series)
+
+
+def test_thinning_of_awkward_messages(spark, awkward_dir):
+    series = stored_curves(awkward_dir, "soc_points", "soc")
+    assert_well_thinned(tuples(battery.soc_trace_thinning(spark, awkward_dir)), series)
+
+
+def test_odometer_repair_of_awkward_messages(spark, awkward_dir):
+    series = stored_curves(awkward_dir, "odometer_points", "km")
+    assert tuples(movement.odometer_repair(spark, awkward_dir)) == expected_repairs(series)

@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import BUSY, VEHICLES
 from tests.builders import GB, KM, SOC, frame, message, reading, tuples, write_tables
+from tests.comparison import run_sql, select
 from voltrail.functions.clock import DAY, HOUR, MINUTE
 from voltrail.learning import forecast, usage, wear
 from voltrail.plans import battery, learning
+from voltrail.plans.catalog import sql_definitions
 from voltrail.sources.schemas import TABLES
 from voltrail.sources.tables import read_table
 from voltrail.telemetry.status import status_events
@@ -23,6 +26,10 @@ def drive(vehicle: str, start_ms: int, soc_per_km: float, legs: int, first_km: f
     return [(ms, [reading(vehicle, *entry, ms) for entry in gauges.items()]) for ms, gauges in zip(times, values)]
 
 
+def report(ms: int, vehicle: str, code: str, value: float) -> tuple[int, list]:
+    return ms, [reading(vehicle, code, value, ms)]
+
+
 def as_messages(reports: list[tuple[int, list]]) -> list[dict]:
     return [message(offset, payload, ms) for offset, (ms, payload) in enumerate(reports)]
 
@@ -129,10 +136,10 @@ def test_planted_anomalies_get_the_highest_scores(spark, tmp_path):
         for day in range(6):
             legs = rng.randrange(15, 25)
             reports += drive(vehicle, day * DAY, 0.5, legs, km)
-            reports += [(day * DAY + HOUR, [reading(vehicle, SOC, 100)])]
+            reports += [report(day * DAY + HOUR, vehicle, SOC, 100)]
             km += legs
-    reports += [(2 * DAY + 2 * HOUR + n, [reading("v1", GB, 1 + n % 2)]) for n in range(61)]
-    reports += [(4 * DAY + 2 * HOUR + n, [reading("v5", SOC, 100 - 90 * (n % 2))]) for n in range(31)]
+    reports += [report(2 * DAY + 2 * HOUR + n, "v1", GB, 1 + n % 2) for n in range(61)]
+    reports += [report(4 * DAY + 2 * HOUR + n, "v5", SOC, 100 - 90 * (n % 2)) for n in range(31)]
     registry = [(f"v{n}", 1, "M", "GB", 60.0, None) for n in range(6)]
     data_dir = write_tables(tmp_path, {"vehicle_messages": as_messages(reports), "vehicles": registry})
     scores = learning.vehicle_day_anomaly_scores(spark, data_dir).toPandas().sort_values("anomaly_score")
@@ -146,7 +153,7 @@ def test_planted_anomalies_get_the_highest_scores(spark, tmp_path):
 
 def test_ranges_follow_each_vehicles_own_consumption_across_restarts(spark, tmp_path):
     write_tables(tmp_path, {"vehicles": [(name, 1, "M", "GB", 60.0, None) for name in ("frugal", "thirsty", "new")]})
-    late_report = (0, [reading("frugal", SOC, 100)])
+    late_report = report(0, "frugal", SOC, 100)
     reports = [*drive("frugal", 0, 0.25, 100), *drive("thirsty", 0, 0.75, 100), *drive("new", 0, 0, 0), late_report]
     batch = as_messages(reports)
     for part in (batch[:50], batch[50:150], batch[150:]):
@@ -157,3 +164,43 @@ def test_ranges_follow_each_vehicles_own_consumption_across_restarts(spark, tmp_
         ("new", 100, 0, pytest.approx(100 / 0.5)),
         ("thirsty", 25, 100, pytest.approx(25 / 0.75, rel=0.1)),
     ]
+
+
+def test_ranges_predict_the_distance_of_later_trips(spark, sample_data, tmp_path):
+    data_dir = sample_data / "sf0.01"
+    messages = read_table(spark, str(data_dir), "vehicle_messages")
+    cut_ms = messages.agg(F.percentile_approx(F.unix_millis("msg_time"), 0.6)).first()[0]
+    messages.where(F.unix_millis("msg_time") < cut_ms).write.parquet(f"{tmp_path}/vehicle_messages.parquet")
+    read_table(spark, str(data_dir), "vehicles").write.parquet(f"{tmp_path}/vehicles.parquet")
+    estimates = battery.remaining_range_estimates(spark, str(tmp_path)).toPandas().set_index("vehicle_id")
+
+    trips = run_sql(data_dir, sql_definitions()["trip_summaries"]).to_pandas()
+    later = trips.query(f"start_ms >= {cut_ms} and soc_used > 0").groupby("vehicle_id").sum().query("distance_km > 10")
+    errors = (later["soc_used"] / estimates["soc_per_km"] / later["distance_km"] - 1).abs().dropna()
+    assert len(errors) >= 20
+    assert errors.median() <= 0.1
+
+
+def test_days_with_known_faults_get_high_anomaly_scores(spark, sample_data):
+    data_dir = sample_data / "sf0.01"
+    scores = learning.vehicle_day_anomaly_scores(spark, str(data_dir)).toPandas()
+    ranks = scores.set_index(["vehicle_id", "day"])["anomaly_score"].rank(pct=True)
+    for rule, time in {"odometer_faults": "reading_ms", "offline_movements": "to_ms"}.items():
+        days = f"SELECT DISTINCT vehicle_id, epoch_ms({time})::DATE FROM ({sql_definitions()[rule]})"
+        faulty = list(run_sql(data_dir, days).to_pandas().itertuples(index=False))
+        assert ranks[ranks.index.isin(faulty)].mean() >= 0.75
+
+
+def test_the_models_cope_with_awkward_tables(spark, awkward_dir):
+    registered = sorted(select(awkward_dir, "SELECT vehicle_id FROM vehicles")["vehicle_id"])
+    unlearned = [(vehicle, "train" if vehicle == BUSY else "none", 0.5) for vehicle in registered]
+    assert tuples(learning.battery_wear_classifier(spark, awkward_dir)) == unlearned
+    for query, measure, n_rows in [
+        (learning.usage_clusters, "distance", len(VEHICLES)),
+        (learning.fleet_activity_forecast, "forecast", 3 * 24),
+        (learning.vehicle_day_anomaly_scores, "anomaly_score", len(VEHICLES)),
+        (battery.remaining_range_estimates, "range_km", len(VEHICLES)),
+    ]:
+        values = query(spark, awkward_dir).toPandas()[measure]
+        assert len(values) >= n_rows
+        assert (np.isfinite(values) & (values >= 0)).all()

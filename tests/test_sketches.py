@@ -5,11 +5,10 @@ import random
 from collections import Counter
 
 from tests.builders import log_row, tuples, write_tables
+from tests.comparison import select
 from voltrail.analytics import sketches
 from voltrail.functions.clock import DAY, HOUR
 from voltrail.plans import audits, text
-from voltrail.sources.tables import read_table
-from voltrail.telemetry.messages import all_readings
 
 
 def test_distinct_vehicles_of_days_and_weeks_come_from_merged_hours(spark):
@@ -27,11 +26,32 @@ def test_distinct_vehicles_of_days_and_weeks_come_from_merged_hours(spark):
 
 
 def test_few_vehicles_are_counted_exactly_including_an_empty_id(spark, awkward_dir):
-    readings = tuples(all_readings(read_table(spark, awkward_dir, "vehicle_messages")), "msg_ms", "vehicle_id")
-    vehicle_hours = {(ms // HOUR * HOUR, vehicle) for ms, vehicle in readings if vehicle is not None}
-    active = Counter(hour for hour, _ in vehicle_hours)
-    estimates = audits.approx_active_vehicles(spark, awkward_dir).where("grain = 'hour'").drop("grain")
-    assert tuples(estimates) == sorted(active.items())
+    statement = """
+        SELECT grain, epoch_ms(date_trunc(grain, epoch_ms(msg_ms))), count(DISTINCT vehicle_id)
+        FROM (SELECT *, unnest(['hour', 'day', 'week']) AS grain FROM senders) GROUP BY ALL"""
+    exact = select(awkward_dir, statement).itertuples(index=False)
+    assert tuples(audits.approx_active_vehicles(spark, awkward_dir)) == sorted(exact)
+
+
+def test_quantiles_of_awkward_messages(spark, awkward_dir):
+    readings = select(awkward_dir, "SELECT msg_date, metric_code, reading_value FROM readings").dropna()
+    groups = readings.groupby(["msg_date", "metric_code"])["reading_value"].agg(sorted)
+    quantiles = tuples(audits.approx_metric_quantiles(spark, awkward_dir))
+    assert len(quantiles) == 5 * len(groups)
+    for day, code, pct, n, estimate in quantiles:
+        assert n == len(groups[day, code])
+        place, error = math.ceil(pct * n / 100) - 1, math.ceil(0.0005 * n)
+        assert estimate in groups[day, code][max(place - error, 0) : place + error + 1]
+
+
+def test_heavy_vehicles_of_awkward_messages(spark, awkward_dir):
+    statement = """
+        SELECT msg_ms // 3600000 * 3600000 AS hour_ms, vehicle_id, sum(n_readings)::BIGINT AS n,
+               (sum(n) OVER (PARTITION BY hour_ms))::BIGINT AS total
+        FROM senders GROUP BY hour_ms, vehicle_id"""
+    exact = list(select(awkward_dir, statement).itertuples(index=False))
+    required, allowed = ({row for row in exact if row.n >= share * row.total} for share in (0.02, 0.01))
+    assert required <= set(tuples(audits.approx_heavy_vehicles(spark, awkward_dir))) <= allowed
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark):

@@ -119,6 +119,14 @@ def status_flapping(events: DataFrame, window_ms: int = 30 * MINUTE, min_flips:
     )
 
 
+def settled_status_changes(events: DataFrame, min_hold_ms: int = MINUTE) -> DataFrame:
+    """The changes that remain without flickers: those undone within ``min_hold_ms`` of record time."""
+    changes = status_changes(events).drop("previous_status")
+    held = with_neighbours(changes, VEHICLE_ARRIVAL, ["msg_ms"], after=1)
+    lasting = held.where(f"next_msg_ms IS NULL OR abs(next_msg_ms - msg_ms) >= {min_hold_ms}").drop("next_msg_ms")
+    return status_changes(checkpoint(lasting))
+
+
 def status_order_comparison(events: DataFrame) -> DataFrame:
     """Per vehicle, the number of changes and the final status by order of arrival and by reading time."""
     timed = checkpoint(events.where("reading_ms IS NOT NULL").select(*STATUS_COLUMNS, *ARRIVAL))

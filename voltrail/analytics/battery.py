@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltrail.analytics.movement import measure_spans
-from voltrail.functions.clock import HOUR, MINUTE, ticks, utc_date
+from voltrail.functions.clock import HOUR, MINUTE, floor_to, ticks, utc_date
 from voltrail.operators.ordering import runs, with_neighbours
 from voltrail.operators.time_joins import as_of
 from voltrail.sources.schemas import ARRIVAL
@@ -20,7 +20,7 @@ MAX_SOC_STEP = 20
 
 def status_changes_with_readings(signals: DataFrame, max_age_ms: int = 30 * MINUTE) -> DataFrame:
     """Each status change with the latest charge and odometer values at its reading time, if they are fresh."""
-    signals = checkpoint(signals.where("temperature IS NULL").drop("temperature"))
+    signals = checkpoint(signals)
     gauges = ["soc", "odometer_km"]
     changes = status_changes(events_of(signals)).select(*ARRIVAL, *STATUS_COLUMNS)
     fresh = [f"IF({gauge}_ms + {max_age_ms} >= reading_ms, {gauge}, NULL) AS {gauge}" for gauge in gauges]
@@ -56,6 +56,19 @@ def charging_sessions(
     )
 
 
+def fleet_charging_load(sessions: DataFrame, vehicles: DataFrame, slot_ms: int = 15 * MINUTE) -> DataFrame:
+    """Each fleet's mean charging power per slot of time, taking every session to charge at an even rate."""
+    overlap_ms = f"least(end_ms, slot_start_ms + {slot_ms}) - greatest(start_ms, slot_start_ms)"
+    return (
+        sessions.where("added_kwh IS NOT NULL")
+        .join(vehicles.select("vehicle_id", "fleet_id"), "vehicle_id")
+        .withColumn("slot_start_ms", F.explode(ticks(floor_to("start_ms", slot_ms), "end_ms", slot_ms)))
+        .withColumn("kwh", F.expr(f"added_kwh * ({overlap_ms}) / (end_ms - start_ms)"))
+        .groupBy("fleet_id", "slot_start_ms")
+        .agg(F.count_distinct("vehicle_id").alias("n_charging"), (F.sum("kwh") * HOUR / slot_ms).alias("mean_kw"))
+    )
+
+
 def fleet_energy_totals(soc_points: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Energy used and charged by fleet, model and day, with every subtotal.
 
@@ -122,9 +135,9 @@ def soc_spikes(soc_points: DataFrame, max_deviation: float = 10) -> DataFrame:
     )
 
 
-def stuck_soc_runs(signals: DataFrame, min_points: int = 10, min_km: float = 5) -> DataFrame:
+def stuck_soc_runs(points: DataFrame, min_points: int = 10, min_km: float = 5) -> DataFrame:
     """Frozen gauges: runs of one charge value during which the vehicle covered more than ``min_km``."""
-    points = checkpoint(points_of(signals, "soc", "odometer_km"))
+    points = checkpoint(points)
     plateaus = checkpoint(
         runs(points.where("soc IS NOT NULL"), READING_TIME, ["soc"], F.expr("soc = prev_soc"))
         .where(F.col("n_rows") >= min_points)

@@ -1,10 +1,12 @@
 """Checks on how messages travel: partitions, routing, clocks and who is sending."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.codes import DEFAULT_CODES, MetricCodes
-from voltrail.functions.clock import MINUTE
+from voltrail.functions.clock import DAY, HOUR, MINUTE, utc_date
 from voltrail.operators.graph import connected_components, neighbour_counts
 from voltrail.operators.ordering import running
 from voltrail.operators.quantiles import exact_percentiles
@@ -13,6 +15,8 @@ from voltrail.storage import scratch_table
 from voltrail.telemetry.messages import decode_messages, message_vehicles
 from voltrail.telemetry.orderings import PARTITION_OFFSET
 
+_ALLOWANCES_MS = (0, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY)
+
 
 def partition_audit(messages: DataFrame) -> DataFrame:
     """Missing offsets, late messages and load per partition."""
@@ -36,6 +40,21 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def lateness_profile(messages: DataFrame, allowances_ms: Sequence[int] = _ALLOWANCES_MS) -> DataFrame:
+    """For each day and allowance, how many messages lie further than that behind their partition's newest time."""
+    times = messages.selectExpr(*ARRIVAL, "unix_millis(msg_time) AS msg_ms")
+    too_late = [
+        F.expr(f"struct({allowance}L AS allowance_ms, count_if(newest_ms - msg_ms > {allowance}) AS n_too_late)")
+        for allowance in allowances_ms
+    ]
+    return (
+        running(times, PARTITION_OFFSET, {"newest_ms": (F.max, F.col("msg_ms"))})
+        .groupBy(utc_date("msg_ms").alias("msg_date"))
+        .agg(F.count("*").alias("n_messages"), F.array(*too_late).alias("too_late"))
+        .select("msg_date", F.inline("too_late"), "n_messages")
+    )
+
+
 def vehicle_routing_audit(messages: DataFrame) -> DataFrame:
     """The vehicles that span partitions, travel under another key or share messages, and so may be out of order."""
     return (

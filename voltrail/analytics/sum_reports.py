@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.functions.clock import DAY, HOUR, MINUTE, floor_to
 from voltrail.operators.ordering import running
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import checkpoint
+from voltrail.telemetry.messages import all_readings, content_digest
 from voltrail.telemetry.orderings import by_arrival
 from voltrail.telemetry.registry import with_catalog
 from voltrail.telemetry.sums import SERIES, SERIES_WINDOW, per_window
@@ -56,6 +58,19 @@ def minute_sums_by_both_clocks(readings: DataFrame, max_skew_ms: int = DAY) -> D
     return placed.groupBy(*SERIES_WINDOW).agg(*measures)
 
 
+def resend_corrections(messages: DataFrame, codes: MetricCodes = DEFAULT_CODES) -> DataFrame:
+    """For each minute sum that resends have inflated, the ``excess`` to subtract and the readings behind it."""
+    resent = (
+        messages.groupBy(F.unix_millis("msg_time"), content_digest())
+        .agg(F.any_value(F.struct("msg_time", "msg_value")).alias("message"), F.expr("count(*) - 1 AS n_resends"))
+        .where("n_resends > 0")
+        .select("message.*", "n_resends")
+    )
+    readings = all_readings(resent).where(F.col("metric_code").isin(codes.summed))
+    measures = [F.expr("sum(reading_value * n_resends) AS excess"), F.sum("n_resends").alias("n_resent_readings")]
+    return per_window(readings.dropna(subset=["vehicle_id", "reading_value"]), SERIES, measures, MINUTE)
+
+
 def vehicle_minute_metrics(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per vehicle and minute, in which codes that measure the same quantity share a column."""
 

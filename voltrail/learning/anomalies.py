@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.analytics.battery import MAX_SOC_STEP
@@ -10,44 +10,50 @@ from voltrail.analytics.movement import is_driven_step
 from voltrail.functions.clock import utc_date
 from voltrail.operators.lookup import look_up
 from voltrail.storage import checkpoint
-from voltrail.telemetry.signals import events_of, points_of, steps_of
+from voltrail.telemetry.signals import events_of, steps_of, timeline_of
 from voltrail.telemetry.status import status_changes
 
-FEATURES = ["n_reports", "n_status_changes", "distance_km", "soc_used", "soc_charged", "n_gauge_jumps"]
+_TOTALS = ["n_reports", "n_status_changes", "distance_km", "offline_km", "soc_used", "soc_charged", "n_gauge_jumps"]
+
+# Each feature with the least spread assumed for its logarithm, in case it is nearly always the same.
+FEATURES = {**dict.fromkeys(_TOTALS, 0.3), "soc_per_km": 0.03}
+
+# Added to distance and charge before they are divided, so that a day of hardly any driving has no extreme ratio.
+_RATIO_DAMPING = 3
 
 # The 10th and 90th percentiles of a normal distribution lie this many standard deviations from its median.
 _DECILE_DEVIATIONS = 1.2816
 
-# The least spread assumed, on the logarithmic scale, for a feature that is nearly always the same.
-_MIN_SPREAD = 0.5
-
 
 def vehicle_days(signals: DataFrame) -> DataFrame:
     """The features of every vehicle and UTC day of record time, which a wrong on-board clock cannot shift."""
-    signals = checkpoint(signals.where("temperature IS NULL").drop("temperature"))
-    events = events_of(signals)
-    points = checkpoint(points_of(signals.withColumn("reading_ms", F.col("msg_ms")), "soc", "odometer_km"))
-
-    def counted(rows: DataFrame, time: str, *features: str) -> DataFrame:
-        return rows.withColumn("day", utc_date(time)).selectExpr("vehicle_id", "day", *features)
-
-    distance = steps_of(points, "odometer_km").withColumn("sound", is_driven_step())
-    charge = steps_of(points, "soc").withColumn("sound", F.abs("rise") <= MAX_SOC_STEP)
+    signals = checkpoint(signals)
+    events, timeline = events_of(signals), checkpoint(timeline_of(signals))
+    distance = steps_of(timeline, "odometer_km", also=["msg_ms", "offline"]).withColumn("sound", is_driven_step())
+    charge = steps_of(timeline, "soc", also=["msg_ms"]).withColumn("sound", F.abs("rise") <= MAX_SOC_STEP)
     jumps = "int(NOT sound) AS n_gauge_jumps"
     contributions = [
-        counted(events, "msg_ms", "1 AS n_reports"),
-        counted(status_changes(events).where("previous_status IS NOT NULL"), "msg_ms", "1 AS n_status_changes"),
-        counted(distance, "reading_ms", "IF(sound, rise, 0) AS distance_km", jumps),
-        counted(
+        _by_day(events, "1 AS n_reports"),
+        _by_day(status_changes(events).where("previous_status IS NOT NULL"), "1 AS n_status_changes"),
+        _by_day(
+            distance,
+            "IF(sound, rise, 0) AS distance_km",
+            "IF(sound AND offline AND prev_offline, rise, 0) AS offline_km",
+            jumps,
+        ),
+        _by_day(
             charge,
-            "reading_ms",
             "IF(sound, greatest(-rise, 0), 0) AS soc_used",
             "IF(sound, greatest(rise, 0), 0) AS soc_charged",
             jumps,
         ),
     ]
-    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contributions)
-    return merged.groupBy("vehicle_id", "day").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in FEATURES))
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contributions)
+        .groupBy("vehicle_id", "day")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS))
+        .withColumn("soc_per_km", (F.col("soc_used") + _RATIO_DAMPING) / (F.col("distance_km") + _RATIO_DAMPING))
+    )
 
 
 def learn_norms(days: DataFrame, min_days: int = 30) -> DataFrame:
@@ -66,26 +72,24 @@ def learn_norms(days: DataFrame, min_days: int = 30) -> DataFrame:
 
 
 def score_days(days: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add the ``anomaly_score``, the root mean square of the features' robust z-scores, and the ``main_cause``.
-
-    Each side of the median has its own spread, as idle days are far more common than very busy ones.
-    """
-    deviations = []
-    for name in FEATURES:
-        low, median, high = (f"norm.{name}[{index}]" for index in range(3))
-        spread = f"IF(log1p({name}) < {median}, {median} - {low}, {high} - {median}) / {_DECILE_DEVIATIONS}"
-        z_score = f"abs(log1p({name}) - {median}) / greatest({spread}, {_MIN_SPREAD})"
-        deviations.append(f"struct({z_score} AS z, '{name}' AS name)")
+    """Add the ``anomaly_score``, the largest robust z-score of any feature, and that feature as ``main_cause``."""
+    worst = F.greatest(*(F.struct(_z_score(name).alias("z"), F.lit(name).alias("name")) for name in FEATURES))
     pooled_norm = norms.where("model_name IS NULL").select("norm").scalar()
     return (
         look_up(days, norms, "model_name")
         .withColumn("norm", F.coalesce("norm", pooled_norm))
-        .withColumn("deviations", F.array(*map(F.expr, deviations)))
-        .selectExpr(
-            "vehicle_id",
-            "day",
-            *FEATURES,
-            "sqrt(aggregate(deviations, 0D, (sum, d) -> sum + d.z * d.z) / size(deviations)) AS anomaly_score",
-            "array_max(deviations).name AS main_cause",
-        )
+        .withColumn("worst", worst)
+        .selectExpr("vehicle_id", "day", *FEATURES, "worst.z AS anomaly_score", "worst.name AS main_cause")
     )
+
+
+def _by_day(rows: DataFrame, *features: str) -> DataFrame:
+    return rows.withColumn("day", utc_date("msg_ms")).selectExpr("vehicle_id", "day", *features)
+
+
+def _z_score(feature: str) -> Column:
+    """Each side of the median has its own spread, as idle days are far more common than very busy ones."""
+    value = F.log1p(feature)
+    low, median, high = (F.col("norm")[feature][index] for index in range(3))
+    spread = F.when(value < median, median - low).otherwise(high - median) / _DECILE_DEVIATIONS
+    return F.abs(value - median) / F.greatest(spread, F.lit(FEATURES[feature]))

@@ -15,7 +15,6 @@ from voltrail.operators.ordering import with_neighbours
 from voltrail.operators.ranking import last_per_key
 from voltrail.storage import checkpoint, scratch_table, write_table
 from voltrail.telemetry.orderings import READING_TIME
-from voltrail.telemetry.signals import points_of
 
 _LOG = logging.getLogger(__name__)
 
@@ -33,12 +32,12 @@ def wear_labels(checks: DataFrame, held_out_from: date) -> DataFrame:
     return latest.select("vehicle_id", F.col("worn").cast("double"), label_use.alias("label_use"))
 
 
-def wear_features(signals: DataFrame, vehicles: DataFrame) -> DataFrame:
+def wear_features(points: DataFrame, vehicles: DataFrame) -> DataFrame:
     """For every registered vehicle, how far it exceeds the median of its model; 0 where that is unknown.
 
     A worn battery holds less, so it loses more of its charge per kilometre. It also tends to run hot and be old.
     """
-    points = checkpoint(points_of(signals, "soc", "odometer_km", "temperature"))
+    points = checkpoint(points)
     reports = points.where("soc IS NOT NULL AND odometer_km IS NOT NULL")
     driving = driving_totals(with_neighbours(reports, READING_TIME, ["soc", "odometer_km"], before=1))
     measured = scratch_table(

@@ -29,6 +29,11 @@ def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.partition_audit(_messages(spark, data_dir))
 
 
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's messages various limits on lateness would turn away, to help choose one."""
+    return delivery.lateness_profile(_messages(spark, data_dir))
+
+
 def vehicle_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that do not report alone, under their own key and in one partition."""
     return delivery.vehicle_routing_audit(_messages(spark, data_dir))

@@ -8,12 +8,12 @@ from voltrail.sinks.outputs import FolderSink
 from voltrail.sources.tables import read_table, stream_table
 from voltrail.streaming import departures, low_charge, ranges
 from voltrail.streaming.run import Run, await_jobs
-from voltrail.telemetry.signals import points_of, vehicle_signals
+from voltrail.telemetry.signals import gauge_points, vehicle_signals
 
 
 def status_changes_with_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status change with the vehicle's charge and odometer at that moment."""
-    return battery.status_changes_with_readings(_signals(spark, data_dir))
+    return battery.status_changes_with_readings(vehicle_signals(_messages(spark, data_dir)))
 
 
 def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.charging_sessions(_soc_points(spark, data_dir), read_table(spark, data_dir, "vehicles"))
 
 
+def fleet_charging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's charging power per quarter of an hour, to size grid connections and find peaks."""
+    return battery.fleet_charging_load(charging_sessions(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+
+
 def fleet_energy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy used and charged by fleet, model and day, with every subtotal."""
     return battery.fleet_energy_totals(_soc_points(spark, data_dir), read_table(spark, data_dir, "vehicles"))
@@ -43,7 +48,7 @@ def soc_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_soc_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which the charge gauge stood still while the vehicle drove."""
-    return battery.stuck_soc_runs(_signals(spark, data_dir))
+    return battery.stuck_soc_runs(gauge_points(_messages(spark, data_dir), "soc", "odometer_km"))
 
 
 def soc_trace_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +83,9 @@ def remaining_range_estimates(spark: SparkSession, data_dir: str, work_dir: str
     return ranges.range_estimates(ranges.driving_table(spark, run).read(), read_table(spark, data_dir, "vehicles"))
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vehicle_signals(read_table(spark, data_dir, "vehicle_messages"))
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vehicle_messages")
 
 
 def _soc_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return points_of(_signals(spark, data_dir), "soc")
+    return gauge_points(_messages(spark, data_dir), "soc")

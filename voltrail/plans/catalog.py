@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from voltrail.plans import application, audits, battery, learning, messages, movement, status, sums, text
 
 _MODULES = (application, messages, status, sums, text, movement, battery, audits, learning)
+_SQL_FOLDER = files("voltrail.plans") / "sql"
 _SHARED_SQL = "shared_definitions.sql"
 
 
@@ -27,10 +28,14 @@ def sql_definitions() -> dict[str, str]:
 
     They are written for plainness and not for scale, and serve as an independent check.
     """
-    folder = files("voltrail.plans") / "sql"
-    shared = (folder / _SHARED_SQL).read_text(encoding="utf-8")
     return {
-        path.name.removesuffix(".sql"): f"{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(folder.iterdir(), key=lambda path: path.name)
+        path.name.removesuffix(".sql"): with_shared_definitions(path.read_text(encoding="utf-8"))
+        for path in sorted(_SQL_FOLDER.iterdir(), key=lambda path: path.name)
         if path.name != _SHARED_SQL
     }
+
+
+def with_shared_definitions(statement: str) -> str:
+    """A DuckDB statement preceded by the definitions of readings, status events, points and the like."""
+    shared = (_SQL_FOLDER / _SHARED_SQL).read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"

@@ -8,7 +8,7 @@ from voltrail.learning import anomalies, consumption, forecast, usage, wear
 from voltrail.plans import workspace
 from voltrail.sources.tables import read_table
 from voltrail.storage import checkpoint, write_table
-from voltrail.telemetry.signals import points_of, vehicle_signals
+from voltrail.telemetry.signals import gauge_points, vehicle_signals
 from voltrail.telemetry.status import status_events
 
 # Workshop findings from this day on test the wear model instead of training it.
@@ -17,7 +17,7 @@ WEAR_HELD_OUT_FROM = date(2024, 3, 25)
 
 def consumption_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and store, for each vehicle model, the charge that a kilometre costs."""
-    points = points_of(vehicle_signals(_messages(spark, data_dir)), "soc", "odometer_km")
+    points = gauge_points(_messages(spark, data_dir), "soc", "odometer_km")
     fitted = consumption.fit_consumption(consumption.consumption_samples(points), _vehicles(spark, data_dir))
     return write_table(fitted, f"{workspace(spark, work_dir)}/consumption")
 
@@ -26,7 +26,8 @@ def battery_wear_classifier(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, held_out_from: date = WEAR_HELD_OUT_FROM
 ) -> DataFrame:
     """Learn from workshop findings which batteries are worn, and score every registered vehicle."""
-    features = wear.wear_features(vehicle_signals(_messages(spark, data_dir)), _vehicles(spark, data_dir))
+    points = gauge_points(_messages(spark, data_dir), "soc", "odometer_km", "temperature")
+    features = wear.wear_features(points, _vehicles(spark, data_dir))
     labels = wear.wear_labels(read_table(spark, data_dir, "battery_checks"), held_out_from)
     return wear.classify_wear(features, labels, workspace(spark, work_dir))
 

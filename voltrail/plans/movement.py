@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.analytics import movement
 from voltrail.analytics.odometer_repair import repair_odometers
 from voltrail.sources.tables import read_table
-from voltrail.telemetry.signals import points_of, timeline_of, vehicle_signals
+from voltrail.telemetry.signals import gauge_points, timeline_of, vehicle_signals
 
 
 def daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +30,17 @@ def odometer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance covered by vehicles that said they were offline: towing, misuse or a broken ignition signal."""
-    return movement.offline_movements(timeline_of(_signals(spark, data_dir)))
+    return movement.offline_movements(timeline_of(vehicle_signals(_messages(spark, data_dir))))
 
 
 def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its times, distance and charge used."""
-    return movement.trip_summaries(timeline_of(_signals(spark, data_dir)))
+    return movement.trip_summaries(timeline_of(vehicle_signals(_messages(spark, data_dir))))
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vehicle_signals(read_table(spark, data_dir, "vehicle_messages"))
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vehicle_messages")
 
 
 def _odometer_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return points_of(_signals(spark, data_dir), "odometer_km")
+    return gauge_points(_messages(spark, data_dir), "odometer_km")

@@ -1,16 +1 @@
-WITH moves AS (
-    SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY reading_ms) AS move_no
-    FROM soc_points WHERE soc != soc_before
-), rises AS (
-    SELECT *, move_no - lag(move_no) OVER by_time > 1 OR ms_before - lag(reading_ms) OVER by_time > 1800000 AS apart
-    FROM moves WHERE soc > soc_before AND reading_ms - ms_before <= 1800000
-    WINDOW by_time AS (PARTITION BY vehicle_id ORDER BY reading_ms)
-), sessions AS (
-    SELECT vehicle_id, min(ms_before) AS start_ms, max(reading_ms) AS end_ms,
-           min(soc_before) AS start_soc, max(soc) AS end_soc
-    FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY vehicle_id ORDER BY reading_ms) AS session_no FROM rises)
-    GROUP BY vehicle_id, session_no HAVING count(*) >= 3 AND end_soc - start_soc >= 5
-)
-SELECT sessions.*,
-       CASE WHEN battery_kwh > 0 AND isfinite(battery_kwh) THEN (end_soc - start_soc) * battery_kwh / 100 END AS added_kwh
-FROM sessions LEFT JOIN vehicles USING (vehicle_id)
+SELECT vehicle_id, start_ms, end_ms, start_soc, end_soc, added_kwh FROM charging

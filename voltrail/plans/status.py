@@ -91,6 +91,11 @@ def status_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.status_flapping(_events(spark, data_dir))
 
 
+def settled_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status changes without flickers of under a minute, for consumers that a faulty ignition would flood."""
+    return availability.settled_status_changes(_events(spark, data_dir)).select(*ARRIVAL, *STATUS_COLUMNS)
+
+
 def status_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late readings distort each vehicle's changes and current status."""
     return availability.status_order_comparison(_events(spark, data_dir))

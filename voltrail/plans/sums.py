@@ -117,6 +117,11 @@ def reading_time_minute_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_reports.minute_sums_by_both_clocks(_readings(spark, data_dir))
 
 
+def resend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to subtract from the published minute sums so that resent messages count once."""
+    return sum_reports.resend_corrections(read_table(spark, data_dir, "vehicle_messages"))
+
+
 def vehicle_minute_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a wide table of charge, speed, mileage and temperature per vehicle and minute, split by day."""
     readings = all_readings(read_table(spark, data_dir, "vehicle_messages"))

@@ -54,8 +54,7 @@ def start_departure_match(
             due = new.select(_DEPARTURE).union(reopened.select(_DEPARTURE))
             departures.upsert(_match(due, nearby_charges, span_ms), batch_id)
 
-    signals = vehicle_signals(messages, codes).where("acc_status IS NOT NULL OR soc IS NOT NULL")
-    return run.each_batch(signals.drop("odometer_km", "temperature"), handle)
+    return run.each_batch(vehicle_signals(messages, ["acc_status", "soc"], codes), handle)
 
 
 def _charge_instants(signals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
 from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
-from voltrail.telemetry.messages import READING_COLUMNS, all_readings, decode_messages, explode_readings
+from voltrail.telemetry.messages import READING_COLUMNS, all_readings, content_digest, decode_messages, explode_readings
 from voltrail.telemetry.sums import SERIES
 
 READING_TABLE_SCHEMA = (
@@ -43,8 +43,6 @@ def start_resend_filter(messages: DataFrame, sink: Sink, run: Run) -> StreamingQ
     """Pass on the first of all messages that agree in key, time and payload, however far apart they arrive."""
     identity = ["msg_ms", "digest"]
     seen = run.table(messages.sparkSession, "seen", "msg_ms bigint, digest binary", identity)
-    # JSON keeps a null key or payload apart from an empty one.
-    digest = F.expr("unhex(sha2(to_json(array(msg_key, sha2(msg_value, 256))), 256))")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(first_per_key(batch, identity, ARRIVAL)) as firsts:
@@ -52,7 +50,8 @@ def start_resend_filter(messages: DataFrame, sink: Sink, run: Run) -> StreamingQ
             sink.write(firsts.join(repeated, identity, "left_anti").select(messages.columns), batch_id)
             seen.upsert(firsts, batch_id)
 
-    return run.each_batch(messages.withColumns({"msg_ms": F.unix_millis("msg_time"), "digest": digest}), handle)
+    identified = messages.withColumns({"msg_ms": F.unix_millis("msg_time"), "digest": content_digest()})
+    return run.each_batch(identified, handle)
 
 
 def latest_metric_table(spark: SparkSession, run: Run) -> KeyedTable:

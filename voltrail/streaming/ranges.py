@@ -36,8 +36,7 @@ def start_range_tracking(messages: DataFrame, run: Run, codes: MetricCodes = DEF
         with cached(_reports(signals)) as reports:
             table.upsert(_advance(table.read(batch_id, same_keys(reports, ["vehicle_id"])), reports), batch_id)
 
-    signals = vehicle_signals(messages, codes).where(F.coalesce(*_GAUGES).isNotNull())
-    return run.each_batch(signals.drop("acc_status", "temperature"), handle)
+    return run.each_batch(vehicle_signals(messages, _GAUGES, codes), handle)
 
 
 def range_estimates(driving: DataFrame, vehicles: DataFrame, prior_km: float = 10) -> DataFrame:

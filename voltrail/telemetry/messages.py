@@ -27,18 +27,19 @@ def require_readable(messages: DataFrame) -> DataFrame:
     return messages.withColumn("msg_value", checked)
 
 
-def explode_readings(decoded: DataFrame, readings: Column | str = "readings", keep_empty: bool = False) -> DataFrame:
-    """One row per reading of decoded messages.
+def content_digest() -> Column:
+    """A SHA-256 digest of a message's key and payload. A resend has the same digest and time as the original."""
+    # JSON keeps a null key or payload apart from an empty one.
+    return F.expr("unhex(sha2(to_json(array(msg_key, sha2(msg_value, 256))), 256))")
 
-    With ``keep_empty``, null elements and messages without readings also give rows, with a null ``reading_pos``.
-    """
+
+def explode_readings(decoded: DataFrame, readings: Column | str = "readings") -> DataFrame:
+    """One row per reading of decoded messages. Null elements take a position but give no row."""
     envelope = [name for name in decoded.columns if name != "readings"]
-    exploded = decoded.select(*envelope, F.posexplode_outer(readings).alias("_pos", "_reading"))
-    if not keep_empty:
-        exploded = exploded.where("_reading IS NOT NULL")
-    return exploded.selectExpr(
+    exploded = decoded.select(*envelope, F.posexplode_outer(readings).alias("reading_pos", "_reading"))
+    return exploded.where("_reading IS NOT NULL").selectExpr(
         *envelope,
-        "IF(_reading IS NULL, NULL, _pos) AS reading_pos",
+        "reading_pos",
         "_reading.vehicleId AS vehicle_id",
         "_reading.metricCode AS metric_code",
         "_reading.value AS reading_value",

@@ -1,5 +1,7 @@
 """Status, charge and odometer as plausible values, merged across both protocols."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,24 @@ MAX_SOC = 100
 MAX_ODOMETER_KM = 1_000_000
 TEMPERATURE_RANGE = (-40, 85)
 
+_USUAL_SIGNALS = ("acc_status", "soc", "odometer_km")
+
 
 def in_gauge_range(value: Column, maximum: float) -> Column:
     """Whether a gauge's value is a measurement and not a fault code."""
     return (value > 0) & (value <= maximum)
 
 
-def vehicle_signals(messages: DataFrame, codes: MetricCodes = DEFAULT_CODES) -> DataFrame:
+def vehicle_signals(
+    messages: DataFrame, signals: Sequence[str] = _USUAL_SIGNALS, codes: MetricCodes = DEFAULT_CODES
+) -> DataFrame:
     """One row per status event and per valid gauge reading, from a single decoding of the messages.
 
-    Exactly one of ``acc_status``, ``soc``, ``odometer_km`` and ``temperature`` is set in each row.
+    ``signals`` chooses among ``acc_status``, ``soc``, ``odometer_km`` and ``temperature``. Each becomes a column,
+    and exactly one of them is set in each row.
     """
     code, value = F.col("metric_code"), F.col("reading_value")
-    quantities = {
+    definitions = {
         "acc_status": F.when(F.expr("reading_pos = _status_pos"), reported_status(code, value, codes)),
         "soc": F.when(code.isin(codes.soc) & in_gauge_range(value, MAX_SOC), value),
         "odometer_km": F.when(code.isin(codes.mileage) & in_gauge_range(value, MAX_ODOMETER_KM), value),
@@ -38,12 +45,16 @@ def vehicle_signals(messages: DataFrame, codes: MetricCodes = DEFAULT_CODES) ->
     decoded = decode_messages(messages).withColumn("_status_pos", first_position(F.col("readings"), codes.status))
     return (
         explode_readings(decoded)
-        .withColumns(quantities)
-        .where(F.col("vehicle_id").isNotNull() & F.coalesce(*quantities).isNotNull())
-        .select(*ARRIVAL, "msg_ms", "vehicle_id", "reading_ms", *quantities)
+        .select(*ARRIVAL, "msg_ms", "vehicle_id", "reading_ms", *(definitions[name].alias(name) for name in signals))
+        .where(F.col("vehicle_id").isNotNull() & F.coalesce(*signals).isNotNull())
     )
 
 
+def gauge_points(messages: DataFrame, *gauges: str, codes: MetricCodes = DEFAULT_CODES) -> DataFrame:
+    """The points of some gauges, straight from the messages; see :func:`points_of`."""
+    return points_of(vehicle_signals(messages, gauges, codes), *gauges)
+
+
 def events_of(signals: DataFrame) -> DataFrame:
     """The status events among the signals."""
     return signals.where("acc_status IS NOT NULL").select(*ARRIVAL, "msg_ms", *STATUS_COLUMNS)
@@ -59,14 +70,15 @@ def timeline_of(signals: DataFrame) -> DataFrame:
     """One row per vehicle and reading time with its charge and odometer points and what its events say.
 
     ``online`` and ``offline`` tell whether any event of that instant does; ``first_status`` and ``last_status``
-    go by order of arrival.
+    go by order of arrival. ``msg_ms`` is when the instant was first reported.
     """
     status = F.col("acc_status")
     arrival = F.when(status.isNotNull(), F.struct(*ARRIVAL))
     return (
-        signals.where(is_instant("reading_ms") & F.coalesce(status, "soc", "odometer_km").isNotNull())
+        signals.where(is_instant("reading_ms"))
         .groupBy("vehicle_id", "reading_ms")
         .agg(
+            F.min("msg_ms").alias("msg_ms"),
             F.max("soc").alias("soc"),
             F.max("odometer_km").alias("odometer_km"),
             F.bool_or(status.eqNullSafe(ONLINE)).alias("online"),
@@ -77,8 +89,9 @@ def timeline_of(signals: DataFrame) -> DataFrame:
     )
 
 
-def steps_of(points: DataFrame, gauge: str) -> DataFrame:
+def steps_of(points: DataFrame, gauge: str, also: Sequence[str] = ()) -> DataFrame:
     """One row per pair of a gauge's consecutive points: the later one, the earlier as ``prev_``, and the ``rise``."""
-    curve = points.select("vehicle_id", "reading_ms", gauge).where(F.col(gauge).isNotNull())
-    pairs = with_neighbours(curve, READING_TIME, ["reading_ms", gauge], before=1).where("prev_reading_ms IS NOT NULL")
+    columns = ["reading_ms", gauge, *also]
+    curve = points.select("vehicle_id", *columns).where(F.col(gauge).isNotNull())
+    pairs = with_neighbours(curve, READING_TIME, columns, before=1).where("prev_reading_ms IS NOT NULL")
     return pairs.selectExpr("*", f"{gauge} - prev_{gauge} AS rise", "reading_ms - prev_reading_ms AS elapsed_ms")
