@@ -51,10 +51,7 @@ class Run:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = dict(_QUERY_DEFAULTS)
-        if is_local(spark):
-            # Every partition has a state store of its own, and Spark's default of 200 swamps a single machine.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults = _QUERY_DEFAULTS | (_single_machine_defaults(spark) if is_local(spark) else {})
         with _STARTING, _default_settings(spark, defaults):
             return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
@@ -94,6 +91,17 @@ def _last_report(query: StreamingQuery) -> str | None:
     return None if progress is None else progress.timestamp
 
 
+def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Every partition has a state store of its own, and Spark's default of 200 swamps one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk, the usual manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a block. A query copies the session's settings when it starts."""
