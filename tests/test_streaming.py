@@ -45,6 +45,15 @@ def test_each_batch_publishes_only_the_sums_it_revised(spark, tmp_path):
     assert tuples(published, "msg_value") == [(b"15.0",), (b"18.0",), (b"7.0",)]
 
 
+@pytest.mark.parametrize("limit", [{"batch_limit": 1}, {"batch_bytes": 1}])
+def test_a_backlog_can_be_taken_in_several_batches(spark, tmp_path, limit):
+    for offset in range(2):
+        write_tables(tmp_path, {"text_lines": [log_row(offset, msg_text="line")]})
+    lines, sizes = read_stream(spark, f"{tmp_path}/text_lines.parquet", TEXT_LINES, **limit), []
+    await_jobs(Run(f"{tmp_path}/run").each_batch(lines, lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [1, 1]
+
+
 def test_a_watermark_closes_old_windows_but_leaves_statuses_alone(spark, tmp_path):
     for offset, minute in enumerate([0, 3000, 3001, 0]):
         readings = [reading("a", GB, 1 + offset % 2), reading("a", SOC, 1)]

@@ -88,6 +88,7 @@ def fleet_online_by_minute(events: DataFrame, vehicles: DataFrame, hold_ms: int
 
 def daily_status_snapshots(events: DataFrame, messages: DataFrame) -> DataFrame:
     """Every known vehicle's status at the end of each day on which any message was sent."""
+    # One small array: it has an entry per day, however many messages there are.
     calendar = messages.agg(F.sort_array(F.collect_set(utc_date(F.unix_millis("msg_time"))))).scalar()
     # After the aggregation a vehicle has one row per day, so this window is small however busy it is.
     days = Window.partitionBy("vehicle_id").orderBy("day")

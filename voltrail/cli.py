@@ -121,7 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     telemetry = add_command("telemetry", _telemetry, stream)
     telemetry.add_argument("--outputs", required=True, help="a folder or kafka://host:port; each job adds its name")
     telemetry.add_argument(
-        "--jobs", nargs="+", choices=ALL_JOBS, default=list(DEFAULT_JOBS), help="feeds to run (default: %(default)s)"
+        "--jobs",
+        nargs="+",
+        choices=ALL_JOBS,
+        default=list(DEFAULT_JOBS),
+        metavar="JOB",
+        help=f"any of %(choices)s (default: {' '.join(DEFAULT_JOBS)})",
     )
     telemetry.add_argument("--strict", action="store_true", help="fail on an unreadable message instead of skipping it")
     telemetry.add_argument("--max-lateness", help="such as '1 day': forget older windows and ignore readings for them")

@@ -43,6 +43,7 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     united as bitmaps, in which nodes with the same largest set sit side by side, 64 to a word.
     ``memberships`` is read twice.
     """
+    # This window holds at most one set.
     place = F.row_number().over(Window.partitionBy("largest.set_id").orderBy("node")) - 1
     nodes = scratch_table(
         memberships.groupBy("node")

@@ -58,7 +58,7 @@ def reading_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Stream the messages into a table of ``readings`` split by day, with unreadable ones in ``quarantine``."""
     folder = workspace(spark, work_dir)
     readings = FolderSink(f"{folder}/readings", partition_by=["msg_date"])
-    messages = stream_table(spark, data_dir, "vehicle_messages")
+    messages = stream_table(spark, data_dir, "vehicle_messages", any_order=True)
     await_jobs(ingest.start_reading_ingest(messages, readings, FolderSink(f"{folder}/quarantine"), Run(folder)))
     return readings.read(spark, ingest.READING_TABLE_SCHEMA)
 

@@ -12,7 +12,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Several jobs share a session, and each needs its generated code again in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These yield to whatever spark-submit or spark-defaults.conf has set.

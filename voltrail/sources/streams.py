@@ -7,17 +7,18 @@ from voltrail.files import escape_glob, single_file_size
 from voltrail.sources.kafka import Topic, from_kafka_records
 
 
-def read_stream(spark: SparkSession, location: str, schema: str, batch_limit: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, location: str, schema: str, batch_limit: int | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream a log from its start.
 
-    ``batch_limit`` bounds a micro-batch, in records for a topic and in files for a folder. Without it, all that
-    is waiting forms one batch, so the files of a stored log may be cut in any way. With it, files are taken
-    oldest first and must follow the order of arrival.
+    ``batch_limit`` bounds a micro-batch, in records for a topic and in files for a folder; ``batch_bytes`` bounds
+    a folder's by size instead. Without a bound, all that is waiting forms one batch, so the files of a stored log
+    may be cut in any way. With one, files are taken oldest first, and jobs that go by arrival need them in that order.
     """
     topic = Topic.parse(location)
-    reader = spark.readStream
-    if batch_limit is not None:
-        reader = reader.option("maxOffsetsPerTrigger" if topic else "maxFilesPerTrigger", batch_limit)
+    limits = {"maxOffsetsPerTrigger" if topic else "maxFilesPerTrigger": batch_limit, "maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
     if topic:
         records = reader.format("kafka").options(**topic.read_options).load()
         return from_kafka_records(records).select(StructType.fromDDL(schema).names)

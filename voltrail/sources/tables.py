@@ -11,6 +11,8 @@ _SPREAD_BY = {"vehicle_messages": "msg_offset", "text_lines": "msg_offset", "doc
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table."""
@@ -18,10 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread_small_file(spark.read.schema(TABLES[name]).parquet(path), name, path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored log as a stream, followed by any files that are added to it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, any_order: bool = False) -> DataFrame:
+    """A stored log as a stream, followed by any files that are added to it.
+
+    A job that accepts rows in ``any_order`` gets a large backlog in batches sized to the cluster.
+    """
     path = f"{data_dir}/{name}.parquet"
-    return _spread_small_file(read_stream(spark, path, TABLES[name]), name, path)
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE if any_order else None
+    return _spread_small_file(read_stream(spark, path, TABLES[name], batch_bytes=batch_bytes), name, path)
 
 
 def _spread_small_file(rows: DataFrame, name: str, path: str) -> DataFrame:

@@ -45,13 +45,14 @@ def start_resend_filter(messages: DataFrame, sink: Sink, run: Run) -> StreamingQ
     seen = run.table(messages.sparkSession, "seen", "msg_ms bigint, digest binary", identity)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(first_per_key(batch, identity, ARRIVAL)) as firsts:
-            repeated = seen.read(batch_id, same_keys(firsts, identity, time="msg_ms"))
-            sink.write(firsts.join(repeated, identity, "left_anti").select(messages.columns), batch_id)
+        identities = batch.select(*ARRIVAL, F.unix_millis("msg_time").alias("msg_ms"), content_digest().alias("digest"))
+        with cached(first_per_key(identities, identity, ARRIVAL)) as firsts:
+            known = seen.read(batch_id, same_keys(firsts, identity, time="msg_ms"))
             seen.upsert(firsts, batch_id)
+            originals = firsts.join(known, identity, "left_anti").select(*ARRIVAL)
+            sink.write(batch.join(originals, list(ARRIVAL), "left_semi").select(batch.columns), batch_id)
 
-    identified = messages.withColumns({"msg_ms": F.unix_millis("msg_time"), "digest": content_digest()})
-    return run.each_batch(identified, handle)
+    return run.each_batch(messages, handle)
 
 
 def latest_metric_table(spark: SparkSession, run: Run) -> KeyedTable:
