@@ -1,8 +1,10 @@
 """The command line, run in the tests' own session."""
 
+import re
 import signal
 import threading
 import time
+from pathlib import Path
 
 import pytest
 
@@ -73,6 +75,11 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert "None" not in listed.values()
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)", guide, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "nothing_like_it", "--tables", "unused"])

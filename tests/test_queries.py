@@ -15,19 +15,14 @@ from voltrail.plans.catalog import all_queries, sql_definitions
 QUERIES = all_queries()
 SQL = sql_definitions()
 STREAMED_LOGS = ("vehicle_messages", "text_lines")
-STREAMING = [name for name in SQL if name.endswith(("_feed", "_resume", "_relay", "_alerts", "_source"))] + [
-    "telemetry_app",
-    "status_snapshot",
-    "reading_ingest",
-    "resend_filter",
-    "latest_metric_table",
-    "live_fleet_status_counts",
-    "reporting_sessions",
-    "departure_soc_match",
-    "sliding_metric_stats",
-    "minute_sums_with_retention",
-    "trending_words",
-]
+STREAMING = {
+    *("telemetry_app", "telemetry_source", "reading_ingest", "resend_filter", "latest_metric_table"),
+    *("status_change_feed", "status_snapshot", "status_feed_resume", "live_fleet_status_counts"),
+    *("silence_alerts", "low_soc_alerts", "reporting_sessions", "departure_soc_match"),
+    *("minute_sum_feed", "soc_minute_sum_feed", "plain_key_sum_feed", "sliding_metric_stats"),
+    *("minute_sum_resume", "minute_sums_with_retention"),
+    *("text_source", "word_count_feed", "trending_words", "tagged_payload_relay", "payload_length_relay"),
+}
 
 
 def on_sample_tables(spark, name: str, sample_data: Path, scratch: Path) -> tuple[pa.Table, Path]:

@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT msg_partition, msg_offset,
-           count(*) FILTER (vehicle_id IS NULL OR metric_code IS NULL OR reading_value IS NULL OR reading_ms IS NULL) AS n
+           count(*) FILTER (vehicle_id IS NULL OR metric_code IS NULL
+                            OR reading_value IS NULL OR reading_ms IS NULL) AS n
     FROM readings GROUP BY ALL
 )
 SELECT msg_partition, msg_offset,

@@ -100,11 +100,13 @@ charging AS (
     ), sessions AS (
         SELECT vehicle_id, min(ms_before) AS start_ms, max(reading_ms) AS end_ms,
                min(soc_before) AS start_soc, max(soc) AS end_soc
-        FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY vehicle_id ORDER BY reading_ms) AS session_no FROM rises)
+        FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY vehicle_id ORDER BY reading_ms) AS session_no
+              FROM rises)
         GROUP BY vehicle_id, session_no HAVING count(*) >= 3 AND end_soc - start_soc >= 5
     )
     SELECT sessions.*,
-           CASE WHEN battery_kwh > 0 AND isfinite(battery_kwh) THEN (end_soc - start_soc) * battery_kwh / 100 END AS added_kwh
+           CASE WHEN battery_kwh > 0 AND isfinite(battery_kwh)
+                THEN (end_soc - start_soc) * battery_kwh / 100 END AS added_kwh
     FROM sessions LEFT JOIN vehicles USING (vehicle_id)
 ),
 senders AS (
@@ -112,7 +114,8 @@ senders AS (
     FROM readings WHERE vehicle_id IS NOT NULL GROUP BY ALL
 ),
 stored_statuses AS (
-    SELECT msg_key AS vehicle_id, (entry ->> 'accStatus')::INT AS acc_status, (entry ->> 'timestamp')::BIGINT AS reading_ms
+    SELECT msg_key AS vehicle_id, (entry ->> 'accStatus')::INT AS acc_status,
+           (entry ->> 'timestamp')::BIGINT AS reading_ms
     FROM (SELECT msg_key, try(decode(msg_value)::JSON) AS entry FROM status_changelog
           QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY msg_partition DESC, msg_offset DESC) = 1)
     WHERE (entry -> 'accStatus')::VARCHAR IN ('1', '2')
