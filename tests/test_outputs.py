@@ -28,6 +28,19 @@ def test_a_rerun_replaces_the_status_history(spark, tmp_path):
     assert tuples(history) == [("a", 1, 1, 0, 1, 1, False), ("a", 2, 2, 1, None, 1, True)]
 
 
+def test_merging_the_same_messages_again_leaves_the_statuses_alone(spark, awkward_dir, tmp_path):
+    first, second = (status.status_table_upsert(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert tuples(second.drop("outcome")) == tuples(first.drop("outcome"))
+    assert tuples(second.select("outcome").distinct()) == [("kept",), ("refreshed",)]
+
+
+def test_a_snapshot_is_written_for_every_day_with_any_message(spark, tmp_path):
+    batch = [message(0, [reading("a", GB, 1)]), message(1, None, 2 * DAY)]
+    status.daily_status_snapshots(spark, write_tables(tmp_path, {"vehicle_messages": batch}), str(tmp_path))
+    folders = sorted(path.name for path in (tmp_path / "status_snapshots").iterdir() if path.is_dir())
+    assert folders == ["snapshot_date=1970-01-01", "snapshot_date=1970-01-03"]
+
+
 def test_a_rerun_of_the_rollups_replaces_only_its_days(spark, tmp_path):
     for name, values in {"first": {0: 1, DAY: 2}, "second": {DAY: 5}}.items():
         batch = [message(ms, [reading("a", SOC, value)], ms) for ms, value in values.items()]

@@ -16,8 +16,10 @@ STARTUP_SETTINGS = {
 
 # These yield to whatever spark-submit or spark-defaults.conf has set.
 TUNING_DEFAULTS = {
-    # Payloads expand tenfold when read, so even a small file is worth several tasks.
+    # Telemetry compresses tenfold, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
+    # Splitting a busy key's side of a join is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.operators.ranking import last_per_key
 from voltrail.sinks.parts import complete_parts, write_part
-from voltrail.sources.kafka import Topic, to_kafka_records
+from voltrail.sources.kafka import Topic
 from voltrail.storage import empty_table
 
 
@@ -49,7 +49,7 @@ class KafkaSink:
     topic: Topic
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        to_kafka_records(records).write.format("kafka").options(**self.topic.write_options).save()
+        self.topic.send(records)
 
 
 def open_sink(location: str) -> Sink:

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.sources.schemas import ARRIVAL
 
+FORMAT = "kafka"
 _SCHEME = "kafka://"
 
 
@@ -25,14 +26,17 @@ class Topic:
             raise ValueError(f"Expected {_SCHEME}host:port/topic, not {location!r}.")
         return cls(servers, name)
 
-    @property
-    def read_options(self) -> dict[str, str]:
+    def read_stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """Subscribe from the earliest record; a restarted job continues from its checkpoint instead."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-
-    @property
-    def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        if batch_limit is not None:
+            options["maxOffsetsPerTrigger"] = str(batch_limit)
+        return from_kafka_records(spark.readStream.format(FORMAT).options(**options).load())
+
+    def send(self, records: DataFrame) -> None:
+        """Publish a batch of records."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        to_kafka_records(records).write.format(FORMAT).mode("append").options(**options).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

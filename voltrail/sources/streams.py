@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voltrail.files import escape_glob, single_file_size
-from voltrail.sources.kafka import Topic, from_kafka_records
+from voltrail.sources.kafka import Topic
 
 
 def read_stream(
@@ -16,12 +16,10 @@ def read_stream(
     a folder's by size instead. Without a bound, all that is waiting forms one batch, so the files of a stored log
     may be cut in any way. With one, files are taken oldest first, and jobs that go by arrival need them in that order.
     """
-    topic = Topic.parse(location)
-    limits = {"maxOffsetsPerTrigger" if topic else "maxFilesPerTrigger": batch_limit, "maxBytesPerTrigger": batch_bytes}
+    if topic := Topic.parse(location):
+        return topic.read_stream(spark, batch_limit).select(StructType.fromDDL(schema).names)
+    limits = {"maxFilesPerTrigger": batch_limit, "maxBytesPerTrigger": batch_bytes}
     reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
-    if topic:
-        records = reader.format("kafka").options(**topic.read_options).load()
-        return from_kafka_records(records).select(StructType.fromDDL(schema).names)
     if single_file_size(spark, location) is not None:
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         location = f"{escape_glob(location[:-1])}[{location[-1]}]"
