@@ -31,6 +31,11 @@ def test_the_application_resumes_and_its_snapshot_can_be_listed(spark, tmp_path)
     assert tuples(spark.read.parquet(f"{tmp_path}/snapshot")) == [("a", 1, 1)]
 
 
+def test_a_snapshot_of_the_wrong_folder_is_not_an_empty_list(spark, tmp_path):
+    with pytest.raises(SystemExit, match="stored nothing"):
+        main(["snapshot", "--restart-folder", str(tmp_path)])
+
+
 def test_restored_statuses_are_not_announced_again(spark, tmp_path):
     changelog = [log_row(0, key="known", msg_value=b'{"vehicleId":"known","accStatus":1,"timestamp":0}')]
     batch = [message(offset, [reading(vehicle, GB, 1)]) for offset, vehicle in enumerate(["known", "new"])]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltrail.analytics import battery
+from voltrail.operators.lookup import join_summary
 from voltrail.operators.ordering import running
 from voltrail.plans.catalog import all_queries
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
@@ -28,12 +29,15 @@ SINGLE_PLAN_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
-def test_messages_are_decoded_once_and_in_the_jvm(spark, awkward_dir, capsys, name):
-    result = all_queries()[name](spark, awkward_dir)
+def executed_plan(result, capsys) -> str:
     result.collect()
     result.explain()
-    plan, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
+def test_messages_are_decoded_once_and_in_the_jvm(spark, awkward_dir, capsys, name):
+    plan = executed_plan(all_queries()[name](spark, awkward_dir), capsys)
     assert plan.count("from_json(") == 1
     for unwanted in ("CartesianProduct", "NestedLoop", "Python", "SinglePartition", "topic#"):
         assert unwanted not in plan
@@ -56,3 +60,17 @@ def test_one_vehicle_with_all_the_rows_is_spread_over_tasks(spark):
     numbered = running(events, VEHICLE_ARRIVAL, {"total": (F.sum, F.col("soc"))}).where("total > 0")
     for result in (status_changes(events), numbered, battery.soc_spikes(events)):
         assert largest_task_share(result) < 0.4
+
+
+def test_a_busy_key_is_split_when_joined_to_an_aggregate(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        }
+    )
+    rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, -1) AS k", "xxhash64(id) AS x")
+    summary = rows.groupBy("k").agg(F.max("x").alias("highest"))
+    assert "skew=true" not in executed_plan(rows.join(summary, "k").where("x > highest"), capsys)
+    assert "skew=true" in executed_plan(join_summary(rows, summary, ["k"]).where("x > highest"), capsys)

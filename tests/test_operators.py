@@ -54,11 +54,9 @@ def test_look_ahead_covers_exactly_the_span(spark):
 
 
 @pytest.fixture
-def tiny_arrow_batches(spark):
+def tiny_arrow_batches(configure):
     """So that groups and graphs are spread over many batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
 
 
 def test_a_step_sees_each_group_whole_and_in_order(spark, tiny_arrow_batches):

@@ -59,8 +59,10 @@ def _word_count(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """List every vehicle's current status from the telemetry application's state, whether or not it is running."""
-    run = Run(args.restart_folder).of(STATUS_TOPIC)
-    _deliver(status_table(build_session("voltrail snapshot"), run).read(), args.output)
+    statuses = status_table(build_session("voltrail snapshot"), Run(args.restart_folder).of(STATUS_TOPIC))
+    if statuses.last_batch() is None:
+        raise SystemExit(f"The status job has stored nothing in {args.restart_folder} yet.")
+    _deliver(statuses.read(), args.output)
 
 
 def _query(args: argparse.Namespace) -> None:

@@ -1,4 +1,6 @@
-"""Joining many rows to a table with few keys, where a plain shuffle would pile each key's rows into one task."""
+"""Joins in which a plain shuffle would pile all rows of a busy key into one task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +14,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, max_broadcast_rows: int
         return rows.join(F.broadcast(table), key, "left")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return rows.withColumn("_salt", F.spark_partition_id() % _SALTS).join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join rows to an aggregate of any size that was grouped by the same keys.
+
+    Adaptive execution splits a busy key only if both sides are shuffled for the join, so the aggregate must
+    first give up its own partitioning.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, ONLINE, MetricCodes
 from voltrail.functions.clock import MINUTE
+from voltrail.operators.lookup import join_summary
 from voltrail.operators.time_joins import look_ahead
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sources.schemas import ARRIVAL
@@ -73,4 +74,4 @@ def _match(departures: DataFrame, charges: DataFrame, span_ms: int) -> DataFrame
         .agg(F.max("departs").alias("departs"), *(fold(name).alias(name) for name, fold in _CHARGE_FOLDS.items()))
     )
     ahead = look_ahead(instants, ["vehicle_id"], "msg_ms", F.col("departs"), span_ms, _CHARGE_FOLDS)
-    return departures.join(ahead.withColumnRenamed("msg_ms", "departure_ms"), ["vehicle_id", "departure_ms"])
+    return join_summary(departures, ahead.withColumnRenamed("msg_ms", "departure_ms"), ["vehicle_id", "departure_ms"])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.operators.lookup import join_summary
 from voltrail.sinks.keyed_table import KeyFilter
 
 
@@ -29,10 +30,8 @@ def near_in_time(batch: DataFrame, batch_time: str, stored_time: str, back_ms: i
     latest = (F.lit(2**63 - 1) if ahead_ms is None else F.max(batch_time) + ahead_ms).alias("_latest")
 
     def narrow(stored: DataFrame) -> DataFrame:
-        return (
-            stored.where(F.col(stored_time).between(*batch.agg(earliest, latest).first()))
-            .join(batch.groupBy("vehicle_id").agg(earliest, latest), "vehicle_id")
-            .where(f"{stored_time} BETWEEN _earliest AND _latest")
-        )
+        same_period = stored.where(F.col(stored_time).between(*batch.agg(earliest, latest).first()))
+        ranged = join_summary(same_period, batch.groupBy("vehicle_id").agg(earliest, latest), ["vehicle_id"])
+        return ranged.where(f"{stored_time} BETWEEN _earliest AND _latest")
 
     return narrow
