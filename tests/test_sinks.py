@@ -51,6 +51,7 @@ def test_a_long_run_merges_its_parts_and_removes_only_its_own(spark, tmp_path):
         expected.pop(dropped, None)
         table.upsert(frame(spark, [(changed, batch_id)], SCHEMA), batch_id, frame(spark, [(dropped, 0)], SCHEMA))
     assert tuples(table.read()) == sorted(expected.items())
-    parts = {marker.parent.parent.name.removeprefix("batches=") for marker in tmp_path.rglob("_SUCCESS")}
+    parts = {part.name.removeprefix("batches=") for part in tmp_path.iterdir()}
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == len(parts)
     assert {"0_0", "0_7", "8_15", "16_23", "25_25"} <= parts
     assert not parts & {f"{batch_id}_{batch_id}" for batch_id in range(1, 8)}

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltrail.files import remove_folder
 from voltrail.operators.ranking import last_per_key
-from voltrail.sinks.parts import complete_parts, write_part
+from voltrail.sinks.parts import complete_parts, remove_own_part, write_part
 from voltrail.storage import empty_table
 
 KeyFilter = Callable[[DataFrame], DataFrame]
@@ -116,7 +115,7 @@ class KeyedTable:
         cover = self._parts(before) if old else []
         for part in old:
             if any(other.first_batch <= part.first_batch and part.last_batch < other.last_batch for other in cover):
-                remove_folder(self._spark, part.folder)
+                remove_own_part(self._spark, part.folder)
                 self._written.remove(part)
 
 

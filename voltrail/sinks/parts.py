@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.files import matching_paths
+from voltrail.files import matching_paths, remove_folder
 
 _MARKER = "_SUCCESS"
 
@@ -30,3 +30,9 @@ def write_part(rows: DataFrame, root: str, name: str, partition_by: Sequence[str
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(folder)
     return folder
+
+
+def remove_own_part(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`write_part` returned in this run. Other attempts at the part stay."""
+    part = folder.rpartition("/")[0]
+    remove_folder(spark, folder if len(matching_paths(spark, part, "*")) > 1 else part)
