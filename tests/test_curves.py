@@ -85,12 +85,19 @@ def test_rainflow_cycles_do_not_depend_on_the_blocks(spark, block_rows):
     assert tuples(curves.rainflow_cycles(as_points(spark, series, "soc"), block_rows)) == expected_cycles(series)
 
 
-@pytest.mark.parametrize("block_rows", [10_000, 30])
+@pytest.mark.parametrize("block_rows", [10_000, 30, 8])
 def test_thinning_keeps_few_points_within_the_error(spark, block_rows):
     series = charge_curves()
     assert_well_thinned(tuples(curves.thin_soc_curves(as_points(spark, series, "soc"), block_rows=block_rows)), series)
 
 
+def test_straight_stretches_keep_no_points_where_blocks_meet(spark):
+    rng = random.Random(3)
+    ramp = [10 + step / 10 + rng.uniform(-0.2, 0.2) for step in range(600)]
+    series = evenly_spaced({"flat": [50.0] * 600, "ramp": ramp, "roof": ramp + ramp[::-1]})
+    assert_well_thinned(tuples(curves.thin_soc_curves(as_points(spark, series, "soc"), block_rows=30)), series)
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 40])
 def test_odometer_repair_is_exact_whatever_the_blocks(spark, block_rows):
     rng = random.Random(4)

@@ -29,8 +29,8 @@ def close_cycles(levels: Iterable[int]) -> tuple[list[int], list[int]]:
     return depths, open_points
 
 
-def douglas_peucker(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
-    """A mask of points whose connecting lines pass within ``tolerance``, vertically, of all the others."""
+def douglas_peucker(times: np.ndarray, values: np.ndarray, tolerances: np.ndarray) -> np.ndarray:
+    """A mask of points whose connecting lines pass, vertically, within the tolerance of each of the others."""
     kept = np.zeros(len(times), dtype=bool)
     kept[[0, -1]] = True
     segments = [(0, len(times) - 1)]
@@ -38,12 +38,13 @@ def douglas_peucker(times: np.ndarray, values: np.ndarray, tolerance: float) ->
         first, last = segments.pop()
         if last - first < 2:
             continue
+        inner = slice(first + 1, last)
         slope = (values[last] - values[first]) / (times[last] - times[first])
-        errors = np.abs(values[first:last] - values[first] - slope * (times[first:last] - times[first]))
-        worst = int(errors.argmax())
-        if errors[worst] > tolerance:
-            kept[first + worst] = True
-            segments += [(first, first + worst), (first + worst, last)]
+        excess = np.abs(values[inner] - values[first] - slope * (times[inner] - times[first])) - tolerances[inner]
+        if excess.max() > 0:
+            worst = inner.start + int(excess.argmax())
+            kept[worst] = True
+            segments += [(first, worst), (worst, last)]
     return kept
 
 

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltrail.analytics.curve_kernels import close_cycles, douglas_peucker
 from voltrail.operators.grouped import apply_in_order
@@ -23,15 +24,29 @@ _BLOCK = ("vehicle_id", "block_no")
 def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: int = 50_000) -> DataFrame:
     """Few points whose connecting lines stay within ``tolerance`` of every dropped point (Douglas-Peucker).
 
-    Each block keeps its own ends, which costs a very long curve two extra points per ``block_rows``.
+    Each block keeps its own ends at first. A second step thins the ends of a long curve's straight blocks too,
+    within the slack that each block has left of the tolerance.
     """
 
-    def thin(times: np.ndarray, socs: np.ndarray) -> Iterable[tuple]:
-        kept = douglas_peucker(times, socs, tolerance)
+    def thin_block(times: np.ndarray, socs: np.ndarray) -> Iterable[tuple]:
+        kept = douglas_peucker(times, socs, np.full(len(times), tolerance))
+        error = np.abs(np.interp(times, times[kept], socs[kept]) - socs).max()
+        slack = tolerance - error if kept.sum() <= 2 else -1.0
+        ends = {times[0], times[-1]}
+        return ((ms, soc, ms in ends, slack) for ms, soc in zip(times[kept].tolist(), socs[kept].tolist()))
+
+    def thin_ends(times: np.ndarray, socs: np.ndarray, slacks: np.ndarray) -> Iterable[tuple]:
+        kept = douglas_peucker(times, socs, slacks)
         return zip(times[kept].tolist(), socs[kept].tolist())
 
+    point, schema = ["reading_ms", "soc"], "reading_ms bigint, soc double"
     blocks = with_blocks(checkpoint(soc_points), READING_TIME, block_rows)
-    return apply_in_order(blocks, _BLOCK, ["reading_ms", "soc"], thin, "reading_ms bigint, soc double").drop("block_no")
+    thinned = checkpoint(
+        apply_in_order(blocks, [*_BLOCK, "n_blocks"], point, thin_block, f"{schema}, is_end boolean, slack double")
+    )
+    on_seam = F.expr("is_end AND n_blocks > 1")
+    seams = apply_in_order(thinned.where(on_seam), ["vehicle_id"], [*point, "slack"], thin_ends, schema)
+    return thinned.where(~on_seam).select("vehicle_id", *point).union(seams)
 
 
 def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFrame:
