@@ -1,3 +1,10 @@
 """Streaming and batch analytics for electric-vehicle telemetry, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

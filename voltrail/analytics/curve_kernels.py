@@ -1,14 +1,9 @@
 """The sequential steps of the curve algorithms, each on one bounded block of points inside a task."""
 
-import sys
 from bisect import bisect_right
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark import cloudpickle
-
-# These functions travel with the tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def close_cycles(levels: Iterable[int]) -> tuple[list[int], list[int]]:

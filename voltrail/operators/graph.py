@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     return in_several.union(nodes.where("n_sets = 1").selectExpr("node", "largest.set_size - 1"))
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the sets of each pair ``a[i], b[i]``. Before and after, ``roots`` gives every node the lowest of its set."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
+
 def _rank(end: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), end)
 
@@ -72,20 +82,12 @@ def _flatten_locally(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each bounded batch of edges by equivalent stars around the lowest-ranked nodes (union-find)."""
 
     def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
         for batch in batches:
-            parent.clear()
-            for a, b in zip(zip(batch["rank_a"], batch["a"]), zip(batch["rank_b"], batch["b"])):
-                lower, higher = sorted((root(a), root(b)))
-                parent[higher] = lower
-            yield pd.DataFrame([(root(node)[1], node[1]) for node in parent if root(node) != node], columns=["a", "b"])
+            ends = pd.concat([batch.set_index(f"rank_{end}")[end] for end in ("a", "b")])
+            nodes = pd.Index(ends.drop_duplicates().sort_index())
+            roots = np.arange(len(nodes))
+            unite(roots, nodes.get_indexer(batch["a"]), nodes.get_indexer(batch["b"]))
+            yield pd.DataFrame({"a": nodes[roots], "b": nodes})[roots != np.arange(len(nodes))]
 
     ranked = edges.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
     return ranked.mapInPandas(flatten, edges.schema)

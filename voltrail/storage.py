@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +42,18 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     return write_table(rows, new_folder(rows.sparkSession, "scratch"), partition_by)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block when it ends, and not at some later clean-up."""
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
