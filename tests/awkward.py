@@ -1,8 +1,8 @@
 """A small, made-up set of tables that is as awkward as real telemetry can be.
 
 One vehicle sends a third of the messages over several partitions. Offsets and times leap across chunk
-boundaries, gaps fall exactly on and just past every threshold, clocks stick or show 1969, and the payloads and
-keys that look corrupted are so on purpose.
+boundaries, gaps fall exactly on and just past every threshold, clocks stick, show 1969, count nanoseconds or
+reach both ends of 64 bits, and the payloads and keys that look corrupted are so on purpose.
 """
 
 import json
@@ -12,10 +12,10 @@ from collections.abc import Iterator
 from datetime import date
 
 from tests.builders import ACC, GB, GB_KM, GB_SOC, KM, SOC, log_row, message, reading
-from voltrail.functions.clock import DAY, HOUR, MINUTE
+from voltrail.functions.clock import DAY, EARLIEST_MS, HOUR, LATEST_MS, MINUTE
 
 START_MS = 1_709_164_800_000
-BUSY, STUCK_CLOCK, OLD_CLOCK, DUAL = "TMP:busy 试", "stuck", "old clock", "dual"
+BUSY, STUCK_CLOCK, OLD_CLOCK, WILD_CLOCK, DUAL = "TMP:busy 试", "stuck", "old clock", "wild clock", "dual"
 VEHICLES = [BUSY, STUCK_CLOCK, OLD_CLOCK, DUAL, "", "a", "A", "a ", "￮", "\U0001d518"]
 
 _GAPS = [limit + extra for limit in (MINUTE, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE, 6 * HOUR) for extra in (-1, 0, 1)]
@@ -28,7 +28,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     """All input tables. The logs are in order of arrival."""
     rng = random.Random(seed)
     return {
-        "vehicle_messages": _vehicle_messages(rng),
+        "vehicle_messages": _vehicle_messages(rng) + _wild_clock_messages(),
         "text_lines": _as_log(rng, [_text_line(rng) for _ in range(300)]),
         "status_changelog": _as_log(rng, [_status_entry(rng) for _ in range(40)]),
         "sum_changelog": _as_log(rng, [_sum_update(rng) for _ in range(200)]),
@@ -40,6 +40,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             ("", 2, "N", "bus", float("inf"), None),
             ("a", 2, "N", "BUS", 0.0, None),
             ("￮", 2, "N", "GB", 50.0, None),
+            (WILD_CLOCK, 2, "N", "GB", 70.0, None),
             ("silent", 3, "M", "GB", 60.0, None),
         ],
         "battery_checks": [(1, BUSY, date(2024, 3, 5), 1), (1, BUSY, date(2024, 3, 5), 1), (2, None, None, None)],
@@ -95,6 +96,21 @@ def _reports(rng: random.Random, vehicle: str, count: int) -> Iterator[tuple[int
         yield ms, vehicle, readings
 
 
+def _wild_clock_messages() -> list[dict]:
+    """A charge, a drive and a tow with each of four settings of the clock, in a partition of their own."""
+    charge = [(2, 30 + 8 * step, 500) for step in range(5)]
+    drive = [(1, 62, 501 + step) for step in range(12)]
+    tow = [(2, 10, 515), (2, 61, 519), (1, 60, 520)]
+    day = [*charge, *drive, *tow]
+    clocks = [EARLIEST_MS, START_MS, START_MS * 1_000_000, LATEST_MS - (len(day) - 1) * MINUTE]
+    payloads = [
+        [reading(WILD_CLOCK, code, value, clock + step * MINUTE) for code, value in zip((GB, GB_SOC, GB_KM), values)]
+        for clock in clocks
+        for step, values in enumerate(day)
+    ]
+    return [message(n, payload, START_MS + n * MINUTE, 3, WILD_CLOCK) for n, payload in enumerate(payloads)]
+
+
 def _spoil(rng: random.Random, readings: list) -> list | dict:
     if rng.random() < 0.1:
         readings.append(dict(rng.choice(readings)))

@@ -31,10 +31,18 @@ def test_weeks_start_on_monday(spark):
 
 
 def test_ticks_include_the_start_but_not_the_end(spark):
-    until_twenty = clock.ticks("x", F.lit(20), 10)
+    until_twenty = clock.ticks("x", 20 - F.col("x"), 10)
     assert evaluate(spark, until_twenty, [-10, 1, 11, 30], "bigint") == [[-10, 0, 10], [10], None, None]
 
 
+def test_time_arithmetic_holds_at_both_ends_of_64_bits(spark):
+    ends = [clock.EARLIEST_MS, clock.LATEST_MS, None]
+    assert evaluate(spark, clock.elapsed("x", F.lit(5)), ends, "bigint") == [2**63 - 1, 6 - 2**63, None]
+    assert evaluate(spark, clock.period_no("x", DAY), ends[:2], "bigint") == [ms // DAY for ms in ends[:2]]
+    assert evaluate(spark, clock.utc_date("x"), ends, "bigint") == [None] * 3
+    assert evaluate(spark, clock.ticks("x", F.lit(10), 10), ends, "bigint") == [[8 - 2**63], None, None]
+
+
 def test_tokens_keep_a_leading_empty_token_only(spark):
     expected = {
         "Go, go!": ["go", "go"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltrail.codes import ONLINE
-from voltrail.functions.clock import DAY, MINUTE, floor_to, is_instant, ticks, utc_date
+from voltrail.functions.clock import DAY, MINUTE, date_of_day, elapsed, overlaps, ticks, utc_date
 from voltrail.operators.ordering import running, runs, with_neighbours
 from voltrail.operators.ranking import last_per_key
 from voltrail.operators.time_joins import look_ahead
@@ -55,23 +55,23 @@ def merge_statuses(table: KeyedTable, events: DataFrame) -> DataFrame:
 
 def online_intervals(events: DataFrame, hold_ms: int = ONLINE_HOLD_MS) -> DataFrame:
     """Disjoint half-open intervals of reading time: each online event holds until the next, up to ``hold_ms``."""
-    timed = events.where(is_instant("reading_ms")).select(*STATUS_COLUMNS, *ARRIVAL)
+    timed = events.where("reading_ms IS NOT NULL").select(*STATUS_COLUMNS, *ARRIVAL)
     instants = last_per_key(timed, ["vehicle_id", "reading_ms"], ARRIVAL).select(*STATUS_COLUMNS)
     return (
         with_neighbours(instants, READING_TIME, ["reading_ms"], after=1)
         .where(F.col("acc_status") == ONLINE)
-        .selectExpr("vehicle_id", "reading_ms AS start_ms", f"least(next_reading_ms, reading_ms + {hold_ms}) AS end_ms")
+        .withColumn("duration_ms", F.least(elapsed("reading_ms", "next_reading_ms"), F.lit(hold_ms)))
+        .selectExpr("vehicle_id", "reading_ms AS start_ms", "duration_ms")
     )
 
 
 def daily_online_time(events: DataFrame, hold_ms: int = ONLINE_HOLD_MS) -> DataFrame:
     """How long each vehicle was online on each UTC day."""
-    overlap = F.expr(f"least(end_ms, midnight + {DAY}) - greatest(start_ms, midnight)")
     return (
         online_intervals(events, hold_ms)
-        .withColumn("midnight", F.explode(ticks(floor_to("start_ms", DAY), "end_ms", DAY)))
-        .groupBy("vehicle_id", utc_date("midnight").alias("usage_date"))
-        .agg(F.sum(overlap).alias("online_ms"))
+        .select("vehicle_id", F.inline(overlaps("start_ms", "duration_ms", DAY)))
+        .groupBy("vehicle_id", date_of_day("period_no").alias("usage_date"))
+        .agg(F.sum("overlap_ms").alias("online_ms"))
     )
 
 
@@ -79,7 +79,7 @@ def fleet_online_by_minute(events: DataFrame, vehicles: DataFrame, hold_ms: int
     """How many vehicles of each fleet are online at every whole minute. Vehicles without one share a null fleet."""
     return (
         online_intervals(events, hold_ms)
-        .select("vehicle_id", F.explode(ticks("start_ms", "end_ms", MINUTE)).alias("minute_ms"))
+        .select("vehicle_id", F.explode(ticks("start_ms", "duration_ms", MINUTE)).alias("minute_ms"))
         .join(vehicles.select("vehicle_id", "fleet_id"), "vehicle_id", "left")
         .groupBy("fleet_id", "minute_ms")
         .agg(F.count("*").alias("n_online"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltrail.analytics.movement import measure_spans
-from voltrail.functions.clock import HOUR, MINUTE, floor_to, ticks, utc_date
+from voltrail.functions.clock import HOUR, MINUTE, elapsed, overlaps, ticks, utc_date
 from voltrail.operators.ordering import runs, with_neighbours
 from voltrail.operators.time_joins import as_of
 from voltrail.sources.schemas import ARRIVAL
@@ -23,8 +23,8 @@ def status_changes_with_readings(signals: DataFrame, max_age_ms: int = 30 * MINU
     signals = checkpoint(signals)
     gauges = ["soc", "odometer_km"]
     changes = status_changes(events_of(signals)).select(*ARRIVAL, *STATUS_COLUMNS)
-    fresh = [f"IF({gauge}_ms + {max_age_ms} >= reading_ms, {gauge}, NULL) AS {gauge}" for gauge in gauges]
-    return as_of(changes, points_of(signals, *gauges), READING_TIME, gauges).selectExpr(*changes.columns, *fresh)
+    fresh = [F.when(elapsed(f"{gauge}_ms", "reading_ms") <= max_age_ms, F.col(gauge)).alias(gauge) for gauge in gauges]
+    return as_of(changes, points_of(signals, *gauges), READING_TIME, gauges).select(*changes.columns, *fresh)
 
 
 def charging_sessions(
@@ -43,7 +43,7 @@ def charging_sessions(
             f"rise > 0 AND elapsed_ms <= {max_gap_ms} AS rising",
         )
     )
-    continues = F.expr(f"rising AND prev_rising AND start_ms - prev_reading_ms <= {max_gap_ms}")
+    continues = F.expr("rising AND prev_rising") & (elapsed("prev_reading_ms", "start_ms") <= max_gap_ms)
     gain = F.col("last_soc") - F.col("start_soc")
     return (
         runs(moves, READING_TIME, ["soc", "start_ms", "start_soc", "rising"], continues)
@@ -58,12 +58,12 @@ def charging_sessions(
 
 def fleet_charging_load(sessions: DataFrame, vehicles: DataFrame, slot_ms: int = 15 * MINUTE) -> DataFrame:
     """Each fleet's mean charging power per slot of time, taking every session to charge at an even rate."""
-    overlap_ms = f"least(end_ms, slot_start_ms + {slot_ms}) - greatest(start_ms, slot_start_ms)"
     return (
         sessions.where("added_kwh IS NOT NULL")
         .join(vehicles.select("vehicle_id", "fleet_id"), "vehicle_id")
-        .withColumn("slot_start_ms", F.explode(ticks(floor_to("start_ms", slot_ms), "end_ms", slot_ms)))
-        .withColumn("kwh", F.expr(f"added_kwh * ({overlap_ms}) / (end_ms - start_ms)"))
+        .select("*", F.inline(overlaps("start_ms", elapsed("start_ms", "end_ms"), slot_ms)))
+        .withColumn("slot_start_ms", F.try_multiply("period_no", F.lit(slot_ms)))
+        .withColumn("kwh", F.expr("added_kwh * overlap_ms / (end_ms - start_ms)"))
         .groupBy("fleet_id", "slot_start_ms")
         .agg(F.count_distinct("vehicle_id").alias("n_charging"), (F.sum("kwh") * HOUR / slot_ms).alias("mean_kw"))
     )
@@ -99,9 +99,9 @@ def soc_minute_grid(soc_points: DataFrame, max_gap_ms: int = 30 * MINUTE) -> Dat
     interpolated = "soc + (next_soc - soc) * (minute_ms - reading_ms) / gap_ms"
     return (
         with_neighbours(soc_points, READING_TIME, ["reading_ms", "soc"], after=1)
-        .withColumn("gap_ms", F.expr("next_reading_ms - reading_ms"))
-        .withColumn("covered_until", F.expr(f"IF(gap_ms <= {max_gap_ms}, next_reading_ms, reading_ms + 1)"))
-        .withColumn("minute_ms", F.explode(ticks("reading_ms", "covered_until", MINUTE)))
+        .withColumn("gap_ms", elapsed("reading_ms", "next_reading_ms"))
+        .withColumn("covered_ms", F.expr(f"IF(gap_ms <= {max_gap_ms}, gap_ms, 1)"))
+        .withColumn("minute_ms", F.explode(ticks("reading_ms", "covered_ms", MINUTE)))
         .selectExpr(
             "vehicle_id",
             "minute_ms",
@@ -119,7 +119,7 @@ def soc_band_time(soc_points: DataFrame, band_width: int = 10, max_hold_ms: int
         with_neighbours(soc_points, READING_TIME, ["reading_ms"], after=1)
         .where("next_reading_ms IS NOT NULL")
         .groupBy("vehicle_id", band.cast("int").alias("soc_band"))
-        .agg(F.expr(f"sum(least(next_reading_ms - reading_ms, {max_hold_ms})) AS held_ms"))
+        .agg(F.sum(F.least(elapsed("reading_ms", "next_reading_ms"), F.lit(max_hold_ms))).alias("held_ms"))
         .withColumn("time_share", F.col("held_ms") / F.sum("held_ms").over(Window.partitionBy("vehicle_id")))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.codes import DEFAULT_CODES, MetricCodes
-from voltrail.functions.clock import DAY, HOUR, MINUTE, utc_date
+from voltrail.functions.clock import DAY, HOUR, MINUTE, elapsed, utc_date
 from voltrail.operators.graph import connected_components, neighbour_counts
 from voltrail.operators.ordering import running
 from voltrail.operators.quantiles import exact_percentiles
@@ -73,7 +73,7 @@ def vehicle_routing_audit(messages: DataFrame) -> DataFrame:
 
 def clock_offsets(messages: DataFrame, tolerance_ms: int = MINUTE) -> DataFrame:
     """The exact median and 95th percentile of each vehicle's delay from newest reading to record time."""
-    delays = message_vehicles(messages).selectExpr("vehicle_id", "try_subtract(msg_ms, newest_ms) AS delay_ms")
+    delays = message_vehicles(messages).select("vehicle_id", elapsed("newest_ms", "msg_ms").alias("delay_ms"))
     percentiles = {"median_delay_ms": 50, "p95_delay_ms": 95}
     return (
         exact_percentiles(delays, "vehicle_id", "delay_ms", percentiles)

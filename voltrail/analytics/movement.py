@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.codes import OFFLINE, ONLINE
-from voltrail.functions.clock import MINUTE, utc_date
+from voltrail.functions.clock import MINUTE, elapsed, utc_date
 from voltrail.operators.ordering import runs, with_neighbours
 from voltrail.operators.ranking import top_per_key
 from voltrail.operators.time_joins import within_spans
@@ -63,7 +63,7 @@ def odometer_faults(odometer_points: DataFrame, slack_km: float = 1, km_per_minu
 
     def plausible(earlier: str, later: str) -> Column:
         rise = F.col(f"{later}odometer_km") - F.col(f"{earlier}odometer_km")
-        elapsed_ms = F.col(f"{later}reading_ms") - F.col(f"{earlier}reading_ms")
+        elapsed_ms = elapsed(f"{earlier}reading_ms", f"{later}reading_ms").cast("double")
         return rise.between(0, slack_km + km_per_minute * elapsed_ms / MINUTE)
 
     mends = plausible("prev2_", "") | plausible("prev_", "next_")
@@ -103,7 +103,7 @@ def find_trips(timeline: DataFrame, max_gap_ms: int = 10 * MINUTE, min_duration_
     events = timeline.where("online OR offline").selectExpr(
         "vehicle_id", "reading_ms", f"posexplode({statuses}) AS (turn, acc_status)"
     )
-    continues = F.expr(f"acc_status = prev_acc_status AND reading_ms - prev_reading_ms <= {max_gap_ms}")
+    continues = F.expr("acc_status = prev_acc_status") & (elapsed("prev_reading_ms", "reading_ms") <= max_gap_ms)
     return (
         runs(events, READING_TIME.then_by("turn"), ["acc_status"], continues)
         .where(f"acc_status = {ONLINE} AND last_reading_ms - reading_ms >= {min_duration_ms}")

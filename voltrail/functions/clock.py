@@ -1,4 +1,7 @@
-"""Arithmetic on epoch milliseconds. Days are UTC days, whatever the session's time zone."""
+"""Arithmetic on epoch milliseconds. Days are UTC days, whatever the session's time zone.
+
+A vehicle's clock may show any 64-bit number, so nothing here fails on overflow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,25 +11,30 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+EARLIEST_MS, LATEST_MS = -(2**63), 2**63 - 1
+
 # The epoch fell on a Thursday.
 _FIRST_MONDAY = 4 * DAY
 
-# Millions of years either way: beyond this there are no dates, and time differences overflow.
-_CLOCK_LIMIT = 2**57
-
 
 def _column(ms: Column | str) -> Column:
     return F.col(ms) if isinstance(ms, str) else ms
 
 
-def is_instant(ms: Column | str) -> Column:
-    """Whether a timestamp is present and can be computed with."""
-    return _column(ms).between(-_CLOCK_LIMIT, _CLOCK_LIMIT)
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The time from one instant to another, or the nearest 64-bit number if it is beyond them."""
+    start, end = _column(start), _column(end)
+    return F.coalesce(F.try_subtract(end, start), F.when(end > start, LATEST_MS).when(end < start, EARLIEST_MS))
 
 
 def floor_to(ms: Column | str, width: int) -> Column:
-    """The last multiple of ``width`` at or before ``ms``."""
-    return _column(ms) - F.pmod(ms, F.lit(width))
+    """The last multiple of ``width`` at or before ``ms``, or null if that lies before all instants."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width)))
+
+
+def period_no(ms: Column | str, width: int) -> Column:
+    """The number of the period of ``width`` that holds ``ms``. Period 0 starts at the epoch."""
+    return F.call_function("div", _column(ms), F.lit(width)) - (_column(ms) % width < 0).cast("long")
 
 
 def week_start(ms: Column | str) -> Column:
@@ -34,13 +42,30 @@ def week_start(ms: Column | str) -> Column:
     return floor_to(_column(ms) - _FIRST_MONDAY, WEEK) + _FIRST_MONDAY
 
 
+def date_of_day(day_no: Column | str) -> Column:
+    """The date of a day's :func:`period_no`, or null beyond the millions of years that dates cover."""
+    return F.date_from_unix_date(_column(day_no).try_cast("int"))
+
+
 def utc_date(ms: Column | str) -> Column:
-    """The UTC day that holds ``ms``."""
-    return F.date_from_unix_date((floor_to(ms, DAY) / DAY).cast("int"))
+    """The UTC day that holds ``ms``, or null if there is no date for it."""
+    return date_of_day(period_no(ms, DAY))
 
 
-def ticks(start: Column | str, end: Column | str, width: int) -> Column:
-    """The multiples of ``width`` from ``start`` up to but excluding ``end``; null if there are none."""
-    first = floor_to(_column(start) + (width - 1), width)
-    last = _column(end) - 1
+def ticks(start: Column | str, duration: Column | str, width: int) -> Column:
+    """The multiples of ``width`` from ``start`` until just before ``duration`` has passed; null if there are none."""
+    first = F.try_add(start, F.pmod(width - F.pmod(start, F.lit(width)), F.lit(width)))
+    last = F.coalesce(F.try_add(start, _column(duration) - 1), F.lit(LATEST_MS))
     return F.when(first <= last, F.sequence(first, last, F.lit(width).cast("long")))
+
+
+def overlaps(start: Column | str, duration: Column | str, width: int) -> Column:
+    """The ``period_no`` and ``overlap_ms`` of each period that a positive ``duration`` from ``start`` touches."""
+    begin = F.pmod(start, F.lit(width))
+    end = begin + _column(duration)
+
+    def overlap(step: Column) -> Column:
+        shared = F.least(end, (step + 1) * width) - F.greatest(begin, step * width)
+        return F.struct((period_no(start, width) + step).alias("period_no"), shared.alias("overlap_ms"))
+
+    return F.transform(F.sequence(F.lit(0), period_no(end - 1, width)), overlap)

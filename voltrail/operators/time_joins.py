@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.functions.clock import floor_to
+from voltrail.functions.clock import EARLIEST_MS, floor_to
 from voltrail.operators.ordering import Ordering, running
 from voltrail.storage import checkpoint
 
@@ -20,16 +20,17 @@ def as_of(left: DataFrame, right: DataFrame, ordering: Ordering, values: Sequenc
     """
     (time,) = ordering.order
     stamped = [F.expr(f"IF({name} IS NULL, NULL, struct({time} AS ms, {name} AS value)) AS {name}") for name in values]
-    before_all_times = F.lit(-(2**62))
-    probes = left.select(*ordering.keys, F.coalesce(time, before_all_times).alias(time), F.struct("*").alias("_left"))
+    probes = left.select(*ordering.keys, F.coalesce(time, F.lit(EARLIEST_MS)).alias(time), F.struct("*").alias("_left"))
     merged = probes.unionByName(right.select(*ordering.keys, time, *stamped), allowMissingColumns=True)
+    # At any one time, a left row comes after the right ones, unless it has no time of its own.
+    turn = F.expr(f"CASE WHEN _left IS NULL THEN 0 WHEN _left.{time} IS NULL THEN -1 ELSE 1 END")
     swept = running(
-        checkpoint(merged).withColumn("_is_left", F.col("_left").isNotNull()),
-        ordering.then_by("_is_left"),
+        checkpoint(merged).withColumn("_turn", turn),
+        ordering.then_by("_turn"),
         {name: (F.max, F.col(name)) for name in values},
     )
     found = [column for name in values for column in (f"{name}.value AS {name}", f"{name}.ms AS {name}_ms")]
-    return swept.where("_is_left").selectExpr("_left.*", *found)
+    return swept.where("_turn != 0").selectExpr("_left.*", *found)
 
 
 def within_spans(rows: DataFrame, spans: DataFrame, ordering: Ordering) -> DataFrame:
@@ -40,8 +41,9 @@ def within_spans(rows: DataFrame, spans: DataFrame, ordering: Ordering) -> DataF
     (time,) = ordering.order
     span = "struct(start_ms, end_ms)"
     # Each span is announced again a millisecond later, so a row on a shared end still sees the earlier span.
-    announced = f"stack(2, start_ms, {span}, NULL, start_ms + 1, NULL, {span}) AS ({time}, _started, _entered)"
-    matched = as_of(rows, spans.selectExpr(*ordering.keys, announced), ordering, ["_started", "_entered"])
+    announced = f"stack(2, start_ms, {span}, NULL, try_add(start_ms, 1), NULL, {span}) AS ({time}, _started, _entered)"
+    announcements = spans.selectExpr(*ordering.keys, announced).dropna(subset=[time])
+    matched = as_of(rows, announcements, ordering, ["_started", "_entered"])
     candidates = F.inline(F.array_distinct(F.array("_started", "_entered")))
     return matched.select(*rows.columns, candidates).where(F.col(time) <= F.col("end_ms"))
 

@@ -1,8 +1,10 @@
 WITH distances AS (
-    SELECT vehicle_id, floor(reading_ms / 600000) AS slot, arg_max(km, reading_ms) - arg_min(km, reading_ms) AS x
+    SELECT vehicle_id, reading_ms // 600000 - (reading_ms % 600000 < 0)::INT AS slot,
+           arg_max(km, reading_ms) - arg_min(km, reading_ms) AS x
     FROM odometer_points GROUP BY ALL
 ), charges AS (
-    SELECT vehicle_id, floor(reading_ms / 600000) AS slot, arg_min(soc, reading_ms) - arg_max(soc, reading_ms) AS y
+    SELECT vehicle_id, reading_ms // 600000 - (reading_ms % 600000 < 0)::INT AS slot,
+           arg_min(soc, reading_ms) - arg_max(soc, reading_ms) AS y
     FROM soc_points GROUP BY ALL
 ), samples AS (
     SELECT model_name, x, y, regr_slope(y, x) OVER model AS slope, regr_intercept(y, x) OVER model AS base,

@@ -1,5 +1,5 @@
 WITH steps AS (
-    SELECT vehicle_id, fleet_id, model_name, epoch_ms(reading_ms)::DATE AS energy_date,
+    SELECT vehicle_id, fleet_id, model_name, reading_date AS energy_date,
            (soc - soc_before) * battery_kwh / 100 AS kwh
     FROM soc_points JOIN vehicles USING (vehicle_id)
     WHERE abs(soc - soc_before) <= 20 AND battery_kwh > 0 AND isfinite(battery_kwh)

@@ -1,6 +1,6 @@
 WITH own AS (
     SELECT vehicle_id, metric_code,
-           floor(if(abs(reading_ms - msg_ms) <= 86400000, reading_ms, msg_ms) / 60000)::BIGINT * 60000
+           floor(if(abs(reading_ms::HUGEINT - msg_ms) <= 86400000, reading_ms, msg_ms) / 60000)::BIGINT * 60000
                AS window_start_ms,
            sum(reading_value) AS total, count(*) AS n
     FROM summed GROUP BY 1, 2, 3

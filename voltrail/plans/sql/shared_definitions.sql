@@ -54,7 +54,7 @@ last_events AS (
 timed_events AS (
     SELECT vehicle_id, acc_status, reading_ms, msg_partition, msg_offset,
            lag(acc_status) OVER by_time AS status_before,
-           lag(reading_ms) OVER by_time AS ms_before,
+           reading_ms::HUGEINT - lag(reading_ms) OVER by_time AS gap_ms,
            lead(reading_ms) OVER by_time AS ms_after
     FROM status_events WHERE reading_ms IS NOT NULL
     WINDOW by_time AS (PARTITION BY vehicle_id ORDER BY reading_ms, msg_partition, msg_offset)
@@ -73,7 +73,9 @@ first_socs AS (
 ),
 soc_points AS (
     SELECT vehicle_id, reading_ms, max(reading_value) AS soc,
-           lag(reading_ms) OVER by_time AS ms_before, lag(soc) OVER by_time AS soc_before
+           lag(reading_ms) OVER by_time AS ms_before, lag(soc) OVER by_time AS soc_before,
+           reading_ms::HUGEINT - ms_before AS gap_ms,
+           DATE '1970-01-01' + try_cast(reading_ms // 86400000 - (reading_ms % 86400000 < 0)::INT AS INT) AS reading_date
     FROM readings
     WHERE metric_code IN ('BMS_SOC', 'GB_VEH_SOC') AND reading_value > 0 AND reading_value <= 100
       AND vehicle_id IS NOT NULL AND reading_ms IS NOT NULL
@@ -82,7 +84,9 @@ soc_points AS (
 ),
 odometer_points AS (
     SELECT vehicle_id, reading_ms, max(reading_value) AS km,
-           lag(reading_ms) OVER by_time AS ms_before, km - lag(km) OVER by_time AS rise
+           lag(reading_ms) OVER by_time AS ms_before, km - lag(km) OVER by_time AS rise,
+           reading_ms::HUGEINT - ms_before AS gap_ms,
+           DATE '1970-01-01' + try_cast(reading_ms // 86400000 - (reading_ms % 86400000 < 0)::INT AS INT) AS reading_date
     FROM readings
     WHERE metric_code IN ('BUS_TOTAL_MILEAGE', 'GB_VEH_TOTAL_MILEAGE') AND reading_value > 0
       AND reading_value <= 1000000 AND vehicle_id IS NOT NULL AND reading_ms IS NOT NULL
@@ -94,8 +98,9 @@ charging AS (
         SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY reading_ms) AS move_no
         FROM soc_points WHERE soc != soc_before
     ), rises AS (
-        SELECT *, move_no - lag(move_no) OVER by_time > 1 OR ms_before - lag(reading_ms) OVER by_time > 1800000 AS apart
-        FROM moves WHERE soc > soc_before AND reading_ms - ms_before <= 1800000
+        SELECT *, move_no - lag(move_no) OVER by_time > 1
+                  OR ms_before::HUGEINT - lag(reading_ms) OVER by_time > 1800000 AS apart
+        FROM moves WHERE soc > soc_before AND gap_ms <= 1800000
         WINDOW by_time AS (PARTITION BY vehicle_id ORDER BY reading_ms)
     ), sessions AS (
         SELECT vehicle_id, min(ms_before) AS start_ms, max(reading_ms) AS end_ms,

@@ -1,5 +1,5 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (status_before IS DISTINCT FROM 1 OR reading_ms - ms_before > 600000)
+    SELECT *, count(*) FILTER (status_before IS DISTINCT FROM 1 OR gap_ms > 600000)
                   OVER (PARTITION BY vehicle_id ORDER BY reading_ms, msg_partition, msg_offset) AS trip_no
     FROM timed_events WHERE acc_status = 1
 ), trips AS (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.codes import DEFAULT_CODES, OFFLINE, ONLINE, MetricCodes
-from voltrail.functions.clock import is_instant
+from voltrail.functions.clock import elapsed
 from voltrail.functions.readings import first_position, reported_status
 from voltrail.operators.ordering import with_neighbours
 from voltrail.sources.schemas import ARRIVAL
@@ -62,7 +62,7 @@ def events_of(signals: DataFrame) -> DataFrame:
 
 def points_of(signals: DataFrame, *gauges: str) -> DataFrame:
     """Each gauge's highest value per vehicle and reading time, so that resends and arrival order do not matter."""
-    measured = signals.where(is_instant("reading_ms") & F.coalesce(*gauges).isNotNull())
+    measured = signals.where(F.col("reading_ms").isNotNull() & F.coalesce(*gauges).isNotNull())
     return measured.groupBy("vehicle_id", "reading_ms").agg(*(F.max(gauge).alias(gauge) for gauge in gauges))
 
 
@@ -75,7 +75,7 @@ def timeline_of(signals: DataFrame) -> DataFrame:
     status = F.col("acc_status")
     arrival = F.when(status.isNotNull(), F.struct(*ARRIVAL))
     return (
-        signals.where(is_instant("reading_ms"))
+        signals.where("reading_ms IS NOT NULL")
         .groupBy("vehicle_id", "reading_ms")
         .agg(
             F.min("msg_ms").alias("msg_ms"),
@@ -94,4 +94,5 @@ def steps_of(points: DataFrame, gauge: str, also: Sequence[str] = ()) -> DataFra
     columns = ["reading_ms", gauge, *also]
     curve = points.select("vehicle_id", *columns).where(F.col(gauge).isNotNull())
     pairs = with_neighbours(curve, READING_TIME, columns, before=1).where("prev_reading_ms IS NOT NULL")
-    return pairs.selectExpr("*", f"{gauge} - prev_{gauge} AS rise", "reading_ms - prev_reading_ms AS elapsed_ms")
+    rise = F.col(gauge) - F.col(f"prev_{gauge}")
+    return pairs.withColumns({"rise": rise, "elapsed_ms": elapsed("prev_reading_ms", "reading_ms")})
