@@ -43,11 +43,17 @@ def odometer_repairs(times: Sequence[int], values: Sequence[float]) -> list[tupl
     ]
 
 
+def errors(times: Sequence[int], values: Sequence[float]) -> list[float]:
+    """How far each point lies, vertically, from the line between the first and the last."""
+    slope = (values[-1] - values[0]) / (times[-1] - times[0] or 1)
+    return [abs(value - values[0] - slope * (time - times[0])) for time, value in zip(times, values)]
+
+
 def douglas_peucker_count(times: Sequence[int], values: Sequence[float]) -> int:
     """How many points remain when a curve is split at its farthest point until all lie within 1.5."""
-    errors = np.abs(np.interp(times, [times[0], times[-1]], [values[0], values[-1]]) - values)
-    worst = int(errors.argmax())
-    if errors[worst] <= 1.5:
+    distances = errors(times, values)
+    worst = int(np.argmax(distances))
+    if distances[worst] <= 1.5:
         return min(len(values), 2)
     halves = [slice(None, worst + 1), slice(worst, None)]
     return sum(douglas_peucker_count(times[half], values[half]) for half in halves) - 1

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.builders import frame, tuples
 from tests.comparison import select
-from voltrail.analytics import curves
+from voltrail.analytics import curves, odometer_repair
 from voltrail.analytics.curve_kernels import chain_lengths, close_cycles, earliest_chain
 from voltrail.analytics.odometer_repair import repair_odometers
 from voltrail.functions.clock import MINUTE
@@ -57,7 +58,8 @@ def assert_well_thinned(kept: list[tuple], series: Curves) -> None:
         kept_times, kept_values = zip(*(point for name, *point in kept if name == vehicle))
         assert (kept_times[0], kept_times[-1]) == (times[0], times[-1])
         assert len(set(zip(kept_times, kept_values)) & set(zip(times, values))) == len(kept_times)
-        assert np.abs(np.interp(times, kept_times, kept_values) - values).max() <= 1.5 + 1e-9
+        for first, last in pairwise(np.searchsorted(times, kept_times)):
+            assert max(brute_force.errors(times[first : last + 1], values[first : last + 1])) <= 1.5 + 1e-9
     assert len(kept) <= 2 * sum(brute_force.douglas_peucker_count(*curve) for curve in series.values())
 
 
@@ -98,6 +100,26 @@ def test_straight_stretches_keep_no_points_where_blocks_meet(spark):
     assert_well_thinned(tuples(curves.thin_soc_curves(as_points(spark, series, "soc"), block_rows=30)), series)
 
 
+def test_a_long_flat_curve_with_noise_just_within_the_error_keeps_only_its_ends(spark):
+    soc = "IF(id IN (0, 199999), 50, 48.6 + pmod(xxhash64(id), 2801) / 1000D) AS soc"
+    points = spark.range(200_000).selectExpr("'flat' AS vehicle_id", "id * 30000 AS reading_ms", soc)
+    assert tuples(curves.thin_soc_curves(points), "reading_ms") == [(0,), (199_999 * 30_000,)]
+
+
+def test_a_fading_sawtooth_takes_a_pass_per_block_and_not_per_tooth(spark, monkeypatch):
+    series = evenly_spaced({"saw": [50 + (-1) ** step * (40 - step / 20) for step in range(600)]})
+    passes = Mock(wraps=curves.with_blocks)
+    monkeypatch.setattr(curves, "with_blocks", passes)
+    assert curves.thin_soc_curves(as_points(spark, series, "soc"), block_rows=150).count() == 600
+    assert passes.call_count <= 4
+
+
+def test_a_long_history_with_local_faults_is_repaired_in_independent_pieces(spark, monkeypatch):
+    monkeypatch.setattr(odometer_repair, "_measure_chains", Mock(side_effect=AssertionError("solved block by block")))
+    series = evenly_spaced({"jittery": [100 + step + 3 * (step % 4 == 0) for step in range(300)]})
+    assert tuples(repair_odometers(as_points(spark, series, "odometer_km"), 20)) == expected_repairs(series)
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 40])
 def test_odometer_repair_is_exact_whatever_the_blocks(spark, block_rows):
     rng = random.Random(4)

@@ -1,7 +1,7 @@
 """The sequential steps of the curve algorithms, each on one bounded block of points inside a task."""
 
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -24,23 +24,56 @@ def close_cycles(levels: Iterable[int]) -> tuple[list[int], list[int]]:
     return depths, open_points
 
 
-def douglas_peucker(times: np.ndarray, values: np.ndarray, tolerances: np.ndarray) -> np.ndarray:
-    """A mask of points whose connecting lines pass, vertically, within the tolerance of each of the others."""
-    kept = np.zeros(len(times), dtype=bool)
-    kept[[0, -1]] = True
+def douglas_peucker(
+    times: np.ndarray, values: np.ndarray, tolerance: float, can_judge: Callable[[int, int], bool]
+) -> Iterator[tuple[int, int, bool]]:
+    """Split a curve at the point vertically farthest from the line until all are within the tolerance.
+
+    Gives the first and last index of each final segment, and whether it is finished. One is left unfinished if
+    ``can_judge`` says that its farthest point may not be among these.
+    """
     segments = [(0, len(times) - 1)]
     while segments:
         first, last = segments.pop()
-        if last - first < 2:
+        if not can_judge(first, last):
+            yield first, last, False
             continue
-        inner = slice(first + 1, last)
-        slope = (values[last] - values[first]) / (times[last] - times[first])
-        excess = np.abs(values[inner] - values[first] - slope * (times[inner] - times[first])) - tolerances[inner]
-        if excess.max() > 0:
-            worst = inner.start + int(excess.argmax())
-            kept[worst] = True
-            segments += [(first, worst), (worst, last)]
-    return kept
+        inner, ends = slice(first + 1, last), [first, last]
+        errors = distances(times[inner], values[inner], times[ends], values[ends]) if last - first > 1 else None
+        if errors is None or errors.max() <= tolerance:
+            yield first, last, True
+            continue
+        # Taking the middle one of equally far points keeps a regular sawtooth from being peeled tooth by tooth.
+        farthest = inner.start + np.flatnonzero(errors == errors.max())
+        split = int(farthest[len(farthest) // 2])
+        segments += [(first, split), (split, last)]
+
+
+def distances(times: np.ndarray, values: np.ndarray, end_times: np.ndarray, end_values: np.ndarray) -> np.ndarray:
+    """How far points lie, vertically, from the line between two points around them."""
+    slope = (end_values[1] - end_values[0]) / _since(end_times, end_times[0])[1]
+    return np.abs(values - end_values[0] - slope * _since(times, end_times[0]))
+
+
+def convex_hull(times: np.ndarray, values: np.ndarray) -> list[int]:
+    """The indexes of the only points that can be the farthest from a line."""
+    xs, corners = _since(times, times[0]).tolist(), set()
+    for ys in (values.tolist(), (-values).tolist()):
+        side = []
+        for c, (x, y) in enumerate(zip(xs, ys)):
+            while len(side) > 1:
+                a, b = side[-2:]
+                if (xs[b] - xs[a]) * (y - ys[a]) > (ys[b] - ys[a]) * (x - xs[a]):
+                    break
+                side.pop()
+            side.append(c)
+        corners.update(side)
+    return sorted(corners)
+
+
+def _since(times: np.ndarray, start: np.int64) -> np.ndarray:
+    """The time since an earlier instant, which may be too long for a signed number."""
+    return (times - start).view(np.uint64)
 
 
 def chain_lengths(values: np.ndarray, weights: np.ndarray, beyond: np.ndarray) -> np.ndarray:

@@ -6,47 +6,94 @@ vehicle is one block; a very long curve is cut into blocks that run in parallel.
 
 from collections import Counter
 from collections.abc import Iterable
+from dataclasses import replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.analytics.curve_kernels import close_cycles, douglas_peucker
+from voltrail.analytics.curve_kernels import close_cycles, convex_hull, distances, douglas_peucker
 from voltrail.operators.grouped import apply_in_order
+from voltrail.operators.lookup import join_summary
 from voltrail.operators.ordering import with_blocks
+from voltrail.operators.time_joins import within_spans
 from voltrail.storage import checkpoint
 from voltrail.telemetry.orderings import READING_TIME
 
 _BLOCK = ("vehicle_id", "block_no")
+_POINT = ("vehicle_id", "reading_ms", "soc")
+_SEGMENT = ("vehicle_id", "segment")
+_SEGMENT_TIME = replace(READING_TIME, keys=_SEGMENT)
+
+# How much of its block comes with a point.
+_WHOLE_BLOCK, _CONVEX_HULL, _FARTHEST_POINT = range(3)
 
 
 def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: int = 50_000) -> DataFrame:
     """Few points whose connecting lines stay within ``tolerance`` of every dropped point (Douglas-Peucker).
 
-    Each block keeps its own ends at first. A second step thins the ends of a long curve's straight blocks too,
-    within the slack that each block has left of the tolerance.
+    A long curve is cut only at points that the algorithm keeps anyway. One task gets its first and last block and the
+    outlines of those between, and splits as far as it is sure to see the farthest point. What it leaves unfinished is
+    the input of another pass, and is at least a block shorter.
     """
 
-    def thin_block(times: np.ndarray, socs: np.ndarray) -> Iterable[tuple]:
-        kept = douglas_peucker(times, socs, np.full(len(times), tolerance))
-        error = np.abs(np.interp(times, times[kept], socs[kept]) - socs).max()
-        slack = tolerance - error if kept.sum() <= 2 else -1.0
-        ends = {times[0], times[-1]}
-        return ((ms, soc, ms in ends, slack) for ms, soc in zip(times[kept].tolist(), socs[kept].tolist()))
-
-    def thin_ends(times: np.ndarray, socs: np.ndarray, slacks: np.ndarray) -> Iterable[tuple]:
-        kept = douglas_peucker(times, socs, slacks)
-        return zip(times[kept].tolist(), socs[kept].tolist())
-
-    point, schema = ["reading_ms", "soc"], "reading_ms bigint, soc double"
-    blocks = with_blocks(checkpoint(soc_points), READING_TIME, block_rows)
-    thinned = checkpoint(
-        apply_in_order(blocks, [*_BLOCK, "n_blocks"], point, thin_block, f"{schema}, is_end boolean, slack double")
+    def thin(times: np.ndarray, socs: np.ndarray, details: np.ndarray) -> Iterable[tuple]:
+        outlined = np.flatnonzero(details != _WHOLE_BLOCK)
+        fits_any_line = _FARTHEST_POINT not in details
+
+        def can_judge(first: int, last: int) -> bool:
+            if not len(outlined) or last < outlined[0] or first > outlined[-1] or last - first == len(times) - 1:
+                return True
+            return fits_any_line and first < outlined[0] and last > outlined[-1]
+
+        for first, last, is_finished in douglas_peucker(times, socs, tolerance, can_judge):
+            yield int(times[first]), float(socs[first]), int(times[last]), float(socs[last]), is_finished
+
+    schema = "start_ms bigint, start_soc double, end_ms bigint, end_soc double, is_finished boolean"
+    points, kept = soc_points.selectExpr(*_POINT, "0L AS segment"), []
+    while True:
+        blocks = with_blocks(checkpoint(points), _SEGMENT_TIME, block_rows)
+        outlines = _outlines(blocks, block_rows)
+        lines = checkpoint(apply_in_order(outlines, _SEGMENT, ["reading_ms", "soc", "detail"], thin, schema))
+        ends = "stack(2, start_ms, start_soc, end_ms, end_soc) AS (reading_ms, soc)"
+        kept.append(lines.selectExpr("vehicle_id", ends))
+        unfinished = lines.where("NOT is_finished")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, kept).distinct()
+        long_curves = blocks.where("n_blocks > 2").select(*_POINT).distinct()
+        points = within_spans(long_curves, unfinished, READING_TIME).selectExpr(*_POINT, "start_ms AS segment")
+
+
+def _outlines(blocks: DataFrame, block_rows: int) -> DataFrame:
+    """A segment's outer blocks whole, and of each inner one its hull or, if that is large, its farthest point."""
+
+    def outline(times: np.ndarray, socs: np.ndarray, *segment: np.ndarray) -> Iterable[tuple]:
+        n_blocks, start_ms, start_soc, end_ms, end_soc = (column[0] for column in segment)
+        chosen, detail = convex_hull(times, socs), _CONVEX_HULL
+        if len(chosen) * n_blocks > 4 * block_rows:
+            errors = distances(times, socs, np.array([start_ms, end_ms]), np.array([start_soc, end_soc]))
+            chosen, detail = [errors.argmax()], _FARTHEST_POINT
+        return ((int(times[index]), float(socs[index]), detail) for index in chosen)
+
+    is_inner = F.expr("block_no BETWEEN 1 AND n_blocks - 2")
+    ends = {
+        "start_ms": F.min("reading_ms"),
+        "start_soc": F.min_by("soc", "reading_ms"),
+        "end_ms": F.max("reading_ms"),
+        "end_soc": F.max_by("soc", "reading_ms"),
+    }
+    segments = blocks.where("n_blocks > 2").groupBy(*_SEGMENT).agg(*(end.alias(name) for name, end in ends.items()))
+    inner = apply_in_order(
+        join_summary(blocks.where(is_inner), segments, _SEGMENT),
+        [*_SEGMENT, "block_no"],
+        ["reading_ms", "soc", "n_blocks", *ends],
+        outline,
+        "reading_ms bigint, soc double, detail int",
     )
-    on_seam = F.expr("is_end AND n_blocks > 1")
-    seams = apply_in_order(thinned.where(on_seam), ["vehicle_id"], [*point, "slack"], thin_ends, schema)
-    return thinned.where(~on_seam).select("vehicle_id", *point).union(seams)
+    outer = blocks.where(~is_inner).select(*_SEGMENT, "reading_ms", "soc", F.lit(_WHOLE_BLOCK).alias("detail"))
+    return outer.union(inner.drop("block_no"))
 
 
 def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFrame:

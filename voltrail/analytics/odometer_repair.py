@@ -1,11 +1,13 @@
 """Making odometer histories non-decreasing by discarding the fewest points.
 
 The points kept are the longest non-decreasing chain, and the earliest one if there are several. An ordinary
-history is solved in one task. A longer one is first reduced, in parallel, to stretches that stand or fall together.
-If even those exceed a block, the blocks are solved one after another, which is slow but exact and bounded in memory.
+history is solved in one task. A longer one is reduced to stretches that stand or fall together, and cut into pieces
+wherever nothing before is higher than anything after; those are solved in parallel. Only a piece that exceeds a block
+even so is solved block after block, which is slow but exact and bounded in memory.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -15,19 +17,22 @@ from pyspark.sql import functions as F
 
 from voltrail.analytics.curve_kernels import chain_lengths, earliest_chain
 from voltrail.operators.grouped import apply_in_order
+from voltrail.operators.lookup import join_summary
 from voltrail.operators.ordering import Ordering, running, runs, with_blocks, with_neighbours
 from voltrail.operators.time_joins import as_of
 from voltrail.storage import checkpoint, empty_table, scratch_table
-from voltrail.telemetry.orderings import READING_TIME
+from voltrail.telemetry.orderings import READING_TIME, by_time
 
 _POINT = ["vehicle_id", "reading_ms", "odometer_km"]
+_STRETCH = [*_POINT, "last_reading_ms", "last_odometer_km", "n_rows"]
+_PIECE = ("vehicle_id", "piece_no")
 _BY_VALUE = Ordering(
     keys=("vehicle_id",),
     order=("odometer_km", "reading_ms"),
     chunk=("odometer_km", *READING_TIME.chunk),
     coarse_chunk=("floor(odometer_km / 100)",),
 )
-_HIGHEST_FIRST = Ordering(keys=("vehicle_id",), order=("negated_km",), chunk=("floor(negated_km / 100)",))
+_HIGHEST_FIRST = Ordering(keys=_PIECE, order=("negated_km",), chunk=("floor(negated_km / 100)",))
 
 
 def repair_odometers(odometer_points: DataFrame, block_rows: int = 250_000) -> DataFrame:
@@ -38,11 +43,14 @@ def repair_odometers(odometer_points: DataFrame, block_rows: int = 250_000) -> D
     return repairs if long_histories.isEmpty() else repairs.union(_repair_long(long_histories, block_rows))
 
 
+def _longest_chain(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    lengths = chain_lengths(values, weights, beyond=np.zeros_like(weights))
+    return earliest_chain(lengths, weights, wanted=lengths.max())
+
+
 def _repair_ordinary(points: DataFrame) -> DataFrame:
     def repair(times: np.ndarray, values: np.ndarray) -> Iterable[tuple]:
-        weights = np.ones(len(values), int)
-        lengths = chain_lengths(values, weights, beyond=np.zeros_like(weights))
-        kept = earliest_chain(lengths, weights, wanted=lengths.max())
+        kept = _longest_chain(values, np.ones(len(values), int))
         repaired = np.maximum.accumulate(np.where(kept, values, values[kept][0]))
         return zip(times[~kept].tolist(), values[~kept].tolist(), repaired[~kept].tolist())
 
@@ -51,10 +59,18 @@ def _repair_ordinary(points: DataFrame) -> DataFrame:
 
 
 def _repair_long(points: DataFrame, block_rows: int) -> DataFrame:
-    blocks = with_blocks(checkpoint(_stretches(points)), READING_TIME, block_rows)
-    discarded = _follow_chains(_measure_chains(scratch_table(blocks.drop("n_blocks"), partition_by=["block_no"])))
-    matched = as_of(points, discarded, READING_TIME, ["last_reading_ms", "repaired_km"])
-    return matched.where("reading_ms <= last_reading_ms").select(*_POINT, "repaired_km")
+    pieces = checkpoint(_with_pieces(checkpoint(_stretches(points))))
+    blocks = with_blocks(pieces, replace(READING_TIME, keys=_PIECE), block_rows)
+    kept, tangled = _keep_in_one_task(blocks.where("n_blocks = 1")), blocks.where("n_blocks > 1").drop("n_blocks")
+    if not tangled.isEmpty():
+        kept = kept.union(_follow_chains(_measure_chains(scratch_table(tangled, partition_by=["block_no"]))))
+    kept = checkpoint(kept)
+
+    matched = as_of(points, kept, READING_TIME, ["last_reading_ms", "last_odometer_km"])
+    discarded = matched.where("last_reading_ms IS NULL OR last_reading_ms < reading_ms")
+    firsts = kept.groupBy("vehicle_id").agg(F.min("odometer_km").alias("first_km"))
+    repaired = "coalesce(last_odometer_km, first_km) AS repaired_km"
+    return join_summary(discarded, firsts, ["vehicle_id"]).selectExpr(*_POINT, repaired)
 
 
 def _stretches(points: DataFrame) -> DataFrame:
@@ -62,8 +78,26 @@ def _stretches(points: DataFrame) -> DataFrame:
     by_value = with_neighbours(points, _BY_VALUE, ["reading_ms"], before=1)
     by_value = by_value.withColumnRenamed("prev_reading_ms", "next_lower_ms")
     continues = F.expr("next_lower_ms = prev_reading_ms")
-    stretches = runs(by_value, READING_TIME, ["odometer_km", "next_lower_ms"], continues)
-    return stretches.select(*_POINT, "last_reading_ms", "last_odometer_km", "n_rows")
+    return runs(by_value, READING_TIME, ["odometer_km", "next_lower_ms"], continues).select(_STRETCH)
+
+
+def _with_pieces(stretches: DataFrame) -> DataFrame:
+    """Number the pieces. Any chain of one piece goes on with any chain of the next, so each can be solved alone."""
+    forwards = running(stretches, READING_TIME, {"highest": (F.max, F.col("last_odometer_km"))}, inclusive=False)
+    mirrored = checkpoint(forwards.withColumn("mirrored_ms", F.bitwise_not("reading_ms")))
+    backwards = checkpoint(running(mirrored, by_time("mirrored_ms"), {"lowest": (F.min, F.col("odometer_km"))}))
+    is_cut = F.expr("IF(highest <= lowest, 1, 0)")
+    return running(backwards, READING_TIME, {"piece_no": (F.sum, is_cut)}).select(*_STRETCH, "piece_no")
+
+
+def _keep_in_one_task(stretches: DataFrame) -> DataFrame:
+    def keep(*columns: np.ndarray) -> Iterable[tuple]:
+        _, values, _, _, weights = columns
+        kept = _longest_chain(values, weights)
+        return zip(*(column[kept].tolist() for column in columns))
+
+    schema = stretches.select(_STRETCH[1:]).schema.toDDL()
+    return apply_in_order(stretches, _PIECE, _STRETCH[1:], keep, schema).select(_STRETCH)
 
 
 def _measure_chains(stretches: DataFrame) -> list[DataFrame]:
@@ -75,41 +109,35 @@ def _measure_chains(stretches: DataFrame) -> list[DataFrame]:
         return block.assign(length=chain_lengths(values, weights, beyond))
 
     measured = []
-    later_chains = empty_table(stretches.sparkSession, "vehicle_id string, negated_km double, length bigint")
+    schema = "vehicle_id string, piece_no bigint, negated_km double, length bigint"
+    later_chains = empty_table(stretches.sparkSession, schema)
     for block_no in range(stretches.agg(F.max("block_no")).first()[0], -1, -1):
         block = stretches.where(F.col("block_no") == block_no).withColumn("negated_km", -F.col("odometer_km"))
-        starts = block.selectExpr("vehicle_id", "negated_km", "0L AS length").union(later_chains)
-        starts = starts.groupBy("vehicle_id", "negated_km").agg(F.max("length").alias("length"))
+        starts = block.selectExpr(*_PIECE, "negated_km", "0L AS length").union(later_chains)
+        starts = starts.groupBy(*_PIECE, "negated_km").agg(F.max("length").alias("length"))
         starts = scratch_table(running(starts, _HIGHEST_FIRST, {"above": (F.max, F.col("length"))}, inclusive=False))
-        block = block.join(starts, ["vehicle_id", "negated_km"])
+        block = block.join(starts, [*_PIECE, "negated_km"])
         block = block.selectExpr(*stretches.columns, "greatest(length, above) AS length")
-        measured.insert(0, scratch_table(block.groupBy("vehicle_id").applyInPandas(measure, block.schema)))
+        measured.insert(0, scratch_table(block.groupBy(*_PIECE).applyInPandas(measure, block.schema)))
         # A chain matters further only if no higher start gives one at least as long.
         unbeaten = starts.where("length > coalesce(above, 0)").select(later_chains.columns)
-        later_chains = unbeaten.union(measured[0].selectExpr("vehicle_id", "-odometer_km", "length"))
+        later_chains = unbeaten.union(measured[0].selectExpr(*_PIECE, "-odometer_km", "length"))
     return measured
 
 
 def _follow_chains(measured: list[DataFrame]) -> DataFrame:
-    """Walk the earliest longest chain through the blocks, and return the stretches that it leaves out."""
+    """Walk the earliest longest chain through the blocks, and return its stretches."""
 
     def follow(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("reading_ms")
         kept = earliest_chain(block["length"].to_numpy(), block["n_rows"].to_numpy(), block["wanted"].iloc[0])
-        repaired = block["last_odometer_km"].where(kept).ffill().fillna(block["repaired_km"])
-        return block.assign(kept=kept, wanted=block["wanted"] - (kept * block["n_rows"]).cumsum(), repaired_km=repaired)
-
-    progress = (
-        reduce(DataFrame.union, measured)
-        .groupBy("vehicle_id")
-        .agg(F.max("length").alias("wanted"), F.expr("max_by(odometer_km, (length, -reading_ms)) AS repaired_km"))
-    )
-    discarded = []
+        return block.assign(kept=kept, wanted=block["wanted"] - (kept * block["n_rows"]).cumsum())
+
+    progress = reduce(DataFrame.union, measured).groupBy(*_PIECE).agg(F.max("length").alias("wanted"))
+    kept = []
     for block in measured:
-        entered = block.join(progress, "vehicle_id").withColumn("kept", F.lit(False))
-        walked = scratch_table(entered.groupBy("vehicle_id").applyInPandas(follow, entered.schema))
-        discarded.append(walked.where("NOT kept"))
-        progress = walked.groupBy("vehicle_id").agg(
-            F.min("wanted").alias("wanted"), F.max("repaired_km").alias("repaired_km")
-        )
-    return reduce(DataFrame.union, discarded)
+        entered = block.join(progress, list(_PIECE)).withColumn("kept", F.lit(False))
+        walked = scratch_table(entered.groupBy(*_PIECE).applyInPandas(follow, entered.schema))
+        kept.append(walked.where("kept").select(_STRETCH))
+        progress = walked.groupBy(*_PIECE).agg(F.min("wanted").alias("wanted"))
+    return reduce(DataFrame.union, kept)
