@@ -39,6 +39,15 @@ def test_unreadable_payloads_have_no_readings(spark):
     assert [row.readings for row in decoded.collect()] == [None] * len(payloads)
 
 
+def test_anything_but_white_space_after_the_value_makes_a_payload_unreadable(spark):
+    # Corrupted payloads, made up for this test.
+    spoiled = [b"[{}]junk", b"[{}][{}]", b"{},{}]", b"{},{}", b"[{}]]", b"[{}],0]", b"{}}", b'[{"a":"]"}] 1']
+    sound = [b" [{}]\r\n", b'[{"vehicleId":"]","tags":[[1]]}]', b'{"vehicleId":"}"}', b'\t{"more":{}} ']
+    rows = frame(spark, [message(*numbered) for numbered in enumerate(spoiled + sound)])
+    counts = tuples(messages.decode_messages(rows).selectExpr("msg_offset", "array_size(readings)"))
+    assert [count for _, count in counts] == [None] * len(spoiled) + [1] * len(sound)
+
+
 def test_a_bad_field_or_null_element_spoils_nothing_else(spark):
     rows = [message(0, [None, reading("a", SOC, "1.5", 7), reading("b", SOC, 2, "8")]), message(1, reading("c", KM, 3))]
     assert tuples(messages.all_readings(frame(spark, rows)), "msg_offset", *messages.READING_COLUMNS) == [

@@ -23,6 +23,11 @@ def parse_readings(payload: Column) -> Column:
     return parse_json(payload, READINGS_TYPE)
 
 
+def encode_readings(readings: Column) -> Column:
+    """A payload that decodes to these readings. JSON has no infinity, so that is written as a huge exponent."""
+    return F.regexp_replace(F.to_json(readings), '"value":"(-?)Infinity"', '"value":$11E999').cast("binary")
+
+
 def with_codes(readings: Column, codes: Sequence[str]) -> Column:
     """The readings that have any of the codes, in list order and with repeats."""
     return F.filter(readings, lambda reading: reading["metricCode"].isin(*codes))

@@ -18,8 +18,23 @@ def utf8_text(data: Column) -> Column:
 
 
 def parse_json(data: Column, data_type: str) -> Column:
-    """The first JSON value in UTF-8 bytes, read as ``data_type``."""
-    return F.from_json(utf8_text(data), data_type, _STRICT_JSON)
+    """The JSON value in UTF-8 bytes, read as ``data_type``. It is null if anything but white space follows it."""
+    return F.from_json(F.when(_holds_at_most_one_value(data.cast("string")), utf8_text(data)), data_type, _STRICT_JSON)
+
+
+def _holds_at_most_one_value(text: Column) -> Column:
+    """Spark's parser stops after the first value. Nearly all payloads plainly end there, and need no second parse."""
+
+    def ends_at_the_first(opening: str, closing: str) -> Column:
+        before_closing = F.octet_length(F.substring_index(text, closing, 1))
+        return text.startswith(opening) & (before_closing >= F.octet_length(text) - 1)
+
+    def n_values_before(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    # A text that closes the surrounding array by itself would give the same count with either ending.
+    is_one_value = (n_values_before("]") == 1) & (n_values_before(",0]") == 2)
+    return ends_at_the_first("[", "]") | ends_at_the_first("{", "}") | is_one_value
 
 
 def json_number(number: Column) -> Column:

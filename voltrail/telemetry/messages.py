@@ -15,8 +15,9 @@ READING_COLUMNS = ("reading_pos", "vehicle_id", "metric_code", "reading_value",
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``msg_ms`` and the list of ``readings``, which is null if the payload is unreadable."""
-    return messages.withColumns({"msg_ms": F.unix_millis("msg_time"), "readings": parse_readings(F.col("msg_value"))})
+    """Add ``msg_ms`` and, unless they have it already, the list of ``readings``: null if the payload is unreadable."""
+    readings = F.col("readings") if "readings" in messages.columns else parse_readings(F.col("msg_value"))
+    return messages.withColumns({"msg_ms": F.unix_millis("msg_time"), "readings": readings})
 
 
 def require_readable(messages: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def all_readings(messages: DataFrame) -> DataFrame:
 def first_reading_by_codes(messages: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Each message's first reading with any of the codes, whatever its other fields hold."""
     decoded = decode_messages(messages).withColumn("_first", first_position(F.col("readings"), codes))
-    return explode_readings(decoded).where("reading_pos <=> _first").drop("_first")
+    first = explode_readings(decoded, F.slice("readings", F.col("_first") + 1, 1))
+    return first.withColumn("reading_pos", F.col("_first")).drop("_first")
 
 
 def readings_by_codes(messages: DataFrame, codes: Sequence[str]) -> DataFrame:
