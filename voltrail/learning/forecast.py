@@ -1,10 +1,15 @@
 """A day-ahead forecast of how many vehicles of each fleet are in use each hour."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.codes import ONLINE
-from voltrail.functions.clock import DAY, HOUR, floor_to, utc_date
+from voltrail.functions.clock import DAY, HOUR, floor_to, period_no, utc_date
+
+_BASELINE_DAYS = 6
+
+# A day counts fully if it has this share of the busiest day's activity.
+_OBSERVED_SHARE = 0.25
 
 
 def last_day_start(messages: DataFrame) -> int | None:
@@ -12,55 +17,67 @@ def last_day_start(messages: DataFrame) -> int | None:
     return messages.agg(floor_to(F.max(F.unix_millis("msg_time")), DAY)).first()[0]
 
 
-def hourly_activity(events: DataFrame, vehicles: DataFrame, day_ms: int | None, history_days: int = 6) -> DataFrame:
-    """Every fleet's ``actual`` vehicles in use for every hour of a day, the ``is_target``, and the days before."""
+def hourly_activity(events: DataFrame, vehicles: DataFrame, day_ms: int | None) -> DataFrame:
+    """Each fleet's ``actual`` vehicles in use in all hours of a target day, and in all earlier hours that have any.
+
+    ``days_back`` is 0 on the target day.
+    """
     day_start = F.lit(day_ms).cast("long")
     fleets = vehicles.where("fleet_id IS NOT NULL").select("vehicle_id", "fleet_id")
     in_use = (
         events.where(F.col("acc_status") == ONLINE)
         .select("vehicle_id", floor_to("msg_ms", HOUR).alias("hour_start_ms"))
-        .where(F.col("hour_start_ms") >= day_start - history_days * DAY)
         .distinct()
         .join(fleets, "vehicle_id")
-        .groupBy("fleet_id", "hour_start_ms")
-        .agg(F.count("*").alias("actual"))
     )
-    hours = F.sequence(day_start - history_days * DAY, day_start + (DAY - HOUR), F.lit(HOUR).cast("long"))
+    hours = F.sequence(day_start, day_start + (DAY - HOUR), F.lit(HOUR).cast("long"))
+    target = fleets.select("fleet_id").distinct().withColumn("hour_start_ms", F.explode(hours))
     return (
-        fleets.select("fleet_id")
-        .distinct()
-        .withColumn("hour_start_ms", F.explode(hours))
-        .join(in_use, ["fleet_id", "hour_start_ms"], "left")
-        .fillna({"actual": 0})
-        .withColumn("is_target", F.col("hour_start_ms") >= day_start)
+        in_use.unionByName(target, allowMissingColumns=True)
+        .groupBy("fleet_id", "hour_start_ms")
+        .agg(F.count("vehicle_id").alias("actual"))
+        .withColumn("days_back", period_no(day_start, DAY) - period_no("hour_start_ms", DAY))
         .withColumn("like_target", (F.weekday(utc_date("hour_start_ms")) < 5) == (F.weekday(utc_date(day_start)) < 5))
     )
 
 
-def forecast_activity(activity: DataFrame, like_day_weight: float = 8, pooled_weight: float = 200) -> DataFrame:
-    """The target day's hours with a ``forecast`` from the days before, and the fleet's mean as a ``baseline``.
+def forecast_activity(
+    activity: DataFrame, like_day_weight: float = 8, pooled_weight: float = 200, half_life_days: float = 28
+) -> DataFrame:
+    """The target day's hours with a ``forecast`` from all days before, and the mean of six of them as a ``baseline``.
 
-    The forecast is a daily level times an hourly shape. In the level, days of the target's kind, weekday or
-    weekend, count ``like_day_weight`` times. The shape is the fleet's own plus ``pooled_weight`` vehicle-hours
-    of the shape of all fleets together, which steadies small fleets.
+    The forecast is a daily level times an hourly shape. The level is a weighted mean of the days that have data: those
+    of the target's kind, weekday or weekend, count ``like_day_weight`` times, its own day of the week twice as much
+    again, and weights halve every ``half_life_days``. The shape is the fleet's own plus ``pooled_weight``
+    vehicle-hours of the shape of all fleets together, which steadies small fleets.
     """
-    hourly = (
-        activity.withColumn("past", F.expr("IF(is_target, NULL, actual)"))
-        .withColumn("weight", F.expr(f"CASE WHEN is_target THEN 0 WHEN like_target THEN {like_day_weight} ELSE 1 END"))
-        .withColumn("time_of_day", F.pmod("hour_start_ms", F.lit(DAY)))
-    )
-    pooled = hourly.groupBy("time_of_day").agg(F.sum("past").alias("pooled"))
-    pooled = pooled.select("time_of_day", F.try_divide("pooled", hourly.agg(F.sum("past")).scalar()).alias("share"))
-
-    # A fleet has 24 rows per day, and there are 24 pooled shares.
-    fleet, fleet_hour = Window.partitionBy("fleet_id"), Window.partitionBy("fleet_id", "time_of_day")
-    level = 24 * F.sum(F.col("past") * F.col("weight")).over(fleet) / F.sum("weight").over(fleet)
-    in_this_hour = F.sum("past").over(fleet_hour) + pooled_weight * F.col("share")
-    shape = in_this_hour / (F.sum("past").over(fleet) + pooled_weight)
+    hourly = activity.withColumn("time_of_day", F.pmod("hour_start_ms", F.lit(DAY)))
+    past = hourly.where("days_back > 0")
+    days = past.groupBy("days_back", "like_target").agg(F.sum("actual").alias("pooled"))
+    # A day that only a few stray messages reach was not observed, and must not pass for a quiet one.
+    coverage = F.least(F.col("pooled") / days.agg(F.max("pooled") * _OBSERVED_SHARE).scalar(), F.lit(1)) ** 2
+    likeness = F.expr(f"IF(like_target, {like_day_weight}, 1) * IF(days_back % 7 = 0, 2, 1)")
+    recency = 0.5 ** (F.col("days_back") / half_life_days)
+    days = days.select("days_back", (coverage * likeness * recency).alias("weight"))
+
+    totals = [
+        F.expr("sum(actual * weight) AS weighted"),
+        F.expr("sum(actual) AS in_all_hours"),
+        F.expr(f"sum(IF(days_back <= {_BASELINE_DAYS}, actual, 0)) / {24 * _BASELINE_DAYS} AS baseline"),
+    ]
+    fleets = past.join(days, "days_back").groupBy("fleet_id").agg(*totals)
+    own_hours = past.groupBy("fleet_id", "time_of_day").agg(F.sum("actual").alias("in_this_hour"))
+    pooled_hours = past.groupBy("time_of_day").agg(F.sum("actual").alias("pooled"))
+
+    level = F.try_divide("weighted", days.agg(F.sum("weight")).scalar())
+    pooled_share = F.col("pooled") / past.agg(F.sum("actual")).scalar()
+    shape = (F.zeroifnull("in_this_hour") + pooled_weight * pooled_share) / (F.col("in_all_hours") + pooled_weight)
     return (
-        hourly.join(F.broadcast(pooled), "time_of_day")
-        .withColumns({"forecast": F.zeroifnull(level * shape).cast("double"), "baseline": F.avg("past").over(fleet)})
-        .where("is_target")
+        hourly.where("days_back = 0")
+        .join(fleets, "fleet_id", "left")
+        .join(own_hours, ["fleet_id", "time_of_day"], "left")
+        .join(F.broadcast(pooled_hours), "time_of_day", "left")
+        .withColumns({"forecast": F.zeroifnull(level * shape), "baseline": F.zeroifnull("baseline")})
         .select("fleet_id", "hour_start_ms", "actual", "forecast", "baseline")
     )
 
