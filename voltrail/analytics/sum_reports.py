@@ -7,7 +7,7 @@ from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.functions.clock import DAY, HOUR, MINUTE, floor_to
 from voltrail.operators.ordering import running
 from voltrail.sources.schemas import ARRIVAL
-from voltrail.storage import checkpoint
+from voltrail.storage import checkpoint, scratch_table
 from voltrail.telemetry.messages import all_readings, content_digest
 from voltrail.telemetry.orderings import by_arrival
 from voltrail.telemetry.registry import with_catalog
@@ -60,8 +60,12 @@ def minute_sums_by_both_clocks(readings: DataFrame, max_skew_ms: int = DAY) -> D
 
 def resend_corrections(messages: DataFrame, codes: MetricCodes = DEFAULT_CODES) -> DataFrame:
     """For each minute sum that resends have inflated, the ``excess`` to subtract and the readings behind it."""
+    # Only a short hash of each message is shuffled to find the few that may have a copy.
+    hashed = messages.withColumn("hash", F.xxhash64("msg_key", F.unix_millis("msg_time"), "msg_value"))
+    repeated = scratch_table(hashed.groupBy("hash").count().where("count > 1"))
     resent = (
-        messages.groupBy(F.unix_millis("msg_time"), content_digest())
+        hashed.join(repeated, "hash", "left_semi")
+        .groupBy(F.unix_millis("msg_time"), content_digest())
         .agg(F.any_value(F.struct("msg_time", "msg_value")).alias("message"), F.expr("count(*) - 1 AS n_resends"))
         .where("n_resends > 0")
         .select("message.*", "n_resends")

@@ -40,29 +40,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def neighbour_counts(memberships: DataFrame) -> DataFrame:
     """``(node, n_neighbours)``: how many other nodes share a set with each, from ``(set_id, set_size, node)``.
 
-    Sets are not expanded into pairs. A node of one set needs only its size. For a node of several, the sets are
-    united as bitmaps, in which nodes with the same largest set sit side by side, 64 to a word.
-    ``memberships`` is read twice.
+    Sets are not expanded into pairs. A node counts its largest set by its size, and adds what its other sets hold
+    beyond that. Those are united as bitmaps, in which nodes with the same largest set sit side by side, 64 to a word,
+    and only once for all nodes that have the same sets. ``memberships`` is read more than once.
     """
-    # This window holds at most one set.
+    # Two independent hashes name a node's sets without gathering them. This window holds at most one set.
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")).alias(f"hash{seed}") for seed in range(2)))
     place = F.row_number().over(Window.partitionBy("largest.set_id").orderBy("node")) - 1
     nodes = scratch_table(
         memberships.groupBy("node")
-        .agg(F.max(F.struct("set_size", "set_id")).alias("largest"), F.count("*").alias("n_sets"))
+        .agg(F.max(F.struct("set_size", "set_id")).alias("largest"), signature.alias("signature"))
         .withColumn("place", place)
     )
-    placed = memberships.join(nodes, "node")
-    word = F.expr("struct(largest.set_id, place DIV 64) AS word")
-    bitmaps = placed.groupBy("set_id", word).agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS bits"))
-    in_several = (
-        placed.where("n_sets > 1")
+    word, bits = F.expr("struct(largest.set_id, place DIV 64) AS word"), F.expr("bit_or(shiftleft(1L, place % 64))")
+    bitmaps = memberships.join(nodes, "node").groupBy("set_id", word).agg(bits.alias("bits"))
+    delegates = nodes.groupBy("signature", F.col("largest.set_id").alias("largest_id")).agg(F.min("node").alias("node"))
+    beyond_the_largest = (
+        memberships.join(delegates, "node")
+        .where("set_id != largest_id")
         .join(bitmaps, "set_id")
-        .groupBy("node", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("n_members"))
-        .groupBy("node")
-        .agg((F.sum("n_members") - 1).alias("n_neighbours"))
+        .groupBy("signature", "largest_id", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .join(bitmaps.toDF("largest_id", "word", "counted"), ["largest_id", "word"], "left")
+        .groupBy("signature")
+        .agg(F.expr("sum(bit_count(bits & ~nvl(counted, 0))) AS n_more"))
     )
-    return in_several.union(nodes.where("n_sets = 1").selectExpr("node", "largest.set_size - 1"))
+    counted = nodes.join(beyond_the_largest.hint("rebalance"), "signature", "left")
+    return counted.selectExpr("node", "largest.set_size - 1 + nvl(n_more, 0) AS n_neighbours")
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
