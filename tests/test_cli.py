@@ -10,8 +10,11 @@ import pytest
 
 from tests.builders import GB, SOC, log_row, message, reading, tuples, write_tables
 from voltrail.cli import main
+from voltrail.functions.clock import DAY
 from voltrail.plans.catalog import all_queries
 from voltrail.sinks.outputs import FolderSink
+from voltrail.sources.schemas import VEHICLE_MESSAGES
+from voltrail.streaming.app import ALL_JOBS, REGISTRY_JOBS
 from voltrail.streaming.status import read_status_feed
 from voltrail.streaming.sums import read_sum_feed
 from voltrail.streaming.words import WORD_COUNT_RECORD_SCHEMA
@@ -47,6 +50,37 @@ def test_restored_statuses_are_not_announced_again(spark, tmp_path):
     assert not (tmp_path / "out/stat_minute").exists()
 
 
+def test_after_a_message_from_the_future_every_message_is_summed_or_set_aside(spark, tmp_path):
+    locations = ["--source", f"{tmp_path}/vehicle_messages.parquet", "--outputs", f"{tmp_path}/out"]
+    from_the_future = [message(0, [reading("a", SOC, 1)], 365 * DAY)]
+    on_time = [message(1, [reading("a", SOC, 2)]), message(0, [reading("b", SOC, 4)], partition=1)]
+    for batch in (from_the_future, on_time):
+        write_tables(tmp_path, {"vehicle_messages": batch})
+        main(["telemetry", *locations, "--restart-folder", f"{tmp_path}/restart", "--once", "--max-lateness", "1 day"])
+    assert tuples(read_sum_feed(spark, FolderSink(f"{tmp_path}/out/stat_minute")), "total") == [(1,), (4,)]
+    assert tuples(FolderSink(f"{tmp_path}/out/expired").read(spark, VEHICLE_MESSAGES), "msg_offset") == [(1,)]
+
+
+def test_all_jobs_can_share_one_decoding(spark, tmp_path):
+    batch = [message(0, [reading("a", GB, 1), reading("a", SOC, 10)]), message(1, None, DAY)]
+    write_tables(tmp_path, {"vehicle_messages": batch, "vehicles": [("a", 1)]})
+    locations = ["--source", f"{tmp_path}/vehicle_messages.parquet", "--outputs", f"{tmp_path}/out"]
+    jobs = [*ALL_JOBS, *REGISTRY_JOBS]
+    command = ["telemetry", *locations, "--restart-folder", f"{tmp_path}/restart", "--once", "--jobs", *jobs]
+    with pytest.raises(SystemExit, match="--vehicles is needed"):
+        main(command)
+    main([*command, "--vehicles", f"{tmp_path}/vehicles.parquet"])
+    assert not any(spark.read.parquet(f"{tmp_path}/out/{job}").isEmpty() for job in jobs)
+    readers = [path for path in tmp_path.glob("restart/*/progress/sources/0/0") if "vehicle_mes" in path.read_text()]
+    assert len(readers) == 1
+
+
+def test_a_batch_query_refuses_a_used_work_folder_before_it_starts(spark, tmp_path):
+    (tmp_path / "status_snapshots").mkdir()
+    with pytest.raises(SystemExit, match="does not resume"):
+        main(["query", "daily_status_snapshots", "--tables", "unread", "--work-dir", str(tmp_path)])
+
+
 def test_the_word_count_stops_cleanly_when_asked_to_terminate(spark, tmp_path):
     write_tables(tmp_path, {"text_lines": [log_row(0, msg_text="Go, go!")]})
     finished = threading.Event()

@@ -1,12 +1,19 @@
 """How queries execute: one decoding of the messages, no accidental cross join, and no task left with a busy key."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import SOC, message, reading, write_tables
 from voltrail.analytics import battery
+from voltrail.operators.graph import neighbour_counts
 from voltrail.operators.lookup import join_summary
 from voltrail.operators.ordering import running
 from voltrail.plans.catalog import all_queries
+from voltrail.sources.tables import stream_table
+from voltrail.streaming.ingest import start_resend_filter
+from voltrail.streaming.run import Run, await_jobs
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
 from voltrail.telemetry.status import status_changes
 
@@ -43,6 +50,41 @@ def test_messages_are_decoded_once_and_in_the_jvm(spark, awkward_dir, capsys, na
         assert unwanted not in plan
 
 
+def shuffled_rows(result, column: str | None = None) -> int:
+    """Run a query and count the rows that its shuffles move, or only those that have a certain column."""
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return count(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        counts = kind == "ShuffleExchangeExec" and (column is None or f"{column}:" in node.schema().catalogString())
+        below = sum(count(node.children().apply(index)) for index in range(node.children().size()))
+        return below + (node.longMetric("shuffleRecordsWritten").value() if counts else 0)
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
+def test_only_the_payloads_of_resends_are_shuffled(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    rows = [message(offset, [reading("a", SOC, offset % 4990)]) for offset in range(5000)]
+    data_dir = write_tables(tmp_path, {"vehicle_messages": rows})
+    assert 0 < shuffled_rows(all_queries()["resend_corrections"](spark, data_dir), "msg_value") <= 20
+
+    moved = []
+    sink = SimpleNamespace(write=lambda kept, _: moved.append(shuffled_rows(kept, "msg_value")))
+    await_jobs(start_resend_filter(stream_table(spark, data_dir, "vehicle_messages"), sink, Run(f"{tmp_path}/run")))
+    assert moved == [0]
+
+
+def test_the_work_for_two_overlapping_sets_grows_in_proportion(spark):
+    def work(size: int) -> int:
+        members = f"stack(2, 0, {size}, id, 1, {size}, id + {size // 2}) AS (set_id, set_size, node)"
+        return shuffled_rows(neighbour_counts(spark.range(size).selectExpr(members)))
+
+    assert work(8000) < 5 * work(2000)
+
+
 def largest_task_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

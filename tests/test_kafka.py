@@ -6,22 +6,29 @@ import uuid
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from tests.builders import GB, SOC, frame, reading, tuples
 from voltrail.sinks.outputs import FolderSink, KafkaSink, open_sink
 from voltrail.sources import kafka
 from voltrail.sources.kafka import Topic, from_kafka_records, to_kafka_records
-from voltrail.sources.schemas import VEHICLE_MESSAGES
-from voltrail.sources.streams import read_stream
-from voltrail.streaming.app import fan_out
+from voltrail.sources.schemas import TABLES, VEHICLE_MESSAGES
+from voltrail.sources.streams import read_log, read_stream
+from voltrail.streaming.app import fan_out, start_application, takeover_jobs
 from voltrail.streaming.run import Run, stop_jobs
+from voltrail.telemetry.sums import SUM_RECORD_SCHEMA
 
 RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
 def stand_in_connector(payloads: list[bytes], sent_folder) -> type[DataSource]:
-    """A data source that serves ``payloads`` as topic ``in``, and saves what it is sent under each topic's name."""
+    """A data source that serves ``payloads`` as topic ``in``, and keeps what other topics are sent for batch reads."""
 
     class Reader(SimpleDataSourceStreamReader):
         def initialOffset(self):
@@ -35,6 +42,15 @@ def stand_in_connector(payloads: list[bytes], sent_folder) -> type[DataSource]:
             time = datetime.fromtimestamp(61, timezone.utc)
             return iter([(None, payloads[n], "in", 0, n, time) for n in range(start["offset"], end["offset"])])
 
+    class StoredReader(DataSourceReader):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def read(self, partition):
+            paths = sorted(sent_folder.glob(f"{self.topic}.*"), key=lambda path: path.stat().st_mtime_ns)
+            records = [record for path in paths for record in pickle.loads(path.read_bytes())]
+            return iter([(*record, self.topic, 0, offset, datetime.now()) for offset, record in enumerate(records)])
+
     class Writer(DataSourceWriter):
         def __init__(self, topic):
             self.topic = topic
@@ -54,6 +70,9 @@ def stand_in_connector(payloads: list[bytes], sent_folder) -> type[DataSource]:
                 raise ValueError(f"Unexpected options: {dict(self.options)}")
             return Reader()
 
+        def reader(self, schema):
+            return StoredReader(self.options["subscribe"])
+
         def writer(self, schema, overwrite):
             return Writer(self.options["topic"])
 
@@ -80,6 +99,35 @@ def test_the_application_runs_from_topic_to_topics(spark, tmp_path, monkeypatch)
     assert sent("stat_minute") == [(b"a:BMS_SOC" + (60_000).to_bytes(8, "big"), b"4.5")]
 
 
+def test_a_deployment_is_taken_over_from_its_topic_with_binary_keys_intact(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(stand_in_connector([json.dumps([reading("a", SOC, 1.5)]).encode()], tmp_path))
+    monkeypatch.setattr(kafka, "FORMAT", "StandIn")
+    broker = "kafka://broker:9092"
+    keys = [f"{vehicle}:{SOC}".encode() + (60_000).to_bytes(8, "big") for vehicle in "ab"]
+    open_sink(f"{broker}/old_sums").write(frame(spark, [(key, b"10") for key in keys], SUM_RECORD_SCHEMA), 0)
+
+    jobs = takeover_jobs(spark, broker, status_log=None, sum_log=f"{broker}/old_sums")
+    messages = read_stream(spark, f"{broker}/in", VEHICLE_MESSAGES, batch_limit=100)
+    queries = start_application(messages, broker, Run(f"{tmp_path}/run", "100 milliseconds"), jobs)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        stop_jobs(*queries)
+
+    def held(topic: str) -> list[tuple]:
+        return tuples(read_log(spark, f"{broker}/{topic}", TABLES["sum_changelog"]), "msg_key", "msg_value")
+
+    assert held("stat_minute") == [(keys[0], b"11.5")]
+    assert held("sum_changelog") == [(keys[0], b"10.0"), (keys[0], b"11.5"), (keys[1], b"10.0")]
+
+
+def test_a_republished_message_keeps_its_record_time(spark):
+    sent = to_kafka_records(frame(spark, [("a", b"[]", 1234)], "msg_key string, msg_value binary, msg_ms bigint"))
+    received = sent.selectExpr("*", "'out' AS topic", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    assert tuples(from_kafka_records(received).selectExpr("unix_millis(msg_time)")) == [(1234,)]
+
+
 def test_locations_name_a_topic_or_a_folder():
     assert open_sink("kafka://one:9092,two:9092/out") == KafkaSink(Topic("one:9092,two:9092", "out"))
     assert open_sink("hdfs://cluster/out") == FolderSink("hdfs://cluster/out")

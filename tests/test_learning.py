@@ -126,7 +126,16 @@ def test_the_forecast_does_not_see_the_day_it_predicts(spark):
     forecasts = forecast.forecast_activity(forecast.hourly_activity(events, vehicles, 6 * DAY))
     rows = tuples(forecasts, "fleet_id", "hour_start_ms", "actual", "forecast")
     assert len(rows) == 48
-    assert [row for row in rows if any(row[2:])] == [(1, 6 * DAY + 8 * HOUR, 0, 1.0), (1, 6 * DAY + 20 * HOUR, 1, 0.0)]
+    busy = [(1, 6 * DAY + 8 * HOUR, 0, pytest.approx(1, abs=1e-12)), (1, 6 * DAY + 20 * HOUR, 1, 0.0)]
+    assert [row for row in rows if any(row[2:])] == busy
+
+
+def test_the_forecast_learns_from_days_that_the_baseline_has_forgotten(spark):
+    vehicles = frame(spark, [("a", 1)], "vehicle_id string, fleet_id bigint")
+    times = [3 * HOUR, *(day * DAY + 8 * HOUR for day in range(2, 8))]
+    events = frame(spark, [("a", 1, ms) for ms in times], "vehicle_id string, acc_status int, msg_ms bigint")
+    forecasts = forecast.forecast_activity(forecast.hourly_activity(events, vehicles, 8 * DAY)).where("forecast > 0")
+    assert tuples(forecasts, "hour_start_ms", "baseline") == [(8 * DAY + hour * HOUR, 6 / 144) for hour in (3, 8)]
 
 
 def test_planted_anomalies_get_the_highest_scores(spark, tmp_path):
@@ -166,6 +175,18 @@ def test_ranges_follow_each_vehicles_own_consumption_across_restarts(spark, tmp_
     ]
 
 
+def test_neither_a_late_resend_nor_a_wrong_time_disturbs_the_learned_distance(spark, tmp_path):
+    write_tables(tmp_path, {"vehicles": []})
+    legs = drive("a", 0, 1, 6)
+    from_the_future = (365 * DAY, legs[4][1])
+    batch = as_messages([*legs[:3], legs[0], legs[3], legs[1], from_the_future, *legs[5:]])
+    for part, learned_km in ((batch[:5], 3), (batch[5:], 6)):
+        data_dir = write_tables(tmp_path, {"vehicle_messages": part})
+        estimates = battery.remaining_range_estimates(spark, data_dir, f"{tmp_path}/work")
+        assert tuples(estimates, "learned_km") == [(learned_km,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/work/updates"), "learned_km", "soc_per_km") == [(3, 1), (6, 1)]
+
+
 def test_ranges_predict_the_distance_of_later_trips(spark, sample_data, tmp_path):
     data_dir = sample_data / "sf0.01"
     messages = read_table(spark, str(data_dir), "vehicle_messages")

@@ -16,7 +16,8 @@ QUERIES = all_queries()
 SQL = sql_definitions()
 STREAMED_LOGS = ("vehicle_messages", "text_lines")
 STREAMING = {
-    *("telemetry_app", "telemetry_source", "reading_ingest", "resend_filter", "latest_metric_table"),
+    *("telemetry_app", "deployment_takeover"),
+    *("telemetry_source", "reading_ingest", "resend_filter", "latest_metric_table"),
     *("status_change_feed", "status_snapshot", "status_feed_resume", "live_fleet_status_counts"),
     *("silence_alerts", "low_soc_alerts", "reporting_sessions", "departure_soc_match"),
     *("minute_sum_feed", "soc_minute_sum_feed", "plain_key_sum_feed", "sliding_metric_stats"),
@@ -24,6 +25,13 @@ STREAMING = {
     *("text_source", "word_count_feed", "trending_words", "tagged_payload_relay", "payload_length_relay"),
 }
 
+IN_ANY_ORDER = {
+    *("telemetry_source", "reading_ingest", "latest_metric_table", "live_fleet_status_counts"),
+    *("silence_alerts", "reporting_sessions", "minute_sum_feed", "soc_minute_sum_feed", "plain_key_sum_feed"),
+    *("sliding_metric_stats", "minute_sum_resume"),
+    *("text_source", "word_count_feed", "trending_words", "tagged_payload_relay", "payload_length_relay"),
+}
+
 
 def on_sample_tables(spark, name: str, sample_data: Path, scratch: Path) -> tuple[pa.Table, Path]:
     data_dir = sample_data / "sf0.001"
@@ -36,13 +44,19 @@ def on_awkward_tables(spark, name: str, sample_data: Path, scratch: Path) -> tup
 
 
 def across_restarts(spark, name: str, sample_data: Path, scratch: Path) -> tuple[pa.Table, Path]:
-    """Deliver the awkward logs in three parts. The job stops after each, and crashes after the second."""
+    """Deliver the awkward logs in three batches, with a stop after the first and a crash after the second.
+
+    A job that accepts any order gets its rows shuffled, and has to cut the first two batches from one backlog.
+    """
     tables, work_dir = awkward_tables(), scratch / "work"
+    if name in IN_ANY_ORDER:
+        tables = {table: random.Random(0).sample(rows, len(rows)) for table, rows in tables.items()}
     write_tables(scratch, {table: rows for table, rows in tables.items() if table not in STREAMED_LOGS})
     for part, (start, end) in enumerate([(0, 0.3), (0.3, 0.8), (0.8, 1)]):
         cuts = {log: slice(int(start * len(tables[log])), int(end * len(tables[log]))) for log in STREAMED_LOGS}
         write_tables(scratch, {log: tables[log][cut][::-1] for log, cut in cuts.items()})
-        result = QUERIES[name](spark, str(scratch), str(work_dir))
+        if part > 0 or name not in IN_ANY_ORDER:
+            result = QUERIES[name](spark, str(scratch), str(work_dir))
         if part == 1:
             forget_commits(work_dir, batch_id=1)
     return result.toArrow(), scratch
@@ -65,7 +79,8 @@ CASES += [(name, across_restarts if name in STREAMING else on_awkward_tables) fo
 def results(request, spark, sample_data, tmp_path_factory):
     """The selected cases, run side by side: on inputs this small, one query leaves most cores idle."""
     items = [item for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr("voltrail.sources.tables._BATCH_BYTES_PER_CORE", 1)
         yield {
             (name, scenario): pool.submit(scenario, spark, name, sample_data, tmp_path_factory.mktemp(name))
             for name, scenario in ((item.callspec.params["name"], item.callspec.params["scenario"]) for item in items)

@@ -1,8 +1,10 @@
 """Outputs and state tables under replays, interrupted writes and long runs."""
 
 import random
+from unittest.mock import Mock
 
 from tests.builders import frame, tuples
+from voltrail.sinks import keyed_table
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink
 from voltrail.streaming.lookback import same_keys
@@ -55,3 +57,16 @@ def test_a_long_run_merges_its_parts_and_removes_only_its_own(spark, tmp_path):
     assert len(list(tmp_path.rglob("_SUCCESS"))) == len(parts)
     assert {"0_0", "0_7", "8_15", "16_23", "25_25"} <= parts
     assert not parts & {f"{batch_id}_{batch_id}" for batch_id in range(1, 8)}
+    (left_behind,) = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).obsolete_parts()
+    assert "/batches=0_0/" in left_behind
+
+
+def test_a_job_lists_its_table_only_when_it_starts(spark, tmp_path, monkeypatch):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).upsert(frame(spark, [("a", 5)], SCHEMA), 0)
+    listings = Mock(wraps=keyed_table.complete_parts)
+    monkeypatch.setattr(keyed_table, "complete_parts", listings)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], order=["v"])
+    for batch_id in (1, 2):
+        table.upsert(frame(spark, [("a", batch_id), ("b", batch_id)], SCHEMA), batch_id)
+        assert tuples(table.read(before=batch_id + 1)) == [("a", 5), ("b", batch_id)]
+    assert listings.call_count == 1

@@ -1,5 +1,6 @@
 """What the streaming jobs show between batches: revisions, side outputs, crashes and live reads."""
 
+import os
 import threading
 import time
 
@@ -11,13 +12,16 @@ from voltrail.functions.clock import DAY, MINUTE
 from voltrail.plans import battery, messages, status, sums
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink
+from voltrail.sources import tables
 from voltrail.sources.schemas import TEXT_LINES, VEHICLE_MESSAGES
 from voltrail.sources.streams import read_stream
 from voltrail.sources.tables import stream_table
 from voltrail.streaming.app import fan_out
+from voltrail.streaming.departures import DEPARTURE_SCHEMA
 from voltrail.streaming.relay import write_through
 from voltrail.streaming.run import Run, await_jobs
-from voltrail.streaming.status import read_status_feed, start_status_feed, status_table
+from voltrail.streaming.silence import SILENCE_UPDATE_SCHEMA
+from voltrail.streaming.status import FLEET_COUNTS_SCHEMA, read_status_feed, start_status_feed, status_snapshot
 from voltrail.streaming.sums import read_sum_feed, start_minute_sum_feed
 from voltrail.telemetry.sums import SUM_RECORD_SCHEMA
 
@@ -32,6 +36,12 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def updates(spark, tmp_path):
+    """All records that a query has published as updates, in any batch."""
+    return lambda schema: FolderSink(f"{tmp_path}/work/updates").read(spark, schema)
+
+
 def report(offset, vehicle, code, value, minute=0.0, partition=0):
     return message(offset, [reading(vehicle, code, value, offset)], minute * MINUTE, partition)
 
@@ -72,7 +82,7 @@ def test_the_snapshot_answers_while_the_job_runs(spark, tmp_path):
         for offset in (1, 2):
             write_tables(tmp_path, {"vehicle_messages": [report(offset, "a", GB, 1)]})
             query.processAllAvailable()
-            assert tuples(status_table(spark, run).read()) == [("a", 1, offset)]
+            assert tuples(status_snapshot(spark, run)) == [("a", 1, offset)]
         assert query.isActive
     finally:
         query.stop()
@@ -91,6 +101,46 @@ def test_a_crash_between_publishing_and_saving_state_doubles_nothing(deliver, mo
     assert tuples(changes, "msg_offset", "acc_status") == [(0, 1), (1, 2), (3, 1)]
 
 
+def test_an_output_folder_refuses_a_job_with_another_restart_folder(spark, deliver, tmp_path):
+    deliver(status.status_change_feed, report(0, "a", GB, 1))
+    other_dir = write_tables(tmp_path / "other", {"vehicle_messages": [report(0, "b", GB, 1)]})
+    stream, output = stream_table(spark, other_dir, "vehicle_messages"), FolderSink(f"{tmp_path}/work/changes")
+    with pytest.raises(StreamingQueryException, match="another restart folder"):
+        await_jobs(start_status_feed(stream, output, Run(f"{tmp_path}/other/run")))
+    assert tuples(deliver(status.status_change_feed, report(1, "c", GB, 1)), "vehicle_id") == [("a",), ("c",)]
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (status.status_snapshot, [("a", 1, 10)]),
+        (messages.latest_metric_table, [("a", SOC, 70, 10, 1, 0), ("a", GB, 1, 10, 1, 0)]),
+        (sums.plain_key_sum_feed, [(f"a:{SOC}", MINUTE, 70)]),
+    ],
+)
+def test_latest_values_go_by_arrival_when_partitions_are_delivered_out_of_turn(deliver, query, expected):
+    deliver(query, message(0, [reading("a", GB, 1, 10), reading("a", SOC, 70, 10)], MINUTE, partition=1))
+    assert tuples(deliver(query, message(5, [reading("a", GB, 2, 20), reading("a", SOC, 30, 20)]))) == expected
+
+
+def test_fleet_counts_are_published_only_for_the_fleets_that_changed(spark, tmp_path, updates, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
+    write_tables(tmp_path, {"vehicles": [("a", 1), ("b", 1), ("c", 2)]})
+    batches = [
+        [report(0, "a", GB, 1, partition=1)],
+        [report(1, "a", GB, 1, partition=1), report(1, "unlisted", GB, 2)],
+        [report(2, "a", GB, 2), report(3, "c", GB, 1)],
+        [report(4, "c", GB, 2)],
+    ]
+    for number, batch in enumerate(batches, start=1):
+        write_tables(tmp_path, {"vehicle_messages": batch})
+        os.utime(tmp_path / f"vehicle_messages.parquet/part-{number}.parquet", (0, time.time() - 100 + number))
+    counts = status.live_fleet_status_counts(spark, str(tmp_path), f"{tmp_path}/work")
+    assert tuples(counts) == [(None, 0, 1, 0), (1, 1, 0, 1), (2, 0, 1, 0)]
+    published = [(None, 0, 1, 0), (1, 1, 0, 1), (2, 0, 0, 1), (2, 0, 1, 0), (2, 1, 0, 0)]
+    assert tuples(updates(FLEET_COUNTS_SCHEMA)) == published
+
+
 def test_one_failing_job_stops_the_others(spark, tmp_path):
     def failing_job(stream, sink, run, codes):
         return run.publish(stream.selectExpr("string(raise_error('no luck')) AS failure"), sink)
@@ -131,11 +181,13 @@ def test_a_relay_continues_from_its_stored_copy_while_both_run(spark, tmp_path):
     assert tuples(output.read(spark, TEXT_LINES), "msg_text") == [("one",), ("two",)]
 
 
-def test_a_silence_alert_is_raised_closed_and_withdrawn(deliver):
+def test_a_silence_alert_is_raised_closed_and_withdrawn(deliver, updates):
     assert tuples(deliver(status.silence_alerts, report(0, "a", GB, 1), message(1, None, 10 * MINUTE))) == []
     assert tuples(deliver(status.silence_alerts, message(2, None, 10 * MINUTE + 1))) == [("a", 0, None)]
     assert tuples(deliver(status.silence_alerts, report(3, "a", GB, 2, minute=18))) == [("a", 0, 18 * MINUTE)]
     assert tuples(deliver(status.silence_alerts, report(4, "a", GB, 1, minute=10))) == []
+    published = tuples(updates(SILENCE_UPDATE_SCHEMA), "resumed_ms", "withdrawn")
+    assert published == [(None, False), (18 * MINUTE, False), (18 * MINUTE, True)]
 
 
 def test_a_late_message_joins_two_sessions(deliver):
@@ -145,12 +197,14 @@ def test_a_late_message_joins_two_sessions(deliver):
     assert tuples(joined) == [("a", 4 * MINUTE, 14 * MINUTE, 3, 3)]
 
 
-def test_a_departure_is_delivered_at_once_and_matched_later(deliver):
+def test_a_departure_is_delivered_at_once_and_matched_later(deliver, updates):
     columns = ("msg_offset", "n_readings", "lowest_soc", "highest_soc")
     first = deliver(battery.departure_soc_match, report(0, "a", GB, 1), report(1, "b", SOC, 70, minute=65))
     assert tuples(first, *columns) == [(0, 0, None, None)]
     later = deliver(battery.departure_soc_match, report(2, "a", SOC, 40, minute=5), report(3, "b", GB, 1, minute=60))
     assert tuples(later, *columns) == [(0, 1, 40, 40), (3, 1, 70, 70)]
+    deliver(battery.departure_soc_match, report(4, "b", SOC, 1, minute=59), report(5, "b", SOC, 1, minute=66))
+    assert tuples(updates(DEPARTURE_SCHEMA), "msg_offset", "n_readings") == [(0, 0), (0, 1), (3, 1)]
 
 
 def test_a_low_battery_alerts_again_only_after_recovering(deliver):
@@ -160,12 +214,13 @@ def test_a_low_battery_alerts_again_only_after_recovering(deliver):
     assert tuples(alerts, "msg_offset", "soc") == [(1, 19.9), (7, 19)]
 
 
-def test_expiry_goes_by_the_clock_of_the_own_partition(spark, deliver, tmp_path):
+def test_expiry_goes_by_the_clock_of_the_own_partition(spark, deliver, updates, tmp_path):
     deliver(sums.minute_sums_with_retention, report(0, "a", SOC, 1), message(1, None, DAY + MINUTE))
     late = [report(2, "a", SOC, 10), report(3, "a", SOC, 20, minute=1), report(0, "a", SOC, 100, partition=1)]
     assert tuples(deliver(sums.minute_sums_with_retention, *late)) == [("a", SOC, 0, 101, 2), ("a", SOC, MINUTE, 20, 1)]
     expired = FolderSink(f"{tmp_path}/work/expired").read(spark, VEHICLE_MESSAGES)
     assert tuples(expired, "msg_offset", "msg_value") == [(2, late[0]["msg_value"])]
+    assert tuples(updates(SUM_RECORD_SCHEMA), "msg_value") == [(b"1.0",), (b"101.0",), (b"20.0",)]
 
 
 def test_ingest_splits_by_day_and_keeps_the_bytes_of_unreadable_messages(spark, deliver, tmp_path):

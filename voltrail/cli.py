@@ -10,20 +10,32 @@ from contextlib import contextmanager
 from dataclasses import fields
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.codes import STATUS_TOPIC, MetricCodes
+from voltrail.codes import STATUS_TOPIC, SUMS_TOPIC, MetricCodes
 from voltrail.plans.catalog import all_queries
 from voltrail.session import build_session
+from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import open_sink
 from voltrail.sources.schemas import TABLES, TEXT_LINES, VEHICLE_MESSAGES
 from voltrail.sources.streams import read_stream
-from voltrail.streaming.app import ALL_JOBS, DEFAULT_JOBS, fan_out
+from voltrail.streaming.app import (
+    ALL_JOBS,
+    DEFAULT_JOBS,
+    REGISTRY_JOBS,
+    Job,
+    fan_out,
+    output_location,
+    shares_decoding,
+    start_application,
+    takeover_jobs,
+)
+from voltrail.streaming.retention import start_retained_sums
 from voltrail.streaming.run import Run, await_jobs
-from voltrail.streaming.status import start_status_feed, status_table
+from voltrail.streaming.status import status_snapshot, status_table
 from voltrail.streaming.words import start_word_count_feed
 from voltrail.telemetry.messages import require_readable
-from voltrail.telemetry.status import stored_statuses
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,15 +51,35 @@ def _telemetry(args: argparse.Namespace) -> None:
     messages = read_stream(spark, args.source, VEHICLE_MESSAGES, args.batch_limit)
     if args.strict:
         messages = require_readable(messages)
-    if args.max_lateness:
-        messages = messages.withWatermark("msg_time", args.max_lateness)
     codes = MetricCodes(**{field.name: getattr(args, field.name) for field in fields(MetricCodes)})
-    jobs = {name: ALL_JOBS[name] for name in args.jobs}
-    if args.restore_statuses:
-        changelog = spark.read.schema(TABLES["status_changelog"]).parquet(args.restore_statuses)
-        jobs[STATUS_TOPIC] = partial(start_status_feed, restored=stored_statuses(changelog))
+    jobs, run = _jobs(spark, args), _run(args)
+    decode_once = shares_decoding(spark, run)
+    if decode_once is None:
+        decode_once = len(jobs) > 1 and args.max_lateness is None
+    elif decode_once and args.max_lateness is not None:
+        raise SystemExit("This run began without --max-lateness and keeps no raw messages. Use a new restart folder.")
+    start = start_application if decode_once else fan_out
     with _stop_on_signal() as stop:
-        await_jobs(*fan_out(messages, args.outputs, _run(args), jobs, codes), stop=stop)
+        await_jobs(*start(messages, args.outputs, run, jobs, codes), stop=stop)
+
+
+def _jobs(spark: SparkSession, args: argparse.Namespace) -> dict[str, Job]:
+    available = {**ALL_JOBS, **takeover_jobs(spark, args.outputs, args.restore_statuses, args.restore_sums)}
+    if args.max_lateness is not None:
+        expired = open_sink(output_location(args.outputs, "expired"))
+        available[SUMS_TOPIC] = partial(start_retained_sums, expired_sink=expired, retention_ms=args.max_lateness)
+    if args.vehicles:
+        vehicles = spark.read.schema(TABLES["vehicles"]).parquet(args.vehicles)
+        available |= {name: partial(job, vehicles=vehicles) for name, job in REGISTRY_JOBS.items()}
+    if lacking := [name for name in args.jobs if name not in available]:
+        raise SystemExit(f"--vehicles is needed for {' and '.join(lacking)}.")
+    return {name: available[name] for name in args.jobs}
+
+
+def _milliseconds(duration: str) -> int:
+    if duration.strip().isdigit():
+        raise argparse.ArgumentTypeError("give a unit, as in '90 minutes'")
+    return pd.Timedelta(duration) // pd.Timedelta(milliseconds=1)
 
 
 def _word_count(args: argparse.Namespace) -> None:
@@ -59,17 +91,26 @@ def _word_count(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """List every vehicle's current status from the telemetry application's state, whether or not it is running."""
-    statuses = status_table(build_session("voltrail snapshot"), Run(args.restart_folder).of(STATUS_TOPIC))
-    if statuses.last_batch() is None:
+    spark, run = build_session("voltrail snapshot"), Run(args.restart_folder).of(STATUS_TOPIC)
+    if status_table(spark, run).last_batch() is None:
         raise SystemExit(f"The status job has stored nothing in {args.restart_folder} yet.")
-    _deliver(statuses.read(), args.output)
+    _deliver(status_snapshot(spark, run), args.output)
+
+
+def _obsolete_state(args: argparse.Namespace) -> None:
+    """List the folders of a state table that earlier runs have left behind and that are safe to delete."""
+    for folder in KeyedTable(build_session("voltrail state"), args.table, schema="", keys=[]).obsolete_parts():
+        print(folder)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     query = all_queries()[args.name]
     options = {"work_dir": args.work_dir} if "work_dir" in inspect.signature(query).parameters else {}
-    _deliver(query(build_session(f"voltrail {args.name}"), args.tables, **options), args.output)
+    try:
+        _deliver(query(build_session(f"voltrail {args.name}"), args.tables, **options), args.output)
+    except FileExistsError as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def _list_queries(args: argparse.Namespace) -> None:
@@ -125,14 +166,21 @@ def _parser() -> argparse.ArgumentParser:
     telemetry.add_argument(
         "--jobs",
         nargs="+",
-        choices=ALL_JOBS,
+        choices=[*ALL_JOBS, *REGISTRY_JOBS],
         default=list(DEFAULT_JOBS),
         metavar="JOB",
         help=f"any of %(choices)s (default: {' '.join(DEFAULT_JOBS)})",
     )
     telemetry.add_argument("--strict", action="store_true", help="fail on an unreadable message instead of skipping it")
-    telemetry.add_argument("--max-lateness", help="such as '1 day': forget older windows and ignore readings for them")
-    telemetry.add_argument("--restore-statuses", metavar="LOG", help="Parquet log of the statuses to begin with")
+    telemetry.add_argument("--vehicles", help=f"Parquet registry, for the jobs {' and '.join(REGISTRY_JOBS)}")
+    telemetry.add_argument("--restore-statuses", metavar="LOG", help="topic or folder with the statuses to begin with")
+    sums = telemetry.add_mutually_exclusive_group()
+    sums.add_argument("--restore-sums", metavar="LOG", help="topic or folder with the minute sums to begin with")
+    sums.add_argument(
+        "--max-lateness",
+        type=_milliseconds,
+        help="such as '1 day': messages further behind their partition go to the output 'expired', not into the sums",
+    )
     for field in fields(MetricCodes):
         flag = f"--{field.name.replace('_', '-')}"
         telemetry.add_argument(flag, default=field.default, metavar="CODE", help="default: %(default)s")
@@ -145,7 +193,10 @@ def _parser() -> argparse.ArgumentParser:
     query = add_command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--tables", required=True, help="folder that holds the input tables")
-    query.add_argument("--work-dir", help="folder for the query's own tables and progress; reuse it to resume")
+    query.add_argument("--work-dir", help="folder for the query's own tables and progress; streaming ones resume it")
+
+    obsolete = add_command("obsolete-state", _obsolete_state)
+    obsolete.add_argument("table", help="a table inside a restart folder, such as state/ONLINE_OFFLINE/statuses")
 
     add_command("list", _list_queries)
     return parser

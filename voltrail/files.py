@@ -22,6 +22,12 @@ def single_file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(resolved).getLen() if system.isFile(resolved) else None
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and any folders above it."""
+    system, resolved = _resolve(spark, path)
+    system.createNewFile(resolved)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for folders that the caller has itself created in this run."""
     system, resolved = _resolve(spark, path)

@@ -2,14 +2,19 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write something also take a
 ``work_dir``, by default a new folder under ``spark.checkpoint.dir``. Those that stream stop when they have
-caught up; calling one again with the same ``work_dir`` processes only the files added since.
+caught up; calling one again with the same ``work_dir`` processes only the files added since. Of the others, only
+those that say so can be run again in the same folder.
 """
 
 from pyspark.sql import SparkSession
 
+from voltrail.files import matching_paths
 from voltrail.storage import new_folder
 
 
-def workspace(spark: SparkSession, work_dir: str | None) -> str:
-    """The folder for a query's outputs and progress."""
+def workspace(spark: SparkSession, work_dir: str | None, *new_tables: str) -> str:
+    """The folder for a query's outputs and progress. It must not hold any of the ``new_tables`` yet."""
+    for name in new_tables:
+        if work_dir and matching_paths(spark, work_dir, name):
+            raise FileExistsError(f"{work_dir}/{name} exists, and this query does not resume. Use a new work folder.")
     return work_dir or new_folder(spark, "query")

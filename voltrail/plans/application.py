@@ -1,23 +1,28 @@
 """The main application as a query."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltrail.codes import STATUS_TOPIC, SUMS_TOPIC
+from voltrail.functions.wire import series_name, window_key
 from voltrail.plans import workspace
 from voltrail.sinks.outputs import FolderSink
-from voltrail.sources.schemas import ARRIVAL
+from voltrail.sources.schemas import ARRIVAL, TABLES
+from voltrail.sources.streams import read_log
 from voltrail.sources.tables import stream_table
-from voltrail.streaming.app import fan_out
+from voltrail.streaming.app import start_application, takeover_jobs
 from voltrail.streaming.run import Run, await_jobs
 from voltrail.streaming.status import read_status_feed
 from voltrail.streaming.sums import read_sum_feed
+from voltrail.telemetry.status import stored_statuses
+from voltrail.telemetry.sums import SERIES, stored_sums
 
 
 def telemetry_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Feed the telemetry stream to the status job and the minute-sum job, and list what both have published."""
     folder = workspace(spark, work_dir)
     outputs = f"{folder}/outputs"
-    await_jobs(*fan_out(stream_table(spark, data_dir, "vehicle_messages"), outputs, Run(f"{folder}/restart")))
+    await_jobs(*start_application(stream_table(spark, data_dir, "vehicle_messages"), outputs, Run(f"{folder}/restart")))
     changes = read_status_feed(spark, FolderSink(f"{outputs}/{STATUS_TOPIC}")).selectExpr(
         f"'{STATUS_TOPIC}' AS topic",
         "vehicle_id AS record_key",
@@ -29,3 +34,19 @@ def telemetry_app(spark: SparkSession, data_dir: str, work_dir: str | None = Non
         f"'{SUMS_TOPIC}' AS topic", "name AS record_key", "window_start_ms AS time_ms", "total AS amount"
     )
     return changes.unionByName(sums, allowMissingColumns=True)
+
+
+def deployment_takeover(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the application from another deployment's two logs, and list the state that the continued logs end with."""
+    folder = workspace(spark, work_dir)
+    outputs, logs = f"{folder}/outputs", ("status_changelog", "sum_changelog")
+    jobs = takeover_jobs(spark, outputs, *(f"{data_dir}/{log}.parquet" for log in logs))
+    messages = stream_table(spark, data_dir, "vehicle_messages")
+    await_jobs(*start_application(messages, outputs, Run(f"{folder}/restart"), jobs))
+
+    status_log, sum_log = (read_log(spark, f"{outputs}/{log}", TABLES[log]) for log in logs)
+    statuses = stored_statuses(status_log).selectExpr(
+        "'status' AS store_name", "hex(vehicle_id) AS key_hex", "double(acc_status) AS amount", "reading_ms AS time_ms"
+    )
+    key = window_key(series_name(*SERIES), F.col("window_start_ms"))
+    return statuses.union(stored_sums(sum_log).select(F.lit("sum"), F.hex(key), "total", "window_start_ms"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.analytics import battery, curves
 from voltrail.plans import workspace
 from voltrail.sinks.outputs import FolderSink
+from voltrail.sources.schemas import ARRIVAL
 from voltrail.sources.tables import read_table, stream_table
 from voltrail.streaming import departures, low_charge, ranges
 from voltrail.streaming.run import Run, await_jobs
@@ -71,16 +72,18 @@ def low_soc_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def departure_soc_match(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Match from the stream each departure with the charge readings of the next five minutes."""
-    run = Run(workspace(spark, work_dir))
-    await_jobs(departures.start_departure_match(stream_table(spark, data_dir, "vehicle_messages"), run))
-    return departures.departure_table(spark, run).read()
+    folder = workspace(spark, work_dir)
+    output = FolderSink(f"{folder}/updates")
+    await_jobs(departures.start_departure_match(stream_table(spark, data_dir, "vehicle_messages"), output, Run(folder)))
+    return output.read(spark, departures.DEPARTURE_SCHEMA, last_per=ARRIVAL)
 
 
 def remaining_range_estimates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn each vehicle's consumption from the stream, and estimate how far its latest charge will take it."""
     run = Run(workspace(spark, work_dir))
-    await_jobs(ranges.start_range_tracking(stream_table(spark, data_dir, "vehicle_messages"), run))
-    return ranges.range_estimates(ranges.driving_table(spark, run).read(), read_table(spark, data_dir, "vehicles"))
+    messages, vehicles = stream_table(spark, data_dir, "vehicle_messages"), read_table(spark, data_dir, "vehicles")
+    await_jobs(ranges.start_range_tracking(messages, FolderSink(f"{run.folder}/updates"), run, vehicles=vehicles))
+    return ranges.range_estimates(ranges.driving_table(spark, run).read(), vehicles)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

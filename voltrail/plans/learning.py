@@ -17,42 +17,47 @@ WEAR_HELD_OUT_FROM = date(2024, 3, 25)
 
 def consumption_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and store, for each vehicle model, the charge that a kilometre costs."""
+    folder = workspace(spark, work_dir, "consumption")
     points = gauge_points(_messages(spark, data_dir), "soc", "odometer_km")
     fitted = consumption.fit_consumption(consumption.consumption_samples(points), _vehicles(spark, data_dir))
-    return write_table(fitted, f"{workspace(spark, work_dir)}/consumption")
+    return write_table(fitted, f"{folder}/consumption")
 
 
 def battery_wear_classifier(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, held_out_from: date = WEAR_HELD_OUT_FROM
 ) -> DataFrame:
     """Learn from workshop findings which batteries are worn, and score every registered vehicle."""
+    folder = workspace(spark, work_dir, "model", "quality")
     points = gauge_points(_messages(spark, data_dir), "soc", "odometer_km", "temperature")
     features = wear.wear_features(points, _vehicles(spark, data_dir))
     labels = wear.wear_labels(read_table(spark, data_dir, "battery_checks"), held_out_from)
-    return wear.classify_wear(features, labels, workspace(spark, work_dir))
+    return wear.classify_wear(features, labels, folder)
 
 
 def usage_clusters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cluster vehicles by the times of day at which they are in use, and store the centres."""
+    folder = workspace(spark, work_dir, "centres")
     profiles = usage.usage_profiles(status_events(_messages(spark, data_dir)))
-    return usage.cluster_usage(profiles, f"{workspace(spark, work_dir)}/centres")
+    return usage.cluster_usage(profiles, f"{folder}/centres")
 
 
 def fleet_activity_forecast(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Forecast each fleet's hourly use on the last day from the days before, and store its ``errors``."""
+    folder = workspace(spark, work_dir, "errors")
     messages = _messages(spark, data_dir)
     last_day = forecast.last_day_start(messages)
     activity = forecast.hourly_activity(status_events(messages), _vehicles(spark, data_dir), last_day)
     forecasts = checkpoint(forecast.forecast_activity(checkpoint(activity)))
-    write_table(forecast.forecast_errors(forecasts), f"{workspace(spark, work_dir)}/errors")
+    write_table(forecast.forecast_errors(forecasts), f"{folder}/errors")
     return forecasts.drop("baseline")
 
 
 def vehicle_day_anomaly_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn and store what a normal day looks like for each model, and score every vehicle's days against it."""
+    folder = workspace(spark, work_dir, "norms")
     days = anomalies.vehicle_days(vehicle_signals(_messages(spark, data_dir)))
     days = checkpoint(days.join(_vehicles(spark, data_dir).select("vehicle_id", "model_name"), "vehicle_id", "left"))
-    norms = write_table(anomalies.learn_norms(days), f"{workspace(spark, work_dir)}/norms")
+    norms = write_table(anomalies.learn_norms(days), f"{folder}/norms")
     return anomalies.score_days(days, norms)
 
 

@@ -12,9 +12,10 @@ from voltrail.sinks.outputs import FolderSink
 from voltrail.sources.schemas import ARRIVAL, VEHICLE_MESSAGES
 from voltrail.sources.tables import read_table, stream_table
 from voltrail.storage import write_table
-from voltrail.streaming import ingest
+from voltrail.streaming import ingest, rekey
 from voltrail.streaming.run import Run, await_jobs
 from voltrail.telemetry import messages as telemetry
+from voltrail.telemetry.recovery import repair_cut_payloads
 
 _ENVELOPE = (*ARRIVAL, "msg_key", "unix_millis(msg_time) AS msg_ms")
 _PAYLOAD_BYTES = "bigint(octet_length(msg_value)) AS payload_bytes"
@@ -24,7 +25,7 @@ def telemetry_source(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Archive the telemetry stream unchanged, and list the archived messages with their sizes."""
     folder = workspace(spark, work_dir)
     archive = FolderSink(f"{folder}/messages")
-    await_jobs(Run(folder).publish(stream_table(spark, data_dir, "vehicle_messages"), archive))
+    await_jobs(Run(folder).publish(stream_table(spark, data_dir, "vehicle_messages", any_order=True), archive))
     return archive.read(spark, VEHICLE_MESSAGES).selectExpr(*_ENVELOPE, "topic", _PAYLOAD_BYTES)
 
 
@@ -65,12 +66,39 @@ def reading_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def message_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sort the stored messages into a clean and a quarantine folder in one write, and list the faulty ones."""
+    folder = workspace(spark, work_dir, "messages")
     judged = judge_messages(read_table(spark, data_dir, "vehicle_messages"))
     sorted_messages = judged.withColumn("verdict", F.expr("IF(reason IS NULL, 'clean', 'quarantine')"))
-    stored = write_table(sorted_messages, f"{workspace(spark, work_dir)}/messages", partition_by=["verdict"])
+    stored = write_table(sorted_messages, f"{folder}/messages", partition_by=["verdict"])
     return stored.where("verdict = 'quarantine'").selectExpr(*ARRIVAL, "reason", "n_incomplete", _PAYLOAD_BYTES)
 
 
+def cut_payload_recovery(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Sort the unreadable messages into a repaired and a quarantine folder, and list the readings that were saved."""
+    folder = workspace(spark, work_dir, "messages")
+    unreadable = repair_cut_payloads(read_table(spark, data_dir, "vehicle_messages"))
+    sorted_messages = unreadable.withColumn("verdict", F.expr("IF(repaired, 'repaired', 'quarantine')"))
+    stored = write_table(sorted_messages.drop("repaired"), f"{folder}/messages", partition_by=["verdict"])
+    return telemetry.all_readings(stored.where("verdict = 'repaired'")).select(*ARRIVAL, *telemetry.READING_COLUMNS)
+
+
+def vehicle_rekey_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Republish the stream with one vehicle per message and each vehicle in one of 16 partitions."""
+    folder = workspace(spark, work_dir)
+    output, rejects = FolderSink(f"{folder}/messages"), FolderSink(f"{folder}/rejects")
+    await_jobs(rekey.start_rekey_feed(stream_table(spark, data_dir, "vehicle_messages"), output, rejects, Run(folder)))
+    return output.read(spark, rekey.REKEYED_SCHEMA).selectExpr(
+        "source_partition AS msg_partition",
+        "source_offset AS msg_offset",
+        "msg_key AS vehicle_id",
+        "unix_millis(msg_time) AS msg_ms",
+        "seq_no",
+        "msg_partition AS out_partition",
+        "n_readings",
+        "string(msg_value) AS record_value",
+    )
+
+
 def resend_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the messages into a folder without their resends, and list those that were kept."""
     folder = workspace(spark, work_dir)
@@ -82,5 +110,5 @@ def resend_filter(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def latest_metric_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain from the stream every vehicle's latest value of every metric."""
     run = Run(workspace(spark, work_dir))
-    await_jobs(ingest.start_latest_metrics(stream_table(spark, data_dir, "vehicle_messages"), run))
+    await_jobs(ingest.start_latest_metrics(stream_table(spark, data_dir, "vehicle_messages", any_order=True), run))
     return ingest.latest_metric_table(spark, run).read()

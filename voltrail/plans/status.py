@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.analytics import availability
 from voltrail.plans import workspace
+from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.sources.tables import read_table, stream_table
@@ -12,7 +13,7 @@ from voltrail.streaming import sessions, silence
 from voltrail.streaming import status as feeds
 from voltrail.streaming.run import Run, await_jobs
 from voltrail.telemetry import status as telemetry
-from voltrail.telemetry.status import STATUS_COLUMNS
+from voltrail.telemetry.status import STATUS_COLUMNS, STATUS_SCHEMA
 
 
 def valid_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def status_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Let the status job catch up, and list every vehicle's current status from the job's state."""
     run = Run(workspace(spark, work_dir))
     _run_status_feed(spark, data_dir, run)
-    return feeds.status_table(spark, run).read()
+    return feeds.status_snapshot(spark, run)
 
 
 def status_feed_resume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def status_feed_resume(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def status_table_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the stored messages into a status table begun from the write log, and tell each vehicle's outcome."""
-    table = feeds.status_table(spark, Run(workspace(spark, work_dir)))
+    table = KeyedTable(spark, f"{workspace(spark, work_dir)}/statuses", STATUS_SCHEMA, ["vehicle_id"])
     table.initialize(telemetry.stored_statuses(read_table(spark, data_dir, "status_changelog")))
     return availability.merge_statuses(table, _events(spark, data_dir))
 
@@ -81,9 +82,10 @@ def fleet_online_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_status_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the status list of all vehicles as of the end of each day, one folder per day."""
+    folder = workspace(spark, work_dir, "status_snapshots")
     messages = read_table(spark, data_dir, "vehicle_messages")
     snapshots = availability.daily_status_snapshots(telemetry.status_events(messages), messages)
-    return write_table(snapshots, f"{workspace(spark, work_dir)}/status_snapshots", partition_by=["snapshot_date"])
+    return write_table(snapshots, f"{folder}/status_snapshots", partition_by=["snapshot_date"])
 
 
 def status_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,23 +105,25 @@ def status_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_fleet_status_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count from the stream each fleet's vehicles that are online, offline or not heard from."""
-    run = Run(workspace(spark, work_dir))
-    messages = stream_table(spark, data_dir, "vehicle_messages")
-    await_jobs(feeds.start_fleet_counts(messages, read_table(spark, data_dir, "vehicles"), run))
-    return feeds.fleet_counts_table(spark, run).read()
+    folder = workspace(spark, work_dir)
+    output, vehicles = FolderSink(f"{folder}/updates"), read_table(spark, data_dir, "vehicles")
+    await_jobs(feeds.start_fleet_counts(_backlog(spark, data_dir), output, Run(folder), vehicles=vehicles))
+    published = output.read(spark, feeds.FLEET_COUNTS_SCHEMA, last_per=["fleet_id"])
+    return published.where("n_online + n_offline + n_unknown > 0")
 
 
 def silence_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert from the stream on online vehicles that send no status for over ten minutes."""
-    run = Run(workspace(spark, work_dir))
-    await_jobs(silence.start_silence_alerts(stream_table(spark, data_dir, "vehicle_messages"), run))
-    return silence.silence_alert_table(spark, run).read()
+    folder = workspace(spark, work_dir)
+    output = FolderSink(f"{folder}/updates")
+    await_jobs(silence.start_silence_alerts(_backlog(spark, data_dir), output, Run(folder)))
+    return silence.read_silence_alerts(spark, output)
 
 
 def reporting_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group the stream into each vehicle's sessions of continuous reporting."""
     run = Run(workspace(spark, work_dir))
-    await_jobs(sessions.start_reporting_sessions(stream_table(spark, data_dir, "vehicle_messages"), run))
+    await_jobs(sessions.start_reporting_sessions(_backlog(spark, data_dir), run))
     return sessions.session_table(spark, run).read()
 
 
@@ -127,6 +131,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.status_events(read_table(spark, data_dir, "vehicle_messages"))
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "vehicle_messages", any_order=True)
+
+
 def _run_status_feed(spark: SparkSession, data_dir: str, run: Run, restored: DataFrame | None = None) -> DataFrame:
     output = FolderSink(f"{run.folder}/changes")
     messages = stream_table(spark, data_dir, "vehicle_messages")

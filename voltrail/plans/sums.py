@@ -1,5 +1,7 @@
 """Queries on sums of charge and mileage readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def minute_sum_resume(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Take over an earlier run's published totals, so that late messages revise its minutes."""
     run = Run(workspace(spark, work_dir))
     restored = telemetry.stored_sums(read_table(spark, data_dir, "sum_changelog"))
-    await_jobs(feeds.start_resumed_sums(stream_table(spark, data_dir, "vehicle_messages"), restored, run))
+    _run_feed(partial(feeds.start_resumed_sums, restored=restored), spark, data_dir, run.folder)
     return feeds.resumed_sums_table(spark, run).read()
 
 
@@ -88,13 +90,14 @@ def minute_sums_with_retention(spark: SparkSession, data_dir: str, work_dir: str
     """Keep minute sums open to late messages for one day, and set later ones aside in ``expired``."""
     run = Run(workspace(spark, work_dir))
     messages = stream_table(spark, data_dir, "vehicle_messages")
-    await_jobs(retention.start_retained_sums(messages, FolderSink(f"{run.folder}/expired"), run))
+    updates, expired = FolderSink(f"{run.folder}/updates"), FolderSink(f"{run.folder}/expired")
+    await_jobs(retention.start_retained_sums(messages, updates, run, expired_sink=expired))
     return retention.retained_sums_table(spark, run).read()
 
 
 def sum_changelog_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compact a log of sum updates into a typed table of ``sums``, with malformed keys in ``quarantine``."""
-    folder = workspace(spark, work_dir)
+    folder = workspace(spark, work_dir, "quarantine", "sums")
     changelog = read_table(spark, data_dir, "sum_changelog")
     write_table(telemetry.malformed_updates(changelog), f"{folder}/quarantine")
     return write_table(telemetry.stored_sums(changelog), f"{folder}/sums")
@@ -124,9 +127,9 @@ def resend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_minute_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a wide table of charge, speed, mileage and temperature per vehicle and minute, split by day."""
+    path = f"{workspace(spark, work_dir, 'minute_metrics')}/minute_metrics"
     readings = all_readings(read_table(spark, data_dir, "vehicle_messages"))
     wide = sum_reports.vehicle_minute_metrics(readings, read_table(spark, data_dir, "metric_codes"))
-    path = f"{workspace(spark, work_dir)}/minute_metrics"
     return write_table(wide.withColumn("day", utc_date("minute_ms")), path, partition_by=["day"]).drop("day")
 
 
@@ -134,8 +137,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.summed_readings(read_table(spark, data_dir, "vehicle_messages"))
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "vehicle_messages", any_order=True)
+
+
 def _run_feed(job: Job, spark: SparkSession, data_dir: str, work_dir: str | None) -> FolderSink:
     folder = workspace(spark, work_dir)
     output = FolderSink(f"{folder}/updates")
-    await_jobs(job(stream_table(spark, data_dir, "vehicle_messages"), output, Run(folder), DEFAULT_CODES))
+    await_jobs(job(_backlog(spark, data_dir), output, Run(folder), DEFAULT_CODES))
     return output

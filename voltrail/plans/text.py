@@ -16,7 +16,7 @@ def text_source(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Archive the text stream from its earliest line, and list the archived lines."""
     folder = workspace(spark, work_dir)
     archive = FolderSink(f"{folder}/lines")
-    await_jobs(Run(folder).publish(stream_table(spark, data_dir, "text_lines"), archive))
+    await_jobs(Run(folder).publish(_backlog(spark, data_dir), archive))
     archived = archive.read(spark, TEXT_LINES)
     return archived.selectExpr(*ARRIVAL, "msg_key", "unix_millis(msg_time) AS msg_ms", "msg_text")
 
@@ -35,7 +35,7 @@ def word_count_feed(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Publish running word counts from the stream, and list the last count of each word."""
     folder = workspace(spark, work_dir)
     output = FolderSink(f"{folder}/counts")
-    await_jobs(words.start_word_count_feed(stream_table(spark, data_dir, "text_lines"), output, Run(folder)))
+    await_jobs(words.start_word_count_feed(_backlog(spark, data_dir), output, Run(folder)))
     published = output.read(spark, words.WORD_COUNT_RECORD_SCHEMA, last_per=["msg_key"])
     return published.selectExpr("msg_key AS word", "bigint(msg_value) AS n")
 
@@ -48,14 +48,14 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_words(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep hourly word counts from the stream, and rank each hour's ten fastest growing words."""
     run = Run(workspace(spark, work_dir))
-    await_jobs(words.start_hourly_word_counts(stream_table(spark, data_dir, "text_lines"), run))
+    await_jobs(words.start_hourly_word_counts(_backlog(spark, data_dir), run))
     return text.trending_words(words.hourly_word_table(spark, run).read())
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the words that make up a thousandth of the stream, with state that does not grow with the vocabulary."""
     run = Run(workspace(spark, work_dir))
-    await_jobs(words.start_word_summaries(stream_table(spark, data_dir, "text_lines"), run))
+    await_jobs(words.start_word_summaries(_backlog(spark, data_dir), run))
     return words.frequent_words(words.word_summary_table(spark, run).read())
 
 
@@ -66,16 +66,20 @@ def long_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_payload_relay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tag the stream's long lines with their length, store that stream, and continue from the stored copy."""
-    tagged = text.tag_payloads(text.long_payloads(stream_table(spark, data_dir, "text_lines")))
+    tagged = text.tag_payloads(text.long_payloads(_backlog(spark, data_dir)))
     return _relay(tagged, workspace(spark, work_dir)).selectExpr(*ARRIVAL, "msg_text AS tagged")
 
 
 def payload_length_relay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace each line of the stream by its length, store that stream, and continue from the stored copy."""
-    lengths = text.payload_lengths(stream_table(spark, data_dir, "text_lines"))
+    lengths = text.payload_lengths(_backlog(spark, data_dir))
     return _relay(lengths, workspace(spark, work_dir)).selectExpr(*ARRIVAL, "msg_key", "msg_text AS length_text")
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "text_lines", any_order=True)
+
+
 def _relay(lines: DataFrame, folder: str) -> DataFrame:
     run, output = Run(f"{folder}/restart"), FolderSink(f"{folder}/lines")
     storing, stored = write_through(lines, f"{folder}/intermediate", run.of("store"))

@@ -14,7 +14,7 @@ from voltrail.storage import empty_table
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
-_INITIAL_BATCH = -1
+INITIAL_BATCH = -1
 
 # Every 8th batch is merged with the 7 before it, every 64th with the 63 before it, and so on.
 _MERGE_FACTOR = 8
@@ -30,18 +30,20 @@ class _Part(NamedTuple):
 
 
 class KeyedTable:
-    """A table with one row per key, in which the newest batch wins.
+    """A table with one row per key: the highest by the columns ``order``, if any, and then from the newest batch.
 
     A batch writes only its own rows, and reads the table as it was before that batch. So a batch that is
     replayed after a stop sees what it saw the first time and changes nothing. One job writes a table; anyone
     may read it meanwhile. Merged parts are sorted by key, so a time should come first among the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
+        self._order = list(order)
+        self._listed: list[_Part] = []
         self._written: list[_Part] = []
 
     def read(self, before: float = math.inf, narrow: KeyFilter | None = None) -> DataFrame:
@@ -56,7 +58,7 @@ class KeyedTable:
         if narrow:
             rows = narrow(rows).select(rows.columns)
         if len(parts) > 1:
-            rows = last_per_key(rows, self._keys, ["_batch"])
+            rows = last_per_key(rows, self._keys, [*self._order, "_batch"])
         return rows.where("NOT _removed").drop("_batch", "_removed")
 
     def last_batch(self) -> int | None:
@@ -66,13 +68,13 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that has been written to is left as it is."""
         if self.last_batch() is None:
-            self.upsert(rows, _INITIAL_BATCH)
+            self.upsert(rows, INITIAL_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, one per key. Keys in ``replacing`` that ``rows`` lacks are deleted."""
         changes = rows.select(*StructType.fromDDL(self._schema).names, F.lit(False).alias("_removed"))
         if replacing is not None:
-            deletions = replacing.select(*self._keys, F.lit(True).alias("_removed"))
+            deletions = replacing.select(*self._keys, *self._order, F.lit(True).alias("_removed"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch_id).cast("long"))
 
@@ -82,7 +84,7 @@ class KeyedTable:
             changes = changes.unionByName(self._scan(merged))
         if merged or replacing is not None:
             ranked = changes.withColumn("_kept", ~F.col("_removed"))
-            newest = last_per_key(ranked, self._keys, ["_batch", "_kept"])
+            newest = last_per_key(ranked, self._keys, [*self._order, "_batch", "_kept"])
             changes = newest.drop("_kept").sortWithinPartitions(self._keys)
         if merged == earlier:
             # No older part is left in which a deleted key could still stand.
@@ -91,16 +93,30 @@ class KeyedTable:
         first_batch = min((part.first_batch for part in merged), default=batch_id)
         if folder := write_part(changes, self._path, f"batches={first_batch}_{batch_id}"):
             self._written.append(_Part(first_batch, batch_id, folder))
-        self._remove_own_merged_parts(before=batch_id - _GRACE_BATCHES)
+            self._listed = [*self._listed, self._written[-1]]
+        for part in self._merged(self._written, batch_id):
+            remove_own_part(self._spark, part.folder)
+            self._written.remove(part)
+            self._listed = [other for other in self._listed if other.last_batch != part.last_batch]
+
+    def obsolete_parts(self) -> list[str]:
+        """The folders that were merged long enough ago for no job or reader to need them.
+
+        A job removes only those that it has written since it started, so earlier ones are left to their owner.
+        """
+        last_batch = self.last_batch()
+        return [] if last_batch is None else [part.folder for part in self._merged(self._listed, last_batch)]
 
     def _parts(self, before: float) -> list[_Part]:
         """The fewest parts that cover all batches before the given one, newest first."""
-        parts = [
-            _Part(*map(int, name.removeprefix("batches=").split("_")), folder)
-            for name, folder in complete_parts(self._spark, self._path).items()
-        ]
+        # Complete batches never change, so a job lists the folder when it starts and then knows what it adds.
+        if not any(part.last_batch >= before - 1 for part in self._listed):
+            self._listed = [
+                _Part(*map(int, name.removeprefix("batches=").split("_")), folder)
+                for name, folder in complete_parts(self._spark, self._path).items()
+            ]
         cover = []
-        for part in sorted(parts, key=lambda part: -part.last_batch):
+        for part in sorted(self._listed, key=lambda part: -part.last_batch):
             if part.last_batch < before:
                 cover.append(part)
                 before = part.first_batch
@@ -110,13 +126,11 @@ class KeyedTable:
         reader = self._spark.read.schema(f"{self._schema}, _removed boolean, _batch bigint")
         return reader.parquet(*(part.folder for part in parts))
 
-    def _remove_own_merged_parts(self, before: int) -> None:
-        old = [part for part in self._written if part.last_batch < before]
-        cover = self._parts(before) if old else []
-        for part in old:
-            if any(other.first_batch <= part.first_batch and part.last_batch < other.last_batch for other in cover):
-                remove_own_part(self._spark, part.folder)
-                self._written.remove(part)
+    def _merged(self, parts: Sequence[_Part], batch_id: int) -> list[_Part]:
+        """Those of the parts that another had replaced a grace period before this batch."""
+        old = [part for part in parts if part.last_batch < batch_id - _GRACE_BATCHES]
+        cover = self._parts(batch_id - _GRACE_BATCHES) if old else []
+        return [part for part in old if any(other.first_batch <= part.last_batch < other.last_batch for other in cover)]
 
 
 def _merge_span(batch_id: int) -> int:

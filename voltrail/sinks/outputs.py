@@ -4,12 +4,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from voltrail.files import create_marker, matching_paths
 from voltrail.operators.ranking import last_per_key
 from voltrail.sinks.parts import complete_parts, write_part
 from voltrail.sources.kafka import Topic
-from voltrail.storage import empty_table
+from voltrail.storage import cached, empty_table
+
+# Spark keeps a streaming job's id in its restart folder, and sets this property while the job handles a batch.
+_JOB_ID_PROPERTY = "sql.streaming.queryId"
+_OWNER = "_written-by-"
+
+# An offset in a folder's log is made of the batch, a lane and a record's number in its lane, with these many bits.
+_LANE_BITS, _RECORD_BITS = 10, 26
+_LOG_PARTITIONS = 16
 
 
 class Sink(Protocol):
@@ -21,13 +31,15 @@ class Sink(Protocol):
 class FolderSink:
     """A Parquet folder with one part per micro-batch. Every record appears exactly once.
 
-    Batches are recognised by their number, so a job with a new restart folder needs a new output folder too.
+    Batches are recognised by their number, so the folder belongs to the first job that writes to it. A job with
+    another restart folder is refused, since its batches would be taken for replays.
     """
 
     path: str
     partition_by: Sequence[str] = ()
 
     def write(self, records: DataFrame, batch_id: int) -> None:
+        self._claim(records.sparkSession)
         write_part(records, self.path, f"batch_id={batch_id}", self.partition_by)
 
     def read(self, spark: SparkSession, schema: str, last_per: Sequence[str] = ()) -> DataFrame:
@@ -41,6 +53,16 @@ class FolderSink:
             records = last_per_key(records, last_per, ["batch_id"])
         return records.drop("batch_id", "attempt")
 
+    def _claim(self, spark: SparkSession) -> None:
+        job_id = spark.sparkContext.getLocalProperty(_JOB_ID_PROPERTY)
+        if job_id is None:
+            return
+        owners = {marker.rpartition(_OWNER)[2] for marker in matching_paths(spark, self.path, f"{_OWNER}*")}
+        if owners - {job_id}:
+            raise FileExistsError(f"{self.path} belongs to a job with another restart folder. Use a new output folder.")
+        if not owners:
+            create_marker(spark, f"{self.path}/{_OWNER}{job_id}")
+
 
 @dataclass(frozen=True)
 class KafkaSink:
@@ -52,7 +74,39 @@ class KafkaSink:
         self.topic.send(records)
 
 
+@dataclass(frozen=True)
+class FolderLog:
+    """A folder that, like a topic, gives records a time, a partition by their key and offsets that rise by batch."""
+
+    folder: FolderSink
+
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        lane = F.pmod(F.xxhash64("msg_key"), F.lit(1 << _LANE_BITS))
+        number = F.row_number().over(Window.partitionBy(lane).orderBy("msg_key"))
+        offset = F.shiftleft(lane + ((batch_id + 1) << _LANE_BITS), _RECORD_BITS) + number
+        envelope = [offset.alias("msg_offset"), (lane % _LOG_PARTITIONS).cast("int").alias("msg_partition")]
+        self.folder.write(records.select(*envelope, F.now().alias("msg_time"), "msg_key", "msg_value"), batch_id)
+
+
+@dataclass(frozen=True)
+class Tee:
+    """Several sinks that get the same records, which are computed once."""
+
+    sinks: Sequence[Sink]
+
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        with cached(records):
+            for sink in self.sinks:
+                sink.write(records, batch_id)
+
+
 def open_sink(location: str) -> Sink:
     """The sink for a folder or for ``kafka://host:port/topic``."""
     topic = Topic.parse(location)
     return KafkaSink(topic) if topic else FolderSink(location)
+
+
+def open_log(location: str) -> Sink:
+    """Like :func:`open_sink`, for one record per key and batch that is to be read back in order of arrival."""
+    sink = open_sink(location)
+    return FolderLog(sink) if isinstance(sink, FolderSink) else sink

@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BinaryType, StructType
 
 from voltrail.sources.schemas import ARRIVAL
 
 FORMAT = "kafka"
 _SCHEME = "kafka://"
+_BATCH_RECORDS_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
@@ -26,12 +29,20 @@ class Topic:
             raise ValueError(f"Expected {_SCHEME}host:port/topic, not {location!r}.")
         return cls(servers, name)
 
-    def read_stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, schema: str, batch_limit: int | None = None) -> DataFrame:
         """Subscribe from the earliest record; a restarted job continues from its checkpoint instead."""
+        limit = batch_limit or spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
+        return self._load(spark.readStream.option("maxOffsetsPerTrigger", limit), schema)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All records that the topic holds."""
+        return self._load(spark.read, schema)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, schema: str) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        if batch_limit is not None:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
-        return from_kafka_records(spark.readStream.format(FORMAT).options(**options).load())
+        records = reader.format(FORMAT).options(**options, includeHeaders=True).load()
+        wanted = StructType.fromDDL(schema)
+        return from_kafka_records(records, binary_keys=wanted["msg_key"].dataType == BinaryType()).select(wanted.names)
 
     def send(self, records: DataFrame) -> None:
         """Publish a batch of records."""
@@ -39,13 +50,17 @@ class Topic:
         to_kafka_records(records).write.format(FORMAT).mode("append").options(**options).save()
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's records under the column names of a log, with the payload both as bytes and as text."""
+def from_kafka_records(records: DataFrame, binary_keys: bool = False) -> DataFrame:
+    """The connector's records under the column names of a log, with the payload both as bytes and as text.
+
+    The connector cannot set a record's time, so a republished message brings its own in the header ``msg_ms``.
+    """
+    header = "get(filter(headers, h -> h.key = 'msg_ms'), 0).value" if "headers" in records.columns else "NULL"
     return records.selectExpr(
         "offset AS msg_offset",
         "partition AS msg_partition",
-        "timestamp AS msg_time",
-        "make_valid_utf8(CAST(key AS string)) AS msg_key",
+        f"nvl(timestamp_micros(try_multiply(try_cast(string({header}) AS bigint), 1000)), timestamp) AS msg_time",
+        "key AS msg_key" if binary_keys else "make_valid_utf8(CAST(key AS string)) AS msg_key",
         "value AS msg_value",
         "make_valid_utf8(CAST(value AS string)) AS msg_text",
         "topic",
@@ -55,12 +70,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(records: DataFrame) -> DataFrame:
     """Records as the connector writes them. Columns besides the key and the value travel as text headers.
 
-    Rows that are not records yet are keyed by their vehicle, with all their columns as a JSON value.
+    Rows that are not records yet are keyed by their vehicle or fleet, with all their columns as a JSON value.
     """
     if "msg_value" not in records.columns:
         arrival = [name for name in ARRIVAL if name in records.columns]
         value = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        records = records.select(F.col("vehicle_id").alias("msg_key"), value.alias("msg_value"), *arrival)
+        key = F.col("vehicle_id" if "vehicle_id" in records.columns else "fleet_id").cast("string")
+        records = records.select(key.alias("msg_key"), value.alias("msg_value"), *arrival)
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in records.columns

@@ -1,9 +1,10 @@
-"""Live logs: a Kafka topic, or a folder that receives Parquet files."""
+"""Logs, live or stored: a Kafka topic, or a folder that receives Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from voltrail.files import escape_glob, single_file_size
+from voltrail.sinks.outputs import FolderSink
+from voltrail.sinks.parts import complete_parts
 from voltrail.sources.kafka import Topic
 
 
@@ -13,14 +14,24 @@ def read_stream(
     """Stream a log from its start.
 
     ``batch_limit`` bounds a micro-batch, in records for a topic and in files for a folder; ``batch_bytes`` bounds
-    a folder's by size instead. Without a bound, all that is waiting forms one batch, so the files of a stored log
-    may be cut in any way. With one, files are taken oldest first, and jobs that go by arrival need them in that order.
+    a folder's by size instead. A topic's default follows the size of the cluster. Of a folder, all that is waiting
+    forms one batch by default, so the files of a stored log may be cut in any way. With a bound, files are taken
+    oldest first, and jobs that go by arrival need them in that order.
     """
     if topic := Topic.parse(location):
-        return topic.read_stream(spark, batch_limit).select(StructType.fromDDL(schema).names)
+        return topic.read_stream(spark, schema, batch_limit)
     limits = {"maxFilesPerTrigger": batch_limit, "maxBytesPerTrigger": batch_bytes}
     reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
     if single_file_size(spark, location) is not None:
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         location = f"{escape_glob(location[:-1])}[{location[-1]}]"
-    return reader.schema(schema).parquet(location)
+    return reader.schema(schema).parquet(location).drop("batch_id", "attempt")
+
+
+def read_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """All that a log holds now: a topic, a Parquet table, or the complete batches of a job's output folder."""
+    if topic := Topic.parse(location):
+        return topic.read(spark, schema)
+    if complete_parts(spark, location):
+        return FolderSink(location).read(spark, schema)
+    return spark.read.schema(schema).parquet(location)

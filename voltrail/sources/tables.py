@@ -26,10 +26,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, any_order: bool
     A job that accepts rows in ``any_order`` gets a large backlog in batches sized to the cluster.
     """
     path = f"{data_dir}/{name}.parquet"
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE if any_order else None
+    batch_bytes = backlog_batch_bytes(spark) if any_order else None
     return _spread_small_file(read_stream(spark, path, TABLES[name], batch_bytes=batch_bytes), name, path)
 
 
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files make a micro-batch that keeps the cluster busy."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def _spread_small_file(rows: DataFrame, name: str, path: str) -> DataFrame:
     """Share out a file too small for the scan to split across the cores. Larger tables are not shuffled."""
     if name not in _SPREAD_BY:

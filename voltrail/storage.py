@@ -64,6 +64,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but computed at once. Knowing their size, Spark broadcasts the rows if they are few."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
     """Write a Parquet table and return what it then holds.
 

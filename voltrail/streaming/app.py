@@ -1,21 +1,33 @@
 """The main application: one telemetry stream feeding several jobs."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, STATUS_TOPIC, SUMS_TOPIC, MetricCodes
-from voltrail.sinks.outputs import Sink, open_sink
+from voltrail.files import matching_paths
+from voltrail.functions.readings import parse_readings, with_codes
+from voltrail.sinks.outputs import Sink, open_log, open_sink
+from voltrail.sources.schemas import ARRIVAL, TABLES
+from voltrail.sources.streams import read_log, read_stream
+from voltrail.streaming.departures import start_departure_match
 from voltrail.streaming.low_charge import start_low_soc_alerts
-from voltrail.streaming.run import Run, stop_jobs
-from voltrail.streaming.status import start_status_feed
+from voltrail.streaming.ranges import start_range_tracking
+from voltrail.streaming.run import Run, await_jobs, stop_jobs
+from voltrail.streaming.silence import start_silence_alerts
+from voltrail.streaming.status import start_fleet_counts, start_status_feed
 from voltrail.streaming.sums import (
     start_minute_sum_feed,
     start_plain_key_sum_feed,
+    start_resumed_sums,
     start_sliding_stats,
     start_soc_sum_feed,
 )
+from voltrail.telemetry.status import stored_statuses
+from voltrail.telemetry.sums import stored_sums
 
 Job = Callable[[DataFrame, Sink, Run, MetricCodes], StreamingQuery]
 
@@ -27,7 +39,66 @@ ALL_JOBS: Mapping[str, Job] = {
     "stat_latest": start_plain_key_sum_feed,
     "stat_sliding": start_sliding_stats,
     "low_soc": start_low_soc_alerts,
+    "silence": start_silence_alerts,
+    "departures": start_departure_match,
 }
+# These become jobs when they are given the registry as ``vehicles``.
+REGISTRY_JOBS = {"fleet_counts": start_fleet_counts, "ranges": start_range_tracking}
+
+_DECODER = "decoder"
+
+
+def start_application(
+    messages: DataFrame,
+    outputs: str,
+    run: Run,
+    jobs: Mapping[str, Job] = DEFAULT_JOBS,
+    codes: MetricCodes = DEFAULT_CODES,
+) -> list[StreamingQuery]:
+    """Like :func:`fan_out`, but the source is read and parsed only once, for jobs that need no raw payloads.
+
+    A further job stores each message's time and its status, charge and mileage readings in the restart folder, and
+    the others continue from there. In a run that stops when caught up, that job finishes first.
+    """
+    spark, stored = messages.sparkSession, f"{run.of(_DECODER).folder}/messages"
+    readings = with_codes(parse_readings(F.col("msg_value")), codes.status + codes.summed)
+    decoded = messages.select(*ARRIVAL, "msg_time", readings.alias("readings"))
+    decoder = run.of(_DECODER).start(spark, decoded.writeStream.format("parquet").option("path", stored))
+    try:
+        if run.interval is None:
+            await_jobs(decoder)
+        return [decoder, *fan_out(read_stream(spark, stored, decoded.schema.toDDL()), outputs, run, jobs, codes)]
+    except BaseException:
+        stop_jobs(decoder)
+        raise
+
+
+def shares_decoding(spark: SparkSession, run: Run) -> bool | None:
+    """Whether a restart folder is from :func:`start_application` or from :func:`fan_out`; None if it is new.
+
+    A job's progress refers to the stream that it has read, so a run must go on as it began.
+    """
+    begun = matching_paths(spark, run.folder, "*/progress")
+    return any(path.endswith(f"/{_DECODER}/progress") for path in begun) if begun else None
+
+
+def takeover_jobs(spark: SparkSession, outputs: str, status_log: str | None, sum_log: str | None) -> dict[str, Job]:
+    """The jobs that start from another deployment's logs, topics or folders, and continue them in ``outputs``."""
+    jobs = {}
+    if status_log:
+        restored = stored_statuses(read_log(spark, status_log, TABLES["status_changelog"]))
+        changelog = open_log(output_location(outputs, "status_changelog"))
+        jobs[STATUS_TOPIC] = partial(start_status_feed, restored=restored, changelog=changelog)
+    if sum_log:
+        restored = stored_sums(read_log(spark, sum_log, TABLES["sum_changelog"]))
+        changelog = open_log(output_location(outputs, "sum_changelog"))
+        jobs[SUMS_TOPIC] = partial(start_resumed_sums, restored=restored, changelog=changelog)
+    return jobs
+
+
+def output_location(outputs: str, name: str) -> str:
+    """The folder or topic of one output."""
+    return f"{outputs.rstrip('/')}/{name}"
 
 
 def fan_out(
@@ -45,7 +116,7 @@ def fan_out(
     queries = []
     try:
         for name, job in jobs.items():
-            queries.append(job(messages, open_sink(f"{outputs.rstrip('/')}/{name}"), run.of(name), codes))
+            queries.append(job(messages, open_sink(output_location(outputs, name)), run.of(name), codes))
     except BaseException:
         stop_jobs(*queries)
         raise

@@ -4,15 +4,15 @@ A stream-stream join would need a watermark, and so lose late readings, and it w
 flapping vehicle with every reading. This job keeps both sides in tables and sweeps them instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, ONLINE, MetricCodes
-from voltrail.functions.clock import MINUTE
+from voltrail.functions.clock import MINUTE, period_no
 from voltrail.operators.lookup import join_summary
 from voltrail.operators.time_joins import look_ahead
-from voltrail.sinks.keyed_table import KeyedTable
+from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
 from voltrail.streaming.lookback import near_in_time
@@ -25,35 +25,40 @@ _INSTANT = ["msg_ms", "vehicle_id"]
 _DEPARTURE = ["departure_ms", "vehicle_id", *ARRIVAL]
 _CHARGE_FOLDS = {"n_readings": F.sum, "lowest_soc": F.min, "highest_soc": F.max}
 _CHARGE_SCHEMA = "n_readings bigint, lowest_soc double, highest_soc double"
-
-
-def departure_table(spark: SparkSession, run: Run) -> KeyedTable:
-    """Every departure with the count and extremes of the charge readings matched so far."""
-    schema = f"msg_partition int, msg_offset bigint, vehicle_id string, departure_ms bigint, {_CHARGE_SCHEMA}"
-    return run.table(spark, "departures", schema, _DEPARTURE)
+DEPARTURE_SCHEMA = f"msg_partition int, msg_offset bigint, vehicle_id string, departure_ms bigint, {_CHARGE_SCHEMA}"
 
 
 def start_departure_match(
-    messages: DataFrame, run: Run, codes: MetricCodes = DEFAULT_CODES, span_ms: int = 5 * MINUTE
+    messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, span_ms: int = 5 * MINUTE
 ) -> StreamingQuery:
     """Match each change to online with its vehicle's charge readings of the next ``span_ms`` of record time.
 
-    A departure is delivered at once, even without a match, and revised as readings arrive.
+    A departure is published at once, even without a match, and again whenever further readings revise it.
     """
     spark = messages.sparkSession
     statuses = status_table(spark, run)
-    departures = departure_table(spark, run)
+    departures = run.table(spark, "departures", DEPARTURE_SCHEMA, _DEPARTURE)
     charge_schema = f"vehicle_id string, msg_ms bigint, batch_id bigint, {_CHARGE_SCHEMA}"
     charges = run.table(spark, "charges", charge_schema, [*_INSTANT, "batch_id"])
 
+    def revised(changes: DataFrame, new_charges: DataFrame, batch_id: int) -> DataFrame:
+        reopened = departures.read(batch_id, near_in_time(new_charges, "msg_ms", "departure_ms", span_ms, 0))
+        new = changes.where(F.col("acc_status") == ONLINE).withColumnRenamed("msg_ms", "departure_ms")
+        due = new.select(*_DEPARTURE, F.lit(-1).alias("n_before")).union(reopened.select(*_DEPARTURE, "n_readings"))
+        stored_charges = charges.read(batch_id, near_in_time(due, "departure_ms", "msg_ms", 0, span_ms))
+        matched = _match(due, new_charges.unionByName(stored_charges), span_ms).where("n_readings > n_before")
+        return matched.select(*ARRIVAL, "vehicle_id", "departure_ms", *_CHARGE_FOLDS)
+
     def handle(signals: DataFrame, batch_id: int) -> None:
-        with cached(signals), tracked_transitions(events_of(signals), "acc_status", statuses, batch_id) as changes:
-            charges.upsert(_charge_instants(signals).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-            nearby_charges = charges.read(batch_id + 1, near_in_time(signals, "msg_ms", "msg_ms", span_ms, span_ms))
-            reopened = departures.read(batch_id, near_in_time(signals, "msg_ms", "departure_ms", span_ms, 0))
-            new = changes.where(F.col("acc_status") == ONLINE).withColumnRenamed("msg_ms", "departure_ms")
-            due = new.select(_DEPARTURE).union(reopened.select(_DEPARTURE))
-            departures.upsert(_match(due, nearby_charges, span_ms), batch_id)
+        with (
+            cached(signals),
+            cached(_charge_instants(signals).withColumn("batch_id", F.lit(batch_id).cast("long"))) as new_charges,
+            tracked_transitions(events_of(signals), "acc_status", statuses, batch_id) as (changes, _),
+            cached(revised(changes, new_charges, batch_id)) as matched,
+        ):
+            sink.write(matched, batch_id)
+            departures.upsert(matched, batch_id)
+            charges.upsert(new_charges, batch_id)
 
     return run.each_batch(vehicle_signals(messages, ["acc_status", "soc"], codes), handle)
 
@@ -67,6 +72,10 @@ def _charge_instants(signals: DataFrame) -> DataFrame:
 
 
 def _match(departures: DataFrame, charges: DataFrame, span_ms: int) -> DataFrame:
+    """A departure's span lies within two buckets of its own length, and only the charges of those are swept."""
+    bucket = period_no("departure_ms", span_ms + 1)
+    near = departures.select("vehicle_id", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
+    charges = charges.withColumn("bucket", period_no("msg_ms", span_ms + 1)).join(near, near.columns, "left_semi")
     instants = (
         departures.selectExpr("vehicle_id", "departure_ms AS msg_ms", "true AS departs", "0L AS n_readings")
         .unionByName(charges, allowMissingColumns=True)

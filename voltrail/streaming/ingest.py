@@ -9,7 +9,7 @@ from voltrail.operators.ranking import first_per_key, last_per_key
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
-from voltrail.storage import cached
+from voltrail.storage import cached, measured
 from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
 from voltrail.telemetry.messages import READING_COLUMNS, all_readings, content_digest, decode_messages, explode_readings
@@ -40,24 +40,32 @@ def start_reading_ingest(messages: DataFrame, readings_sink: Sink, quarantine_si
 
 
 def start_resend_filter(messages: DataFrame, sink: Sink, run: Run) -> StreamingQuery:
-    """Pass on the first of all messages that agree in key, time and payload, however far apart they arrive."""
+    """Pass on the first of all messages that agree in key, time and payload, however far apart they arrive.
+
+    Only short hashes are shuffled to find the few suspects, and the payloads meet nothing but the resends' ids.
+    """
     identity = ["msg_ms", "digest"]
     seen = run.table(messages.sparkSession, "seen", "msg_ms bigint, digest binary", identity)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         identities = batch.select(*ARRIVAL, F.unix_millis("msg_time").alias("msg_ms"), content_digest().alias("digest"))
-        with cached(first_per_key(identities, identity, ARRIVAL)) as firsts:
-            known = seen.read(batch_id, same_keys(firsts, identity, time="msg_ms"))
-            seen.upsert(firsts, batch_id)
-            originals = firsts.join(known, identity, "left_anti").select(*ARRIVAL)
-            sink.write(batch.join(originals, list(ARRIVAL), "left_semi").select(batch.columns), batch_id)
+        with cached(identities):
+            # A message of an earlier batch has no position here, and so comes before all of this one.
+            known = seen.read(batch_id, same_keys(identities, identity, time="msg_ms"))
+            copies = identities.unionByName(known, allowMissingColumns=True).withColumn("hash", F.xxhash64(*identity))
+            with measured(copies.groupBy("hash").count().where("count > 1")) as repeated:
+                suspects = copies.join(repeated, "hash", "left_semi")
+                resends = suspects.join(first_per_key(suspects, identity, ARRIVAL), list(ARRIVAL), "left_anti")
+                with measured(resends.select(*ARRIVAL)) as rejected:
+                    sink.write(batch.join(rejected, list(ARRIVAL), "left_anti").select(batch.columns), batch_id)
+                    seen.upsert(identities.join(rejected, list(ARRIVAL), "left_anti"), batch_id)
 
     return run.each_batch(messages, handle)
 
 
 def latest_metric_table(spark: SparkSession, run: Run) -> KeyedTable:
     """The last reading to arrive for every vehicle and code."""
-    return run.table(spark, "latest_metrics", _LATEST_METRIC_SCHEMA, SERIES)
+    return run.table(spark, "latest_metrics", _LATEST_METRIC_SCHEMA, SERIES, order=ARRIVAL)
 
 
 def start_latest_metrics(messages: DataFrame, run: Run) -> StreamingQuery:

@@ -8,7 +8,7 @@ from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.streaming.run import Run
-from voltrail.streaming.transitions import tracked_transitions
+from voltrail.streaming.transitions import tracked_transitions, transition_table
 from voltrail.telemetry.signals import MAX_SOC, in_gauge_range
 from voltrail.telemetry.sums import first_soc_readings
 
@@ -24,7 +24,7 @@ def start_low_soc_alerts(
     recovered: float = 30,
 ) -> StreamingQuery:
     """Alert when a vehicle's charge falls below ``low``, and not again until it has been back at ``recovered``."""
-    levels = run.table(messages.sparkSession, "levels", "vehicle_id string, is_low boolean", ["vehicle_id"])
+    levels = transition_table(messages.sparkSession, run, "levels", "vehicle_id string, is_low boolean")
     soc = F.col("reading_value")
     # Values between the two thresholds change nothing. Without them, an alert is simply a change to low.
     decisive = (
@@ -34,7 +34,7 @@ def start_low_soc_alerts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with tracked_transitions(batch, "is_low", levels, batch_id) as changes:
+        with tracked_transitions(batch, "is_low", levels, batch_id) as (changes, _):
             sink.write(changes.where("is_low").drop("is_low", "prev_is_low"), batch_id)
 
     return run.each_batch(decisive, handle)

@@ -1,5 +1,7 @@
 """How far each vehicle can still drive, from a consumption that is learned as it drives."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.learning.consumption import driving_totals
 from voltrail.operators.lookup import look_up
-from voltrail.operators.ordering import with_neighbours
+from voltrail.operators.ordering import running, with_neighbours
 from voltrail.sinks.keyed_table import KeyedTable
+from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
 from voltrail.streaming.lookback import same_keys
@@ -16,10 +19,12 @@ from voltrail.streaming.run import Run
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
 from voltrail.telemetry.signals import vehicle_signals
 
+_PRIOR_KM = 10
 _GAUGES = ["soc", "odometer_km"]
+_TOTALS = ["driven_km", "soc_used"]
 _DRIVING_SCHEMA = (
-    "vehicle_id string, newest struct<msg_ms: bigint, soc: double>, "
-    "soc double, odometer_km double, driven_km double, soc_used double"
+    "vehicle_id string, newest struct<msg_ms: bigint, soc: double>, soc double, odometer_km double, "
+    "highest_ms bigint, highest_km double, driven_km double, soc_used double"
 )
 
 
@@ -28,27 +33,51 @@ def driving_table(spark: SparkSession, run: Run) -> KeyedTable:
     return run.table(spark, "driving", _DRIVING_SCHEMA, ["vehicle_id"])
 
 
-def start_range_tracking(messages: DataFrame, run: Run, codes: MetricCodes = DEFAULT_CODES) -> StreamingQuery:
-    """Keep the driving table current. The newest charge goes by record time, so a late message cannot undo it."""
-    table = driving_table(messages.sparkSession, run)
+def start_range_tracking(
+    messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, *, vehicles: DataFrame
+) -> StreamingQuery:
+    """Keep the driving table current, and publish the :func:`range_estimates` of the vehicles in each batch.
+
+    The newest charge goes by record time, so a late message cannot undo it.
+    """
+    spark = messages.sparkSession
+    table = driving_table(spark, run)
+    models = run.table(spark, "models", "model_name string, driven_km double, soc_used double", ["model_name"])
 
     def handle(signals: DataFrame, batch_id: int) -> None:
         with cached(_reports(signals)) as reports:
-            table.upsert(_advance(table.read(batch_id, same_keys(reports, ["vehicle_id"])), reports), batch_id)
+            reporting = same_keys(reports, ["vehicle_id"])
+            advanced = _advance(table.read(batch_id, reporting), reports)
+            with cached(_with_model(advanced, reporting(vehicles))) as revised:
+                added = revised.select("model_name", *(f"added_{name}" for name in _TOTALS))
+                models.upsert(_model_totals(models.read(batch_id).union(added)), batch_id)
+                sink.write(_estimates(revised, models.read(batch_id + 1)), batch_id)
+                table.upsert(revised, batch_id)
 
     return run.each_batch(vehicle_signals(messages, _GAUGES, codes), handle)
 
 
-def range_estimates(driving: DataFrame, vehicles: DataFrame, prior_km: float = 10) -> DataFrame:
+def range_estimates(driving: DataFrame, vehicles: DataFrame, prior_km: float = _PRIOR_KM) -> DataFrame:
     """Each vehicle's newest charge, its consumption, and the ``range_km`` that follows from the two.
 
     A vehicle's own record is blended with ``prior_km`` at the consumption of its model, so one that has hardly
     driven gets its model's figure. Vehicles without a model are pooled. The range is null until a vehicle or
     its peers have used some charge.
     """
-    models = vehicles.select("vehicle_id", "model_name")
-    modelled = driving.join(models, "vehicle_id", "left").fillna({"model_name": ""})
-    peers = modelled.groupBy("model_name").agg(F.expr("try_divide(sum(soc_used), sum(driven_km)) AS peer_rate"))
+    modelled = _with_model(driving, vehicles)
+    return _estimates(modelled, _model_totals(modelled), prior_km)
+
+
+def _with_model(driving: DataFrame, vehicles: DataFrame) -> DataFrame:
+    return driving.join(vehicles.select("vehicle_id", "model_name"), "vehicle_id", "left").fillna({"model_name": ""})
+
+
+def _model_totals(driving: DataFrame) -> DataFrame:
+    return driving.groupBy("model_name").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def _estimates(modelled: DataFrame, model_totals: DataFrame, prior_km: float = _PRIOR_KM) -> DataFrame:
+    peers = model_totals.selectExpr("model_name", "try_divide(soc_used, driven_km) AS peer_rate")
     return (
         look_up(modelled.where("newest IS NOT NULL"), peers, "model_name")
         .withColumn("soc_per_km", F.expr(f"try_divide(soc_used + peer_rate * {prior_km}, driven_km + {prior_km})"))
@@ -70,18 +99,36 @@ def _reports(signals: DataFrame) -> DataFrame:
 
 
 def _advance(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The driving state after further reports. A stored row has no offset, and so comes before them."""
-    charges = reports.withColumn("newest", F.expr("IF(soc IS NULL, NULL, (msg_ms, soc))"))
-    rows = charges.unionByName(stored, allowMissingColumns=True)
-    has_both = F.expr("soc IS NOT NULL AND odometer_km IS NOT NULL")
-    complete = rows.where(has_both).select("vehicle_id", *ARRIVAL, *_GAUGES)
-    driven = driving_totals(with_neighbours(complete, VEHICLE_ARRIVAL, _GAUGES, before=1))
+    """The driving state after further reports, with what they have added to its totals."""
+    legs = with_neighbours(_progress(stored, reports), VEHICLE_ARRIVAL, _GAUGES, before=1)
+    added = [f"added_{name}" for name in _TOTALS]
+    parts = [
+        reports.selectExpr("vehicle_id", "IF(soc IS NULL, NULL, (msg_ms, soc)) AS newest"),
+        stored.select("vehicle_id", "newest", *_TOTALS),
+        legs,
+        driving_totals(legs).select("*", *(F.col(name).alias(alias) for name, alias in zip(_TOTALS, added))),
+    ]
     return (
-        rows.unionByName(driven, allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("vehicle_id")
         .agg(
-            F.max("newest").alias("newest"),
-            *(F.max_by(name, F.when(has_both, F.struct(*ARRIVAL))).alias(name) for name in _GAUGES),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("driven_km", "soc_used")),
+            *(F.max(name).alias(name) for name in ("newest", "highest_ms", "highest_km")),
+            *(F.max_by(name, F.struct(*ARRIVAL)).alias(name) for name in _GAUGES),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in (*_TOTALS, *added)),
         )
     )
+
+
+def _progress(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The stored report and then the new ones with both gauges, unless they are neither newer nor further on.
+
+    A late resend would otherwise lead back, and the way forward again would count twice. As either is enough, one
+    wrong time or odometer value cannot end the learning.
+    """
+    marks = {"highest_ms": F.col("msg_ms"), "highest_km": F.col("odometer_km")}
+    openers = stored.withColumns({"msg_partition": F.lit(-(2**31)), "msg_offset": F.lit(0)})
+    columns = ["vehicle_id", *ARRIVAL, *_GAUGES, *marks]
+    complete = reports.withColumns(marks).select(columns).union(openers.select(columns)).dropna(subset=_GAUGES)
+    earlier = {"earlier_ms": (F.max, F.col("highest_ms")), "earlier_km": (F.max, F.col("highest_km"))}
+    compared = running(complete, VEHICLE_ARRIVAL, earlier, inclusive=False)
+    return compared.where("earlier_ms IS NULL OR highest_ms > earlier_ms OR highest_km > earlier_km").select(columns)

@@ -7,6 +7,7 @@ from voltrail.sinks.outputs import KafkaSink
 from voltrail.sources.kafka import Topic
 from voltrail.sources.schemas import TEXT_LINES
 from voltrail.sources.streams import read_stream
+from voltrail.sources.tables import backlog_batch_bytes
 from voltrail.streaming.run import Run, await_jobs
 
 
@@ -23,4 +24,4 @@ def write_through(lines: DataFrame, location: str, run: Run) -> tuple[StreamingQ
         query = run.start(spark, lines.writeStream.format("parquet").option("path", location))
     if run.interval is None:
         await_jobs(query)
-    return query, read_stream(spark, location, TEXT_LINES)
+    return query, read_stream(spark, location, TEXT_LINES, batch_bytes=backlog_batch_bytes(spark))

@@ -10,15 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.functions.clock import DAY, MINUTE, floor_to
+from voltrail.functions.readings import parse_readings, with_codes
+from voltrail.functions.wire import series_name
 from voltrail.operators.ordering import running
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
-from voltrail.storage import cached
+from voltrail.storage import cached, measured
 from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
 from voltrail.telemetry.orderings import PARTITION_OFFSET
-from voltrail.telemetry.sums import SERIES, SERIES_WINDOW, SERIES_WINDOW_SCHEMA, per_window, summed_readings
+from voltrail.telemetry.sums import (
+    SERIES,
+    SERIES_WINDOW,
+    SERIES_WINDOW_SCHEMA,
+    encode_sums,
+    per_window,
+    summed_readings,
+)
 
 
 def retained_sums_table(spark: SparkSession, run: Run) -> KeyedTable:
@@ -39,33 +48,45 @@ def expired_ids(times: DataFrame, clocks: DataFrame, retention_ms: int) -> DataF
 
 
 def start_retained_sums(
-    messages: DataFrame, expired_sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, retention_ms: int = DAY
+    messages: DataFrame,
+    sink: Sink,
+    run: Run,
+    codes: MetricCodes = DEFAULT_CODES,
+    *,
+    expired_sink: Sink,
+    retention_ms: int = DAY,
 ) -> StreamingQuery:
-    """Keep minute sums current for ``retention_ms``, and write later messages unchanged to ``expired_sink``."""
+    """Publish revised minute sums for ``retention_ms``, and write later messages unchanged to ``expired_sink``."""
     spark = messages.sparkSession
     sums = retained_sums_table(spark, run)
     clocks = run.table(spark, "clocks", "msg_partition int, clock_ms bigint", ["msg_partition"])
 
+    def judge(batch: DataFrame, expired: DataFrame) -> DataFrame:
+        """The only pass over the payloads: an expired one is kept as it is, and any other only as its readings."""
+        flagged = batch.join(expired.withColumn("expired", F.lit(True)), list(ARRIVAL), "left")
+        readings = with_codes(parse_readings(F.expr("IF(expired, NULL, msg_value)")), codes.summed)
+        return flagged.withColumns({"readings": readings, "msg_value": F.expr("IF(expired, msg_value, NULL)")})
+
     def add_to_sums(accepted: DataFrame, batch_id: int) -> None:
         measures = [F.sum("reading_value").alias("total"), F.count("*").alias("n_readings")]
         with cached(per_window(summed_readings(accepted, codes), SERIES, measures, MINUTE)) as added:
-            revised = (
-                added.unionByName(sums.read(batch_id, same_keys(added, SERIES_WINDOW, time="window_start_ms")))
-                .groupBy(*SERIES_WINDOW)
-                .agg(F.sum("total").alias("total"), F.sum("n_readings").alias("n_readings"))
+            stored = sums.read(batch_id, same_keys(added, SERIES_WINDOW, time="window_start_ms"))
+            revised = added.join(stored.toDF(*SERIES_WINDOW, "before", "n_before"), list(SERIES_WINDOW), "left")
+            revised = revised.selectExpr(
+                *SERIES_WINDOW, "nvl(before, 0) + total AS total", "nvl(n_before, 0) + n_readings AS n_readings"
             )
+            sink.write(encode_sums(revised, series_name(*SERIES)), batch_id)
             sums.upsert(revised, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier_clocks = clocks.read(before=batch_id)
         with (
             cached(batch.select(*ARRIVAL, F.unix_millis("msg_time").alias("msg_ms"))) as times,
-            cached(expired_ids(times, earlier_clocks, retention_ms)) as expired,
+            measured(expired_ids(times, earlier_clocks, retention_ms)) as expired,
+            cached(judge(batch, expired)) as judged,
         ):
-            # Once counted, the size of the ids is known, and Spark leaves the payloads in place if it is small.
-            expired.count()
-            expired_sink.write(batch.join(expired, list(ARRIVAL), "left_semi").select(batch.columns), batch_id)
-            add_to_sums(batch.join(expired, list(ARRIVAL), "left_anti"), batch_id)
+            expired_sink.write(judged.where("expired").select(batch.columns), batch_id)
+            add_to_sums(judged, batch_id)
             all_times = times.selectExpr("msg_partition", "msg_ms AS clock_ms").union(earlier_clocks)
             clocks.upsert(all_times.groupBy("msg_partition").agg(F.max("clock_ms").alias("clock_ms")), batch_id)
 

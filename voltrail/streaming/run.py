@@ -46,9 +46,11 @@ class Run:
         """The run of one of several jobs that share this restart folder."""
         return replace(self, folder=f"{self.folder}/{job}")
 
-    def table(self, spark: SparkSession, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def table(
+        self, spark: SparkSession, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> KeyedTable:
         """A table of state that belongs to this run."""
-        return KeyedTable(spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(spark, f"{self.folder}/{name}", schema, keys, order)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with this run's checkpoint and trigger."""

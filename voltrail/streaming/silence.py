@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.codes import DEFAULT_CODES, ONLINE, MetricCodes
 from voltrail.functions.clock import MINUTE, floor_to
 from voltrail.functions.readings import first_position, reported_status
-from voltrail.sinks.keyed_table import KeyedTable
+from voltrail.sinks.outputs import FolderSink, Sink
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.storage import cached
 from voltrail.streaming.lookback import near_in_time
@@ -24,25 +24,28 @@ _SLOT = ["slot_ms", "vehicle_id"]
 _SLOT_SCHEMA = f"vehicle_id string, slot_ms bigint, first_ms bigint, last {_EVENT}, before {_EVENT}"
 _OPEN_SLOT_MS = 2**63 - 1
 
+_ALERT = ["last_seen_ms", "vehicle_id"]
+_ALERT_SCHEMA = "vehicle_id string, last_seen_ms bigint, resumed_ms bigint"
+SILENCE_UPDATE_SCHEMA = f"{_ALERT_SCHEMA}, withdrawn boolean"
 
-def silence_alert_table(spark: SparkSession, run: Run) -> KeyedTable:
-    """The alerts that stand. ``resumed_ms`` is null while the vehicle is still silent."""
-    schema = "vehicle_id string, last_seen_ms bigint, resumed_ms bigint"
-    return run.table(spark, "alerts", schema, ["last_seen_ms", "vehicle_id"])
+
+def read_silence_alerts(spark: SparkSession, output: FolderSink) -> DataFrame:
+    """The published alerts that stand. ``resumed_ms`` is null while the vehicle is still silent."""
+    published = output.read(spark, SILENCE_UPDATE_SCHEMA, last_per=_ALERT)
+    return published.where("NOT withdrawn").drop("withdrawn")
 
 
 def start_silence_alerts(
-    messages: DataFrame, run: Run, codes: MetricCodes = DEFAULT_CODES, silence_ms: int = 10 * MINUTE
+    messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, silence_ms: int = 10 * MINUTE
 ) -> StreamingQuery:
     """Alert on online vehicles that send no status for over ``silence_ms`` of the stream's own time.
 
     Any message moves that time on, so an alert does not wait for the vehicle. Its next event closes the alert,
-    and a late one can shorten or withdraw it.
+    and a late one can shorten or withdraw it. An alert is published whenever it changes.
     """
     spark = messages.sparkSession
     slots = run.table(spark, "slots", _SLOT_SCHEMA, _SLOT)
     clock = run.table(spark, "clock", "clock string, now_ms bigint", ["clock"])
-    alerts = silence_alert_table(spark, run)
 
     def silences(rows: DataFrame, now_ms: int | None) -> DataFrame:
         silent = rows.where(_quiet_online_ms(now_ms) > silence_ms)
@@ -53,8 +56,11 @@ def start_silence_alerts(
         open_slots = slots.read(batch_id, lambda stored: stored.where(F.col("slot_ms") == _OPEN_SLOT_MS))
         not_yet_overdue = open_slots.where(_quiet_online_ms(then_ms) <= silence_ms)
         with cached(touched.union(not_yet_overdue)) as stored, cached(_insert_slots(stored, reported)) as revised:
+            before, after = silences(stored, then_ms), silences(revised, now_ms)
+            raised = after.subtract(before).withColumn("withdrawn", F.lit(False))
+            withdrawn = before.join(after, _ALERT, "left_anti").withColumn("withdrawn", F.lit(True))
+            sink.write(raised.unionByName(withdrawn), batch_id)
             slots.upsert(revised, batch_id)
-            alerts.upsert(silences(revised, now_ms), batch_id, replacing=silences(stored, then_ms))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         then_ms = clock.read(batch_id).agg(F.max("now_ms")).first()[0]

@@ -1,42 +1,66 @@
 """Live online and offline statuses: the change feed, the snapshot and the counts per fleet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.codes import DEFAULT_CODES, OFFLINE, ONLINE, MetricCodes
-from voltrail.sinks.keyed_table import KeyedTable
+from voltrail.operators.ranking import last_per_key
+from voltrail.sinks.keyed_table import INITIAL_BATCH, KeyedTable
 from voltrail.sinks.outputs import FolderSink, Sink
+from voltrail.sources.schemas import ARRIVAL
+from voltrail.storage import cached
+from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
-from voltrail.streaming.transitions import tracked_transitions
+from voltrail.streaming.transitions import before_all_batches, tracked_transitions, transition_table
 from voltrail.telemetry.status import (
     STATUS_RECORD_SCHEMA,
     STATUS_SCHEMA,
     decode_statuses,
     encode_status_changes,
+    encode_statuses,
     latest_status,
     status_events,
 )
 
 FLEET_COUNTS_SCHEMA = "fleet_id bigint, n_online bigint, n_offline bigint, n_unknown bigint"
+_COUNTED_STATUSES = {"n_online": ONLINE, "n_offline": OFFLINE, "n_unknown": None}
 
 
 def status_table(spark: SparkSession, run: Run) -> KeyedTable:
-    """Every vehicle's last status event. It can be read at any time, also from another application."""
-    return run.table(spark, "statuses", STATUS_SCHEMA, ["vehicle_id"])
+    """The status job's state. It can be read at any time, also from another application."""
+    return transition_table(spark, run, "statuses", STATUS_SCHEMA)
+
+
+def status_snapshot(spark: SparkSession, run: Run) -> DataFrame:
+    """Every vehicle's last status event in order of arrival, however the partitions were interleaved."""
+    return latest_status(status_table(spark, run).read())
 
 
 def start_status_feed(
-    messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, restored: DataFrame | None = None
+    messages: DataFrame,
+    sink: Sink,
+    run: Run,
+    codes: MetricCodes = DEFAULT_CODES,
+    restored: DataFrame | None = None,
+    changelog: Sink | None = None,
 ) -> StreamingQuery:
-    """Publish each change of a vehicle's status. ``restored`` holds the statuses with which a new run begins."""
+    """Publish each change of a vehicle's status.
+
+    ``restored`` holds the statuses with which a new run begins. ``changelog`` gets those and then each batch's last
+    events, so that another run can be restored from it alone.
+    """
     statuses = status_table(messages.sparkSession, run)
-    if restored is not None:
-        statuses.initialize(restored)
+    if restored is not None and statuses.last_batch() is None:
+        if changelog:
+            changelog.write(encode_statuses(restored), INITIAL_BATCH)
+        statuses.initialize(before_all_batches(restored))
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        with tracked_transitions(events, "acc_status", statuses, batch_id) as changes:
+        with tracked_transitions(events, "acc_status", statuses, batch_id) as (changes, last_events):
             sink.write(encode_status_changes(changes.withColumnRenamed("prev_acc_status", "previous_status")), batch_id)
+            if changelog:
+                changelog.write(encode_statuses(last_events), batch_id)
 
     return run.each_batch(status_events(messages, codes).drop("msg_ms"), handle)
 
@@ -46,35 +70,58 @@ def read_status_feed(spark: SparkSession, output: FolderSink) -> DataFrame:
     return decode_statuses(output.read(spark, STATUS_RECORD_SCHEMA))
 
 
-def fleet_counts_table(spark: SparkSession, run: Run) -> KeyedTable:
-    """The last published counts of each fleet."""
-    return run.table(spark, "fleet_counts", FLEET_COUNTS_SCHEMA, ["fleet_id"])
-
-
-def count_fleet_statuses(statuses: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per fleet, the vehicles that are online, offline or not heard from. Unlisted ones are in the null fleet."""
-    status = F.col("acc_status")
-    return (
-        statuses.join(vehicles.select("vehicle_id", "fleet_id"), "vehicle_id", "full")
-        .groupBy("fleet_id")
-        .agg(
-            F.count_if(status == ONLINE).alias("n_online"),
-            F.count_if(status == OFFLINE).alias("n_offline"),
-            F.count_if(status.isNull()).alias("n_unknown"),
-        )
-    )
-
-
 def start_fleet_counts(
-    messages: DataFrame, vehicles: DataFrame, run: Run, codes: MetricCodes = DEFAULT_CODES
+    messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, *, vehicles: DataFrame
 ) -> StreamingQuery:
-    """Keep the counts per fleet current. They are counted afresh, so they follow a registry that has changed."""
-    statuses = status_table(messages.sparkSession, run)
-    counts = fleet_counts_table(messages.sparkSession, run)
+    """Publish a fleet's counts of vehicles that are online, offline or not heard from, whenever they change.
+
+    Unlisted vehicles are in the null fleet. The first batch after a start counts afresh, and so follows a registry
+    that has changed. Later ones only move the vehicles whose status has changed from one count to another.
+    """
+    spark = messages.sparkSession
+    schema = f"{STATUS_SCHEMA}, msg_partition int, msg_offset bigint"
+    statuses = run.table(spark, "statuses", schema, ["vehicle_id"], order=ARRIVAL)
+    counts = run.table(spark, "fleet_counts", FLEET_COUNTS_SCHEMA, ["fleet_id"])
+    fleets = vehicles.select("vehicle_id", "fleet_id")
+    has_counted = False
+
+    def recount(batch_id: int) -> DataFrame:
+        everyone = statuses.read(batch_id + 1).join(fleets, "vehicle_id", "full")
+        before = counts.read(batch_id).select("fleet_id", *(-F.col(name) for name in _COUNTED_STATUSES))
+        return everyone.select("fleet_id", *_counts_of("acc_status")).union(before)
+
+    def moves(latest: DataFrame, batch_id: int) -> DataFrame:
+        stored = statuses.read(batch_id, same_keys(latest, ["vehicle_id"]))
+        earlier = stored.select("vehicle_id", F.col("acc_status").alias("was"), F.struct(*ARRIVAL).alias("since"))
+        moved = latest.join(earlier, "vehicle_id", "left").where(
+            "was IS NULL OR was != acc_status AND since < (msg_partition, msg_offset)"
+        )
+        listed = same_keys(latest, ["vehicle_id"])(fleets).withColumn("listed", F.lit(True))
+        was_counted = F.expr("int(was IS NOT NULL OR listed IS NOT NULL)")
+        steps = [now - then * was_counted for now, then in zip(_counts_of("acc_status"), _counts_of("was"))]
+        return moved.join(listed, "vehicle_id", "left").select("fleet_id", *steps)
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        statuses.upsert(latest_status(events), batch_id)
-        current = count_fleet_statuses(statuses.read(before=batch_id + 1), vehicles)
-        counts.upsert(current, batch_id, replacing=counts.read(before=batch_id))
+        nonlocal has_counted
+        with cached(last_per_key(events, ["vehicle_id"], ARRIVAL)) as latest:
+            statuses.upsert(latest, batch_id)
+            steps = moves(latest, batch_id) if has_counted else recount(batch_id)
+            # A replayed batch keeps what it wrote the first time, so it has not brought in today's registry.
+            has_counted = has_counted or counts.last_batch() != batch_id
+            with cached(_revised_counts(counts.read(batch_id), steps)) as revised:
+                sink.write(revised, batch_id)
+                counts.upsert(revised, batch_id)
 
     return run.each_batch(status_events(messages, codes), handle)
+
+
+def _counts_of(status: str) -> list[Column]:
+    return [F.col(status).eqNullSafe(counted).cast("long") for counted in _COUNTED_STATUSES.values()]
+
+
+def _revised_counts(counts: DataFrame, steps: DataFrame) -> DataFrame:
+    """The new counts of the fleets whose steps do not cancel out."""
+    rows = counts.withColumn("is_step", F.lit(False)).union(steps.withColumn("is_step", F.lit(True)))
+    has_changed = F.expr(" OR ".join(f"sum({name}) FILTER (WHERE is_step) != 0" for name in _COUNTED_STATUSES))
+    totals = [F.sum(name).alias(name) for name in _COUNTED_STATUSES]
+    return rows.groupBy("fleet_id").agg(*totals, has_changed.alias("changed")).where("changed").drop("changed")

@@ -1,8 +1,8 @@
 """Live window sums.
 
 They are streaming aggregates in update mode: tasks add up their own readings before the shuffle, so a busy
-vehicle is no burden. Nothing is too late for them, so their state keeps every window. To bound it, pass messages
-with a watermark on ``msg_time``, or see ``voltrail.streaming.retention``.
+vehicle is no burden. Nothing is too late for them, so their state keeps every window. For sums that close, see
+``voltrail.streaming.retention``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.codes import DEFAULT_CODES, MetricCodes
 from voltrail.functions.clock import MINUTE
 from voltrail.functions.wire import json_number, series_name
-from voltrail.operators.ranking import last_per_key
-from voltrail.sinks.keyed_table import KeyedTable
-from voltrail.sinks.outputs import FolderSink, Sink
-from voltrail.sources.schemas import ARRIVAL
+from voltrail.sinks.keyed_table import INITIAL_BATCH, KeyedTable
+from voltrail.sinks.outputs import FolderSink, Sink, Tee
 from voltrail.storage import cached
 from voltrail.streaming.lookback import same_keys
 from voltrail.streaming.run import Run
@@ -34,6 +32,7 @@ from voltrail.telemetry.sums import (
 
 PLAIN_SUM_RECORD_SCHEMA = "msg_key string, msg_value binary, window_start_ms bigint"
 SLIDING_STATS_SCHEMA = f"{SERIES_WINDOW_SCHEMA}, n_readings bigint, mean_value double, lowest double, highest double"
+_ARRIVAL_TYPE = "decimal(30, 0)"
 
 
 def start_minute_sum_feed(
@@ -61,13 +60,20 @@ def start_plain_key_sum_feed(
     messages: DataFrame, sink: Sink, run: Run, codes: MetricCodes = DEFAULT_CODES, width_ms: int = MINUTE
 ) -> StreamingQuery:
     """Publish under each series' plain name the total of the window that its last reading revised."""
-    measures = [F.sum("reading_value").alias("total"), F.max(F.struct(*ARRIVAL)).alias("last_arrival")]
+    schema = f"vehicle_id string, metric_code string, arrival {_ARRIVAL_TYPE}"
+    published = run.table(messages.sparkSession, "published", schema, SERIES)
+    # As one number of fixed width, the order of arrival can be aggregated by hashing instead of sorting.
+    arrival = F.expr(f"CAST(msg_partition * {2**64}BD + msg_offset AS {_ARRIVAL_TYPE})")
+    measures = [F.sum("reading_value").alias("total"), F.max(arrival).alias("arrival")]
 
     def handle(revised: DataFrame, batch_id: int) -> None:
-        records = last_per_key(revised, SERIES, ["last_arrival"]).select(
-            series_name(*SERIES).alias("msg_key"), json_number(F.col("total")).alias("msg_value"), "window_start_ms"
-        )
-        sink.write(records, batch_id)
+        last = [F.max_by(name, "arrival").alias(name) for name in ("window_start_ms", "total", "arrival")]
+        with cached(revised.groupBy(*SERIES).agg(*last)) as latest:
+            before = published.read(batch_id, same_keys(latest, SERIES)).withColumnRenamed("arrival", "published")
+            current = latest.join(before, list(SERIES), "left").where("published IS NULL OR arrival >= published")
+            key, value = series_name(*SERIES).alias("msg_key"), json_number(F.col("total")).alias("msg_value")
+            sink.write(current.select(key, value, "window_start_ms"), batch_id)
+            published.upsert(current, batch_id)
 
     return run.each_batch(per_window(summed_readings(messages, codes), SERIES, measures, width_ms), handle)
 
@@ -97,10 +103,23 @@ def resumed_sums_table(spark: SparkSession, run: Run) -> KeyedTable:
 
 
 def start_resumed_sums(
-    messages: DataFrame, restored: DataFrame, run: Run, codes: MetricCodes = DEFAULT_CODES
+    messages: DataFrame,
+    sink: Sink,
+    run: Run,
+    codes: MetricCodes = DEFAULT_CODES,
+    *,
+    restored: DataFrame,
+    changelog: Sink | None = None,
 ) -> StreamingQuery:
-    """Keep a table of minute sums that begins with the ``restored`` totals of an earlier run."""
+    """Publish revised minute sums, and keep a table of them, beginning with the ``restored`` totals of an earlier run.
+
+    ``changelog`` gets those totals and then all updates, so that another run can be restored from it alone.
+    """
     table = resumed_sums_table(messages.sparkSession, run)
+    if changelog:
+        sink = Tee([sink, changelog])
+        if table.last_batch() is None:
+            changelog.write(encode_sums(restored, series_name(*SERIES)), INITIAL_BATCH)
     table.initialize(restored.withColumn("origin", F.lit("stored")))
 
     def handle(sums_since_start: DataFrame, batch_id: int) -> None:
@@ -109,6 +128,7 @@ def start_resumed_sums(
             merged = sums.join(starting.withColumnRenamed("total", "stored"), list(SERIES_WINDOW), "left").selectExpr(
                 *SERIES_WINDOW, "coalesce(stored, 0) + total AS total", "IF(stored IS NULL, 'new', 'revised') AS origin"
             )
+            sink.write(encode_sums(merged, series_name(*SERIES)), batch_id)
             table.upsert(merged, batch_id)
 
     return run.each_batch(window_sums(summed_readings(messages, codes)), handle)

@@ -6,30 +6,56 @@ compared in chunks instead, and one row per vehicle is carried forward in a tabl
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltrail.operators.ordering import with_neighbours
+from voltrail.operators.ranking import last_per_key
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.storage import cached
 from voltrail.streaming.lookback import same_keys
+from voltrail.streaming.run import Run
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL
 
+_POSITION = {"msg_partition": "int", "msg_offset": "bigint", "batch_id": "bigint"}
+
+
+class Transitions(NamedTuple):
+    changes: DataFrame
+    last_rows: DataFrame
+
+
+def transition_table(spark: SparkSession, run: Run, name: str, schema: str) -> KeyedTable:
+    """Each vehicle's last row, once for every partition in which a batch of its rows has ended.
+
+    A topic interleaves its partitions, so the row delivered last need not be the last in order of arrival. Both are
+    among these: the one with the highest ``batch_id``, and the one with the highest partition.
+    """
+    position = ", ".join(f"{column} {kind}" for column, kind in _POSITION.items())
+    return run.table(spark, name, f"{schema}, {position}", ["vehicle_id", "msg_partition"], order=["msg_offset"])
+
+
+def before_all_batches(rows: DataFrame) -> DataFrame:
+    """Starting rows for a :func:`transition_table`."""
+    return rows.withColumns({column: F.lit(None).cast(kind) for column, kind in _POSITION.items()})
+
 
 @contextmanager
-def tracked_transitions(rows: DataFrame, column: str, table: KeyedTable, batch_id: int) -> Iterator[DataFrame]:
+def tracked_transitions(rows: DataFrame, column: str, table: KeyedTable, batch_id: int) -> Iterator[Transitions]:
     """The rows of a batch whose non-null ``column`` differs from its vehicle's value before, ``prev_<column>``.
 
-    ``table`` holds each vehicle's last row from earlier batches, and is brought up to date when the block ends.
-    The batch is read once; only its changes and last rows are kept.
+    ``table`` is a :func:`transition_table`, and is brought up to date when the block ends. The batch is read once;
+    only its changes and each vehicle's last row are kept.
     """
     previous, following = f"prev_{column}", f"next_{column}"
     differs = f"{column} IS DISTINCT FROM {previous}"
     compared = with_neighbours(rows, VEHICLE_ARRIVAL, [column], before=1, after=1)
     with cached(compared.where(f"{differs} OR {following} IS NULL")) as notable:
-        firsts = notable.where(f"{previous} IS NULL").drop(previous)
+        firsts, lasts = notable.where(f"{previous} IS NULL").drop(previous), notable.where(f"{following} IS NULL")
         stored = table.read(batch_id, same_keys(firsts, ["vehicle_id"]))
-        known = stored.selectExpr("vehicle_id", f"{column} AS {previous}")
+        known = last_per_key(stored, ["vehicle_id"], ["batch_id"]).selectExpr("vehicle_id", f"{column} AS {previous}")
         resumed = notable.where(f"{previous} IS NOT NULL").unionByName(firsts.join(known, "vehicle_id", "left"))
-        yield resumed.where(differs).drop(following)
-        table.upsert(notable.where(f"{following} IS NULL"), batch_id)
+        yield Transitions(resumed.where(differs).drop(following), lasts)
+        table.upsert(lasts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)

@@ -47,11 +47,16 @@ def latest_status(events: DataFrame, ordering: Ordering = VEHICLE_ARRIVAL) -> Da
     return last_per_key(events, ordering.keys, ordering.order).select(*STATUS_COLUMNS)
 
 
-def encode_status_changes(changes: DataFrame) -> DataFrame:
-    """Records keyed by vehicle with a JSON value. They name the message behind them, so repeats can be told."""
+def encode_statuses(statuses: DataFrame, *also: str) -> DataFrame:
+    """Records keyed by vehicle with a JSON value."""
     fields = F.expr("struct(vehicle_id AS vehicleId, acc_status AS accStatus, reading_ms AS timestamp)")
     value = F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
-    return changes.select(F.col("vehicle_id").alias("msg_key"), value.alias("msg_value"), *ARRIVAL, "previous_status")
+    return statuses.select(F.col("vehicle_id").alias("msg_key"), value.alias("msg_value"), *also)
+
+
+def encode_status_changes(changes: DataFrame) -> DataFrame:
+    """The records of changes. They name the message behind them, so repeats can be told."""
+    return encode_statuses(changes, *ARRIVAL, "previous_status")
 
 
 def decode_statuses(records: DataFrame) -> DataFrame:
