@@ -2,11 +2,12 @@
 
 A window's *anchor* is its substring of a fixed length with the lowest hash (winnowing; Schleimer, Wilkerson and Aiken,
 2003). Equal windows have equal anchors, and a *stretch* of consecutive windows shares one. So counting a few
-fingerprints shows most of the corpus to be unique, and brings the rest together by anchor. Hashes only route the
-text: a collision costs work but never changes a result.
+fingerprints shows most of the corpus to be unique.
 
-An anchor inside very common boilerplate would bring too much together. It is declared *crowded*, and each of its
-windows becomes its own anchor in a second count.
+A second count takes a closer look at the rest. Short anchors often repeat by chance, so each window is now known by
+its anchor and half of its other symbols. If the anchor is *crowded*, as in very common boilerplate, and would bring too
+much together, the window is known by all its symbols. Hashes only route the text: a collision costs work but never
+changes a result.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from voltrail.llm.batches import count_up
 from voltrail.llm.shards import Shard, ShardedCorpus
 
-# The windows that start from ``start`` on and end by ``end``. ``home`` names the first place where the anchor occurs
-# in any shard, to a block of symbols, so that the anchors of one repeated passage mostly have the same home.
-_FIELDS = ("document", "document_start", "start", "end", "anchor", "fingerprint", "hash", "home")
-STRETCH = np.dtype([(name, np.int64) for name in _FIELDS])
+# The windows that start from ``start`` on and end by ``end``. Equal windows have the same ``family``, and their
+# ``anchor`` at the same offset. They also have the same ``home``: the first block of symbols, in any shard, with their
+# fingerprint. So the stretches of one repeated passage mostly share a home.
+_NUMBERS = ("document", "document_start", "start", "end", "anchor", "fingerprint", "family", "home", "crowded_anchor")
+STRETCH = np.dtype([*((name, np.int64) for name in _NUMBERS), ("is_marked", bool)], align=True)
 
-_CENSUS = "fingerprint long, place long, copies int, varied boolean"
 _HOME_SYMBOLS = 128
 _CHUNK_WINDOWS = 1 << 15
 _BATCH_STRETCHES = 1 << 18
@@ -56,46 +57,36 @@ class Sieve:
     def apply(
         self, corpus: ShardedCorpus, step: Callable[[Shard, Iterator[np.ndarray]], pa.Table], schema: str
     ) -> DataFrame:
-        """Call ``step`` with each shard and with bounded batches, in order, of its stretches whose anchor repeats."""
+        """Call ``step`` with each shard and with bounded batches, in order, of its stretches that may repeat."""
 
         def count_anchors(rows: pa.Table) -> pa.Table:
             shard = Shard(rows)
-            return self._census(shard, self._stretches(shard, crowded=np.empty(0, np.int64)))
+            return self._census(shard, (stretches for stretches, _ in self._chunks(shard)), "is_marked")
 
-        def count_crowded_windows(rows: pa.Table, repeated: pa.Table) -> pa.Table:
-            shard, crowded = Shard(rows), _crowded(repeated)
-            return self._census(shard, self._stretches(shard, crowded, others=False) if len(crowded) else [])
+        def count_closely(rows: pa.Table, repeated: pa.Table) -> pa.Table:
+            shard, anchors = Shard(rows), _Repeats(repeated)
+            chunks = self._chunks(shard)
+            parts = (self._split(anchors.among(chunk), hashes, anchors.crowded) for chunk, hashes in chunks)
+            return self._census(shard, parts, "crowded_anchor")
 
         def visit(rows: pa.Table, repeated: pa.Table) -> pa.Table:
-            shard, usable = Shard(rows), repeated.sort_by("fingerprint")
-            fingerprints, homes = usable["fingerprint"].to_numpy(), usable["home"].to_numpy()
-
-            def with_homes(stretches: np.ndarray) -> np.ndarray:
-                stretches = stretches[_is_among(stretches["fingerprint"], fingerprints)]
-                stretches["home"] = homes[np.searchsorted(fingerprints, stretches["fingerprint"])]
-                return stretches
-
-            return step(shard, _batched(map(with_homes, self._stretches(shard, _crowded(repeated)))))
-
-        anchors = self._repeated(corpus.by_shard().applyInArrow(count_anchors, _CENSUS)).repartition("shard")
-        windows = corpus.by_shard().cogroup(anchors.groupBy("shard")).applyInArrow(count_crowded_windows, _CENSUS)
-        repeated = anchors.union(self._repeated(windows))
-        return corpus.by_shard().cogroup(repeated.groupBy("shard")).applyInArrow(visit, schema)
-
-    def _repeated(self, census: DataFrame) -> DataFrame:
-        """Tell each shard which of its fingerprints repeat. However common one is, it has about a row per shard."""
-        everywhere = Window.partitionBy("fingerprint")
-        totals = census.select(
-            F.shiftright("place", 32).alias("shard"),
-            "fingerprint",
-            F.min("place").over(everywhere).alias("home"),
-            F.sum("copies").over(everywhere).alias("copies"),
-            F.max("varied").over(everywhere).alias("varied"),
-        )
-        crowded = f"varied AND copies >= {self.crowd} AS crowded"
-        return totals.where("copies > 1").selectExpr("shard", "fingerprint", "home", crowded)
-
-    def _census(self, shard: Shard, chunks: Iterable[np.ndarray]) -> pa.Table:
+            shard, repeats = Shard(rows), _Repeats(repeated)
+            parts = (self._split(chunk, hashes, repeats.crowded) for chunk, hashes in self._chunks(shard))
+            return step(shard, _batched(map(repeats.among, parts)))
+
+        def revisit(repeated: DataFrame, function: Callable, result_schema: str) -> DataFrame:
+            replies = repeated.select("shard", "fingerprint", "home", "crowded_anchor").groupBy("shard")
+            return corpus.by_shard().cogroup(replies).applyInArrow(function, result_schema)
+
+        census = "fingerprint long, place long, copies int"
+        anchors = _repeated(corpus.by_shard().applyInArrow(count_anchors, f"{census}, is_marked boolean"))
+        is_crowded = F.max("is_marked").over(Window.partitionBy("fingerprint")) & (F.col("copies") >= self.crowd)
+        crowded_anchor = F.when(is_crowded, F.col("fingerprint")).otherwise(0)
+        anchors = anchors.withColumns({"crowded_anchor": crowded_anchor, "home": F.lit(0)})
+        return revisit(_repeated(revisit(anchors, count_closely, f"{census}, crowded_anchor long")), visit, schema)
+
+    def _census(self, shard: Shard, chunks: Iterable[np.ndarray], also: str) -> pa.Table:
+        """A row per batch and fingerprint, with its first place, its copies and the highest of one more field."""
         counted = []
         for stretches in _batched(chunks):
             order = np.argsort(stretches["fingerprint"], kind="stable")
@@ -103,60 +94,112 @@ class Sieve:
             is_first = np.ones(len(order), bool)
             is_first[1:] = fingerprints[1:] != fingerprints[:-1]
             is_copy = is_first | (documents != np.roll(documents, 1)) | self.within_documents
-            is_marked = (stretches["hash"][order] >> 32) % self.variety == 0
             firsts = np.flatnonzero(is_first)
             columns = {
                 "fingerprint": fingerprints[firsts],
                 "place": shard.number << 32 | stretches["anchor"][order[firsts]] // _HOME_SYMBOLS,
                 "copies": np.add.reduceat(is_copy, firsts, dtype=np.int32),
-                "varied": np.logical_or.reduceat(is_marked, firsts),
+                also: np.maximum.reduceat(stretches[also][order], firsts),
             }
             counted.append(pa.table(columns))
         return pa.concat_tables(counted)
 
-    def _stretches(self, shard: Shard, crowded: np.ndarray, others: bool = True) -> Iterator[np.ndarray]:
-        """A shard's stretches, a chunk at a time, with those of ``crowded`` anchors split into single windows."""
+    def _chunks(self, shard: Shard) -> Iterator[tuple[np.ndarray, "_RangeHashes"]]:
+        """A shard's stretches, a chunk at a time, each with the hashes of its symbols."""
         symbols, offsets = self.symbols(shard.texts)
-        hashes = _RangeHashes(min(len(symbols), _CHUNK_WINDOWS + self.window))
+        hashes = _RangeHashes(symbols, _CHUNK_WINDOWS + self.window - 1)
         # Where windows begin to lie within one document, and where they cease to.
         edges = np.union1d(offsets, offsets - self.window + 1)
         for base in range(0, len(symbols) - self.window + 1, _CHUNK_WINDOWS):
-            hashes.load(symbols[base : base + _CHUNK_WINDOWS + self.window - 1])
+            hashes.move_to(base)
             anchors = _lowest_places(hashes.of_all(self.anchor), self.window - self.anchor + 1)
             opens = np.append(True, anchors[1:] != anchors[:-1])
             opens[edges[slice(*np.searchsorted(edges, [base, base + len(anchors)]))] - base] = True
-            start = np.flatnonzero(opens)
-            n_windows = np.diff(start, append=len(anchors))
-            anchor = anchors[start].astype(np.int64)
-            fingerprint = hashes.of(anchor, anchor + self.anchor)
+            firsts = np.flatnonzero(opens)
+
+            stretches = np.zeros(len(firsts), STRETCH)
+            stretches["start"] = start = base + firsts
+            stretches["end"] = end = start + np.diff(firsts, append=len(anchors)) - 1 + self.window
+            stretches["anchor"] = anchor = base + anchors[firsts].astype(np.int64)
+            stretches["document"] = document = np.searchsorted(offsets, start, "right") - 1
+            stretches["document_start"] = offsets[document]
+            stretches["fingerprint"] = hashes.of(anchor, anchor + self.anchor)
+            stretches["is_marked"] = (hashes.of(start, end) >> 32) % self.variety == 0
+            yield stretches.compress(end <= offsets[document + 1]), hashes
+
+    def _split(self, stretches: np.ndarray, hashes: "_RangeHashes", crowded: np.ndarray) -> np.ndarray:
+        """Each stretch as its single windows if crowded, and else as those that reach further back and the others."""
+        back = (self.window - self.anchor + 1) // 2
+        is_crowded = _is_among(stretches["fingerprint"], crowded)
+        start, stop = stretches["start"], stretches["end"] - self.window + 1
+        middle = stretches["anchor"] - back + 1
+        parent, number = count_up(np.where(is_crowded, stop - start, 1 + ((start < middle) & (middle < stop))))
+        parts = stretches.take(parent)
+        is_crowded, middle, stop = is_crowded[parent], middle[parent], stop[parent]
+
+        parts["start"] = start = np.where(is_crowded | (number == 0), parts["start"] + number, middle)
+        kinds = [is_crowded, start < middle]
+        parts["end"] = np.select(kinds, [start + 1, np.minimum(middle, stop)], stop) + self.window - 1
+        fingerprint = hashes.of(
+            np.select(kinds, [start, middle - 1], parts["anchor"]),
+            np.select(kinds, [parts["end"], parts["anchor"] + self.anchor], middle + self.window),
+        )
+        parts["crowded_anchor"] = is_crowded * parts["fingerprint"]
+        parts["family"] = np.where(is_crowded, fingerprint, parts["fingerprint"])
+        parts["anchor"] = np.where(is_crowded, start, parts["anchor"])
+        parts["fingerprint"] = fingerprint
+        return parts
+
+
+def join_consecutive(stretches: np.ndarray, window: int, *labels: np.ndarray) -> np.ndarray:
+    """Join each stretch to the one before if its windows go on from there and all its labels are the same."""
+    opens = stretches["start"] != np.roll(stretches["end"], 1) - window + 1
+    for label in (stretches["document"], *labels):
+        opens |= label != np.roll(label, 1)
+    joined = stretches.compress(opens)
+    joined["end"] = stretches["end"][np.roll(opens, -1)]
+    return joined
+
 
-            if len(crowded):
-                is_split = _is_among(fingerprint, crowded)
-                parent, shift = count_up(np.where(is_split, n_windows, int(others)))
-                is_split, start = is_split[parent], start[parent] + shift
-                n_windows, anchor = np.where(is_split, 1, n_windows[parent]), np.where(is_split, start, anchor[parent])
-                fingerprint = np.where(is_split, ~hashes.of(start, start + self.window), fingerprint[parent])
+def _repeated(census: DataFrame) -> DataFrame:
+    """The rows whose fingerprint repeats, with its ``home`` and all its ``copies``. It has about a row per shard."""
+    everywhere = Window.partitionBy("fingerprint")
+    totals = {"home": F.min("place").over(everywhere), "copies": F.sum("copies").over(everywhere)}
+    return census.withColumns({"shard": F.shiftright("place", 32), **totals}).where("copies > 1")
 
-            end = start + n_windows - 1 + self.window
-            document = np.searchsorted(offsets, base + start, "right") - 1
-            places = [offsets[document], base + start, base + end, base + anchor]
-            fields = np.column_stack([document, *places, fingerprint, hashes.of(start, end), np.zeros_like(start)])
-            yield fields[base + end <= offsets[document + 1]].view(STRETCH).ravel()
+
+class _Repeats:
+    """What a count has told one shard."""
+
+    def __init__(self, repeated: pa.Table):
+        in_order = repeated.sort_by("fingerprint")
+        self._fingerprints, self._homes = in_order["fingerprint"].to_numpy(), in_order["home"].to_numpy()
+        self.crowded = np.setdiff1d(repeated["crowded_anchor"].unique().to_numpy(), [0])
+
+    def among(self, stretches: np.ndarray) -> np.ndarray:
+        """The stretches that repeat, with their homes."""
+        stretches = stretches.compress(_is_among(stretches["fingerprint"], self._fingerprints))
+        stretches["home"] = self._homes[np.searchsorted(self._fingerprints, stretches["fingerprint"])]
+        return stretches
 
 
 class _RangeHashes:
-    """Polynomial hashes of any ranges of the symbols last loaded, each in constant time."""
+    """Polynomial hashes, never zero, of any ranges within a chunk of the symbols, each in constant time."""
 
-    def __init__(self, capacity: int):
-        self._powers = np.cumprod(np.full(capacity, _MULTIPLIER, np.uint64))
-        self._inverses = np.cumprod(np.full(capacity, pow(_MULTIPLIER, -1, 2**64), np.uint64)) * np.uint64(_MULTIPLIER)
+    def __init__(self, symbols: np.ndarray, chunk_length: int):
+        self._symbols = symbols
+        length = min(len(symbols), chunk_length)
+        self._powers = np.cumprod(np.full(length, _MULTIPLIER, np.uint64))
+        self._inverses = np.cumprod(np.full(length, pow(_MULTIPLIER, -1, 2**64), np.uint64)) * np.uint64(_MULTIPLIER)
 
-    def load(self, symbols: np.ndarray) -> None:
-        self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * self._powers[: len(symbols)], out=self._sums[1:])
+    def move_to(self, base: int) -> None:
+        chunk = self._symbols[base : base + len(self._powers)]
+        self._base, self._sums = base, np.zeros(len(chunk) + 1, np.uint64)
+        np.cumsum(chunk * self._powers[: len(chunk)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return ((self._sums[ends] - self._sums[starts]) * self._inverses[starts]).view(np.int64)
+        starts, ends = starts - self._base, ends - self._base
+        return ((self._sums[ends] - self._sums[starts]) * self._inverses[starts]).view(np.int64) | 1
 
     def of_all(self, length: int) -> np.ndarray:
         return (self._sums[length:] - self._sums[:-length]) * self._inverses[: len(self._sums) - length]
@@ -185,10 +228,6 @@ def _batched(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     yield np.concatenate([*pending, np.empty(0, STRETCH)])
 
 
-def _crowded(repeated: pa.Table) -> np.ndarray:
-    return np.sort(repeated["fingerprint"].filter(repeated["crowded"]).to_numpy())
-
-
 def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     if not len(ascending):
         return np.zeros(len(values), bool)

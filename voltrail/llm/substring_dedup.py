@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voltrail.llm.batches import equal_runs, offsets_of
 from voltrail.llm.shards import Shard, Span, deal_into_shards
-from voltrail.llm.sieve import Sieve
+from voltrail.llm.sieve import Sieve, join_consecutive
 from voltrail.llm.suffix_automaton import SuffixAutomaton
 from voltrail.storage import scratch_table, shuffles_freed
 
@@ -69,24 +69,20 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _passages(shard: Shard, stretches: np.ndarray, min_words: int) -> pa.Table:
     """Join consecutive stretches with one home, so that a long copy is not repeated for each of its anchors."""
-    before = np.roll(stretches, 1)
-    opens = stretches["start"] != before["end"] - min_words + 1
-    opens |= (stretches["home"] != before["home"]) | (stretches["document"] != before["document"])
-    opens |= stretches["start"] // _LONGEST_PASSAGE != before["start"] // _LONGEST_PASSAGE
-    firsts, ends = stretches[opens], stretches["end"][np.roll(opens, -1)]
+    joined = join_consecutive(stretches, min_words, stretches["home"], stretches["start"] // _LONGEST_PASSAGE)
     passages = []
-    for rows in equal_runs(firsts["document"]):
-        document, base = firsts[rows.start][["document", "document_start"]].tolist()
+    for rows in equal_runs(joined["document"]):
+        document, base = joined[rows.start][["document", "document_start"]].tolist()
         words = shard.texts[document].as_py().split()
-        bounds = zip((firsts["start"][rows] - base).tolist(), (ends[rows] - base).tolist())
+        bounds = zip((joined["start"][rows] - base).tolist(), (joined["end"][rows] - base).tolist())
         passages += [b" ".join(words[start:end]) for start, end in bounds]
     return pa.table(
         {
-            "shard": np.full(len(firsts), shard.number),
-            "rank": shard.ranks[firsts["document"]],
-            "start": firsts["start"],
-            "n_words": ends - firsts["start"],
-            "home": firsts["home"],
+            "shard": np.full(len(joined), shard.number),
+            "rank": shard.ranks[joined["document"]],
+            "start": joined["start"],
+            "n_words": joined["end"] - joined["start"],
+            "home": joined["home"],
             "passage": pa.array(passages, pa.binary()),
         }
     )

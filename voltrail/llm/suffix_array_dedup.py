@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from voltrail.llm.batches import equal_runs, flat_bytes
 from voltrail.llm.shards import Shard, Span, deal_into_shards, merge_spans
-from voltrail.llm.sieve import Sieve
+from voltrail.llm.sieve import Sieve, join_consecutive
 from voltrail.llm.sorted_runs import Run, common_prefixes, front_code, merge_runs, sort_order
 
 # Tasks exchange two kinds of rows: a run for a merging task, or a span for the shard that it is to be cut from.
@@ -87,7 +87,8 @@ class _SuffixSort:
         surroundings = sliding_window_view(np.pad(data, (self.reach, self.window)), self.reach + self.window)
         messages = [_ARROW_MESSAGES.empty_table()]
         for batch in batches:
-            for stretches in np.split(batch, range(_RUN_SUFFIXES, len(batch), _RUN_SUFFIXES)):
+            suffixes = join_consecutive(batch, self.window, batch["anchor"], batch["family"])
+            for stretches in np.split(suffixes, range(_RUN_SUFFIXES, len(suffixes), _RUN_SUFFIXES)):
                 places = self._places(shard, stretches)
                 keys = self._keys(surroundings[places["anchor"]], places)
                 order = sort_order(keys)
@@ -122,7 +123,7 @@ class _SuffixSort:
 
     def _places(self, shard: Shard, stretches: np.ndarray) -> np.ndarray:
         places = np.empty(len(stretches), _PLACE)
-        places["bucket"] = (stretches["fingerprint"] >> 16) % self.radix**self.levels
+        places["bucket"] = (stretches["family"] >> 16) % self.radix**self.levels
         places["rank"], places["shard"] = shard.ranks[stretches["document"]], shard.number
         places["anchor"] = anchors = stretches["anchor"]
         places["before"], places["after"] = anchors - stretches["start"], stretches["end"] - anchors
