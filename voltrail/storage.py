@@ -68,7 +68,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def measured(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`cached`, but computed at once. Knowing their size, Spark broadcasts the rows if they are few."""
     with cached(rows):
-        rows.count()
+        rows.write.format("noop").mode("append").save()
         yield rows
 
 
@@ -82,7 +82,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), re
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
