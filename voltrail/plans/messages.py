@@ -25,7 +25,8 @@ def telemetry_source(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Archive the telemetry stream unchanged, and list the archived messages with their sizes."""
     folder = workspace(spark, work_dir)
     archive = FolderSink(f"{folder}/messages")
-    await_jobs(Run(folder).publish(stream_table(spark, data_dir, "vehicle_messages", any_order=True), archive))
+    messages = stream_table(spark, data_dir, "vehicle_messages", any_order=True, parsed=False)
+    await_jobs(Run(folder).publish(messages, archive))
     return archive.read(spark, VEHICLE_MESSAGES).selectExpr(*_ENVELOPE, "topic", _PAYLOAD_BYTES)
 
 
@@ -103,7 +104,8 @@ def resend_filter(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Stream the messages into a folder without their resends, and list those that were kept."""
     folder = workspace(spark, work_dir)
     kept = FolderSink(f"{folder}/messages")
-    await_jobs(ingest.start_resend_filter(stream_table(spark, data_dir, "vehicle_messages"), kept, Run(folder)))
+    messages = stream_table(spark, data_dir, "vehicle_messages", parsed=False)
+    await_jobs(ingest.start_resend_filter(messages, kept, Run(folder)))
     return kept.read(spark, VEHICLE_MESSAGES).selectExpr(*_ENVELOPE, _PAYLOAD_BYTES)
 
 

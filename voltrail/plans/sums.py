@@ -122,7 +122,7 @@ def reading_time_minute_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to subtract from the published minute sums so that resent messages count once."""
-    return sum_reports.resend_corrections(read_table(spark, data_dir, "vehicle_messages"))
+    return sum_reports.resend_corrections(read_table(spark, data_dir, "vehicle_messages", parsed=False))
 
 
 def vehicle_minute_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

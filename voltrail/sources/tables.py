@@ -14,20 +14,23 @@ _WORTH_A_TASK_BYTES = 256 << 10
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table."""
+def read_table(spark: SparkSession, data_dir: str, name: str, parsed: bool = True) -> DataFrame:
+    """A stored table. Unless most of its rows will be ``parsed``, even a small file is read where it lies."""
     path = f"{data_dir}/{name}.parquet"
-    return _spread_small_file(spark.read.schema(TABLES[name]).parquet(path), name, path)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return _spread_small_file(rows, name, path) if parsed else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, any_order: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, any_order: bool = False, parsed: bool = True
+) -> DataFrame:
     """A stored log as a stream, followed by any files that are added to it.
 
     A job that accepts rows in ``any_order`` gets a large backlog in batches sized to the cluster.
     """
     path = f"{data_dir}/{name}.parquet"
-    batch_bytes = backlog_batch_bytes(spark) if any_order else None
-    return _spread_small_file(read_stream(spark, path, TABLES[name], batch_bytes=batch_bytes), name, path)
+    rows = read_stream(spark, path, TABLES[name], batch_bytes=backlog_batch_bytes(spark) if any_order else None)
+    return _spread_small_file(rows, name, path) if parsed else rows
 
 
 def backlog_batch_bytes(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from voltrail.operators.lookup import join_summary
 from voltrail.operators.time_joins import look_ahead
 from voltrail.sinks.outputs import Sink
 from voltrail.sources.schemas import ARRIVAL
-from voltrail.storage import cached
+from voltrail.storage import cached, measured
 from voltrail.streaming.lookback import near_in_time
 from voltrail.streaming.run import Run
 from voltrail.streaming.status import status_table
@@ -24,8 +24,9 @@ from voltrail.telemetry.signals import events_of, vehicle_signals
 _INSTANT = ["msg_ms", "vehicle_id"]
 _DEPARTURE = ["departure_ms", "vehicle_id", *ARRIVAL]
 _CHARGE_FOLDS = {"n_readings": F.sum, "lowest_soc": F.min, "highest_soc": F.max}
-_CHARGE_SCHEMA = "n_readings bigint, lowest_soc double, highest_soc double"
-DEPARTURE_SCHEMA = f"msg_partition int, msg_offset bigint, vehicle_id string, departure_ms bigint, {_CHARGE_SCHEMA}"
+_MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, vehicle_id string"
+_CHARGE_READING_SCHEMA = f"{_MESSAGE_SCHEMA}, reading_pos int, msg_ms bigint, soc double"
+DEPARTURE_SCHEMA = f"{_MESSAGE_SCHEMA}, departure_ms bigint, n_readings bigint, lowest_soc double, highest_soc double"
 
 
 def start_departure_match(
@@ -38,23 +39,26 @@ def start_departure_match(
     spark = messages.sparkSession
     statuses = status_table(spark, run)
     departures = run.table(spark, "departures", DEPARTURE_SCHEMA, _DEPARTURE)
-    charge_schema = f"vehicle_id string, msg_ms bigint, batch_id bigint, {_CHARGE_SCHEMA}"
-    charges = run.table(spark, "charges", charge_schema, [*_INSTANT, "batch_id"])
+    charge_keys = [*_INSTANT, *ARRIVAL, "reading_pos"]
+    charges = run.table(spark, "charge_readings", _CHARGE_READING_SCHEMA, charge_keys)
 
-    def revised(changes: DataFrame, new_charges: DataFrame, batch_id: int) -> DataFrame:
+    def due_departures(changes: DataFrame, new_charges: DataFrame, batch_id: int) -> DataFrame:
         reopened = departures.read(batch_id, near_in_time(new_charges, "msg_ms", "departure_ms", span_ms, 0))
         new = changes.where(F.col("acc_status") == ONLINE).withColumnRenamed("msg_ms", "departure_ms")
-        due = new.select(*_DEPARTURE, F.lit(-1).alias("n_before")).union(reopened.select(*_DEPARTURE, "n_readings"))
+        return new.select(*_DEPARTURE, F.lit(-1).alias("n_before")).union(reopened.select(*_DEPARTURE, "n_readings"))
+
+    def revised(due: DataFrame, new_charges: DataFrame, batch_id: int) -> DataFrame:
         stored_charges = charges.read(batch_id, near_in_time(due, "departure_ms", "msg_ms", 0, span_ms))
         matched = _match(due, new_charges.unionByName(stored_charges), span_ms).where("n_readings > n_before")
         return matched.select(*ARRIVAL, "vehicle_id", "departure_ms", *_CHARGE_FOLDS)
 
     def handle(signals: DataFrame, batch_id: int) -> None:
+        new_charges = signals.where("soc IS NOT NULL").select(*charge_keys, "soc")
         with (
             cached(signals),
-            cached(_charge_instants(signals).withColumn("batch_id", F.lit(batch_id).cast("long"))) as new_charges,
             tracked_transitions(events_of(signals), "acc_status", statuses, batch_id) as (changes, _),
-            cached(revised(changes, new_charges, batch_id)) as matched,
+            measured(due_departures(changes, new_charges, batch_id)) as due,
+            cached(revised(due, new_charges, batch_id)) as matched,
         ):
             sink.write(matched, batch_id)
             departures.upsert(matched, batch_id)
@@ -63,22 +67,15 @@ def start_departure_match(
     return run.each_batch(vehicle_signals(messages, ["acc_status", "soc"], codes), handle)
 
 
-def _charge_instants(signals: DataFrame) -> DataFrame:
-    return (
-        signals.where("soc IS NOT NULL")
-        .groupBy(*_INSTANT)
-        .agg(F.count("*").alias("n_readings"), F.min("soc").alias("lowest_soc"), F.max("soc").alias("highest_soc"))
-    )
-
-
 def _match(departures: DataFrame, charges: DataFrame, span_ms: int) -> DataFrame:
     """A departure's span lies within two buckets of its own length, and only the charges of those are swept."""
     bucket = period_no("departure_ms", span_ms + 1)
     near = departures.select("vehicle_id", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
-    charges = charges.withColumn("bucket", period_no("msg_ms", span_ms + 1)).join(near, near.columns, "left_semi")
+    nearby = charges.withColumn("bucket", period_no("msg_ms", span_ms + 1)).join(near, near.columns, "left_semi")
+    readings = nearby.selectExpr(*_INSTANT, "1L AS n_readings", "soc AS lowest_soc", "soc AS highest_soc")
     instants = (
         departures.selectExpr("vehicle_id", "departure_ms AS msg_ms", "true AS departs", "0L AS n_readings")
-        .unionByName(charges, allowMissingColumns=True)
+        .unionByName(readings, allowMissingColumns=True)
         .groupBy(*_INSTANT)
         .agg(F.max("departs").alias("departs"), *(fold(name).alias(name) for name, fold in _CHARGE_FOLDS.items()))
     )

@@ -36,15 +36,17 @@ def retained_sums_table(spark: SparkSession, run: Run) -> KeyedTable:
     return run.table(spark, "sums", schema, ["window_start_ms", *SERIES])
 
 
-def expired_ids(times: DataFrame, clocks: DataFrame, retention_ms: int) -> DataFrame:
-    """The messages whose minute ended ``retention_ms`` or more before the newest time at lower offsets.
+def _expired_and_last(times: DataFrame, clocks: DataFrame, retention_ms: int) -> DataFrame:
+    """The messages that have ``expired``, and each partition's last one with its newest time, ``clock_ms``.
 
-    ``clocks`` holds each partition's newest time, ``clock_ms``, from before these messages.
+    A message expires if its minute ended ``retention_ms`` or more before the newest time at lower offsets. ``clocks``
+    holds the partitions' times from before these messages.
     """
     # An earlier clock acts as a message ahead of all others, which cannot expire itself.
     openers = clocks.selectExpr("msg_partition", f"{-(2**63)}L AS msg_offset", "clock_ms AS msg_ms")
     clocked = running(times.unionByName(openers), PARTITION_OFFSET, {"clock_ms": (F.max, F.col("msg_ms"))})
-    return clocked.where(floor_to("msg_ms", MINUTE) + MINUTE + retention_ms <= F.col("clock_ms")).select(*ARRIVAL)
+    expired = floor_to("msg_ms", MINUTE) + MINUTE + retention_ms <= F.col("clock_ms")
+    return clocked.withColumn("expired", expired).where("expired OR is_last")
 
 
 def start_retained_sums(
@@ -61,9 +63,9 @@ def start_retained_sums(
     sums = retained_sums_table(spark, run)
     clocks = run.table(spark, "clocks", "msg_partition int, clock_ms bigint", ["msg_partition"])
 
-    def judge(batch: DataFrame, expired: DataFrame) -> DataFrame:
+    def judge(batch: DataFrame, notable: DataFrame) -> DataFrame:
         """The only pass over the payloads: an expired one is kept as it is, and any other only as its readings."""
-        flagged = batch.join(expired.withColumn("expired", F.lit(True)), list(ARRIVAL), "left")
+        flagged = batch.join(notable.select(*ARRIVAL, "expired"), list(ARRIVAL), "left")
         readings = with_codes(parse_readings(F.expr("IF(expired, NULL, msg_value)")), codes.summed)
         return flagged.withColumns({"readings": readings, "msg_value": F.expr("IF(expired, msg_value, NULL)")})
 
@@ -79,15 +81,13 @@ def start_retained_sums(
             sums.upsert(revised, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier_clocks = clocks.read(before=batch_id)
         with (
             cached(batch.select(*ARRIVAL, F.unix_millis("msg_time").alias("msg_ms"))) as times,
-            measured(expired_ids(times, earlier_clocks, retention_ms)) as expired,
-            cached(judge(batch, expired)) as judged,
+            measured(_expired_and_last(times, clocks.read(before=batch_id), retention_ms)) as notable,
+            cached(judge(batch, notable)) as judged,
         ):
             expired_sink.write(judged.where("expired").select(batch.columns), batch_id)
             add_to_sums(judged, batch_id)
-            all_times = times.selectExpr("msg_partition", "msg_ms AS clock_ms").union(earlier_clocks)
-            clocks.upsert(all_times.groupBy("msg_partition").agg(F.max("clock_ms").alias("clock_ms")), batch_id)
+            clocks.upsert(notable.where("is_last"), batch_id)
 
     return run.each_batch(messages, handle)

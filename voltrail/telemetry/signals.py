@@ -43,9 +43,10 @@ def vehicle_signals(
         "temperature": F.when((code == codes.bus_temperature) & value.between(*TEMPERATURE_RANGE), value),
     }
     decoded = decode_messages(messages).withColumn("_status_pos", first_position(F.col("readings"), codes.status))
+    values = [definitions[name].alias(name) for name in signals]
     return (
         explode_readings(decoded)
-        .select(*ARRIVAL, "msg_ms", "vehicle_id", "reading_ms", *(definitions[name].alias(name) for name in signals))
+        .select(*ARRIVAL, "reading_pos", "msg_ms", "vehicle_id", "reading_ms", *values)
         .where(F.col("vehicle_id").isNotNull() & F.coalesce(*signals).isNotNull())
     )
 
