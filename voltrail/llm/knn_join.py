@@ -134,7 +134,10 @@ def _choose_pivots(queries: DataFrame, candidates: DataFrame, max_pivots: int) -
         return None
     if asked.longest * offered.longest >= 2**62:
         raise ValueError("These vectors are so long that their inner products may not fit 64 bits.")
-    chosen = candidates.orderBy(F.xxhash64("vec_id")).limit(min(max_pivots, math.isqrt(offered.n))).toArrow()
+    # Any pivots give the same result. The sample is generous enough never to be empty.
+    n_pivots = min(max_pivots, math.isqrt(offered.n))
+    sample = candidates.sample(min(1.0, (2 * n_pivots + 100) / offered.n), seed=0)
+    chosen = sample.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()
     sphere = _Sphere(max(asked.width, offered.width), offered.longest)
     return replace(sphere, pivots=np.unique(sphere.lift(chosen["vector"].combine_chunks(), False), axis=0))
 
