@@ -8,16 +8,13 @@ import pandas as pd
 import pyarrow as pa
 
 from voltrail.plans.catalog import with_shared_definitions
-from voltrail.sources.schemas import TABLES
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table of the folder."""
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 

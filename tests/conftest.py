@@ -28,16 +28,19 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes settings of the session until the end of the test."""
-    changed = []
+    before = {}
 
     def set_all(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            changed.append(name)
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield set_all
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
