@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.llm.batches import equal_runs, offsets_of
+from voltrail.llm.batches import equal_runs, flat_bytes
 from voltrail.llm.shards import Shard, Span, deal_into_shards
 from voltrail.llm.sieve import Sieve, join_consecutive
 from voltrail.llm.suffix_automaton import SuffixAutomaton
@@ -23,6 +23,7 @@ from voltrail.storage import scratch_table, shuffles_freed
 
 _PASSAGES = "shard long, rank long, start long, n_words long, home long, passage binary"
 _LONGEST_PASSAGE = 2048
+_MIXER = np.uint64(0xFF51AFD7ED558CCD)
 
 
 def remove_repeated_words(
@@ -62,9 +63,27 @@ def remove_repeated_words(
     return corpus.cut(spans, lambda text: len(text.split()), _without_words, "n_words", "text binary")
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts that lie end to end start and end."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    goes_on = np.append(in_word & np.roll(in_word, 1), False)
+    goes_on[offsets] = False
+    return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts.to_pylist()]
-    return np.concatenate(hashes), offsets_of([len(words) for words in hashes])
+    """Nearly all words fit two 64-bit numbers, and are hashed together. Only the others take a call each."""
+    data, offsets = flat_bytes(texts)
+    starts, ends = _word_bounds(data, offsets)
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    unused_bits = (64 - 8 * np.minimum(ends - starts, 8)).astype(np.uint64)
+    hashes = (ends - starts).astype(np.uint64)
+    for part in (starts, np.maximum(starts, ends - 8)):
+        hashes = (hashes ^ eight_bytes[part] << unused_bits >> unused_bits) * _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    long = np.flatnonzero(ends - starts > 16)
+    hashes[long] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[long], ends[long])]
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def _passages(shard: Shard, stretches: np.ndarray, min_words: int) -> pa.Table:
@@ -149,8 +168,6 @@ def _stream_passages(passages: DataFrame, automata: DataFrame, min_words: int) -
 def _without_words(text: bytes, spans: list[Span]) -> tuple[bytes]:
     if not spans:
         return (text,)
-    padded = np.frombuffer(b" " + text, np.uint8)
-    is_space = (padded == 0x20) | (padded >= 0x09) & (padded <= 0x0D)
-    word_starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+    word_starts = np.append(_word_bounds(np.frombuffer(text, np.uint8), np.array([0]))[0], len(text))
     bounds = [0, *word_starts[np.ravel(spans)].tolist(), len(text)]
     return (b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])),)
