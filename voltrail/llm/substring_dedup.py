@@ -7,6 +7,7 @@ reference shard becomes a suffix automaton, which is sent to the tasks that stre
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -151,9 +152,10 @@ def _stream_passages(passages: DataFrame, automata: DataFrame, min_words: int) -
         return pa.record_batch(list(np.array(matches, np.int64).reshape(-1, 3).T), ["shard", "start", "end"])
 
     def stream_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = lru_cache(maxsize=1)(SuffixAutomaton.from_bytes)
         for batch in batches:
             for automaton, located in zip(batch["automaton"], batch["bundle"]):
-                yield stream(SuffixAutomaton.from_bytes(automaton.as_py()), located.as_py())
+                yield stream(unpack(automaton.as_py()), located.as_py())
 
     located = passages.select("reference", F.struct("shard", "rank", "start", "passage").alias("located"))
     bundles = (
