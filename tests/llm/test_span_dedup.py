@@ -111,6 +111,19 @@ def test_what_remains_keeps_its_layout_and_is_valid_text(spark):
     assert (cleared.kept, cleared.text) == (b"x\n\na  b\tc  y\n\xc2 z", "x\n\na  b\tc  y\n z")
 
 
+def test_other_columns_of_any_type_come_through_unchanged(spark):
+    others = [
+        "timestamp'2024-03-01 12:00:00.000001' AS fetched",
+        "timestamp_ntz'1500-01-01 00:00:00' AS written",
+        "map('a', array(1.5BD, NULL)) AS scores",
+        "array(named_struct('on', date'2024-03-01', 'at', timestamp'2024-03-01')) AS visits",
+        "NULL AS nothing",
+        "X'FF00' AS raw",
+    ]
+    docs = spark.range(2).selectExpr("int(id) AS doc_id", "'same' AS text", *others)
+    assert sorted(remove_repeated_bytes(docs).select(docs.columns).collect()) == sorted(docs.collect())
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 def test_an_empty_table_stays_empty(spark, remove):
     assert remove(documents(spark, [])).collect() == []

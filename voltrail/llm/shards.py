@@ -85,6 +85,7 @@ def deal_into_shards(docs: DataFrame, shard_bytes: int) -> ShardedCorpus:
     """Spread documents evenly, whatever their source or content, over shards of about ``shard_bytes`` of text.
 
     A document's ``rank`` is its id. Those without one rank after the others, in an order that their texts fix.
+    Rows that share an id share a shard.
     """
     _, n_bytes = corpus_size(docs)
     for_all_tasks = min(4 * shuffle_partitions(docs), n_bytes // _SMALLEST_SHARD_BYTES)

@@ -23,7 +23,8 @@ from voltrail.llm.shards import Shard, ShardedCorpus
 
 # The windows that start from ``start`` on and end by ``end``. Equal windows have the same ``family``, and their
 # ``anchor`` at the same offset. They also have the same ``home``: the first block of symbols, in any shard, with their
-# fingerprint. So the stretches of one repeated passage mostly share a home.
+# fingerprint. So the stretches of one repeated passage mostly share a home. A window that was split off a crowded
+# anchor names that anchor's fingerprint as ``crowded_anchor``, which is otherwise 0.
 _NUMBERS = ("document", "document_start", "start", "end", "anchor", "fingerprint", "family", "home", "crowded_anchor")
 STRETCH = np.dtype([*((name, np.int64) for name in _NUMBERS), ("is_marked", bool)], align=True)
 
@@ -90,13 +91,11 @@ class Sieve:
         counted = []
         for stretches in _batched(chunks):
             order = np.argsort(stretches["fingerprint"], kind="stable")
-            fingerprints, documents = stretches["fingerprint"][order], stretches["document"][order]
-            is_first = np.ones(len(order), bool)
-            is_first[1:] = fingerprints[1:] != fingerprints[:-1]
-            is_copy = is_first | (documents != np.roll(documents, 1)) | self.within_documents
+            is_first = _changes(stretches["fingerprint"][order]) | _changes(stretches["crowded_anchor"][order])
+            is_copy = is_first | _changes(stretches["document"][order]) | self.within_documents
             firsts = np.flatnonzero(is_first)
             columns = {
-                "fingerprint": fingerprints[firsts],
+                "fingerprint": stretches["fingerprint"][order[firsts]],
                 "place": shard.number << 32 | stretches["anchor"][order[firsts]] // _HOME_SYMBOLS,
                 "copies": np.add.reduceat(is_copy, firsts, dtype=np.int32),
                 also: np.maximum.reduceat(stretches[also][order], firsts),
@@ -155,7 +154,7 @@ def join_consecutive(stretches: np.ndarray, window: int, *labels: np.ndarray) ->
     """Join each stretch to the one before if its windows go on from there and all its labels are the same."""
     opens = stretches["start"] != np.roll(stretches["end"], 1) - window + 1
     for label in (stretches["document"], *labels):
-        opens |= label != np.roll(label, 1)
+        opens |= _changes(label)
     joined = stretches.compress(opens)
     joined["end"] = stretches["end"][np.roll(opens, -1)]
     return joined
@@ -228,6 +227,13 @@ def _batched(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     yield np.concatenate([*pending, np.empty(0, STRETCH)])
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before. The first does."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
 def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     if not len(ascending):
         return np.zeros(len(values), bool)
