@@ -7,7 +7,7 @@ sketch to be trusted are counted exactly. Everything is built from Spark's own f
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from voltrail.llm.frames import document_key, restore_row, whole_row
@@ -38,7 +38,7 @@ def remove_boilerplate_lines(
     )
     removals = lines.join(scratch_table(widespread_lines(lines, min_sites, sketch_bits)), "line")
     if keep_first:
-        firsts = scratch_table(removals.groupBy("line").agg(F.min("document").alias("first_document")))
+        firsts = scratch_table(_by_line(removals).agg(F.min("document").alias("first_document")))
         removals = lines.join(firsts, "line").where("document != first_document")
     removed = removals.groupBy("document").agg(F.collect_set("line_no").alias("removed"))
 
@@ -63,9 +63,13 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     )
     is_certain = F.col("n_sites") > min_sites * margin
     confirmed = (
-        lines.join(estimates.where(~is_certain), "line", "left_semi")
-        .groupBy("line")
+        _by_line(lines.join(estimates.where(~is_certain), "line", "left_semi"))
         .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
     return estimates.where(is_certain).union(confirmed).select("line")
+
+
+def _by_line(joined: DataFrame) -> GroupedData:
+    """Adaptive execution splits a very common line in a join only if what follows does not need it in one task."""
+    return joined.hint("rebalance").groupBy("line")
