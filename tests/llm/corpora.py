@@ -1,11 +1,15 @@
 """Small corpora for the tests. All their texts are made up, and some are deliberately malformed."""
 
+import os
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
 ODD_TEXTS = [
     None,
     "",

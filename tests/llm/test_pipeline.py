@@ -8,9 +8,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import assert_clashing_columns_survive, documents, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_survive, documents, needs_vocabularies, with_clashing_columns
 from voltrail.llm.queries import tokenizer_file
 
+pytestmark = needs_vocabularies
+
 FOOTER = "All rights reserved."
 
 

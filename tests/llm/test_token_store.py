@@ -8,11 +8,13 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.builders import tuples
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, needs_vocabularies, with_clashing_columns
 from voltrail.llm.queries import tokenizer_file
 from voltrail.llm.token_store import read_token_store, write_token_store
 from voltrail.llm.tokenizing import load_encoder
 
+pytestmark = needs_vocabularies
+
 VOCABULARY = "word_bpe_49k.json"
 
 

@@ -12,12 +12,20 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.builders import tuples
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    documents,
+    needs_vocabularies,
+    with_clashing_columns,
+)
 from voltrail.llm import tokenizing
 from voltrail.llm.queries import tokenizer_file
 from voltrail.llm.sentence_pieces import PieceModel, decode_pieces, encode_and_verify, encode_pieces, load_piece_model
 from voltrail.llm.tokenizing import CachingTokenizer, FragmentCache
 
+pytestmark = needs_vocabularies
+
 TRICKY = [*" \n\t.,'sAzé7▁İΣ\u00a0\u0085\u2003\u0301", "  ", "the", "ing", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=4)
 
