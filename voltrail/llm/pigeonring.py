@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.llm.batches import count_up, flat_values
+from voltrail.llm.frames import shuffle_partitions
 from voltrail.operators.graph import unite
 from voltrail.storage import scratch_table
 
@@ -52,7 +53,7 @@ class Ring:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int = 2048) -> DataFrame:
-    """Pairs ``(a, b)`` that connect exactly what chains of close values of ``fingerprint`` connect.
+    """Pairs ``(a, b)`` that connect exactly what chains of close values of a distinct ``fingerprint`` connect.
 
     A bucket yields a spanning forest of its close pairs and never all of them. One with more than ``bucket_rows``
     members is not gathered at all: its members agree in the key's bits, so the search starts over among them with a
@@ -66,8 +67,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: i
         equal = np.array([chain.equal for chain in chains], np.uint64).view(np.int64)
         # The number of chains depends on the distance and the depth alone, and not on the data.
         chain_table = pa.table({"agreed": agreed, "chain": range(len(chains)), "equal": equal})
+        # Each row becomes many, so even a small table is spread over all tasks.
         entries = (
-            scratch_table(pending.distinct())
+            scratch_table(pending.repartition(shuffle_partitions(pending), "fingerprint").distinct())
             .join(F.broadcast(pending.sparkSession.createDataFrame(chain_table)), "agreed")
             .selectExpr("chain", "fingerprint & equal AS key", "fingerprint", "equal")
         )
