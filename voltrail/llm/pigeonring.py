@@ -53,7 +53,7 @@ class Ring:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: int = 2048) -> DataFrame:
-    """Pairs ``(a, b)`` that connect exactly what chains of close values of a distinct ``fingerprint`` connect.
+    """Pairs ``(a, b)`` that connect exactly what chains of close values of the distinct ``fingerprint`` do.
 
     A bucket yields a spanning forest of its close pairs and never all of them. One with more than ``bucket_rows``
     members is not gathered at all: its members agree in the key's bits, so the search starts over among them with a
@@ -72,12 +72,14 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 3, bucket_rows: i
             scratch_table(pending.repartition(shuffle_partitions(pending), "fingerprint").distinct())
             .join(F.broadcast(pending.sparkSession.createDataFrame(chain_table)), "agreed")
             .selectExpr("chain", "fingerprint & equal AS key", "fingerprint", "equal")
+            # Joining by this one column, and grouping by its two fields, lets adaptive execution split the joins.
+            .withColumn("bucket", F.struct(*_BUCKET))
         )
-        divisible = entries.where(_BITS - F.bit_count("equal") > ring.n_segments)
-        crowded = scratch_table(divisible.groupBy(_BUCKET).count().where(F.col("count") > bucket_rows))
-        links.append(_link_buckets(entries.join(crowded, _BUCKET, "left_anti"), ring, chains))
-        pending = entries.join(crowded, _BUCKET, "left_semi").selectExpr("fingerprint", "equal AS agreed")
-        agreed_masks = sorted({int(equal[row.chain]) for row in crowded.select("chain").distinct().collect()})
+        sizes = entries.where(_BITS - F.bit_count("equal") > ring.n_segments).groupBy(_BUCKET).count()
+        crowded = scratch_table(sizes.where(F.col("count") > bucket_rows).select(F.struct(*_BUCKET).alias("bucket")))
+        links.append(_link_buckets(entries.join(crowded, "bucket", "left_anti"), ring, chains))
+        pending = entries.join(crowded, "bucket", "left_semi").selectExpr("fingerprint", "equal AS agreed")
+        agreed_masks = sorted({int(equal[row.chain]) for row in crowded.select("bucket.chain").distinct().collect()})
     return reduce(DataFrame.union, links)
 
 
