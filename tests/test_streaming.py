@@ -179,6 +179,8 @@ def test_a_relay_continues_from_its_stored_copy_while_both_run(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert tuples(output.read(spark, TEXT_LINES), "msg_text") == [("one",), ("two",)]
+    with pytest.raises(FileExistsError, match="another restart folder"):
+        write_through(lines, f"{tmp_path}/copy", run.of("another store"))
 
 
 def test_a_silence_alert_is_raised_closed_and_withdrawn(deliver, updates):

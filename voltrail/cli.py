@@ -18,8 +18,10 @@ from voltrail.plans.catalog import all_queries
 from voltrail.session import build_session
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import open_sink
+from voltrail.sources.kafka import Topic
 from voltrail.sources.schemas import TABLES, TEXT_LINES, VEHICLE_MESSAGES
 from voltrail.sources.streams import read_stream
+from voltrail.sources.tables import backlog_batch_bytes
 from voltrail.streaming.app import (
     ALL_JOBS,
     DEFAULT_JOBS,
@@ -58,7 +60,8 @@ def _telemetry(args: argparse.Namespace) -> None:
         decode_once = len(jobs) > 1 and args.max_lateness is None
     elif decode_once and args.max_lateness is not None:
         raise SystemExit("This run began without --max-lateness and keeps no raw messages. Use a new restart folder.")
-    start = start_application if decode_once else fan_out
+    batch_bytes = backlog_batch_bytes(spark) if Topic.parse(args.source) else None
+    start = partial(start_application, batch_bytes=batch_bytes) if decode_once else fan_out
     with _stop_on_signal() as stop:
         await_jobs(*start(messages, args.outputs, run, jobs, codes), stop=stop)
 

@@ -39,7 +39,8 @@ class FolderSink:
     partition_by: Sequence[str] = ()
 
     def write(self, records: DataFrame, batch_id: int) -> None:
-        self._claim(records.sparkSession)
+        if job_id := records.sparkSession.sparkContext.getLocalProperty(_JOB_ID_PROPERTY):
+            claim_folder(records.sparkSession, self.path, job_id)
         write_part(records, self.path, f"batch_id={batch_id}", self.partition_by)
 
     def read(self, spark: SparkSession, schema: str, last_per: Sequence[str] = ()) -> DataFrame:
@@ -53,16 +54,6 @@ class FolderSink:
             records = last_per_key(records, last_per, ["batch_id"])
         return records.drop("batch_id", "attempt")
 
-    def _claim(self, spark: SparkSession) -> None:
-        job_id = spark.sparkContext.getLocalProperty(_JOB_ID_PROPERTY)
-        if job_id is None:
-            return
-        owners = {marker.rpartition(_OWNER)[2] for marker in matching_paths(spark, self.path, f"{_OWNER}*")}
-        if owners - {job_id}:
-            raise FileExistsError(f"{self.path} belongs to a job with another restart folder. Use a new output folder.")
-        if not owners:
-            create_marker(spark, f"{self.path}/{_OWNER}{job_id}")
-
 
 @dataclass(frozen=True)
 class KafkaSink:
@@ -100,6 +91,15 @@ class Tee:
                 sink.write(records, batch_id)
 
 
+def claim_folder(spark: SparkSession, path: str, job_id: str) -> None:
+    """Mark an output folder as a streaming job's own, unless it is another's."""
+    owners = {marker.rpartition(_OWNER)[2] for marker in matching_paths(spark, path, f"{_OWNER}*")}
+    if owners - {job_id}:
+        raise FileExistsError(f"{path} belongs to a job with another restart folder. Use new folders for both.")
+    if not owners:
+        create_marker(spark, f"{path}/{_OWNER}{job_id}")
+
+
 def open_sink(location: str) -> Sink:
     """The sink for a folder or for ``kafka://host:port/topic``."""
     topic = Topic.parse(location)

@@ -54,11 +54,13 @@ def start_application(
     run: Run,
     jobs: Mapping[str, Job] = DEFAULT_JOBS,
     codes: MetricCodes = DEFAULT_CODES,
+    batch_bytes: int | None = None,
 ) -> list[StreamingQuery]:
     """Like :func:`fan_out`, but the source is read and parsed only once, for jobs that need no raw payloads.
 
     A further job stores each message's time and its status, charge and mileage readings in the restart folder, and
-    the others continue from there. In a run that stops when caught up, that job finishes first.
+    the others continue from there. In a run that stops when caught up, that job finishes first. ``batch_bytes``
+    bounds the others' batches. That keeps the order only for a topic, whose batches have one file per partition.
     """
     spark, stored = messages.sparkSession, f"{run.of(_DECODER).folder}/messages"
     readings = with_codes(parse_readings(F.col("msg_value")), codes.status + codes.summed)
@@ -67,7 +69,8 @@ def start_application(
     try:
         if run.interval is None:
             await_jobs(decoder)
-        return [decoder, *fan_out(read_stream(spark, stored, decoded.schema.toDDL()), outputs, run, jobs, codes)]
+        stream = read_stream(spark, stored, decoded.schema.toDDL(), batch_bytes=batch_bytes)
+        return [decoder, *fan_out(stream, outputs, run, jobs, codes)]
     except BaseException:
         stop_jobs(decoder)
         raise

@@ -16,6 +16,8 @@ from voltrail.streaming.run import Run
 from voltrail.telemetry.messages import decode_messages
 from voltrail.telemetry.orderings import VEHICLE_ARRIVAL, by_arrival
 
+_RECORD = [*ARRIVAL, "vehicle_id"]
+
 # A message like any other, followed by where it came from.
 REKEYED_SCHEMA = (
     f"{VEHICLE_MESSAGES}, msg_ms bigint, source_partition int, source_offset bigint, seq_no bigint, n_readings bigint"
@@ -37,15 +39,16 @@ def start_rekey_feed(
     partition_order = by_arrival("out_partition").then_by("vehicle_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = _split_by_vehicle(batch).withColumn("out_partition", partition)
+        records = _split_by_vehicle(batch)
+        ids = records.select(*_RECORD, partition.alias("out_partition"))
         with (
             cached(batch),
             cached(records),
-            cached(_numbered(records, VEHICLE_ARRIVAL, "seq_no", per_vehicle, batch_id)) as sequenced,
+            cached(_numbered(ids, VEHICLE_ARRIVAL, "seq_no", per_vehicle, batch_id)) as sequenced,
             cached(_numbered(sequenced, partition_order, "record_no", per_partition, batch_id)) as numbered,
         ):
             rejects_sink.write(_rejects(batch).select(*messages.columns, "reason"), batch_id)
-            sink.write(_as_messages(numbered), batch_id)
+            sink.write(_as_messages(records.join(numbered, _RECORD)), batch_id)
             per_vehicle.upsert(numbered.groupBy("vehicle_id").agg(F.max("seq_no").alias("n_before")), batch_id)
             per_partition.upsert(numbered.groupBy("out_partition").agg(F.max("record_no").alias("n_before")), batch_id)
 

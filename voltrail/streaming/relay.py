@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from voltrail.sinks.outputs import KafkaSink
+from voltrail.sinks.outputs import KafkaSink, claim_folder
 from voltrail.sources.kafka import Topic
 from voltrail.sources.schemas import TEXT_LINES
 from voltrail.sources.streams import read_stream
@@ -22,6 +22,11 @@ def write_through(lines: DataFrame, location: str, run: Run) -> tuple[StreamingQ
         query = run.publish(lines.withColumnRenamed("msg_text", "msg_value"), KafkaSink(topic))
     else:
         query = run.start(spark, lines.writeStream.format("parquet").option("path", location))
+        try:
+            claim_folder(spark, location, query.id)
+        except FileExistsError:
+            query.stop()
+            raise
     if run.interval is None:
         await_jobs(query)
     return query, read_stream(spark, location, TEXT_LINES, batch_bytes=backlog_batch_bytes(spark))
