@@ -3,6 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return documents with the columns they got.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from voltrail.llm.quality_rules import keep_passing
 from voltrail.llm.queries import pack_for_training, read_corpus_table
 from voltrail.llm.simhash import drop_near_duplicates
 from voltrail.llm.suffix_array_dedup import remove_repeated_bytes
+from voltrail.session import build_session
 from voltrail.storage import new_folder, shuffles_freed, write_table
 
 
@@ -60,6 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("voltrail corpus"), args.tables).write.parquet(args.output)
+
+
 def _without_text() -> Column:
     """The other columns of a document, out of the reach of an operator's result columns."""
     return whole_row().withField("text", F.lit("")).alias("row")
@@ -67,3 +78,7 @@ def _without_text() -> Column:
 
 def _with_new_text(rewritten: DataFrame) -> DataFrame:
     return restore_row(rewritten, text=F.col("text"), n_chars=F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
