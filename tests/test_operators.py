@@ -67,10 +67,11 @@ def test_a_step_sees_each_group_whole_and_in_order(spark, tiny_arrow_batches):
     assert tuples(listed) == [(*key, list(range(1, size + 1))) for key, size in sorted(sizes.items())]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark, tiny_arrow_batches):
+@pytest.mark.parametrize("task_edges", [4, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, tiny_arrow_batches, task_edges):
     chain = [(f"chain{i:03}", f"chain{i + 1:03}") for i in range(150)]
     edges = chain + [("hub", f"hub{i}") for i in range(100)] + [("pair1", "pair2"), ("pair2", "pair1")]
-    components = connected_components(frame(spark, edges, "a string, b string"))
+    components = connected_components(frame(spark, edges, "a string, b string"), task_edges)
     sizes = components.groupBy("component").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*"))
     expected = [("chain000", "chain150", 151), ("hub", "hub99", 101), ("pair1", "pair2", 2)]
     assert tuples(sizes.drop("component")) == expected

@@ -1,5 +1,6 @@
 """Connectivity among nodes that are linked by belonging to common sets."""
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -11,20 +12,23 @@ from pyspark.sql import functions as F
 from voltrail.storage import scratch_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the ends of edges ``(a, b)`` between different nodes. Component names are arbitrary.
+def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
+    """``(node, component)`` for the ends of edges ``(a, b)`` between different nodes. A component is named by a node.
 
     Each pass renames every node after the neighbour with the lowest hash, which merges a constant share of the
     nodes whatever the graph's shape, so even long chains take logarithmically many passes (randomised
-    contraction; Bögeholz, Brand and Todor, 2020). Before that, tasks flatten what their own edges connect, which
-    saves most of the passes. All joins are between stored tables, so adaptive execution can split a hub.
+    contraction; Bögeholz, Brand and Todor, 2020). Before that, tasks flatten what their own edges connect, about
+    ``task_edges`` at a time, so the pass that has no more than that left is the last. All joins are between stored
+    tables, so adaptive execution can split a hub.
     """
     renamings = []
     for seed in count():
-        stars = scratch_table(_flatten_locally(edges, seed))
-        if renamings and stars.isEmpty():
-            break
+        edges = scratch_table(edges)
+        n_tasks = max(1, math.ceil(edges.count() / task_edges))
+        stars = scratch_table(_flatten_locally(edges.coalesce(n_tasks), seed, task_edges))
         renamings.append(scratch_table(_lowest_neighbours(stars, seed)))
+        if n_tasks == 1:
+            break
         edges = _contract(stars, renamings[-1])
 
     # A name that the next pass does not know had no edges left: it is a finished component.
@@ -82,11 +86,21 @@ def _rank(end: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), end)
 
 
-def _flatten_locally(edges: DataFrame, seed: int) -> DataFrame:
+def _flatten_locally(edges: DataFrame, seed: int, task_edges: int) -> DataFrame:
     """Replace each bounded batch of edges by equivalent stars around the lowest-ranked nodes (union-find)."""
 
-    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def enlarged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = []
         for batch in batches:
+            pending.append(batch)
+            if sum(map(len, pending)) >= task_edges:
+                yield pd.concat(pending)
+                pending = []
+        if pending:
+            yield pd.concat(pending)
+
+    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in enlarged(batches):
             ends = pd.concat([batch.set_index(f"rank_{end}")[end] for end in ("a", "b")])
             nodes = pd.Index(ends.drop_duplicates().sort_index())
             roots = np.arange(len(nodes))
