@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 Built = TypeVar("Built")
 
 # A task works on about this much text at a time, however large Spark's Arrow batches are.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +55,11 @@ def equal_runs(values: np.ndarray) -> Iterator[slice]:
 
 def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices of a batch, each of bounded size plus at most one long text."""
-    return equal_runs(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // _SLICE_BYTES)
+    for rows in equal_runs(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // _SLICE_BYTES):
+        yield rows
+        # Workers outlive their tasks, and neither Arrow nor NumPy can use what the other's allocator holds back.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

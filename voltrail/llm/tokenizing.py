@@ -23,7 +23,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 Encoder = Callable[[pa.Array], Encoded]
 ID_BYTES = 4
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 48 << 20
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The normalisers and pre-tokenizers that are known never to join anything across the cuts of ``_word_ends``.
@@ -94,12 +94,14 @@ class FragmentCache:
 
         new = distinct.take(missing)
         new_ids = [array("i", self._encode_fragment(raw.decode(errors="replace"))).tobytes() for raw in new.to_pylist()]
-        fragments = pa.concat_arrays([self._fragments, new])
-        ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.large_binary())])
-        # Common fragments turn up early, so it is the later half that makes room.
-        keep = len(ids) if fragments.nbytes + ids.nbytes <= _CACHE_BYTES else len(self._ids) // 2
-        self._fragments, self._ids = fragments[:keep], ids[:keep]
-        return ids.take(rows[:-1])
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.large_binary())])
+        ids = self._ids.take(rows[:-1])
+        if self._fragments.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # Common fragments turn up early, so it is the later ones that make room.
+            keep = (len(self._ids) - len(new)) // 2
+            self._fragments, self._ids = self._fragments[:keep], self._ids[:keep]
+        return ids
 
 
 class CachingTokenizer:
