@@ -23,6 +23,7 @@ from voltrail.storage import empty_table, scratch_table
 # Far above the error of a distance on the unit sphere, so that rounding never prunes a true neighbour.
 _SLACK = 1e-5
 _QUERIES_AT_ONCE = 128
+_SAMPLE_PER_PIVOT = 4
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -136,10 +137,18 @@ def _choose_pivots(queries: DataFrame, candidates: DataFrame, max_pivots: int) -
         raise ValueError("These vectors are so long that their inner products may not fit 64 bits.")
     # Any pivots give the same result. The sample is generous enough never to be empty.
     n_pivots = min(max_pivots, math.isqrt(offered.n))
-    sample = candidates.sample(min(1.0, (2 * n_pivots + 100) / offered.n), seed=0)
-    chosen = sample.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()
+    sample = candidates.sample(min(1.0, (_SAMPLE_PER_PIVOT * n_pivots + 100) / offered.n), seed=0).toArrow()
     sphere = _Sphere(max(asked.width, offered.width), offered.longest)
-    return replace(sphere, pivots=np.unique(sphere.lift(chosen["vector"].combine_chunks(), False), axis=0))
+    return replace(sphere, pivots=_spread_out(sphere.lift(sample["vector"].combine_chunks(), False), n_pivots))
+
+
+def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
+    """Each next pivot is the point farthest from those so far. A cluster without one would widen other cells."""
+    chosen, gaps = [], np.full(len(points), np.inf)
+    while len(chosen) < count and gaps.max() > _SLACK:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, 1 - points @ points[chosen[-1]])
+    return points[chosen]
 
 
 def _with_cells(rows: DataFrame, sphere: _Sphere, are_queries: bool) -> DataFrame:
