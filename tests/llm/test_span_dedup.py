@@ -69,7 +69,7 @@ def byte_results(rows: list) -> Counter:
     ("window", "settings"),
     [
         (13, {}),
-        (13, {"shard_bytes": 2000, "automaton_words": 60, "max_broadcast_words": 0, "crowd": 4}),
+        (13, {"shard_bytes": 2000, "automaton_words": 60, "max_broadcast_bytes": 0, "crowd": 4}),
         (1, {"shard_bytes": 9000, "crowd": 10}),
     ],
 )

@@ -26,13 +26,16 @@ _PASSAGES = "shard long, rank long, start long, n_words long, home long, passage
 _LONGEST_PASSAGE = 2048
 _MIXER = np.uint64(0xFF51AFD7ED558CCD)
 
+# Besides its text, a word adds at most two states and three transitions to a serialised automaton.
+_MOST_BYTES_PER_WORD = 100
+
 
 def remove_repeated_words(
     docs: DataFrame,
     min_words: int = 13,
     shard_bytes: int = 4 << 20,
     automaton_words: int = 150_000,
-    max_broadcast_words: int = 1_000_000,
+    max_broadcast_bytes: int = 128 << 20,
     crowd: int = 1024,
 ) -> DataFrame:
     """Every row, with ``text`` cleared of all sequences of ``min_words`` words that a smaller ``doc_id`` has too.
@@ -43,8 +46,8 @@ def remove_repeated_words(
     null id comes after all others.
 
     The other parameters never change the result. An automaton holds about ``automaton_words`` words at most. The
-    automata are broadcast if all of them together hold at most ``max_broadcast_words``; beyond that, each is sent only
-    to the tasks that need it. For ``crowd``, see :class:`Sieve`.
+    automata are broadcast if together they cannot exceed ``max_broadcast_bytes``; otherwise each is sent only to
+    the tasks that need it. For ``crowd``, see :class:`Sieve`.
     """
     corpus = deal_into_shards(docs, shard_bytes)
     sieve = Sieve(_word_hashes, min_words, anchor=max(1, min_words // 2), within_documents=False, crowd=crowd)
@@ -54,12 +57,12 @@ def remove_repeated_words(
 
     with shuffles_freed(docs.sparkSession):
         passages = scratch_table(sieve.apply(corpus, cut_passages, _PASSAGES))
-    n_words = passages.agg(F.sum("n_words")).first()[0] or 0
+    n_words, n_bytes = passages.selectExpr("nvl(sum(n_words), 0)", "nvl(sum(length(passage)), 0)").first()
     n_references = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_words / automaton_words))
     passages = passages.withColumn("reference", F.pmod(F.xxhash64("home"), F.lit(n_references)))
 
-    automata = _build_automata(passages, automaton_words)
-    automata = automata.hint("broadcast" if n_words <= max_broadcast_words else "merge")
+    are_small = n_bytes + _MOST_BYTES_PER_WORD * n_words <= max_broadcast_bytes
+    automata = _build_automata(passages, automaton_words).hint("broadcast" if are_small else "merge")
     spans = _stream_passages(passages, automata, min_words)
     return corpus.cut(spans, lambda text: len(text.split()), _without_words, "n_words", "text binary")
 
