@@ -38,7 +38,7 @@ def test_the_first_document_can_keep_its_lines(spark):
 
 
 def test_a_very_long_document_loses_exactly_its_shared_lines(spark):
-    lines = [f"line {number}" for number in range(40_000)]
+    lines = [f"line {number}" for number in range(150_000)]
     rows = [(1, "\n".join(lines), "a"), (2, "\n".join(lines[::2]), "b")]
     result = remove_boilerplate_lines(documents(spark, rows, "source"), min_sites=2)
     assert tuples(result, "doc_id", "text") == [(1, "\n".join(lines[1::2])), (2, "")]

@@ -27,12 +27,11 @@ def remove_boilerplate_lines(
     lines becomes empty. With ``keep_first``, a line stays in the document with the smallest id that has it (null
     ids last), so that an article that many sites carry is not lost altogether. Repeated rows get equal results.
     """
+    # The key is selected on its own first. Beside the explode, Spark would hash the whole text for each of its lines.
+    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     lines = scratch_table(
-        docs.select(
-            document_key().alias("document"),
-            F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
-            F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
-        )
+        docs.select(document_key().alias("document"), site_hash.alias("site"), "text")
+        .select("document", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
         .withColumn("line", F.unhex(F.md5("line")))
     )
