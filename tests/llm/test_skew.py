@@ -1,9 +1,11 @@
 """No task is left with a hot group, even when nothing is small enough to be broadcast. All texts are made up."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voltrail.llm import line_dedup, pigeonring, suffix_array_dedup
+from voltrail.llm import line_dedup, packing, pigeonring, shards, simhash, suffix_array_dedup, token_store
+from voltrail.llm.batches import flat_bytes
 
 
 @pytest.fixture(autouse=True)
@@ -19,10 +21,26 @@ def as_on_a_large_corpus(configure):
     )
 
 
-def splits_a_join(result, capsys) -> bool:
+@pytest.fixture
+def byte_encoder():
+    def encode(texts):
+        data, offsets = flat_bytes(texts)
+        return data.astype(np.int32), offsets
+
+    return encode
+
+
+def with_a_hot_third(spark, doc_id: str = "-1", text: str = "sha('again')"):
+    """6,000 rows of 40 bytes, of which every third has this id and text."""
+    return spark.range(6000, numPartitions=8).selectExpr(
+        f"IF(id % 3 = 0, {doc_id}, id) AS doc_id", f"IF(id % 3 = 0, {text}, sha(string(id))) AS text", "id AS serial"
+    )
+
+
+def splits_a_join(result, capsys, kind: str = "") -> bool:
     result.collect()
     result.explain()
-    return "skew=true" in capsys.readouterr().out
+    return any("skew=true" in line and kind in line for line in capsys.readouterr().out.splitlines())
 
 
 def test_a_very_common_line_near_the_threshold_is_counted_by_several_tasks(spark, capsys):
@@ -50,3 +68,35 @@ def test_a_line_in_every_document_does_not_bring_its_suffixes_to_one_task(spark,
         suffix_array_dedup.remove_repeated_bytes(docs, shard_bytes=20_000, crowd=crowd)
     unsplit, split = largest
     assert split < unsplit / 20
+
+
+@pytest.mark.parametrize("hot", [{}, {"text": "sha(string(id))"}, {"doc_id": "NULL", "text": "NULL"}])
+def test_rows_with_one_id_do_not_crowd_a_shard(spark, hot):
+    corpus = shards.deal_into_shards(with_a_hot_third(spark, **hot), shard_bytes=8000, break_ties=True)
+    assert max(size for _, size in corpus.by_shard().count().collect()) < 300
+
+
+def test_a_repeated_row_does_not_crowd_a_packing_group(spark, byte_encoder):
+    pieces = packing.pack_documents(with_a_hot_third(spark), byte_encoder, capacity=80, group_pieces=500)
+    groups = pieces.groupBy(F.shiftright("sequence_id", 32)).agg(F.count("*"), F.sum("length")).collect()
+    assert max(n_pieces for _, n_pieces, _ in groups) <= 500
+    assert sum(n_tokens for _, _, n_tokens in groups) == 6000 * 40
+
+
+def test_a_repeated_row_spans_files_whose_number_follows_the_size(spark, byte_encoder, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "_TEXT_BYTES_PER_FILE", 500 * 40)
+    token_store.write_token_store(with_a_hot_third(spark), str(tmp_path), byte_encoder)
+    sizes = [file.n_tokens for file in spark.read.orc(str(tmp_path / "files")).collect()]
+    assert len(sizes) == 12 and max(sizes) <= 1000 * 40
+    stored = token_store.read_token_store(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    assert [row.start for row in stored] == list(range(0, 6000 * 40, 40))
+
+
+def test_a_repeated_row_loses_its_lines_in_several_tasks(spark, capsys):
+    docs = with_a_hot_third(spark).withColumn("source", F.sha2(F.col("serial").cast("string"), 512))
+    assert splits_a_join(line_dedup.remove_boilerplate_lines(docs), capsys, "LeftOuter")
+
+
+def test_one_of_a_much_repeated_row_stays(spark):
+    kept = simhash.drop_near_duplicates(with_a_hot_third(spark)).collect()
+    assert sorted(row.doc_id for row in kept) == [-1, *(serial for serial in range(6000) if serial % 3)]

@@ -96,6 +96,17 @@ def test_byte_strings_are_removed_as_by_brute_force(spark, window, settings):
     assert_clashing_columns_survive(result)
 
 
+def test_results_hold_when_one_id_has_more_rows_than_fit_a_shard(spark):
+    rows = overlapping_documents(seed=8, n_docs=30)
+    rows += [(rows[3][0], text) for _, text in overlapping_documents(seed=9, n_docs=20) + rows[:10]] * 2
+    docs = with_clashing_columns(documents(spark, rows))
+    by_words = remove_repeated_words(docs, 13, shard_bytes=8000).collect()
+    by_bytes = remove_repeated_bytes(docs, 100, shard_bytes=8000).collect()
+    assert word_results(by_words) == brute_force_words(rows, 13)
+    assert byte_results(by_bytes) == brute_force_bytes(rows, 100)
+    assert_clashing_columns_survive(by_words + by_bytes)
+
+
 def test_very_long_texts_are_judged_to_their_ends(spark):
     rng = random.Random(5)
     long = prose(rng, 90_000)

@@ -1,5 +1,7 @@
 """Small DataFrame helpers that the operators share."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,26 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def corpus_size(docs: DataFrame) -> tuple[int, int]:
-    """The number of documents and of bytes in their texts."""
-    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    return n_docs, n_bytes or 0
+def document_rank() -> Column:
+    """A document's id. Those without one rank after the others, in an order that their texts fix."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1) - F.shiftrightunsigned(F.xxhash64("text"), 8))
+
+
+class CorpusSize(NamedTuple):
+    """Rows and bytes of text: in all, and the most that share a rank with another row that is at least as long."""
+
+    n_rows: int
+    n_bytes: int
+    tied_rows: int
+    tied_bytes: int
+
+
+def corpus_size(docs: DataFrame) -> CorpusSize:
+    """Measure a corpus in one scan, which shuffles no text."""
+    sizes = docs.select(document_rank().alias("rank"), F.octet_length("text").alias("size"))
+    by_rank = sizes.groupBy("rank").agg(F.count("*"), F.sum("size"), F.max("size")).toDF("rank", "n", "size", "longest")
+    totals = by_rank.selectExpr("sum(n)", "sum(size)", "max(n - 1)", "max(size - longest)").first()
+    return CorpusSize(*(total or 0 for total in totals))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

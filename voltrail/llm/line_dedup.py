@@ -39,7 +39,8 @@ def remove_boilerplate_lines(
     if keep_first:
         firsts = scratch_table(_by_line(removals).agg(F.min("document").alias("first_document")))
         removals = lines.join(firsts, "line").where("document != first_document")
-    removed = removals.groupBy("document").agg(F.collect_set("line_no").alias("removed"))
+    # Without the aggregate's partitioning, adaptive execution may split a much repeated row in the join below.
+    removed = removals.groupBy("document").agg(F.collect_set("line_no").alias("removed")).hint("rebalance")
 
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
     return restore_row(

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from voltrail.llm.batches import bounded_slices, count_up, flat_bytes, from_flat_bytes, offsets_of
 from voltrail.llm.differencing import difference, fit_windows
-from voltrail.llm.frames import corpus_size
+from voltrail.llm.frames import CorpusSize, corpus_size
 from voltrail.llm.tokenizing import ID_BYTES, Encoder
+from voltrail.storage import scratch_table
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -55,16 +56,9 @@ def pack_documents(
         sequence_ids = group["group"][0].as_py() << 32 | windows
         return pa.table([*pieces.columns, sequence_ids, offsets], [*pieces.column_names, "sequence_id", "offset"])
 
-    # Tokens are at least about a byte long, which bounds the number of pieces before anything is encoded.
-    n_docs, n_bytes = corpus_size(docs)
-    n_groups = max(1, math.ceil((n_docs + n_bytes / capacity) / group_pieces))
-    return (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-        .mapInArrow(cut_to_capacity, _PIECES)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_groups)))
-        .groupBy("group")
-        .applyInArrow(pack_group, f"{_PIECES}, sequence_id long, offset long")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    grouped = _deal_into_groups(texts.mapInArrow(cut_to_capacity, _PIECES), corpus_size(docs), capacity, group_pieces)
+    return grouped.groupBy("group").applyInArrow(pack_group, f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -83,6 +77,15 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _deal_into_groups(pieces: DataFrame, size: CorpusSize, capacity: int, group_pieces: int) -> DataFrame:
+    # Tokens are at least about a byte long, which bounds the number of pieces before anything is encoded.
+    n_groups = F.lit(max(1, math.ceil((size.n_rows + size.n_bytes / capacity) / group_pieces)))
+    if size.tied_rows <= group_pieces // 2:
+        return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), n_groups))
+    # So many equal pieces would crowd a group. Only numbers tell them apart, and a retry must find the same numbers.
+    return scratch_table(pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_groups)))
+
+
 def _pieces(
     doc_ids: pa.Array, starts: np.ndarray, lengths: np.ndarray, doc_tokens: np.ndarray, ids: np.ndarray
 ) -> pa.RecordBatch:

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voltrail.llm.frames import corpus_size, restore_row, shuffle_partitions, whole_row
+from voltrail.llm.frames import corpus_size, document_rank, restore_row, shuffle_partitions, whole_row
+from voltrail.storage import scratch_table, shuffles_freed
 
 _SMALLEST_SHARD_BYTES = 128 << 10
+# About what a row takes in a task besides its text.
+_ROW_BYTES = 64
 
 Span = tuple[int, int]
 
@@ -38,10 +41,14 @@ class Shard:
 
 
 class ShardedCorpus(NamedTuple):
-    """Rows of ``shard``, ``rank``, ``text`` as bytes and the caller's ``row``. Visits in one query share a shuffle."""
+    """Rows of ``shard``, ``rank``, ``text`` as bytes and the caller's ``row``. Visits in one query share a shuffle.
+
+    If the caller's rows are ``set_aside``, each with the key of its ``document``, the shards carry that key instead.
+    """
 
     rows: DataFrame
     n_shards: int
+    set_aside: DataFrame | None = None
 
     def by_shard(self) -> GroupedData:
         return self.rows.alias("visit").groupBy("shard")
@@ -76,29 +83,45 @@ class ShardedCorpus(NamedTuple):
             result = pa.array(results, arrow_schema.field("result").type).take(shard.document_of_row)
             return pa.table([shard.rows["row"], result], schema=arrow_schema)
 
+        cut_rows = self.by_shard().cogroup(spans.groupBy("shard")).applyInArrow(cut_shard, schema)
+        if self.set_aside is not None:
+            cut_rows = self.set_aside.join(cut_rows.toDF("document", "result").hint("merge"), "document")
         results = {name: F.col("result")[name] for name in schema["result"].dataType.names}
         results["text"] = F.when(F.col("row.text").isNotNull(), results["text"].cast("string"))
-        return restore_row(self.by_shard().cogroup(spans.groupBy("shard")).applyInArrow(cut_shard, schema), **results)
+        return restore_row(cut_rows, **results)
 
 
-def deal_into_shards(docs: DataFrame, shard_bytes: int) -> ShardedCorpus:
-    """Spread documents evenly, whatever their source or content, over shards of about ``shard_bytes`` of text.
+def deal_into_shards(docs: DataFrame, shard_bytes: int, break_ties: bool) -> ShardedCorpus:
+    """Spread documents evenly, whatever their id, source or content, over shards of about ``shard_bytes`` of text.
 
-    A document's ``rank`` is its id. Those without one rank after the others, in an order that their texts fix.
-    Rows that share an id share a shard.
+    Rows of one rank share a shard, which orders them and finds their repeats at no cost. If they are too many for
+    that, only the distinct documents are dealt, each on its own. ``break_ties`` then gives them ranks of their own,
+    for callers to whom their order matters.
     """
-    _, n_bytes = corpus_size(docs)
-    for_all_tasks = min(4 * shuffle_partitions(docs), n_bytes // _SMALLEST_SHARD_BYTES)
-    n_shards = max(1, for_all_tasks, math.ceil(n_bytes / shard_bytes))
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1) - F.shiftrightunsigned(F.xxhash64("text"), 8))
+    size = corpus_size(docs)
+    for_all_tasks = min(4 * shuffle_partitions(docs), size.n_bytes // _SMALLEST_SHARD_BYTES)
+    n_shards = max(1, for_all_tasks, math.ceil(size.n_bytes / shard_bytes))
+
+    def dealt(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(F.pmod(F.xxhash64(key), F.lit(n_shards)).alias("shard"), "rank", "text", "row")
+
     rows = docs.select(
-        F.pmod(F.xxhash64(rank), F.lit(n_shards)).alias("shard"),
-        rank.alias("rank"),
+        document_rank().alias("rank"),
         F.col("text").cast("binary").alias("text"),
         # The row's own copy of the text shrinks to the fact of whether it is null.
         whole_row().withField("text", F.left("text", F.lit(0))).alias("row"),
     )
-    return ShardedCorpus(rows, n_shards)
+    if size.tied_bytes + _ROW_BYTES * size.tied_rows <= shard_bytes:
+        return ShardedCorpus(dealt(rows, "rank"), n_shards)
+
+    rows = rows.withColumn("text", F.coalesce("text", F.lit(b"")))
+    key = F.struct("rank", F.unhex(F.sha2("text", 256)).alias("digest"))
+    documents = rows.select("rank", "text").distinct().withColumn("row", key)
+    if break_ties:
+        documents = documents.orderBy("rank", "text").withColumn("rank", F.monotonically_increasing_id())
+    with shuffles_freed(docs.sparkSession):
+        documents = scratch_table(documents)
+    return ShardedCorpus(dealt(documents, "row"), n_shards, rows.select(key.alias("document"), "row"))
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

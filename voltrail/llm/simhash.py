@@ -48,9 +48,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`: that with the smallest id, nulls last."""
-    firsts = _with_first_of_group(docs, shingle_words, max_distance).where("document = first")
+    others = _with_first_of_group(docs, shingle_words, max_distance).where("document != first").select("document")
     keyed = docs.select(whole_row(), document_key().alias("document"))
-    return restore_row(keyed.join(firsts, "document", "left_semi").dropDuplicates(["document"]))
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Repeated rows collapse in their own tasks first, so that the join never brings many of them together.
+        keyed, others = keyed.dropDuplicates(["document"]), others.distinct()
+    return restore_row(keyed.join(scratch_table(others), "document", "left_anti"))
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

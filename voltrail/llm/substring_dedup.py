@@ -49,7 +49,7 @@ def remove_repeated_words(
     automata are broadcast if together they cannot exceed ``max_broadcast_bytes``; otherwise each is sent only to
     the tasks that need it. For ``crowd``, see :class:`Sieve`.
     """
-    corpus = deal_into_shards(docs, shard_bytes)
+    corpus = deal_into_shards(docs, shard_bytes, break_ties=False)
     sieve = Sieve(_word_hashes, min_words, anchor=max(1, min_words // 2), within_documents=False, crowd=crowd)
 
     def cut_passages(shard: Shard, batches: Iterator[np.ndarray]) -> pa.Table:

@@ -52,7 +52,7 @@ def remove_repeated_bytes(
     """
     if not 0 < min_bytes < 2**15 or fan_in < 2:
         raise ValueError("min_bytes must be from 1 to 32767, and fan_in at least 2.")
-    corpus = deal_into_shards(docs, shard_bytes)
+    corpus = deal_into_shards(docs, shard_bytes, break_ties=True)
     levels = next(levels for levels in count(1) if fan_in**levels >= corpus.n_shards)
     sort = _SuffixSort(min_bytes, max(1, min_bytes // 3), math.ceil(corpus.n_shards ** (1 / levels)), levels)
     sieve = Sieve(flat_bytes, sort.window, sort.anchor, within_documents=True, crowd=crowd, variety=crowd)

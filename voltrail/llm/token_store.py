@@ -5,6 +5,7 @@ Spark reads stripes in parallel. Row indexes and Bloom filters on ``doc_id`` let
 row groups that cannot hold its documents. ``files/`` tells for each file how many ids the files before it hold.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltrail.llm.batches import bounded_slices
-from voltrail.llm.frames import document_key, shuffle_partitions
+from voltrail.llm.frames import corpus_size, document_key, shuffle_partitions
 from voltrail.llm.tokenizing import Encoder, as_lists
 from voltrail.operators.lookup import look_up
 
 _TOKENS = "doc_id long, file_no int, file_offset long, n_tokens long, token_ids array<int>"
 _FILES = "file_no int, first_doc_id long, last_doc_id long, n_tokens long, file_start long"
 _MAX_BROADCAST_FILES = 2_000_000
+_TEXT_BYTES_PER_FILE = 512 << 20
 
 
 def write_token_store(
@@ -34,7 +36,8 @@ def write_token_store(
     """Encode every row and store it under ``path``, which must be new. Other columns are not stored.
 
     A null text is empty. Rows that share an id are all stored, next to each other, and null ids come last. There are
-    ``n_files`` files, by default one per shuffle partition, with an index entry for every ``index_rows`` documents.
+    ``n_files`` files, by default one per 512 MB of text and at least one per shuffle partition, with an index entry
+    for every ``index_rows`` documents.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +57,8 @@ def write_token_store(
                 written += len(ids)
 
     # Texts are smaller than their ids, so they are sorted first and encoded afterwards.
-    keyed = docs.select(document_key().alias("key"), F.col("text").cast("binary")).select("key.*", "text")
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    in_order = keyed.repartitionByRange(n_files or shuffle_partitions(docs), *order).sortWithinPartitions(*order)
+    n_files = n_files or max(shuffle_partitions(docs), math.ceil(corpus_size(docs).n_bytes / _TEXT_BYTES_PER_FILE))
+    in_order = _sort_into_files(docs, n_files)
     layout = {
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
@@ -90,5 +92,13 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
     return located.selectExpr("doc_id", "file_start + file_offset AS start", "n_tokens", "token_ids")
 
 
+def _sort_into_files(docs: DataFrame, n_files: int) -> DataFrame:
+    """Repeats of a row are interchangeable. Ordering them by their input partition lets them span several files."""
+    keyed = docs.select(document_key().alias("key"), F.col("text").cast("binary"))
+    keyed = keyed.select("key.*", F.spark_partition_id().alias("origin"), "text")
+    order = [F.asc_nulls_last("doc_id"), "text_hash"]
+    return keyed.repartitionByRange(n_files, *order, "origin").sortWithinPartitions(*order)
+
+
 def _read(spark: SparkSession, path: str, part: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).orc(f"{path}/{part}")
