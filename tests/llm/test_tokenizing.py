@@ -26,7 +26,9 @@ from voltrail.llm.tokenizing import CachingTokenizer, FragmentCache
 
 pytestmark = needs_vocabularies
 
-TRICKY = [*" \n\t.,'sAzé7▁İΣ\u00a0\u0085\u2003\u0301", "  ", "the", "ing", "'ll", "<|endoftext|>"]
+# Made-up user-defined pieces, of which one begins like another.
+MARKERS = ["<sep>", "<sep>2", "«turn»"]
+TRICKY = [*" \n\t.,'sAzé7▁İΣ\u00a0\u0085\u2003\u0301", "  ", "the", "ing", "'ll", "<|endoftext|>", "<se", *MARKERS]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=4)
 
 
@@ -63,25 +65,33 @@ def test_a_full_cache_makes_room_and_stays_right(monkeypatch):
         assert ids.tolist() == numbers
 
 
-def unigram_model() -> bytes:
-    """A model file with a few made-up pieces and byte fallback. No two segmentations have the same score."""
+def field(number: int, content: bytes) -> bytes:
+    return bytes([number << 3 | 2, len(content)]) + content
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
 
-    def piece(text: str, kind: int, score: float = 0) -> bytes:
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+def piece(text: str, kind: int, score: float = 0) -> bytes:
+    return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
+
+def unigram_model(byte_fallback: bool) -> bytes:
+    """A model file with a few made-up pieces. No two segmentations have the same score."""
     words = ["▁the", "hein", "▁t", "he", "ng", "ings", "the", "in", *"▁theings"]
     normal = [piece(text, 1, -((number + 2) ** 0.5)) for number, text in enumerate(words)]
-    trainer, normalizer = field(2, b"\x18\x01\x98\x02\x01"), field(3, b"\x20\x00")
-    byte_pieces = [piece(f"<0x{byte:02X}>", 6) for byte in range(256)]
+    trainer, normalizer = field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback])), field(3, b"\x20\x00")
+    byte_pieces = [piece(f"<0x{byte:02X}>", 6) for byte in range(256) if byte_fallback]
     return b"".join([piece("<unk>", 2), *byte_pieces, *normal, trainer, normalizer])
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(
+    scope="module", params=["bpe", "unigram", "unigram without bytes", "bpe with markers", "unigram with markers"]
+)
 def pieces(request) -> tuple[PieceModel, SentencePieceProcessor]:
-    definition = tokenizer_file("piece_bpe_32k.model").read_bytes() if request.param == "bpe" else unigram_model()
+    if "bpe" in request.param:
+        definition = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    else:
+        definition = unigram_model(byte_fallback="without bytes" not in request.param)
+    if "markers" in request.param:
+        definition += b"".join(piece(marker, 4) for marker in MARKERS)
     return PieceModel(definition), SentencePieceProcessor(model_proto=definition)
 
 
@@ -89,7 +99,7 @@ def pieces(request) -> tuple[PieceModel, SentencePieceProcessor]:
 @given(texts=TEXTS)
 def test_the_viterbi_path_is_the_segmentation_of_the_library(pieces, texts):
     model, library = pieces
-    texts = [*texts, *ODD_TEXTS]
+    texts = [*texts, *ODD_TEXTS, "the<sep>2<sep>things «turn»<se"]
     expected = [library.encode(text or "") for text in texts]
     assert encode(model, texts) == expected
     encoded = model.encode(pa.array(texts, pa.string()).cast(pa.binary()))

@@ -7,6 +7,7 @@ and minus infinity otherwise. Exactly one path has only such neighbours, and it
 """
 
 import math
+import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from voltrail.llm.batches import flat_bytes, flat_values, from_flat_bytes, map_texts, per_worker
+from voltrail.llm.batches import flat_bytes, flat_values, from_flat_bytes, map_texts, offsets_of, per_worker
 from voltrail.llm.frames import restore_row, whole_row
 from voltrail.llm.tokenizing import Encoded, FragmentCache, as_lists, with_token_ids
 
@@ -31,7 +32,7 @@ _UNKNOWN_SURFACE = " ⁇ "
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE = 1, 2, 3
 _MODEL_TYPE = _ADD_DUMMY_PREFIX = 3
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
 
@@ -49,24 +50,29 @@ class PieceModel:
         self._read_pieces([dict(_fields(value)) for number, value in fields if number == _PIECE])
 
         self._automaton = ahocorasick.Automaton()
-        self._inside_a_piece = np.zeros((256, 256), bool)
-        self._inside_a_piece[:, 0x80:0xC0] = True
         for piece, score in self._scores.items():
             self._automaton.add_word(piece, (piece, 0.0 if self._is_bpe else score))
+        self._automaton.make_automaton()
+        self._inside_a_piece = np.zeros((256, 256), bool)
+        self._inside_a_piece[:, 0x80:0xC0] = True
+        for piece in (*self._ids, *self._user_ids):
             for pair in pairwise(piece.encode()):
                 self._inside_a_piece[pair] = True
-        self._automaton.make_automaton()
+        self._user_piece = re.compile("|".join(map(re.escape, sorted(self._user_ids, key=len, reverse=True))))
         self._may_follow = lru_cache(1 << 18)(self._survive_merging) if self._is_bpe else lambda left, right: True
         self._cache = FragmentCache(self._encode_fragment)
 
     def _read_pieces(self, pieces: list[dict]) -> None:
-        self._ids, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
+        self._ids, self._scores, self._byte_ids, self._user_ids, surfaces = {}, {}, {}, {}, []
         for piece_id, piece in enumerate(pieces):
             text, kind = piece[_PIECE_TEXT].decode(), piece.get(_PIECE_TYPE, _NORMAL)
             if kind == _NORMAL:
                 self._ids[text] = piece_id
                 (self._scores[text],) = struct.unpack("<f", piece.get(_PIECE_SCORE, bytes(4)))
                 surfaces.append(text.replace(_SPACE, " ").encode())
+            elif kind == _USER_DEFINED:
+                self._user_ids[text] = piece_id
+                surfaces.append(text.replace(_SPACE, " ").encode())
             elif kind == _BYTE:
                 self._byte_ids[int(text[1:-1], 16)] = piece_id
                 surfaces.append(bytes.fromhex(text[3:-1]))
@@ -76,13 +82,14 @@ class PieceModel:
             elif kind == _CONTROL:
                 surfaces.append(b"")
             else:
-                raise ValueError(f"User-defined and unused pieces, such as {text!r}, are not supported.")
+                raise ValueError(f"Unused pieces, such as {text!r}, are not supported.")
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._alphabet = {piece for piece in self._ids if len(piece) == 1}
 
     def encode(self, texts: pa.Array) -> Encoded:
         normalized = [self._normalize((text or b"").decode(errors="replace")).encode() for text in texts.to_pylist()]
-        return self._cache.encode(pa.array(normalized, pa.large_binary()), self._between_pieces)
+        encoded = self._cache.encode(pa.array(normalized, pa.large_binary()), self._between_pieces)
+        return encoded if self._byte_ids else self._merge_unknown(encoded)
 
     def decode(self, encoded: Encoded) -> pa.Array:
         ids, offsets = encoded
@@ -95,7 +102,21 @@ class PieceModel:
         """Every path passes through a place whose two bytes are neighbours in no piece."""
         return ~self._inside_a_piece.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
+    def _merge_unknown(self, encoded: Encoded) -> Encoded:
+        ids, offsets = encoded
+        is_unknown = ids == self._unknown_id
+        stays = np.append(~(is_unknown & np.roll(is_unknown, 1)), True)
+        stays[offsets] = True
+        return ids[stays[:-1]], offsets_of(stays)[offsets]
+
     def _encode_fragment(self, fragment: str) -> list[int]:
+        ids, start = [], 0
+        for found in self._user_piece.finditer(fragment) if self._user_ids else ():
+            ids += [*self._encode_plain(fragment[start : found.start()]), self._user_ids[found[0]]]
+            start = found.end()
+        return ids + self._encode_plain(fragment[start:])
+
+    def _encode_plain(self, fragment: str) -> list[int]:
         if self._alphabet.issuperset(fragment):
             return self._best_path(fragment)
         ids = []
@@ -139,7 +160,8 @@ def load_piece_model(spark: SparkSession, model_file: str | Path) -> Callable[[]
 def encode_pieces(docs: DataFrame, model: Callable[[], PieceModel]) -> DataFrame:
     """Every row with the ``token_ids`` of its ``text``. A null or empty text has none.
 
-    A character outside the vocabulary becomes its bytes, or one unknown id if the model has no byte pieces.
+    A run of characters outside the vocabulary becomes its bytes, or one unknown id if the model has no byte pieces.
+    User-defined pieces are always taken whole, from left to right and the longest first.
     """
     return with_token_ids(docs, lambda texts: model().encode(texts))
 
