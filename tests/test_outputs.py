@@ -28,6 +28,19 @@ def test_a_rerun_replaces_the_status_history(spark, tmp_path):
     assert tuples(history) == [("a", 1, 1, 0, 1, 1, False), ("a", 2, 2, 1, None, 1, True)]
 
 
+def test_a_rerun_deletes_nothing_and_ignores_an_interrupted_run(spark, tmp_path):
+    def run(values: dict[int, int]):
+        batch = [message(ms, [reading("a", SOC, value)], ms) for ms, value in values.items()]
+        data_dir = write_tables(tmp_path / f"tables{sum(values.values())}", {"vehicle_messages": batch})
+        return sums.metric_sum_rollups(spark, data_dir, str(tmp_path)).where("grain = 'day'")
+
+    assert tuples(run({}), "total") == []
+    first = run({0: 1, DAY: 2})
+    (tmp_path / "sum_rollups/version=3/attempt=cut/grain=day/day=1970-01-01").mkdir(parents=True)
+    assert tuples(run({DAY: 5}), "total") == [(1,), (5,)]
+    assert tuples(first, "total") == [(1,), (2,)]
+
+
 def test_merging_the_same_messages_again_leaves_the_statuses_alone(spark, awkward_dir, tmp_path):
     first, second = (status.status_table_upsert(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert tuples(second.drop("outcome")) == tuples(first.drop("outcome"))

@@ -6,6 +6,7 @@ from voltrail.analytics import availability
 from voltrail.plans import workspace
 from voltrail.sinks.keyed_table import KeyedTable
 from voltrail.sinks.outputs import FolderSink
+from voltrail.sinks.versions import replace_table
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.sources.tables import read_table, stream_table
 from voltrail.storage import write_table
@@ -67,7 +68,7 @@ def status_table_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
 def status_history_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the ``status_history`` table of online and offline periods. A rerun replaces it."""
     history = availability.status_history(_events(spark, data_dir))
-    return write_table(history, f"{workspace(spark, work_dir)}/status_history", replace=True)
+    return replace_table(history, f"{workspace(spark, work_dir)}/status_history")
 
 
 def daily_online_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from voltrail.functions.clock import utc_date
 from voltrail.functions.wire import parse_json_number, series_name
 from voltrail.plans import workspace
 from voltrail.sinks.outputs import FolderSink
+from voltrail.sinks.versions import replace_table
 from voltrail.sources.schemas import ARRIVAL
 from voltrail.sources.tables import read_table, stream_table
 from voltrail.storage import write_table
@@ -107,7 +108,7 @@ def metric_sum_rollups(spark: SparkSession, data_dir: str, work_dir: str | None
     """Write sums by minute, hour and day to a table split by grain and day. A rerun replaces the days it covers."""
     rollups = sum_reports.sum_rollups(_readings(spark, data_dir)).withColumn("day", utc_date("window_start_ms"))
     path = f"{workspace(spark, work_dir)}/sum_rollups"
-    return write_table(rollups, path, partition_by=["grain", "day"], replace=True).drop("day")
+    return replace_table(rollups, path, partition_by=["grain", "day"]).drop("day")
 
 
 def minute_sum_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,16 +72,9 @@ def measured(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
-    """Write a Parquet table and return what it then holds.
-
-    An existing table is an error unless ``replace`` is set. Replacing a partitioned table touches only
-    the partitions that ``rows`` covers.
-    """
-    writer = rows.write.partitionBy(*partition_by)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return what it holds. An existing table is an error."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
