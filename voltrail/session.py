@@ -1,8 +1,12 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and sessions for steps with settings of their own."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # These take effect only when the session is created.
 STARTUP_SETTINGS = {
@@ -37,3 +41,26 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which so cannot reach the other queries that run in it."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            # Settings of the whole application cannot be set, and hold for all of its sessions anyway.
+            with suppress(AnalysisException):
+                side.conf.set(name, value)
+    return side
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Another session's rows or stream in this one. Files are still scanned by the session that opened them."""
+    name = f"voltrail_{uuid.uuid4().hex}"
+    # Dropping a view uncaches what it stands for, so an extra column keeps it distinct from the rows.
+    rows.withColumn(name, F.lit(name)).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}").drop(name)
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -1,12 +1,19 @@
 """Logs, live or stored: a Kafka topic, or a folder that receives Parquet files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.files import escape_glob, single_file_size
+from voltrail.session import in_session, side_session
 from voltrail.sinks.outputs import FolderSink
 from voltrail.sinks.parts import complete_parts
 from voltrail.sources.kafka import Topic
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Logs compress tenfold, and what a job decodes from one split is cached and read back as a single block.
+_LARGEST_SPLIT_BYTES = 16 << 20
+
 
 def read_stream(
     spark: SparkSession, location: str, schema: str, batch_limit: int | None = None, batch_bytes: int | None = None
@@ -16,16 +23,18 @@ def read_stream(
     ``batch_limit`` bounds a micro-batch, in records for a topic and in files for a folder; ``batch_bytes`` bounds
     a folder's by size instead. A topic's default follows the size of the cluster. Of a folder, all that is waiting
     forms one batch by default, so the files of a stored log may be cut in any way. With a bound, files are taken
-    oldest first, and jobs that go by arrival need them in that order.
+    oldest first, and jobs that go by arrival need them in that order. A larger batch of files makes more tasks,
+    and not larger ones.
     """
     if topic := Topic.parse(location):
         return topic.read_stream(spark, schema, batch_limit)
     limits = {"maxFilesPerTrigger": batch_limit, "maxBytesPerTrigger": batch_bytes}
-    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
+    scanning = side_session(spark, {_SPLIT_SETTING: str(_split_bytes(spark))})
+    reader = scanning.readStream.options(**{name: limit for name, limit in limits.items() if limit is not None})
     if single_file_size(spark, location) is not None:
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         location = f"{escape_glob(location[:-1])}[{location[-1]}]"
-    return reader.schema(schema).parquet(location).drop("batch_id", "attempt")
+    return in_session(spark, reader.schema(schema).parquet(location).drop("batch_id", "attempt"))
 
 
 def read_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -35,3 +44,9 @@ def read_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
     if complete_parts(spark, location):
         return FolderSink(location).read(spark, schema)
     return spark.read.schema(schema).parquet(location)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """How many bytes of a log's files one task takes at most. A session may ask for fewer."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SETTING).lower()).groups()
+    return min(int(number) * 1024 ** "bkmgtp".index(unit or "b"), _LARGEST_SPLIT_BYTES)

@@ -39,37 +39,39 @@ def start_rekey_feed(
     partition_order = by_arrival("out_partition").then_by("vehicle_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = _split_by_vehicle(batch)
+        records = batch.where("vehicle_id IS NOT NULL")
         ids = records.select(*_RECORD, partition.alias("out_partition"))
         with (
             cached(batch),
-            cached(records),
             cached(_numbered(ids, VEHICLE_ARRIVAL, "seq_no", per_vehicle, batch_id)) as sequenced,
             cached(_numbered(sequenced, partition_order, "record_no", per_partition, batch_id)) as numbered,
         ):
-            rejects_sink.write(_rejects(batch).select(*messages.columns, "reason"), batch_id)
+            rejects_sink.write(batch.where("reason IS NOT NULL").select(*messages.columns, "reason"), batch_id)
             sink.write(_as_messages(records.join(numbered, _RECORD)), batch_id)
             per_vehicle.upsert(numbered.groupBy("vehicle_id").agg(F.max("seq_no").alias("n_before")), batch_id)
             per_partition.upsert(numbered.groupBy("out_partition").agg(F.max("record_no").alias("n_before")), batch_id)
 
-    decoded = decode_messages(messages).withColumn("msg_value", F.expr("IF(readings IS NULL, msg_value, NULL)"))
-    return run.each_batch(decoded, handle)
+    return run.each_batch(_split_by_vehicle(messages), handle)
 
 
-def _split_by_vehicle(decoded: DataFrame) -> DataFrame:
-    """A message's readings are sorted by vehicle and position, so that each vehicle's form one slice."""
+def _split_by_vehicle(messages: DataFrame) -> DataFrame:
+    """One row per message and vehicle, or a single one with no vehicle. The first also holds the message's reject.
+
+    A message's readings are sorted by vehicle and position, so that each vehicle's form one slice.
+    """
     named = "filter(transform(readings, (r, i) -> struct(r.vehicleId AS id, i, r)), entry -> entry.id IS NOT NULL)"
     ends = "array_compact(transform(sorted, (entry, i) -> IF(entry.id <=> get(sorted, i + 1).id, NULL, i + 1)))"
     start = "coalesce(get(ends, i - 1), 0)"
     slices = f"transform(ends, (stop, i) -> slice(sorted, {start} + 1, stop - {start}).r)"
     return (
-        decoded.withColumn("sorted", F.expr(f"sort_array({named})"))
+        _with_rejects(decode_messages(messages))
+        .withColumn("sorted", F.expr(f"sort_array({named})"))
         .withColumn("ends", F.expr(ends))
-        .select(*ARRIVAL, "msg_time", "msg_ms", "topic", F.explode_outer(F.expr(slices)).alias("own"))
-        .where("own IS NOT NULL")
+        .select("*", F.posexplode_outer(F.expr(slices)).alias("place", "own"))
+        .withColumns({name: F.expr(f"IF(place > 0, NULL, {name})") for name in ("msg_value", "reason")})
         .withColumns({"vehicle_id": F.expr("own[0].vehicleId"), "n_readings": F.expr("bigint(size(own))")})
-        .withColumn("msg_value", encode_readings(F.col("own")))
-        .drop("own")
+        .withColumn("record_value", encode_readings(F.col("own")))
+        .drop(*{"readings", "sorted", "ends", "place", "own"}.difference(messages.columns))
     )
 
 
@@ -87,7 +89,7 @@ def _as_messages(numbered: DataFrame) -> DataFrame:
         "out_partition AS msg_partition",
         "msg_time",
         "vehicle_id AS msg_key",
-        "msg_value",
+        "record_value AS msg_value",
         "topic",
         "msg_ms",
         "msg_partition AS source_partition",
@@ -97,11 +99,13 @@ def _as_messages(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _rejects(decoded: DataFrame) -> DataFrame:
+def _with_rejects(decoded: DataFrame) -> DataFrame:
+    """Leave in ``msg_value`` only what is to be set aside, and give the ``reason``. Both are null if nothing is."""
     nameless = F.expr("filter(readings, r -> r IS NOT NULL AND r.vehicleId IS NULL)")
-    return decoded.where(F.col("readings").isNull() | (F.size(nameless) > 0)).withColumns(
+    unreadable, has_nameless = F.col("readings").isNull(), F.size(nameless) > 0
+    return decoded.withColumns(
         {
-            "msg_value": F.coalesce(encode_readings(nameless), "msg_value"),
-            "reason": F.expr("IF(readings IS NULL, 'unreadable', 'no_vehicle')"),
+            "msg_value": F.when(unreadable, F.col("msg_value")).when(has_nameless, encode_readings(nameless)),
+            "reason": F.when(unreadable, "unreadable").when(has_nameless, "no_vehicle"),
         }
     )
