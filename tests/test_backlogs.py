@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import SOC, arrow_table, message, reading
+from tests.builders import SOC, arrow_table, message, reading, write_tables
+from voltrail.functions.clock import DAY
 from voltrail.plans import messages
 from voltrail.session import in_session, side_session
 from voltrail.sources.schemas import VEHICLE_MESSAGES
 from voltrail.sources.tables import stream_table
 from voltrail.storage import cached
-from voltrail.streaming import rekey
+from voltrail.streaming import ingest, rekey
 from voltrail.streaming.run import Run, await_jobs
 
 N_MESSAGES = 480
@@ -67,3 +68,28 @@ def test_rows_stay_cached_when_another_session_takes_them(spark):
     with cached(spark.range(5)) as rows:
         assert in_session(side_session(spark, {}), rows).collect() == rows.collect()
         assert rows.storageLevel.useMemory
+
+
+def test_ingest_caches_a_backlog_in_small_blocks(spark, backlog_dir, monkeypatch):
+    sizes = watch_cached_messages(monkeypatch, ingest)
+    assert messages.reading_ingest(spark, backlog_dir).count() == N_MESSAGES
+    assert max(sizes) < N_MESSAGES / 2
+
+
+def plan_of_write(spark, folder: str) -> str:
+    """The operators of the write that has filled a folder."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(20)
+    plans = [recent.apply(index).physicalPlanDescription() for index in range(recent.size())]
+    (plan,) = [plan for plan in plans if "WriteFiles" in plan and folder in plan]
+    return plan.partition("\n\n")[0]
+
+
+def test_ingest_splits_its_cached_readings_by_day_without_sorting_them(spark, tmp_path):
+    # More days than a task keeps files open for.
+    rows = [message(offset, [reading("a", SOC, 1)], offset % 20 * DAY) for offset in range(60)]
+    readings = messages.reading_ingest(spark, write_tables(tmp_path, {"vehicle_messages": rows}), f"{tmp_path}/work")
+    plan = plan_of_write(spark, f"{tmp_path}/work/readings")
+    assert "Sort" not in plan
+    assert "InMemoryTableScan" in plan
+    assert [day["count"] for day in readings.groupBy("msg_date").count().collect()] == [3] * 20

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.files import matching_paths, remove_folder
+from voltrail.storage import split_writer
 
 _MARKER = "_SUCCESS"
 
@@ -27,8 +28,8 @@ def write_part(rows: DataFrame, root: str, name: str, partition_by: Sequence[str
         rows.write.format("noop").mode("append").save()
         return None
     folder = f"{root}/{name}/attempt=a{uuid.uuid4().hex}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer = split_writer(rows, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder)
     return folder
 
 

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from voltrail.session import is_local
+from voltrail.session import in_session, is_local, side_session
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = "16"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +74,19 @@ def measured(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
+def split_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that splits the rows into folders by these columns, if any.
+
+    A task keeps a file open for each folder, where Spark would by default hold and sort all of its rows first. Only a
+    task that meets many folders sorts the rest.
+    """
+    if not partition_by:
+        return rows.write
+    spark = rows.sparkSession
+    writing = side_session(spark, {_OPEN_FILES_SETTING: spark.conf.get(_OPEN_FILES_SETTING, _OPEN_FILES)})
+    return in_session(writing, rows).write.partitionBy(*partition_by)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing table is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
