@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.builders import frame, tuples
 from tests.comparison import select
 from voltrail.analytics import curves, odometer_repair
-from voltrail.analytics.curve_kernels import chain_lengths, close_cycles, earliest_chain
+from voltrail.analytics.curve_kernels import chain_lengths, close_cycles, earliest_chain, outline_of
 from voltrail.analytics.odometer_repair import repair_odometers
 from voltrail.functions.clock import MINUTE
 from voltrail.plans import battery, movement
@@ -114,6 +114,29 @@ def test_a_fading_sawtooth_takes_a_pass_per_block_and_not_per_tooth(spark, monke
     assert passes.call_count <= 4
 
 
+def test_a_long_curve_with_many_charges_is_thinned_in_two_passes_as_if_it_were_one_block(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    turns = [50 + (-1) ** turn * rng.uniform(10, 45) for turn in range(41)]
+    socs = np.interp(np.arange(20_000) / 500, range(41), turns) + rng.uniform(-0.4, 0.4, 20_000)
+    socs[rng.choice(20_000, 30)] = rng.uniform(1, 100, 30)
+    points = as_points(spark, evenly_spaced({"busy": socs.tolist()}), "soc")
+    whole = tuples(curves.thin_soc_curves(points))
+    passes = Mock(wraps=curves.with_blocks, side_effect=[DEFAULT, DEFAULT, AssertionError("a third pass")])
+    monkeypatch.setattr(curves, "with_blocks", passes)
+    assert tuples(curves.thin_soc_curves(points, block_rows=1000)) == whole
+
+
+@settings(derandomize=True, database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 9), st.integers(1, 12)), min_size=1, max_size=60), st.integers(0, 60))
+def test_an_outline_bounds_the_points_that_it_leaves_out(steps, limit):
+    times, values = np.cumsum([gap for gap, _ in steps]), np.array([float(value) for _, value in steps])
+    corners, thickness = outline_of(times, values, 1.5, limit)
+    for a, b in combinations(range(len(corners)), 2):
+        between = slice(corners[a], corners[b] + 1)
+        errors = np.abs(values - np.interp(times, times[corners[[a, b]]], values[corners[[a, b]]]))
+        assert errors[between].max() <= max(*errors[corners[a : b + 1]], thickness[a], thickness[b]) + 1e-9
+
+
 def test_a_long_history_with_local_faults_is_repaired_in_independent_pieces(spark, monkeypatch):
     monkeypatch.setattr(odometer_repair, "_measure_chains", Mock(side_effect=AssertionError("solved block by block")))
     series = evenly_spaced({"jittery": [100 + step + 3 * (step % 4 == 0) for step in range(300)]})

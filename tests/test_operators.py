@@ -109,3 +109,11 @@ def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, max_broadcast_r
     table = frame(spark, [("busy", 1), ("unused", 2)], "k string, v int")
     expected = [(None, None), ("absent", None), *[("busy", 1)] * 20]
     assert tuples(look_up(rows, table, "k", max_broadcast_rows)) == expected
+
+
+def test_groups_stay_whole_after_a_join_that_becomes_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10k"})
+    rows = spark.range(400_000, numPartitions=4).selectExpr("id % 50 AS k", "id AS t")
+    joined = rows.join(spark.range(50).toDF("k"), "k")
+    sizes = apply_in_order(joined, ["k"], ["t"], lambda times: [(len(times),)], "n bigint")
+    assert tuples(sizes.repartition("n")) == [(k, 8000) for k in range(50)]

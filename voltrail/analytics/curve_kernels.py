@@ -5,6 +5,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
+# An outline is refined at most this often, and a cut is expected to add about this many corners.
+_OUTLINE_LEVELS = 16
+_CORNERS_PER_CUT = 8
+
 
 def close_cycles(levels: Iterable[int]) -> tuple[list[int], list[int]]:
     """Four-point rainflow counting: the depths of the full cycles, and the turning points left over."""
@@ -25,26 +29,27 @@ def close_cycles(levels: Iterable[int]) -> tuple[list[int], list[int]]:
 
 
 def douglas_peucker(
-    times: np.ndarray, values: np.ndarray, tolerance: float, can_judge: Callable[[int, int], bool]
+    times: np.ndarray, values: np.ndarray, tolerance: float, can_judge: Callable[[int, int, float, bool], bool]
 ) -> Iterator[tuple[int, int, bool]]:
     """Split a curve at the point vertically farthest from the line until all are within the tolerance.
 
     Gives the first and last index of each final segment, and whether it is finished. One is left unfinished if
-    ``can_judge`` says that its farthest point may not be among these.
+    ``can_judge`` says that its farthest point may not be among these. That gets the two indexes, how far from the line
+    a missing point may lie without changing the outcome, and whether several points tie for the split.
     """
     segments = [(0, len(times) - 1)]
     while segments:
         first, last = segments.pop()
-        if not can_judge(first, last):
-            yield first, last, False
-            continue
         inner, ends = slice(first + 1, last), [first, last]
         errors = distances(times[inner], values[inner], times[ends], values[ends]) if last - first > 1 else None
-        if errors is None or errors.max() <= tolerance:
-            yield first, last, True
+        if errors is None or (worst := errors.max()) <= tolerance:
+            yield first, last, can_judge(first, last, tolerance, False)
+            continue
+        farthest = inner.start + np.flatnonzero(errors == worst)
+        if not can_judge(first, last, worst, len(farthest) > 1):
+            yield first, last, False
             continue
         # Taking the middle one of equally far points keeps a regular sawtooth from being peeled tooth by tooth.
-        farthest = inner.start + np.flatnonzero(errors == errors.max())
         split = int(farthest[len(farthest) // 2])
         segments += [(first, split), (split, last)]
 
@@ -55,20 +60,51 @@ def distances(times: np.ndarray, values: np.ndarray, end_times: np.ndarray, end_
     return np.abs(values - end_values[0] - slope * _since(times, end_times[0]))
 
 
-def convex_hull(times: np.ndarray, values: np.ndarray) -> list[int]:
-    """The indexes of the only points that can be the farthest from a line."""
-    xs, corners = _since(times, times[0]).tolist(), set()
-    for ys in (values.tolist(), (-values).tolist()):
-        side = []
-        for c, (x, y) in enumerate(zip(xs, ys)):
-            while len(side) > 1:
-                a, b = side[-2:]
-                if (xs[b] - xs[a]) * (y - ys[a]) > (ys[b] - ys[a]) * (x - xs[a]):
-                    break
-                side.pop()
-            side.append(c)
-        corners.update(side)
-    return sorted(corners)
+def outline_of(times: np.ndarray, values: np.ndarray, tolerance: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of a chain of convex hulls around a curve, and how thick its hull is at each corner.
+
+    Between any two corners, no point lies farther from their line than the farthest corner or the thickness at either
+    end. Hulls are cut where they are thickest, until all are within the tolerance or ``limit`` corners are used up.
+    The result exceeds that limit only if the single hull of the whole curve does.
+    """
+    xs, is_cut, outline = _since(times, times[0]), np.zeros(len(times), dtype=bool), None
+    for _ in range(_OUTLINE_LEVELS):
+        lower, upper = _lower_hulls(xs, values, is_cut), _lower_hulls(xs, -values, is_cut)
+        corners = np.union1d(lower, upper)
+        if outline and len(corners) > limit:
+            break
+        thickness = np.abs(_heights(xs, values, upper, corners) - _heights(xs, values, lower, corners))
+        outline = corners, thickness
+        n_cuts = min(np.count_nonzero(thickness > tolerance), (limit - len(corners)) // _CORNERS_PER_CUT)
+        if n_cuts <= 0:
+            break
+        is_cut[corners[np.argsort(-thickness, kind="stable")[:n_cuts]]] = True
+    return outline
+
+
+def _lower_hulls(xs: np.ndarray, ys: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+    """The indexes on the lower side of the convex hull of each stretch from one cut to the next."""
+
+    def is_corner(a, b, c):
+        return is_cut[b] | ((xs[b] - xs[a]) * (ys[c] - ys[a]) > (ys[b] - ys[a]) * (xs[c] - xs[a]))
+
+    # Whole-array steps drop nearly all points, and the loop over single points finishes once they stall.
+    candidates, n_before = np.arange(len(xs)), np.inf
+    while 2 < len(candidates) < 0.9 * n_before:
+        n_before = len(candidates)
+        candidates = candidates[np.r_[True, is_corner(candidates[:-2], candidates[1:-1], candidates[2:]), True]]
+    side = []
+    for index in candidates.tolist():
+        while len(side) > 1 and not is_corner(side[-2], side[-1], index):
+            side.pop()
+        side.append(index)
+    return np.array(side)
+
+
+def _heights(xs: np.ndarray, ys: np.ndarray, side: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """Where the side of a hull passes at the times of some points."""
+    left, right = side[np.searchsorted(side, indexes, "right") - 1], side[np.searchsorted(side, indexes)]
+    return ys[left] + (ys[right] - ys[left]) * (xs[indexes] - xs[left]) / np.maximum(xs[right] - xs[left], 1)
 
 
 def _since(times: np.ndarray, start: np.int64) -> np.ndarray:

@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.analytics.curve_kernels import close_cycles, convex_hull, distances, douglas_peucker
+from voltrail.analytics.curve_kernels import close_cycles, distances, douglas_peucker, outline_of
 from voltrail.operators.grouped import apply_in_order
-from voltrail.operators.lookup import join_summary
 from voltrail.operators.ordering import with_blocks
 from voltrail.operators.time_joins import within_spans
 from voltrail.storage import checkpoint
@@ -28,25 +27,31 @@ _SEGMENT = ("vehicle_id", "segment")
 _SEGMENT_TIME = replace(READING_TIME, keys=_SEGMENT)
 
 # How much of its block comes with a point.
-_WHOLE_BLOCK, _CONVEX_HULL, _FARTHEST_POINT = range(3)
+_WHOLE_BLOCK, _CONVEX_HULLS, _FARTHEST_POINT = range(3)
+_OUTLINE = ("reading_ms", "soc", "block_no", "detail", "thickness")
 
 
 def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: int = 50_000) -> DataFrame:
     """Few points whose connecting lines stay within ``tolerance`` of every dropped point (Douglas-Peucker).
 
     A long curve is cut only at points that the algorithm keeps anyway. One task gets its first and last block and the
-    outlines of those between, and splits as far as it is sure to see the farthest point. What it leaves unfinished is
-    the input of another pass, and is at least a block shorter.
+    outlines of those between, and splits as far as it is sure to see the farthest point. Thin outlines let it finish
+    nearly everything. What it leaves unfinished is the input of another pass, and is at least a block shorter.
     """
 
-    def thin(times: np.ndarray, socs: np.ndarray, details: np.ndarray) -> Iterable[tuple]:
+    def thin(
+        times: np.ndarray, socs: np.ndarray, block_nos: np.ndarray, details: np.ndarray, thickness: np.ndarray
+    ) -> Iterable[tuple]:
         outlined = np.flatnonzero(details != _WHOLE_BLOCK)
         fits_any_line = _FARTHEST_POINT not in details
 
-        def can_judge(first: int, last: int) -> bool:
+        def can_judge(first: int, last: int, leeway: float, is_tie: bool) -> bool:
             if not len(outlined) or last < outlined[0] or first > outlined[-1] or last - first == len(times) - 1:
                 return True
-            return fits_any_line and first < outlined[0] and last > outlined[-1]
+            if is_tie and block_nos[last] - block_nos[first] < 2:
+                # The next pass sees so short a segment whole, with the tied points that the outlines leave out.
+                return False
+            return fits_any_line and bool(max(thickness[first], thickness[last]) <= leeway)
 
         for first, last, is_finished in douglas_peucker(times, socs, tolerance, can_judge):
             yield int(times[first]), float(socs[first]), int(times[last]), float(socs[last]), is_finished
@@ -55,8 +60,8 @@ def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: i
     points, kept = soc_points.selectExpr(*_POINT, "0L AS segment"), []
     while True:
         blocks = with_blocks(checkpoint(points), _SEGMENT_TIME, block_rows)
-        outlines = _outlines(blocks, block_rows)
-        lines = checkpoint(apply_in_order(outlines, _SEGMENT, ["reading_ms", "soc", "detail"], thin, schema))
+        outlines = _outlines(blocks, tolerance, block_rows)
+        lines = checkpoint(apply_in_order(outlines, _SEGMENT, _OUTLINE, thin, schema))
         ends = "stack(2, start_ms, start_soc, end_ms, end_soc) AS (reading_ms, soc)"
         kept.append(lines.selectExpr("vehicle_id", ends))
         unfinished = lines.where("NOT is_finished")
@@ -66,16 +71,17 @@ def thin_soc_curves(soc_points: DataFrame, tolerance: float = 1.5, block_rows: i
         points = within_spans(long_curves, unfinished, READING_TIME).selectExpr(*_POINT, "start_ms AS segment")
 
 
-def _outlines(blocks: DataFrame, block_rows: int) -> DataFrame:
-    """A segment's outer blocks whole, and of each inner one its hull or, if that is large, its farthest point."""
+def _outlines(blocks: DataFrame, tolerance: float, block_rows: int) -> DataFrame:
+    """A segment's outer blocks whole, and of each inner one its hulls or, if even one is large, its farthest point."""
 
     def outline(times: np.ndarray, socs: np.ndarray, *segment: np.ndarray) -> Iterable[tuple]:
         n_blocks, start_ms, start_soc, end_ms, end_soc = (column[0] for column in segment)
-        chosen, detail = convex_hull(times, socs), _CONVEX_HULL
-        if len(chosen) * n_blocks > 4 * block_rows:
+        limit = 4 * block_rows // int(n_blocks)
+        (chosen, thickness), detail = outline_of(times, socs, tolerance, limit), _CONVEX_HULLS
+        if len(chosen) > limit:
             errors = distances(times, socs, np.array([start_ms, end_ms]), np.array([start_soc, end_soc]))
-            chosen, detail = [errors.argmax()], _FARTHEST_POINT
-        return ((int(times[index]), float(socs[index]), detail) for index in chosen)
+            chosen, thickness, detail = [errors.argmax()], [np.inf], _FARTHEST_POINT
+        return ((int(times[index]), float(socs[index]), detail, float(gap)) for index, gap in zip(chosen, thickness))
 
     is_inner = F.expr("block_no BETWEEN 1 AND n_blocks - 2")
     ends = {
@@ -84,16 +90,19 @@ def _outlines(blocks: DataFrame, block_rows: int) -> DataFrame:
         "end_ms": F.max("reading_ms"),
         "end_soc": F.max_by("soc", "reading_ms"),
     }
-    segments = blocks.where("n_blocks > 2").groupBy(*_SEGMENT).agg(*(end.alias(name) for name, end in ends.items()))
+    long_segments = blocks.where("n_blocks > 2").groupBy(*_SEGMENT, "n_blocks")
+    segments = long_segments.agg(*(end.alias(name) for name, end in ends.items()))
+    # Each block gets its own copy of the ends, or the join would bring a whole segment into one task.
+    per_block = segments.withColumn("block_no", F.expr("explode(sequence(1, n_blocks - 2))")).drop("n_blocks")
     inner = apply_in_order(
-        join_summary(blocks.where(is_inner), segments, _SEGMENT),
+        blocks.where(is_inner).join(per_block, [*_SEGMENT, "block_no"]),
         [*_SEGMENT, "block_no"],
         ["reading_ms", "soc", "n_blocks", *ends],
         outline,
-        "reading_ms bigint, soc double, detail int",
+        "reading_ms bigint, soc double, detail int, thickness double",
     )
-    outer = blocks.where(~is_inner).select(*_SEGMENT, "reading_ms", "soc", F.lit(_WHOLE_BLOCK).alias("detail"))
-    return outer.union(inner.drop("block_no"))
+    outer = blocks.where(~is_inner).withColumns({"detail": F.lit(_WHOLE_BLOCK), "thickness": F.lit(0.0)})
+    return outer.select(*_SEGMENT, *_OUTLINE).unionByName(inner)
 
 
 def rainflow_cycles(soc_points: DataFrame, block_rows: int = 50_000) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import groupby, islice, pairwise
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _OUTPUT_BATCH_ROWS = 10_000
@@ -38,5 +39,6 @@ def apply_in_order(
         while batch := list(islice(remaining, _OUTPUT_BATCH_ROWS)):
             yield pd.DataFrame(batch, columns=result_schema.names)
 
-    in_order = rows.select(*keys, *columns).repartition(*keys).sortWithinPartitions(*keys, columns[0])
+    # After a join on the same keys, Spark skips a shuffle by the plain keys even if that join becomes a broadcast.
+    in_order = rows.select(*keys, *columns).repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, columns[0])
     return in_order.mapInPandas(run, result_schema)
