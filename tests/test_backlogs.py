@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import SOC, arrow_table, message, reading, write_tables
 from voltrail.functions.clock import DAY
-from voltrail.plans import messages
+from voltrail.plans import messages, sums
 from voltrail.session import in_session, side_session
 from voltrail.sources.schemas import VEHICLE_MESSAGES
 from voltrail.sources.tables import stream_table
 from voltrail.storage import cached
-from voltrail.streaming import ingest, rekey
+from voltrail.streaming import ingest, rekey, retention
 from voltrail.streaming.run import Run, await_jobs
 
 N_MESSAGES = 480
@@ -93,3 +93,9 @@ def test_ingest_splits_its_cached_readings_by_day_without_sorting_them(spark, tm
     assert "Sort" not in plan
     assert "InMemoryTableScan" in plan
     assert [day["count"] for day in readings.groupBy("msg_date").count().collect()] == [3] * 20
+
+
+def test_retained_sums_cache_a_backlog_in_small_blocks(spark, backlog_dir, monkeypatch):
+    sizes = watch_cached_messages(monkeypatch, retention)
+    assert sums.minute_sums_with_retention(spark, backlog_dir).first().n_readings == N_MESSAGES
+    assert max(sizes) < N_MESSAGES / 2

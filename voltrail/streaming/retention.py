@@ -67,7 +67,9 @@ def start_retained_sums(
         """The only pass over the payloads: an expired one is kept as it is, and any other only as its readings."""
         flagged = batch.join(notable.select(*ARRIVAL, "expired"), list(ARRIVAL), "left")
         readings = with_codes(parse_readings(F.expr("IF(expired, NULL, msg_value)")), codes.summed)
-        return flagged.withColumns({"readings": readings, "msg_value": F.expr("IF(expired, msg_value, NULL)")})
+        unused = [name for name in batch.columns if name not in (*ARRIVAL, "msg_time")]
+        if_expired = {name: F.when(F.col("expired"), F.col(name)) for name in unused}
+        return flagged.withColumns(if_expired | {"readings": readings})
 
     def add_to_sums(accepted: DataFrame, batch_id: int) -> None:
         measures = [F.sum("reading_value").alias("total"), F.count("*").alias("n_readings")]
