@@ -99,3 +99,9 @@ def test_retained_sums_cache_a_backlog_in_small_blocks(spark, backlog_dir, monke
     sizes = watch_cached_messages(monkeypatch, retention)
     assert sums.minute_sums_with_retention(spark, backlog_dir).first().n_readings == N_MESSAGES
     assert max(sizes) < N_MESSAGES / 2
+
+
+def test_quarantine_writes_payloads_without_sorting_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"vehicle_messages": [message(0, [reading("a", SOC, 1)]), message(1, None)]})
+    assert messages.message_quarantine(spark, data_dir, f"{tmp_path}/work").count() == 1
+    assert "Sort" not in plan_of_write(spark, f"{tmp_path}/work/messages")

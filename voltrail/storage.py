@@ -89,7 +89,7 @@ def split_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWrite
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return what it holds. An existing table is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    split_writer(rows, partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
